@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from quarterbook.distributed.sizing import fits_broadcast, shuffle_partitions
 from quarterbook.distributed.workspace import materialize
 
-# A key is split into one part for each so many joined rows, up to the number of shuffle partitions.
+# A hot key gets one salt for each so many joined rows.
 ROWS_PER_SALT = 10_000
 
+# Salts are hashed to partitions, so it takes several for each partition to load them all evenly.
+_MAX_SALTS_PER_PARTITION = 8
+
 _FILTERING_JOINS = ("left_semi", "left_anti")
 
 
@@ -66,7 +69,8 @@ def _hot_keys(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
     row_count, lookup_count = F.count_if("_is_row"), F.count_if(~F.col("_is_row"))
     joined_rows = F.greatest(row_count, F.lit(1.0)) * F.greatest(lookup_count, F.lit(1.0))
     larger_side = F.when(row_count >= lookup_count, "rows").otherwise("lookup")
-    salts = F.ceil(F.least(F.col("_joined_rows") / ROWS_PER_SALT, F.lit(partitions))).cast("int")
+    most_salts = F.lit(partitions * _MAX_SALTS_PER_PARTITION)
+    salts = F.ceil(F.least(F.col("_joined_rows") / ROWS_PER_SALT, most_salts)).cast("int")
     return (
         sides.groupBy(*keys)
         .agg(joined_rows.alias("_joined_rows"), larger_side.alias("_dealt_side"))

@@ -7,14 +7,14 @@ expense from, say, a prepaid expense, which is an asset.
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.distributed.joins import lookup_join
-from quarterbook.distributed.workspace import materialize
+from quarterbook.distributed.workspace import materialize, new_folder
 from quarterbook.operators.ledger import EXPENSE_KEYWORDS, is_expense
 
 # In the chart of accounts, the codes of expenses start with this digit.
@@ -84,5 +84,8 @@ def _with_score(titles: DataFrame) -> DataFrame:
     learner = LogisticRegression(
         family="binomial", weightCol="weight", regParam=1e-4, standardization=False, maxIter=25
     )
-    scored = learner.fit(training).transform(titles)
+    # A model fresh from fitting holds on to its session, which cannot be sent to tasks. A stored one does not.
+    model_path = new_folder(titles.sparkSession, "title-model")
+    learner.fit(training).write().session(titles.sparkSession).save(model_path)
+    scored = LogisticRegressionModel.load(model_path).transform(titles)
     return scored.withColumn("score", vector_to_array("probability")[1])

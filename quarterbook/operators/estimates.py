@@ -33,8 +33,10 @@ def distinct_filers(ledger: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.hll_sketch_agg(filer, _DISTINCT_SKETCH_BITS).alias("sketch"))
     )
     scope = F.col("scope")
+    even_without_lines = ledger.sparkSession.range(1).select(F.lit("all").alias("scope"), F.lit(0).alias("lines"))
     return (
         periods.withColumn("scope", F.explode(F.lit(["period", "year", "all"])))
+        .unionByName(even_without_lines, allowMissingColumns=True)
         .groupBy(
             scope,
             F.when(scope != "all", F.col("fiscal_year")).alias("fiscal_year"),

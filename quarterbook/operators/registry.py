@@ -52,8 +52,8 @@ def registry_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """
 
     def side(registry, is_after):
-        details = (empty_to_null(column).alias(column) for column in COMPANY_DETAILS)
-        return conform_registry(registry).select("reg_id", *details, F.lit(is_after).alias("is_after"))
+        filled = registry.withColumns({column: empty_to_null(column) for column in ("reg_id", *COMPANY_DETAILS)})
+        return conform_registry(filled).withColumn("is_after", F.lit(is_after))
 
     versions = (
         side(before, False)

@@ -1,7 +1,10 @@
 """Writing input tables, and comparing results whatever the order of their rows."""
 
 import contextlib
+import csv
+import gzip
 import io
+import json
 import math
 import uuid
 from pathlib import Path
@@ -75,6 +78,19 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def csv_rows(folder) -> list[dict]:
+    """The records of the plain or gzipped CSV files in the folder, in the order of their names."""
+    rows = []
+    for path in sorted(Path(folder).glob("part-*")):
+        with (gzip.open if path.suffix == ".gz" else open)(path, "rt", encoding="utf-8", newline="") as file:
+            rows.extend(csv.DictReader(file))
+    return rows
+
+
+def reported_counts(output_dir) -> dict:
+    return json.loads(Path(output_dir, "counts.json").read_text())
+
+
 def files_under(folder) -> dict[str, int]:
     """Each file in the folder with the time of its last change, to show that a run has touched nothing."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
