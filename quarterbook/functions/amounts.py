@@ -8,24 +8,23 @@ from quarterbook.functions import ColumnOrName, as_column
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
-_POINT_NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)"
-_PLAIN = _POINT_NUMBER + r"\s*+\z"
-_SCIENTIFIC = _POINT_NUMBER + r"[eE][+-]?+\d++\s*+\z"
+_USUAL_NUMBER = r"\A-?[0-9]+\.[0-9]+\z"
+_POINT_NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _COMMA_NUMBER = r"\A\s*+[+-]?+(?:\d{1,3}(?:\.\d{3})++|\d++),\d++\s*+\z"
 
 
 def parse_point_amount(text: ColumnOrName) -> Column:
     """A number such as ``-12.5``, ``.5`` or ``1e3``, rounded to cents with halves away from zero.
 
-    Anything else is null, as is a size of 10^16 or more. The patterns keep malformed text away from the
-    cast, where each failure costs an exception. Numbers with an exponent are sized up as doubles first,
-    because an extreme exponent makes even ``try_cast`` to a decimal stall or fail the task.
+    Anything else is null, as is a size of 10^16 or more. The patterns keep malformed text away from the cast,
+    where each failure costs an exception. All but the usual form are sized up as doubles first, because an
+    extreme exponent makes even ``try_cast`` to a decimal stall or fail the task.
     """
     text = as_column(text)
     exact = text.try_cast(AMOUNT)
     size = F.abs(text.try_cast("double"))
-    scientific = F.when(size < 0.001, F.lit(0).cast(AMOUNT)).when(size < 1e17, exact)
-    return F.when(text.rlike(_PLAIN), exact).when(text.rlike(_SCIENTIFIC), scientific)
+    sized = F.when(size < 0.001, F.lit(0).cast(AMOUNT)).when(size < 1e17, exact)
+    return F.when(text.rlike(_USUAL_NUMBER), exact).when(text.rlike(_POINT_NUMBER), sized)
 
 
 def parse_comma_amount(text: ColumnOrName) -> Column:

@@ -20,12 +20,15 @@ BYTE_ORDER_MARK = "\ufeff".encode()
 
 def strip(text: ColumnOrName) -> Column:
     """The text without outer white space, tabs and no-break spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    # Trimming a set of characters is slow, and most text starts and ends with visible ASCII.
+    has_clean_ends = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(has_clean_ends, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is null or only white space. Never null."""
-    return as_column(text).isNull() | (strip(text) == "")
+    return as_column(text).isNull() | (F.ltrim(text, F.lit(WHITE_SPACE)) == "")
 
 
 def empty_to_null(text: ColumnOrName) -> Column:

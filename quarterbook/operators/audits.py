@@ -104,34 +104,34 @@ def subtotal_inflation(filing_lines: DataFrame, keywords: Sequence[str] = EXPENS
     A statement is one filer in one delivery. A line is a subtotal if a longer account code of its statement
     starts with its code. Instead of comparing codes in pairs, every code marks its own prefixes.
     """
-    closing = F.when(F.col("is_expense"), parse_amount("closing_raw"))
-    opening = F.when(F.col("is_expense"), parse_amount("opening_raw"))
-    lines = (
-        normalize_key(filing_lines.dropna(subset=["reg_id", "account_code"]))
-        .withColumn("is_expense", is_expense(keywords))
-        .withColumns({"closing": closing, "opening": opening})
-        .select(*_STATEMENT, "line_no", "account_code", "is_expense", "closing", "opening")
-        .distinct()
-    )
-    is_own_code = F.col("length") == F.length("account_code")
+    coded = normalize_key(filing_lines.dropna(subset=["reg_id", "account_code"]))
+    account = [*_STATEMENT, "account_code"]
     accounts = (
-        lines.withColumn("length", F.explode(F.sequence(F.lit(0), F.length("account_code"))))
-        .groupBy(*_STATEMENT, F.left("account_code", "length"))
+        coded.where(is_expense(keywords))
+        .select(*account, "line_no", *(parse_amount(f"{end}_raw").alias(end) for end in ("opening", "closing")))
+        .distinct()
+        .groupBy(*account)
         .agg(
-            F.bool_or(~is_own_code).alias("is_subtotal"),
-            F.count_if(is_own_code & F.col("is_expense")).alias("expense_lines"),
-            F.sum(F.when(is_own_code, F.col("closing"))).alias("closing"),
-            F.sum(F.when(is_own_code, F.col("closing") - F.col("opening"))).alias("movement"),
+            F.count("*").alias("lines"),
+            F.sum("closing").alias("closing"),
+            F.sum(F.col("closing") - F.col("opening")).alias("movement"),
         )
     )
-    is_subtotal = F.col("is_subtotal")
+    prefixes = (
+        coded.where(F.col("account_code") != "")
+        .withColumn("length", F.explode(F.sequence(F.lit(0), F.length("account_code") - 1)))
+        .select(*_STATEMENT, F.left("account_code", "length").alias("account_code"))
+        .distinct()
+        .withColumn("is_prefix", F.lit(True))
+    )
+    is_detail = F.col("is_prefix").isNull()
     return (
-        accounts.where(F.col("expense_lines") > 0)
+        accounts.join(prefixes, account, "left")
         .groupBy(*_STATEMENT)
         .agg(
-            F.sum(F.when(is_subtotal, F.col("expense_lines")).otherwise(0)).alias("subtotal_lines"),
+            F.sum(F.when(is_detail, 0).otherwise(F.col("lines"))).alias("subtotal_lines"),
             total_of("closing").alias("gross_total"),
-            total_of(F.when(~is_subtotal, F.col("closing"))).alias("detail_total"),
-            total_of(F.when(~is_subtotal, F.col("movement"))).alias("detail_movement"),
+            total_of(F.when(is_detail, F.col("closing"))).alias("detail_total"),
+            total_of(F.when(is_detail, F.col("movement"))).alias("detail_movement"),
         )
     )

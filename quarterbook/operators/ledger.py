@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.columns import PERIOD
+from quarterbook.distributed.filters import filter_here
 from quarterbook.distributed.workspace import materialize
 from quarterbook.functions.amounts import is_nonpositive, parse_amount, parse_comma_amount, parse_point_amount
 from quarterbook.functions.paths import period_columns
@@ -50,19 +51,11 @@ def consolidate(
     files: DataFrame, keywords: Sequence[str] = EXPENSE_KEYWORDS, decimal_comma: bool = False
 ) -> Consolidation:
     """Read the extracted filings once into one ledger, repeats included, and account for every file."""
-    is_line = F.col("record_no").isNotNull()
+    scanned = scan_filings(extracted_files(files)).withColumn("is_line", F.col("record_no").isNotNull())
     kept = materialize(
-        scan_filings(extracted_files(files))
-        .where(~is_line | is_expense(keywords))
-        .select(
-            "file_path",
-            "status",
-            is_line.alias("is_line"),
-            "reg_id",
-            "amount_raw",
-            parse_amount("amount_raw", decimal_comma).alias("amount"),
-        )
-        .withColumns(period_columns("file_path"))
+        filter_here(scanned, ~F.col("is_line") | is_expense(keywords))
+        .drop("record_no", "description")
+        .withColumn("amount", parse_amount("amount_raw", decimal_comma))
     )
     barren = (F.col("status") == USABLE) & (F.col("expense_lines") == 0)
     return Consolidation(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.columns import COMPANY, PERIOD
+from quarterbook.distributed.filters import filter_here
 from quarterbook.distributed.numbering import top_rows, top_rows_within
 from quarterbook.distributed.workspace import materialize
 from quarterbook.functions.amounts import if_positive, mean_of, total_of
@@ -41,7 +42,7 @@ def outlier_lines(expenses: Expenses, deviations: float = 3.0) -> DataFrame:
     varying = company_statistics(expenses).where(F.col("stddev") > 0).select(*COMPANY, "mean", "stddev")
     z_score = (if_positive("amount").cast("double") - F.col("mean")) / F.col("stddev")
     lines = expenses.lines_of(varying, COMPANY).select(*COMPANY, *PERIOD, "amount", z_score.alias("z_score"))
-    return lines.where(F.abs("z_score") > deviations)
+    return filter_here(lines, F.abs("z_score") > deviations)
 
 
 def overall_statistics(expenses: Expenses, count: int = 5) -> DataFrame:

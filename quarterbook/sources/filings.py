@@ -6,6 +6,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.columns import PERIOD
+from quarterbook.distributed.filters import filter_here
 from quarterbook.distributed.sizing import explode_evenly
 from quarterbook.functions import paths
 from quarterbook.functions.delimited import fields_of, header_of, records_of, value_at
@@ -48,24 +50,25 @@ def filing_layouts(files: DataFrame) -> DataFrame:
 
 def unusable_files(files: DataFrame) -> DataFrame:
     """The ``file_path`` of each file that cannot be read, with the ``reason``."""
-    # Exploding none or one element filters without making Spark decode the file again for each condition.
-    reasons = F.array_remove(F.array("status"), USABLE)
-    return _with_layout(files).select("file_path", F.explode(reasons).alias("reason"))
+    unusable = filter_here(filing_layouts(files), F.col("status") != USABLE)
+    return unusable.select("file_path", F.col("status").alias("reason"))
 
 
 def scan_filings(files: DataFrame) -> DataFrame:
     """Every record after the header, as ``reg_id``, ``description`` and ``amount_raw``, in a single pass.
 
-    Rows carry ``file_path``, its ``status`` and their ``record_no`` from 1. Every file, usable or not, also
-    gives one row without ``record_no`` or values, so all files can be accounted for without a second read.
+    Rows carry the path, status, year and period of their file and their ``record_no`` from 1. Every file, usable
+    or not, also gives one row without ``record_no`` or values, so all can be accounted for without a second read.
     """
     records = F.when(F.col("status") == USABLE, records_of("text"))
-    numbered = explode_evenly(_with_layout(files), _LAYOUT, records, "record", "position")
+    dated = _with_layout(files).withColumns(paths.period_columns("file_path"))
+    numbered = explode_evenly(dated, [*_LAYOUT, *PERIOD], records, "record", "position")
     # The header stays behind as the row that stands for its file.
     is_data = F.col("position") > 1
     return numbered.withColumn("fields", F.when(is_data, fields_of("record"))).select(
         "file_path",
         "status",
+        *PERIOD,
         F.when(is_data, F.col("position") - 1).alias("record_no"),
         value_at("fields", "reg_id_at").alias("reg_id"),
         value_at("fields", "description_at").alias("description"),
@@ -75,7 +78,7 @@ def scan_filings(files: DataFrame) -> DataFrame:
 
 def filing_records(files: DataFrame) -> DataFrame:
     """The records of all usable files in one schema, with the ``file_path`` and ``record_no`` of each."""
-    return scan_filings(files).where(F.col("record_no").isNotNull()).drop("status")
+    return scan_filings(files).where(F.col("record_no").isNotNull()).drop("status", *PERIOD)
 
 
 def _with_layout(files: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.columns import COMPANY_DETAILS
+from quarterbook.distributed.filters import filter_here
 from quarterbook.distributed.sizing import explode_evenly
 from quarterbook.functions.delimited import fields_of, header_of, records_of, value_at
 from quarterbook.functions.text import strip
@@ -61,11 +62,10 @@ def registrations_by_position(files: DataFrame, encoding: str = LATIN_1) -> Data
 def skipped_registry_files(files: DataFrame, encoding: str = LATIN_1) -> DataFrame:
     """The files that ``registrations_by_header`` skips, with their ``missing_headers``."""
     missing = [F.when(F.col(f"{column}_at") == 0, HEADERS[column]) for column in REQUIRED]
-    listed = F.array_remove(F.array(F.concat_ws(" ", *missing)), "")
-    # Exploding none or one element filters without making Spark read the header again for each condition.
-    return _with_positions(files, encoding).select(
-        "file_id", "downloaded_on", F.explode(listed).alias("missing_headers")
+    checked = _with_positions(files, encoding).select(
+        "file_id", "downloaded_on", F.concat_ws(" ", *missing).alias("missing_headers")
     )
+    return filter_here(checked, F.col("missing_headers") != "")
 
 
 def _with_text(files: DataFrame, encoding: str) -> DataFrame:

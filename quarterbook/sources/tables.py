@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.distributed.files import exists
+
 SCHEMAS = {
     "listing_pages": """
         page_id bigint, site string, url string, is_start boolean, fetched_at timestamp_ntz, html string""",
@@ -35,6 +37,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table as a stream: first the files that it has now, then those added to it."""
+    if not exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(f"No input table at {table_path(data_dir, name)}")
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # Spark streams a plain path only if it is a folder. A pattern with one choice also matches a single file.
     pattern = table_path(data_dir, f"{{{name}}}")

@@ -48,6 +48,11 @@ def test_streamed_files_that_add_nothing_are_reported(spark, odd_dir, tmp_path):
     assert_same_rows(csv_rows(tmp_path / "reports/skipped_files"), SKIPPED + WITHOUT_EXPENSES)
 
 
+def test_a_missing_table_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="filing_files"):
+        intake.stream_consolidate_files(spark, str(tmp_path))
+
+
 def test_stream_new_archive_links(spark, data_dir):
     assert_same_rows(monitors.stream_new_archive_links(spark, data_dir), known_archives(data_dir))
 
