@@ -1,44 +1,48 @@
 """Ranking and numbering that never sort a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterbook.distributed.sizing import shuffle_partitions
 from quarterbook.distributed.workspace import materialize
 from quarterbook.functions import ColumnOrName
 
+# A group of up to this many rows is never worth sharing among tasks.
+SMALL_GROUP_ROWS = 10_000
 
-def number_rows(
-    frame: DataFrame, order: Sequence[ColumnOrName], name: str, within: Sequence[str] = ()
-) -> DataFrame:
+
+def number_rows(frame: DataFrame, order: Sequence[ColumnOrName], name: str, within: Sequence[str] = ()) -> DataFrame:
     """Add ``name``: the place of each row in ``order``, from 1, within its group or the whole frame.
 
-    This is ``row_number`` for groups of any size. The rows are cut into consecutive blocks of similar size,
-    each block is numbered on its own, and a group that began in earlier blocks carries on from their count.
+    This is ``row_number`` for groups of any size. The frame is read more than once, so store a costly one first.
     """
-    # Equal rows may be numbered in any order, so their input partition can cut a long run of them apart.
-    blocks = materialize(
-        frame.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*within, *order, "_origin")
-        .select(*frame.columns, F.spark_partition_id().alias("_block"))
-    )
-    group = F.struct(F.lit(0).alias("_all"), *within)
-    earlier_blocks = Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    # Only the first group of a block can have begun earlier, so this has at most one row per block.
-    carried = (
-        blocks.groupBy("_block", *within)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_group", group)
-        .select("_group", F.col("_block").alias("_into"), F.sum("_rows").over(earlier_blocks).alias("_carry"))
-        .where(F.col("_carry") > 0)
-    )
-    place_in_block = F.row_number().over(Window.partitionBy("_block", *within).orderBy(*order))
-    return (
-        blocks.withColumn("_place", place_in_block)
-        .join(F.broadcast(carried), (F.col("_block") == F.col("_into")) & (group == F.col("_group")), "left")
-        .select(*frame.columns, (F.coalesce("_carry", F.lit(0)) + F.col("_place")).alias(name))
-    )
+    if not within:
+        return _number_across_tasks(frame, order, name, within)
+    return number_groups(frame.where, frame.groupBy(*within).agg(F.count("*").alias("rows")), order, name)
+
+
+def number_groups(
+    rows_where: Callable[[Column], DataFrame], sizes: DataFrame, order: Sequence[ColumnOrName], name: str
+) -> DataFrame:
+    """``number_rows`` for a caller that knows the groups beforehand: ``sizes`` has their keys and their ``rows``.
+
+    ``rows_where`` gives the rows of the groups whose keys meet a condition. Ordinary groups take a plain window.
+    Only those that would fill more than two average partitions are sorted by several tasks.
+    """
+    within = sizes.drop("rows").columns
+    fair_share = sizes.agg(F.sum("rows")).scalar() / shuffle_partitions(sizes.sparkSession)
+    oversized = sizes.where(F.col("rows") > F.greatest(2 * fair_share, F.lit(SMALL_GROUP_ROWS)))
+    # There are fewer of these than partitions. A small group that shares a hash with one merely goes the same way.
+    hashes = [row[0] for row in oversized.select(F.xxhash64(*within)).collect()]
+    is_oversized = F.xxhash64(*within).isin(hashes) if hashes else F.lit(False)
+
+    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    ordinary = rows_where(~is_oversized).withColumn(name, place.cast("bigint"))
+    if not hashes:
+        return ordinary
+    return ordinary.union(_number_across_tasks(rows_where(is_oversized), order, name, within))
 
 
 def top_rows(frame: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
@@ -64,3 +68,27 @@ def first_row_within(
 ) -> DataFrame:
     """The first row of each group in ``order``."""
     return top_rows_within(frame, within, order, 1).drop("rank")
+
+
+def _number_across_tasks(
+    frame: DataFrame, order: Sequence[ColumnOrName], name: str, within: Sequence[str]
+) -> DataFrame:
+    """Sort a few large groups into consecutive blocks, and let each block carry on from the count before it."""
+    # Equal rows may be numbered in any order, so their input partition can cut a long run of them apart.
+    blocks = materialize(
+        frame.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*within, *order, "_origin")
+        .sortWithinPartitions(*within, *order)
+        .select(*frame.columns, F.spark_partition_id().alias("_block"), F.monotonically_increasing_id().alias("_at"))
+    )
+    run = F.struct("_block", *within)
+    earlier_blocks = Window.partitionBy(*within).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    rows_before = F.coalesce(F.sum("_rows").over(earlier_blocks), F.lit(0))
+    # A run is the part of a group in one block. There are no more runs than blocks and groups together.
+    shifts = (
+        blocks.groupBy("_block", *within)
+        .agg(F.count("*").alias("_rows"), F.min("_at").alias("_first_at"))
+        .select(run.alias("_run"), (rows_before + 1 - F.col("_first_at")).alias("_shift"))
+    )
+    shifted = blocks.join(F.broadcast(shifts), run == F.col("_run"))
+    return shifted.select(*frame.columns, (F.col("_at") + F.col("_shift")).alias(name))

@@ -8,6 +8,12 @@ ITEMS_PER_BLOCK = 2_000
 # Spark gives a scan task at least this much of a file, however many cores are idle.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
+# Spark holds no single value, such as the bytes of a file, that is larger than this.
+LARGEST_VALUE_BYTES = 2 << 30
+
+# For a source without statistics the planner assumes exabytes. An estimate above this says nothing.
+_LARGEST_REAL_ESTIMATE = 1 << 55
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The planner's estimate: taken from file sizes for a scan, and far too high after a join."""
@@ -33,26 +39,29 @@ def use_all_cores(frame: DataFrame) -> DataFrame:
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(frame) >= cores * _SMALLEST_SPLIT_BYTES:
         return frame
+    # Hashing the rows is twice as fast as dealing them out in turn, for which Spark would sort them first.
     return frame.repartition(cores, *frame.columns)
 
 
 def explode_evenly(frame: DataFrame, keep: list[str], items: Column, item: str, number: str) -> DataFrame:
     """One row per element of ``items``, numbered from 1, with long arrays shared among many tasks.
 
-    Arrays are cut into blocks and the blocks are shuffled, so one huge file does not leave all the later
-    work on its lines to the task that read it. A null or empty array gives one row with null ``item`` and
-    ``number``. The ``keep`` columns are repeated on every row.
+    Arrays are cut into blocks and the blocks are shuffled, so one huge file does not leave all the later work on
+    its lines to the task that read it. Once each core has more to read than any one row can hold, no file can
+    hold up the job, and nothing is shuffled.
+
+    A null or empty array gives one row with null ``item`` and ``number``. The ``keep`` columns are repeated on
+    every row.
     """
     last_block = F.floor(F.greatest(F.size("_items") - 1, F.lit(0)) / ITEMS_PER_BLOCK).cast("int")
-    blocks = F.transform(
+    slices = F.transform(
         F.sequence(F.lit(0), last_block),
         lambda block_no: F.slice("_items", block_no * ITEMS_PER_BLOCK + 1, ITEMS_PER_BLOCK),
     )
+    blocks = frame.select(*keep, items.alias("_items")).select(*keep, F.posexplode(slices).alias("_block_no", "_block"))
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if not cores * LARGEST_VALUE_BYTES <= estimated_bytes(frame) <= _LARGEST_REAL_ESTIMATE:
+        blocks = blocks.repartition(*keep, "_block_no")
     position = F.col("_block_no").cast("bigint") * ITEMS_PER_BLOCK + F.col("_index") + 1
-    return (
-        frame.select(*keep, items.alias("_items"))
-        .select(*keep, F.posexplode(blocks).alias("_block_no", "_block"))
-        .repartition(*keep, "_block_no")
-        .select(*keep, "_block_no", F.posexplode_outer("_block").alias("_index", item))
-        .select(*keep, position.alias(number), item)
-    )
+    rows = blocks.select(*keep, "_block_no", F.posexplode_outer("_block").alias("_index", item))
+    return rows.select(*keep, position.alias(number), item)

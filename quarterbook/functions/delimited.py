@@ -3,19 +3,24 @@
 Spark's CSV reader gives one header to all the files it reads, whereas every filing brings its own, and
 ``from_csv`` needs the number of fields in advance. These expressions leave the layout to each row.
 
-Records end at LF or CRLF. A field that starts with a double quote may hold semicolons, line breaks and
-doubled quotes. A quote anywhere else, or one that is never closed, is an ordinary character.
+Records end at LF or CRLF. A field that starts with a double quote may hold semicolons and line breaks. Two quotes
+in a row stand for one. A single quote anywhere else, or one that is never closed, is an ordinary character.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quarterbook.functions import ColumnOrName, as_column
+from quarterbook.functions.text import empty_to_null
 
 # Repeated groups are possessive, so matching takes no more stack for a long record than for a short one.
 _QUOTED = r'(?:"[^"]*")++'
 _RECORD = rf'(?:[^"\r\n]+|(?<![^;\n]){_QUOTED}|"|\r(?!\n))++'
-_FIELD = rf"((?:{_QUOTED})?+[^;]*);"
+
+# The group is what stands between the quotes of a quoted field, or else the whole field.
+_BETWEEN_QUOTES = r'(?<=")[^"]*+(?:""[^"]*+)*+(?=";)'
+_AS_WRITTEN = rf'(?<!")(?:{_QUOTED})?+[^;]*+'
+_FIELD = rf'"?({_BETWEEN_QUOTES}|{_AS_WRITTEN})"?;'
 
 
 def records_of(text: ColumnOrName) -> Column:
@@ -24,26 +29,21 @@ def records_of(text: ColumnOrName) -> Column:
 
 
 def header_of(text: ColumnOrName) -> Column:
-    """The values in the first record of the text."""
-    return F.transform(_quoted_fields(F.regexp_extract(text, _RECORD, 0)), _value_of)
+    """The fields of the first record of the text, without the quotes around them."""
+    return _fields_with_quoting(F.regexp_extract(text, _RECORD, 0))
 
 
 def fields_of(record: ColumnOrName) -> Column:
-    """The fields of a record as written, to be read with ``value_at``."""
+    """The fields of a record, to be read with ``value_at``."""
     record = as_column(record)
-    return F.when(record.contains('"'), _quoted_fields(record)).otherwise(F.split(record, ";"))
+    return F.when(record.contains('"'), _fields_with_quoting(record)).otherwise(F.split(record, ";"))
 
 
 def value_at(fields: ColumnOrName, position: ColumnOrName) -> Column:
-    """The unquoted value at a position counted from 1; null if the field is empty or missing."""
-    return _value_of(F.get(fields, as_column(position) - 1))
+    """The value at a position counted from 1; null if the field is empty or missing."""
+    field = F.get(fields, as_column(position) - 1)
+    return empty_to_null(F.replace(field, F.lit('""'), F.lit('"')))
 
 
-def _quoted_fields(record: Column) -> Column:
+def _fields_with_quoting(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(_FIELD), 1)
-
-
-def _value_of(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(quoted, inner).otherwise(field))

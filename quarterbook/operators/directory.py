@@ -53,9 +53,10 @@ def search_pages(directory: DataFrame, searches: DataFrame) -> DataFrame:
     The lower-cased ``search_text`` is a Java regular expression; without one, every entry matches. A search
     with a malformed expression or page settings out of range is ``rejected`` and does not stop the others.
     """
-    requests = materialize(validate_searches(searches))
-    accepted = requests.where(F.col("status") == "ok")
-    matches = materialize(_matches(directory, accepted, as_regex=True))
+    requests = validate_searches(searches)
+    is_ok = F.col("status") == "ok"
+    accepted = requests.where(is_ok)
+    matches = _matches(directory, accepted, as_regex=True)
     totals = matches.groupBy("term").agg(F.count("*").alias("total"))
 
     offset = (F.col("page_no").cast("bigint") - 1) * F.col("page_size")
@@ -66,7 +67,6 @@ def search_pages(directory: DataFrame, searches: DataFrame) -> DataFrame:
     pages = nest(shown, ["search_id"], DIRECTORY_ENTRY, "entries")
 
     answered = lookup_join(requests, totals, "term", "left").join(pages, "search_id", "left")
-    is_ok = F.col("status") == "ok"
     return answered.select(
         "search_id",
         "status",
@@ -89,18 +89,19 @@ def validate_searches(searches: DataFrame) -> DataFrame:
 
 
 def _matches(directory: DataFrame, terms: DataFrame, as_regex: bool) -> DataFrame:
-    """One row per distinct term and entry whose lower-cased name or whose tax id matches it.
+    """One stored row per distinct term and entry whose lower-cased name or whose tax id matches it.
 
-    The terms become constants of the scan, a bounded number at a time. Each pattern is then compiled once per
-    task, and only matching pairs ever become rows.
+    A pattern has no key to join on, and saved searches are few. So the terms become constants of a scan, a bounded
+    number at a time: each pattern is compiled once per task, and only matching pairs ever become rows.
     """
     entries = materialize(directory.withColumn("name", F.lower("legal_name")))
+
+    def scan_for(batch: Sequence[str]) -> DataFrame:
+        return entries.select(F.explode(_terms_found(batch, as_regex)).alias("term"), *DIRECTORY_ENTRY)
+
     distinct_terms = (row.term for row in terms.select("term").distinct().toLocalIterator())
-    scans = [
-        entries.select(F.explode(_terms_found(batch, as_regex)).alias("term"), *DIRECTORY_ENTRY)
-        for batch in list(batched(distinct_terms, TERMS_PER_SCAN)) or [()]
-    ]
-    return reduce(DataFrame.union, scans)
+    stored = [materialize(scan_for(batch)) for batch in batched(distinct_terms, TERMS_PER_SCAN)]
+    return reduce(DataFrame.union, stored) if stored else scan_for([])
 
 
 def _terms_found(terms: Sequence[str], as_regex: bool) -> Column:

@@ -10,6 +10,7 @@ from quarterbook.functions.text import is_blank
 from quarterbook.operators.enrichment import company_details, join_companies
 from quarterbook.operators.ledger import with_amount
 from quarterbook.operators.registry import normalize_key
+from quarterbook.session import session_settings
 
 # 2^15 registers give distinct counts a standard error of about 0.6 percent.
 _DISTINCT_SKETCH_BITS = 15
@@ -17,6 +18,9 @@ _DISTINCT_SKETCH_BITS = 15
 # A quantile sketch of this size misplaces a value by less than 0.1 percent of the ranks, 99 times in 100.
 _QUANTILE_SKETCH_SIZE = 4096
 
+# A task that meets more groups than this sorts its lines first. The default of 128 is below modalities times states.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024"}
+
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -65,7 +69,8 @@ def amount_quantiles(ledger: DataFrame, registry: DataFrame) -> DataFrame:
         (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(18)") / 100).cast(AMOUNT).alias(name)
         for name, rank in QUANTILES.items()
     )
-    return sketches.where(F.col("line_count") > 0).select(*group, "line_count", *quantiles)
+    with session_settings(ledger.sparkSession, _SKETCHES_IN_MEMORY):
+        return materialize(sketches.where(F.col("line_count") > 0).select(*group, "line_count", *quantiles))
 
 
 def heavy_filers(ledger: DataFrame, one_in: int = 1000) -> DataFrame:

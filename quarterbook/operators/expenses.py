@@ -21,19 +21,21 @@ class Expenses:
     """
 
     def __init__(self, lines: DataFrame, registry: DataFrame | None = None, decimal_comma: bool = False):
-        self.lines = with_amount(lines, decimal_comma)
+        self.lines = lines
         self.registry = registry
+        self.decimal_comma = decimal_comma
 
     def partial(self, by: Sequence[str], *aggregates: Column) -> DataFrame:
         """Aggregates over the lines, in one or more rows per value of ``by``, for the caller to merge.
 
         ``by`` may name columns of the lines, company details and company flags.
         """
+        lines = with_amount(self.lines, self.decimal_comma)
         if self.registry is None:
-            return self.lines.groupBy(*by).agg(*aggregates)
+            return lines.groupBy(*by).agg(*aggregates)
         details = [column for column in by if column in VALIDATED_DETAILS]
         own = [column for column in by if column not in details and column != "reg_id"]
-        per_filer = self.lines.groupBy("reg_id", *own).agg(*aggregates)
+        per_filer = lines.groupBy("reg_id", *own).agg(*aggregates)
         return join_companies(per_filer, company_details(self.registry, details), costly_rows=True)
 
     def tally(self, by: Sequence[str], positive: bool = False, spread: bool = False) -> DataFrame:
@@ -51,12 +53,14 @@ class Expenses:
     def lines_of(self, companies: DataFrame, on: Sequence[str]) -> DataFrame:
         """The single lines of the given companies, which are distinct in the details ``on``.
 
-        The other columns of ``companies`` are added to their lines.
+        The other columns of ``companies`` are added to their lines. Only the amounts of these lines are parsed.
         """
         if self.registry is None:
-            return lookup_join(self.lines, companies, on)
-        filers = lookup_join(company_details(self.registry, on), companies, on)
-        return lookup_join(normalize_key(self.lines), filers, "reg_id")
+            lines = lookup_join(self.lines, companies, on)
+        else:
+            filers = lookup_join(company_details(self.registry, on), companies, on)
+            lines = lookup_join(normalize_key(self.lines), filers, "reg_id")
+        return with_amount(lines, self.decimal_comma)
 
 
 def merge_tallies(tallies: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -84,7 +84,8 @@ def state_companies(tallies: DataFrame) -> DataFrame:
 
 def ranked_state_companies(tallies: DataFrame) -> DataFrame:
     """``state_companies`` with the ``rank`` of each company in its state, largest total first."""
-    ranked = number_rows(state_companies(tallies), [F.desc("total"), "legal_name"], "rank", ["state_code"])
+    companies = materialize(state_companies(tallies))
+    ranked = number_rows(companies, [F.desc("total"), "legal_name"], "rank", ["state_code"])
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 

@@ -6,7 +6,7 @@ from quarterbook.columns import COMPANY_DETAILS
 from quarterbook.operators.enrichment import company_details
 from quarterbook.operators.names import similar_names
 from quarterbook.operators.registry import registry_changes
-from quarterbook.plans.inputs import read_newest_download
+from quarterbook.plans.inputs import parse_registry, read_newest_download
 from quarterbook.sinks.output import OutputFolder
 from quarterbook.sources import registry_files
 from quarterbook.sources.tables import read_table
@@ -28,9 +28,12 @@ def validate_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return company_details(read_table(spark, data_dir, "registry"), (*COMPANY_DETAILS, "tax_id_digits", *flags))
 
 
-def registry_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that the newest download adds to the stored registry, removes from it or changes."""
-    download = registry_files.registrations_by_header(read_newest_download(spark, data_dir))
+def registry_change_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The keys that the newest download adds to the stored registry, removes from it or changes.
+
+    Files of the download that cannot be read are reported, since their keys look as if they had been removed.
+    """
+    download = parse_registry(read_newest_download(spark, data_dir), OutputFolder(spark, output_dir))
     return registry_changes(read_table(spark, data_dir, "registry"), download)
 
 

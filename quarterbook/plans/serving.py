@@ -1,6 +1,7 @@
 """Jobs that answer batches of requests about companies: list, search, profile and history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterbook.operators import directory, lookups
 from quarterbook.plans.inputs import read_expenses
@@ -35,10 +36,11 @@ def serve_company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_expense_histories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every expense line of each requested tax id, in the order of periods. Ids without any are reported."""
-    expenses, requests = read_expenses(spark, data_dir), read_table(spark, data_dir, "company_requests")
-    missing = lookups.ids_without_history(expenses, requests)
-    OutputFolder(spark, output_dir).report_rows("tax_ids_without_history", missing)
-    return lookups.expense_histories(expenses, requests)
+    expenses = read_expenses(spark, data_dir)
+    lengths = lookups.history_lengths(expenses, read_table(spark, data_dir, "company_requests"))
+    unknown = lengths.where(F.col("history_lines") == 0).select("tax_id")
+    OutputFolder(spark, output_dir).report_rows("tax_ids_without_history", unknown)
+    return lookups.expense_histories(expenses, lengths)
 
 
 def _read_directory(spark: SparkSession, data_dir: str) -> DataFrame:

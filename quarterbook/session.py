@@ -1,6 +1,7 @@
 """A Spark session for running the jobs on their own. The jobs also work in any session they are given."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Shuffled filing text is small once compressed but slow to parse, so small partitions stay apart.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Where every partition of a lookup turns out this small, it is hashed and the ledger need not be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Noting the Python call site of every column expression costs more than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -19,3 +22,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("quarterbook").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings to the queries that run in this block, and then put back what the session had."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -48,11 +48,12 @@ def resolve_url(base: str, href: str) -> str | None:
         return base
     scheme, authority, path, query, fragment = _URL_PARTS.match(href).groups("")
     base_scheme, base_authority, base_path, base_query, _ = _URL_PARTS.match(base).groups("")
-    try:
-        urlsplit(authority)
-    except ValueError:
-        return None
-    if not scheme and not authority:
+    if authority:
+        try:
+            urlsplit(authority)
+        except ValueError:
+            return None
+    elif not scheme:
         authority = base_authority
         if not path:
             return base_scheme + authority + base_path + (query or base_query) + fragment

@@ -1,16 +1,21 @@
 """Run a streaming query into a stored table, exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from quarterbook.session import session_settings
 from quarterbook.sinks.commits import CommitFolder, KeyedTable
 from quarterbook.sinks.output import OutputFolder
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State never expires here, so it lies in RocksDB rather than on the heap, and a batch saves only its changes to it.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamRun:
@@ -61,24 +66,14 @@ class StreamRun:
     def for_each_batch(self, writer: DataStreamWriter, commit: Callable[[DataFrame, int], None]) -> None:
         """Hand every batch and its number to ``commit``, until the input is used up or the query is stopped."""
         writer = writer.foreachBatch(commit).option("checkpointLocation", self._checkpoint)
-        query = writer.trigger(**self._trigger).start()
+        with session_settings(self.spark, _STATE_ON_DISK):
+            query = writer.trigger(**self._trigger).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let the queries started in this block keep their state in RocksDB instead of on the executors' heap."""
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.set(_STATE_STORE, before)
-
-
 def _consume(batch: DataFrame) -> None:
     """Compute a repeated batch without storing it, since Spark saves the state of a query only as it runs."""
     batch.write.format("noop").mode("append").save()

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from quarterbook.session import build_session
+from quarterbook.session import build_session, session_settings
 from tests import odd_tables
-from tests.helpers import session_settings, write_tables
+from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="session")

@@ -96,21 +96,6 @@ def files_under(folder) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
-@contextlib.contextmanager
-def session_settings(spark, settings: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _sorted_rows(rows) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
 

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quarterbook.distributed import joins
+from quarterbook.distributed import joins, sizing
 from quarterbook.distributed.graphs import connected_components, hop_counts
 from quarterbook.distributed.joins import lookup_join
-from quarterbook.distributed.numbering import number_rows, top_rows_within
+from quarterbook.distributed.numbering import SMALL_GROUP_ROWS, number_rows, top_rows_within
 from quarterbook.distributed.sizing import ITEMS_PER_BLOCK, explode_evenly
 from quarterbook.distributed.workspace import materialize, shared_folder
-from tests.helpers import assert_same_rows, plan_of, session_settings
+from quarterbook.session import session_settings
+from tests.helpers import assert_same_rows, plan_of
 
 
 def largest_partition_share(frame) -> float:
@@ -50,19 +51,21 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark):
         assert "_salt" in plan_of(lookup_join(rows, lookup, "key"))
 
 
+@pytest.mark.parametrize("count", [5000, 10 * SMALL_GROUP_ROWS], ids=["small groups", "hot groups"])
 @pytest.mark.parametrize("within", [[], ["state"]])
-def test_numbering_equals_a_window(spark, many_partitions, within):
-    state = "CASE WHEN id % 2 = 0 THEN 'SP' WHEN id % 3 = 0 THEN NULL ELSE string(id % 50) END AS state"
-    rows = spark.range(5000).selectExpr(state, "if(id % 5 = 0, NULL, id % 37) AS value")
+def test_numbering_equals_a_window(spark, many_partitions, within, count):
+    state = "CASE WHEN id % 2 = 0 THEN 'SP' WHEN id % 3 > 0 THEN NULL ELSE string(id % 50) END AS state"
+    rows = spark.range(count).selectExpr(state, "if(id % 5 = 0, NULL, id % 37) AS value")
     order = [F.desc_nulls_first("value"), "state"]
     expected = rows.withColumn("place", F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
     assert_same_rows(number_rows(rows, order, "place", within), expected)
 
 
 def test_one_group_of_equal_rows_is_numbered_by_several_tasks(spark, many_partitions):
-    rows = spark.range(0, 8000, numPartitions=8).selectExpr("string(id < 0) AS state", "id * 0 AS value")
+    count = 2 * SMALL_GROUP_ROWS
+    rows = spark.range(0, count, numPartitions=8).selectExpr("string(id < 0) AS state", "id * 0 AS value")
     numbered = number_rows(rows, ["value"], "place", ["state"])
-    assert sorted(row.place for row in numbered.collect()) == list(range(1, 8001))
+    assert sorted(row.place for row in numbered.collect()) == list(range(1, count + 1))
     assert largest_partition_share(numbered) <= 0.5
 
 
@@ -82,6 +85,15 @@ def test_a_long_array_is_numbered_in_order_and_shared_among_tasks(spark, many_pa
     assert largest_partition_share(exploded) < 0.35
 
 
+def test_arrays_are_not_shuffled_once_no_row_can_outweigh_the_share_of_a_core(spark, monkeypatch):
+    arrays = spark.range(1000)
+    shuffled = explode_evenly(arrays, ["id"], F.array("id", "id"), "item", "number")
+    monkeypatch.setattr(sizing, "LARGEST_VALUE_BYTES", 1)
+    in_place = explode_evenly(arrays, ["id"], F.array("id", "id"), "item", "number")
+    assert "Exchange" in plan_of(shuffled) and "Exchange" not in plan_of(in_place)
+    assert_same_rows(in_place, shuffled)
+
+
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(1).sample(range(100, 400), 300)
     edges = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(10, 60)), (1, 2), (2, 3), (3, 1), (1, 2), (7, 7)]
