@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.jobs import Job, all_jobs
@@ -17,7 +18,7 @@ _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a job. Its result is stored as ``<output-dir>/results/<job>``; without that option it is shown."""
+    """Run a job. Its result is stored as ``<output-dir>/results/<job>``; without that option its start is shown."""
     options = vars(_parser().parse_args(arguments))
     job, output_dir = options["job"], options["output_dir"]
     logging.basicConfig(format="%(message)s")
@@ -26,10 +27,27 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(options["master"])
     result = job(spark, **{name: options[name] for name in list(inspect.signature(job).parameters)[1:]})
     if output_dir:
-        output = OutputFolder(spark, f"{output_dir}/results")
-        output.write_table(job.__name__, result, counts={job.__name__: F.count("*")})
+        _store(result, OutputFolder(spark, f"{output_dir}/results"), job.__name__, options["format"])
     else:
-        result.show(truncate=60)
+        _show(result)
+
+
+def _store(result: DataFrame, output: OutputFolder, name: str, file_format: str) -> None:
+    counts = {name: F.count("*")}
+    if file_format == "json":
+        output.write_json(name, result, counts=counts)
+    elif file_format == "csv":
+        lists = {column: F.to_json(column) for column, kind in result.dtypes if kind.startswith("array")}
+        output.write_csv(name, result.withColumns(lists), counts=counts)
+    else:
+        output.write_table(name, result, counts=counts)
+
+
+def _show(result: DataFrame) -> None:
+    """Print the first rows, with means and other unrounded figures at two decimals."""
+    figures = {column: F.col(column).try_cast("decimal(38,2)") for column, kind in result.dtypes if kind == "double"}
+    has_lists = any(kind.startswith("array") for _, kind in result.dtypes)
+    result.withColumns(figures).show(truncate=False, vertical=has_lists)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -45,6 +63,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
     command.add_argument("data_dir", help="folder of the input tables")
     command.add_argument("--output-dir", help="folder for the result and for whatever else the job stores")
+    command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="of the result")
     command.add_argument("--master", help="Spark master, unless spark-submit gives one")
     for name, parameter in inspect.signature(job).parameters.items():
         if name in ("spark", "data_dir", "output_dir"):

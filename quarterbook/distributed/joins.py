@@ -5,74 +5,70 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.distributed.sizing import fits_broadcast, shuffle_partitions
+from quarterbook.distributed.sizing import broadcast_limit, measured_bytes, shuffle_partitions
 from quarterbook.distributed.workspace import materialize
 
 # A hot key gets one salt for each so many joined rows.
 ROWS_PER_SALT = 10_000
 
+# Hot keys are spotted by counting only about this many of the rows behind each salt. All rows are joined.
+_COUNTED_ROWS_PER_SALT = 100
+
 # Salts are hashed to partitions, so it takes several for each partition to load them all evenly.
 _MAX_SALTS_PER_PARTITION = 8
 
+# A task hashes its part of the lookup up to this size. Beyond it both sides are sorted, which can spill to disk.
+_MAX_HASHED_BYTES = 64 << 20
+
 _FILTERING_JOINS = ("left_semi", "left_anti")
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    costly_rows: bool = False,
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", even_rows: bool = False
 ) -> DataFrame:
     """The same result as ``rows.join(lookup, on, how)``, for an inner, left, semi or anti join.
 
-    The lookup is broadcast only if it is within the session's broadcast threshold. When the planner's
-    estimate does not show that, the lookup is stored and judged by its real size. Beyond the threshold both
-    sides are shuffled, with the hot keys salted.
+    The lookup is measured, since the planner's estimate overlooks compression and exploded arrays, and broadcast
+    only within ``broadcast_limit``. Beyond it both sides are shuffled, with the hot keys salted.
 
-    Finding the hot keys reads the key columns of ``rows`` a second time. Set ``costly_rows`` to store the
-    rows first in that case, if they come from an aggregate or from parsing.
+    Measuring and counting keys read each side again, so store a costly one first. Set ``even_rows`` if no key can
+    have many ``rows``, as after an aggregate by that key; they are then read only once.
     """
     if how not in ("inner", "left", *_FILTERING_JOINS):
         raise ValueError(f"Unsupported join type: {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     lookup = lookup.dropna(subset=keys)
     if how in _FILTERING_JOINS:
-        lookup = lookup.select(*keys)
-    if not fits_broadcast(lookup):
-        lookup = materialize(lookup.distinct() if how in _FILTERING_JOINS else lookup)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    return _salted_join(materialize(rows) if costly_rows else rows, lookup, keys, how)
+        lookup = lookup.select(*keys).distinct()
 
+    size = measured_bytes(lookup)
+    if size <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), keys, how)
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """For each hot key, deal its larger side out over several salts and copy its smaller side to each."""
-    hot = F.broadcast(materialize(_hot_keys(rows, lookup, keys)))
-    joined = _with_salt(rows, keys, hot, "rows").join(
-        _with_salt(lookup, keys, hot, "lookup"), [*keys, "_salt"], how
-    )
-    if how == "left":
-        # A copied row has a match under some salt, so finding none under another does not make it unmatched.
-        joined = joined.where(~F.col("_rows_copied") | F.col("_lookup_copied").isNotNull())
-    return joined.drop("_salt", "_rows_copied", "_lookup_copied")
+    strategy = "shuffle_hash" if size <= _MAX_HASHED_BYTES * shuffle_partitions(rows.sparkSession) else "merge"
+    hot = materialize(_hot_keys(rows.limit(0) if even_rows else rows, lookup, keys))
+    if hot.isEmpty():
+        return rows.join(lookup.hint(strategy), keys, how)
+    return _salted_join(rows, lookup, keys, how, hot, strategy)
 
 
 def _hot_keys(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that join the most rows: how many salts each gets, and which side is dealt out.
 
-    There is at most one per shuffle partition, which bounds the broadcast. Any key that is left out joins
-    no more rows than an average partition holds.
+    There is at most one per shuffle partition, which bounds their broadcast. Any key that is left out joins
+    no more rows than about an average partition holds.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     sides = rows.select(*keys, F.lit(True).alias("_is_row")).union(lookup.select(*keys, F.lit(False)))
-    row_count, lookup_count = F.count_if("_is_row"), F.count_if(~F.col("_is_row"))
+    counted_share = min(1.0, _COUNTED_ROWS_PER_SALT / ROWS_PER_SALT)
+    row_count, lookup_count = F.count_if("_is_row") / counted_share, F.count_if(~F.col("_is_row")) / counted_share
     joined_rows = F.greatest(row_count, F.lit(1.0)) * F.greatest(lookup_count, F.lit(1.0))
     larger_side = F.when(row_count >= lookup_count, "rows").otherwise("lookup")
     most_salts = F.lit(partitions * _MAX_SALTS_PER_PARTITION)
     salts = F.ceil(F.least(F.col("_joined_rows") / ROWS_PER_SALT, most_salts)).cast("int")
     return (
-        sides.groupBy(*keys)
+        sides.sample(counted_share, seed=0)
+        .groupBy(*keys)
         .agg(joined_rows.alias("_joined_rows"), larger_side.alias("_dealt_side"))
         .where(F.col("_joined_rows") > ROWS_PER_SALT)
         .orderBy(F.desc("_joined_rows"))
@@ -81,6 +77,18 @@ def _hot_keys(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: DataFrame, strategy: str
+) -> DataFrame:
+    """For each hot key, deal its larger side out over several salts and copy its smaller side to each."""
+    salted_rows, salted_lookup = _with_salt(rows, keys, hot, "rows"), _with_salt(lookup, keys, hot, "lookup")
+    joined = salted_rows.join(salted_lookup.hint(strategy), [*keys, "_salt"], how)
+    if how == "left":
+        # A copied row has a match under some salt, so finding none under another does not make it unmatched.
+        joined = joined.where(~F.col("_rows_copied") | F.col("_lookup_copied").isNotNull())
+    return joined.drop("_salt", "_rows_copied", "_lookup_copied")
+
+
 def _with_salt(frame: DataFrame, keys: list[str], hot: DataFrame, side: str) -> DataFrame:
     # The input partition separates identical rows. Unlike a random number, it is the same after a retry.
     own_salt = F.pmod(F.hash(*frame.columns, F.spark_partition_id()), F.coalesce("_salts", F.lit(1)))
@@ -88,7 +96,7 @@ def _with_salt(frame: DataFrame, keys: list[str], hot: DataFrame, side: str) ->
     salts = F.when(copied, F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array("_own_salt"))
     # Structs that hold nulls compare as equal, so a mass of null keys is dealt out like any other hot key.
     return (
-        frame.join(hot, F.struct(*keys) == F.col("_key"), "left")
+        frame.join(F.broadcast(hot), F.struct(*keys) == F.col("_key"), "left")
         .withColumn("_own_salt", own_salt)
         .select(*frame.columns, copied.alias(f"_{side}_copied"), F.explode(salts).alias("_salt"))
     )

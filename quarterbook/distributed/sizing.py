@@ -1,7 +1,10 @@
 """Decisions that depend on how large a frame is, and ways to spread uneven input over the cluster."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 ITEMS_PER_BLOCK = 2_000
 
@@ -14,16 +17,35 @@ LARGEST_VALUE_BYTES = 2 << 30
 # For a source without statistics the planner assumes exabytes. An estimate above this says nothing.
 _LARGEST_REAL_ESTIMATE = 1 << 55
 
+# Spark's broadcast threshold is meant for compressed files, whose rows take several times as much memory.
+_MEMORY_PER_STORED_BYTE = 8
+_LARGEST_BROADCAST_BYTES = 1 << 30
+
+# No value of fixed width takes more than this in a row, nor do the offset and the padding of any other.
+_BYTES_PER_FIELD = 16
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+
 
 def estimated_bytes(frame: DataFrame) -> int:
-    """The planner's estimate: taken from file sizes for a scan, and far too high after a join."""
+    """The planner's estimate, which costs no job and is good enough to tell a small input from a large one."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= limit
+def measured_bytes(frame: DataFrame) -> int:
+    """What the rows of the frame take in memory, found by reading them all."""
+    variable = [field.name for field in frame.schema if isinstance(field.dataType, _VARIABLE_WIDTH)]
+    contents = F.concat_ws("", *(F.col(name).cast("string") for name in variable))
+    row_bytes = F.octet_length(contents) + _BYTES_PER_FIELD * len(frame.columns)
+    [(total,)] = frame.agg(F.sum(row_bytes)).collect()
+    return total or 0
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most ``measured_bytes`` that may be broadcast, which follows ``spark.sql.autoBroadcastJoinThreshold``."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    threshold = int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    return min(threshold * _MEMORY_PER_STORED_BYTE, _LARGEST_BROADCAST_BYTES)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

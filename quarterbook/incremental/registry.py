@@ -12,6 +12,8 @@ from quarterbook.sinks.commits import CommitFolder
 _REGISTRATIONS = """
     reg_id string, tax_id string, legal_name string, modality string, state_code string, updated_on date"""
 
+_SEED = 0
+
 
 class StoredRegistry:
     """A download covers nearly every key, so each merge writes a whole new version beside the last one.
@@ -31,10 +33,17 @@ class StoredRegistry:
         """The rows that were set aside for having no key, with the day that brought them."""
         return self._keyless.read()
 
+    def finished_days(self) -> list[date]:
+        """The days that need no further merge: all merged ones but the last, whose files may still be landing."""
+        merged = [number for number in self._keyless.numbers() if number != _SEED]
+        return [date.fromordinal(number) for number in merged[:-1]]
+
     def seed(self, registry: DataFrame) -> None:
         """Store the first version, unless there is one."""
         if not self._versions.numbers():
-            self._versions.write(0, self._keyed_rows(registry, None))
+            records, keyless = _split_by_key(registry, None)
+            self._keyless.write(_SEED, keyless)
+            self._versions.write(_SEED, records)
 
     def merge(self, download: DataFrame, day: date) -> None:
         """Let the records of each key in the download replace all its stored rows. Other keys stay.
@@ -44,13 +53,15 @@ class StoredRegistry:
         stored = self.read()
         supplied_later = F.coalesce(F.col("updated_on") > F.lit(day), F.lit(False))
         newer, older = stored.where(supplied_later), stored.where(~supplied_later)
-        records = self._keyed_rows(download, day)
+        records, keyless = _split_by_key(download, day)
         inserted = lookup_join(records, newer, "reg_id", "left_anti")
         untouched = lookup_join(older, records, "reg_id", "left_anti")
         self._versions.write(self._versions.next_number(), newer.unionByName(untouched).unionByName(inserted))
+        # Written last and under the number of the day, these also record that the day has been merged.
+        self._keyless.write(day.toordinal(), keyless)
+
 
-    def _keyed_rows(self, registrations: DataFrame, day: date | None) -> DataFrame:
-        """Set aside the rows without a key, under the number of their day, and return the others."""
-        rows = conform_registry(registrations).withColumn("updated_on", F.lit(day).cast("date"))
-        self._keyless.write(int(f"{day:%Y%m%d}") if day else 0, rows.where(F.col("reg_id").isNull()))
-        return rows.where(F.col("reg_id").isNotNull())
+def _split_by_key(registrations: DataFrame, day: date | None) -> tuple[DataFrame, DataFrame]:
+    """The rows that have a key, and those that have none."""
+    rows = conform_registry(registrations).withColumn("updated_on", F.lit(day).cast("date"))
+    return rows.where(F.col("reg_id").isNotNull()), rows.where(F.col("reg_id").isNull())

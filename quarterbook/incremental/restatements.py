@@ -31,8 +31,7 @@ class RestatedLedger:
         commit = self._deliveries.next_number()
         lines = expense_lines(filing_lines).select(*_LINE_ID, "file_path", "reg_id", "amount").distinct()
         if commit > 0:
-            delivered = filing_lines.select("delivery_id").distinct()
-            known = lookup_join(self._stored_lines().select(*_LINE_ID), delivered, "delivery_id", "left_semi")
+            known = lookup_join(self._stored_lines().select(*_LINE_ID), filing_lines, "delivery_id", "left_semi")
             lines = lines.join(known, _LINE_ID, "left_anti")
         self._lines.write(commit, lines)
         deliveries = filing_lines.groupBy("file_path", "delivery_id")

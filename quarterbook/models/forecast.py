@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.distributed.workspace import materialize
+from quarterbook.functions.quarters import quarter_number
 from quarterbook.functions.text import is_blank
 from quarterbook.operators.expenses import Expenses
 from quarterbook.operators.registry import normalize_key
@@ -54,12 +55,9 @@ def forecast_errors() -> dict[str, Column]:
 
 def _quarter_totals(ledger: DataFrame) -> DataFrame:
     """The label alone gives the quarter, since the year of a line may be missing or disagree with it."""
-    label = F.col("period_label")
-    quarter = F.substr(label, F.lit(3)).try_cast("int") * 4 + F.left(label, F.lit(1)).try_cast("int")
     totals = materialize(Expenses(normalize_key(ledger)).tally(["reg_id", "period_label"], positive=True))
-    return totals.where(~is_blank("reg_id") & label.rlike(r"\A[1-4]T[0-9]{4}\z")).withColumns(
-        {"quarter": quarter, "level": F.log("total")}
-    )
+    levels = totals.withColumns({"quarter": quarter_number("period_label"), "level": F.log("total")})
+    return levels.where(~is_blank("reg_id") & F.col("quarter").isNotNull())
 
 
 def _with_history(totals: DataFrame) -> DataFrame:

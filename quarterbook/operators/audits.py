@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.columns import COMPANY, COMPANY_DETAILS
+from quarterbook.distributed.filters import filter_here
 from quarterbook.distributed.joins import lookup_join
 from quarterbook.distributed.workspace import materialize
 from quarterbook.functions.amounts import if_positive, or_zero, parse_amount, total_of
-from quarterbook.functions.text import strip
+from quarterbook.functions.quarters import quarter_label, quarter_number
+from quarterbook.functions.text import empty_to_null, is_blank, strip
 from quarterbook.operators.expenses import Expenses, filer_totals, merge_tallies
 from quarterbook.operators.ledger import EXPENSE_KEYWORDS, is_expense
 from quarterbook.operators.registry import conform_registry, normalize_key, registration_groups
@@ -31,6 +33,45 @@ def unregistered_keys(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     return filers.select("reg_id", cause.alias("cause"), "line_count", "total").dropna(subset="cause")
 
 
+def key_repairs(ledger: DataFrame, registry: DataFrame) -> DataFrame:
+    """Unmatched keys with the one registry key, ``repaired_id``, that is the same number, and their lines and money.
+
+    A key that was once read as a number has lost or gained leading zeros, or ends in ``.0``. No repair is offered
+    where several registry keys are that number.
+    """
+    number = empty_to_null(F.regexp_extract("reg_id", r"\A0*([1-9][0-9]*+|0)(?:\.0++)?\z", 1)).alias("number")
+    registered = (
+        conform_registry(registry)
+        .groupBy(number)
+        .agg(F.min("reg_id").alias("repaired_id"), F.max("reg_id").alias("greatest"))
+        .where(F.col("repaired_id") == F.col("greatest"))
+    )
+    filers = materialize(filer_totals(ledger)).select("*", number)
+    repairs = filers.join(registered, "number").where(F.col("reg_id") != F.col("repaired_id"))
+    return repairs.select("reg_id", "repaired_id", "line_count", "total")
+
+
+def filing_gaps(ledger: DataFrame) -> DataFrame:
+    """Each run of quarters without a line of a filer that has lines both before and after it.
+
+    The label alone gives the quarter. The window holds one row for each quarter of a filer.
+    """
+    filed = normalize_key(ledger).select("reg_id", "period_label").distinct()
+    numbered = filed.withColumn("quarter", quarter_number("period_label"))
+    quarter, previous = F.col("quarter"), F.col("previous")
+    return (
+        filter_here(numbered, ~is_blank("reg_id") & quarter.isNotNull())
+        .withColumn("previous", F.lag(quarter).over(Window.partitionBy("reg_id").orderBy(quarter)))
+        .where(quarter > previous + 1)
+        .select(
+            "reg_id",
+            quarter_label(previous + 1).alias("first_missed"),
+            quarter_label(quarter - 1).alias("last_missed"),
+            (quarter - previous - 1).alias("missed_quarters"),
+        )
+    )
+
+
 def duplicate_key_excess(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """For each repeated registry key, its true ``total`` and the ``excess_total`` that the join adds to it."""
     repeated = (
@@ -106,27 +147,26 @@ def subtotal_inflation(filing_lines: DataFrame, keywords: Sequence[str] = EXPENS
     """
     coded = normalize_key(filing_lines.dropna(subset=["reg_id", "account_code"]))
     account = [*_STATEMENT, "account_code"]
+    balances = (parse_amount(f"{end}_raw").alias(end) for end in ("opening", "closing"))
+    lines = coded.where(is_expense(keywords)).select(*account, "line_no", *balances).distinct()
+    marks = (
+        coded.where(F.col("account_code") != "")
+        .withColumn("length", F.explode(F.sequence(F.lit(0), F.length("account_code") - 1)))
+        .select(*_STATEMENT, F.left("account_code", "length").alias("account_code"))
+    )
     accounts = (
-        coded.where(is_expense(keywords))
-        .select(*account, "line_no", *(parse_amount(f"{end}_raw").alias(end) for end in ("opening", "closing")))
-        .distinct()
+        lines.unionByName(marks, allowMissingColumns=True)
         .groupBy(*account)
         .agg(
-            F.count("*").alias("lines"),
+            F.every(F.col("line_no").isNotNull()).alias("is_detail"),
+            F.count("line_no").alias("lines"),
             F.sum("closing").alias("closing"),
             F.sum(F.col("closing") - F.col("opening")).alias("movement"),
         )
     )
-    prefixes = (
-        coded.where(F.col("account_code") != "")
-        .withColumn("length", F.explode(F.sequence(F.lit(0), F.length("account_code") - 1)))
-        .select(*_STATEMENT, F.left("account_code", "length").alias("account_code"))
-        .distinct()
-        .withColumn("is_prefix", F.lit(True))
-    )
-    is_detail = F.col("is_prefix").isNull()
+    is_detail = F.col("is_detail")
     return (
-        accounts.join(prefixes, account, "left")
+        accounts.where(F.col("lines") > 0)
         .groupBy(*_STATEMENT)
         .agg(
             F.sum(F.when(is_detail, 0).otherwise(F.col("lines"))).alias("subtotal_lines"),

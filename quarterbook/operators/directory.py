@@ -63,7 +63,7 @@ def search_pages(directory: DataFrame, searches: DataFrame) -> DataFrame:
     places = F.explode(F.sequence(offset + 1, offset + F.col("page_size"))).alias("entry_no")
     numbered = number_rows(matches, DIRECTORY_ENTRY, "entry_no", ["term"])
     wanted = accepted.select("search_id", "term", places)
-    shown = lookup_join(numbered, wanted, ["term", "entry_no"], costly_rows=True)
+    shown = lookup_join(numbered, wanted, ["term", "entry_no"], even_rows=True)
     pages = nest(shown, ["search_id"], DIRECTORY_ENTRY, "entries")
 
     answered = lookup_join(requests, totals, "term", "left").join(pages, "search_id", "left")

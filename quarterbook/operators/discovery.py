@@ -88,7 +88,7 @@ def archive_manifest(pages: DataFrame, keyword: str = STATEMENTS_KEYWORD) -> Dat
     years = signposts.select(F.col("url").alias("folder_url"), F.inline(_without_repeats("years")))
     archives = signposts.select(F.col("url").alias("year_url"), F.inline(_without_repeats("archives")))
     trail = lookup_join(folders, years, "folder_url").select("site", "fiscal_year", "year_url").distinct()
-    published = lookup_join(trail, archives, "year_url", costly_rows=True)
+    published = lookup_join(trail, archives, "year_url")
     return published.select("site", "fiscal_year", "file_name", "archive_url").distinct()
 
 

@@ -41,20 +41,23 @@ def company_details(registry: DataFrame, details: Sequence[str] = VALIDATED_DETA
     return companies.select("reg_id", *details)
 
 
-def join_companies(rows: DataFrame, companies: DataFrame, costly_rows: bool = False) -> DataFrame:
+def join_companies(rows: DataFrame, companies: DataFrame, even_rows: bool = False) -> DataFrame:
     """Left-join rows to ``company_details``. The flags of a row without a match are set, not null."""
-    joined = lookup_join(normalize_key(rows), companies, "reg_id", "left", costly_rows)
+    joined = lookup_join(normalize_key(rows), companies, "reg_id", "left", even_rows)
     defaults = {flag: value for flag, value in _FLAGS_WITHOUT_MATCH.items() if flag in companies.columns}
     return joined.fillna(defaults) if defaults else joined
 
 
-def enrich(ledger: DataFrame, registry: DataFrame) -> DataFrame:
+def enrich(ledger: DataFrame, registry: DataFrame, suffix: str = "_cad") -> DataFrame:
     """Add the company details, ``flag_unregistered`` and ``flag_duplicate_key`` to every line.
 
-    A line is unregistered if it ends up without a tax id, even where its key did match.
+    A line is unregistered if the registry gives it no tax id, even where its key did match. A detail that the
+    ledger already has is kept, and that of the registry is added beside it with ``suffix``.
     """
-    details = (*COMPANY_DETAILS, "flag_unregistered", "flag_duplicate_key")
-    return join_companies(ledger.drop(*details), company_details(registry, details))
+    flags = ("flag_unregistered", "flag_duplicate_key")
+    clashing = {detail: detail + suffix for detail in COMPANY_DETAILS if detail in ledger.columns}
+    companies = company_details(registry, (*COMPANY_DETAILS, *flags)).withColumnsRenamed(clashing)
+    return join_companies(ledger.drop(*flags), companies)
 
 
 def validate(ledger: DataFrame, companies: DataFrame, decimal_comma: bool = False) -> DataFrame:

@@ -1,17 +1,21 @@
 """The expense lines with their companies, as reports see them, without ever joining line by line."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.distributed.joins import lookup_join
+from quarterbook.distributed.workspace import materialize
 from quarterbook.functions.amounts import if_positive, mean_of, total_of
 from quarterbook.operators.enrichment import VALIDATED_DETAILS, company_details, join_companies
 from quarterbook.operators.ledger import with_amount
 from quarterbook.operators.registry import normalize_key
 
 
+@dataclass(frozen=True, eq=False)
 class Expenses:
     """Ledger lines and the registry, or, without a registry, lines that already hold their company details.
 
@@ -20,10 +24,13 @@ class Expenses:
     The results are those of joining first, including the repeats that duplicate registry keys cause.
     """
 
-    def __init__(self, lines: DataFrame, registry: DataFrame | None = None, decimal_comma: bool = False):
-        self.lines = lines
-        self.registry = registry
-        self.decimal_comma = decimal_comma
+    lines: DataFrame
+    registry: DataFrame | None = None
+    decimal_comma: bool = False
+
+    def where(self, condition: Column) -> Self:
+        """The expenses of the lines that meet a condition on their own columns."""
+        return replace(self, lines=self.lines.where(condition))
 
     def partial(self, by: Sequence[str], *aggregates: Column) -> DataFrame:
         """Aggregates over the lines, in one or more rows per value of ``by``, for the caller to merge.
@@ -36,7 +43,7 @@ class Expenses:
         details = [column for column in by if column in VALIDATED_DETAILS]
         own = [column for column in by if column not in details and column != "reg_id"]
         per_filer = lines.groupBy("reg_id", *own).agg(*aggregates)
-        return join_companies(per_filer, company_details(self.registry, details), costly_rows=True)
+        return join_companies(per_filer, company_details(self.registry, details), even_rows=True)
 
     def tally(self, by: Sequence[str], positive: bool = False, spread: bool = False) -> DataFrame:
         """``line_count`` and ``total`` for each value of ``by`` that has valid amounts; nulls form groups.
@@ -58,7 +65,7 @@ class Expenses:
         if self.registry is None:
             lines = lookup_join(self.lines, companies, on)
         else:
-            filers = lookup_join(company_details(self.registry, on), companies, on)
+            filers = materialize(lookup_join(company_details(self.registry, on), companies, on))
             lines = lookup_join(normalize_key(self.lines), filers, "reg_id")
         return with_amount(lines, self.decimal_comma)
 

@@ -22,10 +22,11 @@ _PROFILE = ("legal_name", "modality", "state_code")
 def company_profiles(expenses: Expenses) -> DataFrame:
     """For each tax id with lines: the name, modality and state on its earliest line, and ``history_lines``.
 
-    Where registrations share a tax id and a period, the least name, modality and state win, nulls first.
+    Where registrations share a tax id and a period, the least name, modality and state win, nulls first. The
+    profiles are stored, so any number of batches of requests can be answered without reading the ledger again.
     """
     partial = expenses.partial(["tax_id", *PERIOD, *_PROFILE], F.count("*").alias("lines"))
-    return (
+    return materialize(
         partial.dropna(subset="tax_id")
         .groupBy("tax_id")
         .agg(F.min(F.struct(*PERIOD, *_PROFILE)).alias("earliest"), F.sum("lines").alias("history_lines"))
@@ -36,7 +37,7 @@ def company_profiles(expenses: Expenses) -> DataFrame:
 def answer_requests(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per ``request_id``, retries counting once, with its profile and whether one was ``found``."""
     asked = requests.select("request_id", "tax_id").distinct()
-    return lookup_join(asked, profiles, "tax_id", "left", costly_rows=True).select(
+    return lookup_join(asked, profiles, "tax_id", "left").select(
         "request_id",
         "tax_id",
         F.col("history_lines").isNotNull().alias("found"),

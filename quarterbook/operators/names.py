@@ -1,28 +1,30 @@
 """Near-identical legal names within a state, found exactly without comparing all pairs.
 
-Two filters, each of which misses nothing, propose pairs whose edit distance is then checked.
+Names at most two edits apart become equal once two characters are deleted from each. So do their openings of any
+one width, with short names padded. Each way of deleting two characters from its opening gives a name a key, and
+only names that share a key have the distance of their whole texts checked. No pair can escape that.
 
-* Rare pieces. Two edits cannot damage all of three separate pieces of a name, so a near name holds at least one
-  of them. A name looks up its three rarest pieces, which keeps it clear of words that most names share.
-* Deletions. Near names become equal once at most two characters are deleted from each. That makes many keys
-  per name, but their number does not grow with the registry.
-
-Each name takes the filter that is less work for it. A pair is found if either name looks up its pieces, and
-otherwise both are among the names that meet on their deletions.
+A narrow opening makes few keys and tells most names apart. Where many names share a key, because they begin with
+the same words, they are not paired but go round again with an opening twice as wide.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.distributed.joins import lookup_join
+from quarterbook.distributed.sizing import shuffle_partitions
 from quarterbook.distributed.workspace import materialize
 from quarterbook.functions.text import strip
 from quarterbook.operators.statistics import is_attributable
 
 MAX_DISTANCE = 2
 
-_PIECE_LENGTH = 4
-_PIECES_NEEDED = MAX_DISTANCE + 1
+# Most names that may share a key before a wider opening has to split them up.
+NAMES_PER_KEY = 40
+
+_FIRST_WIDTH = 10
 
 
 def similar_names(registry: DataFrame) -> DataFrame:
@@ -30,70 +32,52 @@ def similar_names(registry: DataFrame) -> DataFrame:
 
     An edit inserts, deletes or replaces one code point. ``name_a`` is the lesser name of each pair.
     """
-    names = materialize(
-        registry.where(is_attributable())
-        .select("state_code", F.lower(strip("legal_name")).alias("name"))
-        .distinct()
+    names = registry.where(is_attributable()).select("state_code", F.lower(strip("legal_name")).alias("name"))
+    pairs, width = [], _FIRST_WIDTH
+    while True:
+        shared = materialize(_shared_keys(names, width))
+        pairs.append(_near_pairs(shared.where(~F.col("is_crowded"))))
+        names = shared.where("is_crowded").select("state_code", "name")
+        if names.isEmpty():
+            return reduce(DataFrame.union, pairs).distinct()
+        width *= 2
+
+
+def _shared_keys(names: DataFrame, width: int) -> DataFrame:
+    """Each distinct name with every ``key`` that another name has too, and whether that key ``is_crowded``."""
+    keyed = materialize(_with_keys(names, width)).select("state_code", "name", F.explode("keys").alias("key"))
+    can_be_split = F.max(F.length("name")) + MAX_DISTANCE > width
+    keys = keyed.groupBy("key").agg(
+        F.count("*").alias("names"), ((F.count("*") > NAMES_PER_KEY) & can_be_split).alias("is_crowded")
     )
-    holders = _pieces(names, step=1)
-    planned = materialize(_with_rarest_pieces(names, holders))
-    by_pieces = _pairs_sharing_a_piece(planned.where(F.col("pieces").isNotNull()), holders)
-    by_deletions = _pairs_sharing_a_deletion(planned.where(F.col("pieces").isNull()))
-    return (
-        by_pieces.unionByName(by_deletions)
-        .select(
-            "state_code",
-            F.least("name", "other").alias("name_a"),
-            F.greatest("name", "other").alias("name_b"),
-            F.levenshtein("name", "other", MAX_DISTANCE).alias("distance"),
-        )
-        .where(F.col("distance") > 0)
-        .distinct()
-    )
-
+    return lookup_join(keyed, materialize(keys.where(F.col("names") > 1).drop("names")), "key")
 
-def _pieces(names: DataFrame, step: int) -> DataFrame:
-    """The pieces of each name that start every ``step`` characters. A short name is its own only piece."""
-    last_start = F.greatest(F.length("name") - _PIECE_LENGTH + 1, F.lit(1))
-    started = names.withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(step))))
-    return started.withColumn("piece", F.substring("name", F.col("start"), _PIECE_LENGTH))
 
+def _with_keys(names: DataFrame, width: int) -> DataFrame:
+    """Add ``keys``: a hash of the state with each text that two deletions leave of the name's opening."""
 
-def _with_rarest_pieces(names: DataFrame, holders: DataFrame) -> DataFrame:
-    """Each name with the ``pieces`` that it should look up, or null if its deletions are less work."""
-    frequencies = holders.groupBy("state_code", "piece").agg(F.count("*").alias("frequency"))
-    separate = lookup_join(_pieces(names, step=_PIECE_LENGTH), frequencies, ["state_code", "piece"])
-    rarest = F.slice(F.sort_array(F.collect_list(F.struct("frequency", "piece", "start"))), 1, _PIECES_NEEDED)
-    lookups = F.aggregate("pieces", F.lit(0).cast("bigint"), lambda total, piece: total + piece["frequency"])
-    deletions = F.pow(F.length("name"), 2) / 2
-    worthwhile = (F.size("pieces") == _PIECES_NEEDED) & (lookups <= deletions)
-    return (
-        separate.groupBy("state_code", "name")
-        .agg(rarest.alias("pieces"))
-        .withColumn("pieces", F.when(worthwhile, F.col("pieces")))
-    )
-
-
-def _pairs_sharing_a_piece(names: DataFrame, holders: DataFrame) -> DataFrame:
-    sought = names.select("state_code", "name", F.inline("pieces")).drop("frequency")
-    others = holders.withColumnsRenamed({"name": "other", "start": "other_start"})
-    shift = F.col("other_start") - F.col("start")
-    # Edits before the piece account for its shift, and edits after it for the rest of the change in length.
-    edits_needed = F.abs(shift) + F.abs(F.length("other") - F.length("name") - shift)
-    met = lookup_join(others, sought, ["state_code", "piece"]).where(edits_needed <= MAX_DISTANCE)
-    return met.select("state_code", "name", "other")
+    def after_one_deletion(text: Column, first: int, last: Column) -> Column:
+        return F.transform(F.sequence(F.lit(first), last), lambda position: F.overlay(text, F.lit(""), position, 1))
 
+    def after_an_earlier_deletion(text: Column, index: Column) -> Column:
+        return after_one_deletion(text, 1, index + 1)
 
-def _pairs_sharing_a_deletion(names: DataFrame) -> DataFrame:
-    # Position 0 deletes nothing. Each deletion lies before the previous one, so no set is made twice.
-    remains = names.select("state_code", "name", F.col("name").alias("rest"), (F.length("name") + 1).alias("at"))
-    for _ in range(MAX_DISTANCE):
-        remains = remains.withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(F.col("at") - 1, F.lit(0)))))
-        remains = remains.withColumn("rest", _without_character(F.col("rest"), F.col("at")))
-    keyed = remains.select("state_code", F.xxhash64("rest").alias("key"), "name")
-    met = keyed.join(keyed.withColumnRenamed("name", "other"), ["state_code", "key"])
-    return met.where(F.col("name") < F.col("other")).select("state_code", "name", "other")
+    # Deleting further out in the padding would leave the same texts again.
+    reach = F.least(F.length("name") + MAX_DISTANCE, F.lit(width))
+    opening = F.rpad("name", width, " ")
+    remains = F.flatten(F.transform(after_one_deletion(opening, 2, reach), after_an_earlier_deletion))
+    keys = F.array_distinct(F.transform(remains, lambda text: F.xxhash64("state_code", text)))
+    # Names are few bytes but many keys, so a fixed number of partitions keeps Spark from merging them.
+    spread = names.repartition(shuffle_partitions(names.sparkSession), "state_code", "name")
+    return spread.distinct().withColumn("keys", keys)
 
 
-def _without_character(text: Column, position: Column) -> Column:
-    return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
+def _near_pairs(keyed: DataFrame) -> DataFrame:
+    name_a, name_b = F.col("name_a"), F.col("name_b")
+    ones, others = (keyed.select("state_code", "key", F.col("name").alias(side)) for side in ("name_a", "name_b"))
+    return (
+        lookup_join(ones, others, ["state_code", "key"])
+        .where(name_a < name_b)
+        .select("state_code", name_a, name_b, F.levenshtein(name_a, name_b, MAX_DISTANCE).alias("distance"))
+        .where(F.col("distance") > 0)
+    )

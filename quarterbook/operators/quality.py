@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.columns import COMPANY, COMPANY_FLAGS
 from quarterbook.distributed.workspace import materialize
+from quarterbook.functions import ColumnOrName
 from quarterbook.functions.amounts import if_positive
 from quarterbook.functions.text import is_blank
 from quarterbook.operators.enrichment import company_details, join_companies
@@ -53,7 +54,7 @@ def funnel(filing_lines: DataFrame, registry: DataFrame) -> DataFrame:
     )
     per_file = filing_lines.groupBy("file_path").agg(F.count("*").alias("lines"))
     per_company = (
-        join_companies(per_filer, company_details(registry, COMPANY))
+        join_companies(per_filer, company_details(registry, COMPANY), even_rows=True)
         .groupBy(*COMPANY)
         .agg(F.sum("lines").alias("lines"), F.when(is_attributable(), F.sum("positive")).alias("reportable"))
     )
@@ -70,5 +71,5 @@ def funnel(filing_lines: DataFrame, registry: DataFrame) -> DataFrame:
     return files.union(expenses).union(companies)
 
 
-def _count_sum(counts):
+def _count_sum(counts: ColumnOrName) -> Column:
     return F.coalesce(F.sum(counts), F.lit(0))

@@ -39,7 +39,7 @@ def company_statistics(expenses: Expenses) -> DataFrame:
 
 def outlier_lines(expenses: Expenses, deviations: float = 3.0) -> DataFrame:
     """Reportable lines further than so many standard deviations from their company's mean, with ``z_score``."""
-    varying = company_statistics(expenses).where(F.col("stddev") > 0).select(*COMPANY, "mean", "stddev")
+    varying = materialize(company_statistics(expenses).where(F.col("stddev") > 0).select(*COMPANY, "mean", "stddev"))
     z_score = (if_positive("amount").cast("double") - F.col("mean")) / F.col("stddev")
     lines = expenses.lines_of(varying, COMPANY).select(*COMPANY, *PERIOD, "amount", z_score.alias("z_score"))
     return filter_here(lines, F.abs("z_score") > deviations)
@@ -67,16 +67,16 @@ def largest_companies_by_state(expenses: Expenses, count: int = 5) -> DataFrame:
     return top.select("state_code", "rank", *_TAXPAYER, "total")
 
 
-def latest_quarters(ledger: DataFrame, count: int = 3) -> DataFrame:
-    """The lines of the last ``count`` quarters of the newest year, which earlier years never fill up.
+def latest_quarters(expenses: Expenses, count: int = 3) -> Expenses:
+    """The expenses of the last ``count`` quarters of the newest year, which earlier years never fill up.
 
     Only labels such as ``2T2025`` that agree with the year of their line are quarters. The window is looked up
     first, so that the scan of the amounts can skip every other period.
     """
     year, label = F.col("fiscal_year"), F.col("period_label")
     is_quarter = label.rlike(r"\A[1-4]T") & (F.substr(label, F.lit(3)) == year.cast("string"))
-    quarters = ledger.select(*PERIOD).where(is_quarter).distinct()
+    quarters = filter_here(expenses.lines.select(*PERIOD).distinct(), is_quarter)
     latest = quarters.orderBy(year.desc(), label.desc()).take(count)
     if not latest:
-        return ledger.limit(0)
-    return ledger.where((year == latest[0].fiscal_year) & label.isin([row.period_label for row in latest]))
+        return expenses.where(F.lit(False))
+    return expenses.where((year == latest[0].fiscal_year) & label.isin([row.period_label for row in latest]))

@@ -1,6 +1,6 @@
 """Jobs that write files for other systems, and return what reading those files back gives."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.columns import COMPANY_DETAILS, PERIOD
@@ -8,6 +8,8 @@ from quarterbook.distributed.sizing import use_all_cores
 from quarterbook.functions.amounts import total_of
 from quarterbook.operators import enrichment, ledger, lookups
 from quarterbook.plans.inputs import read_expenses, read_ledger
+from quarterbook.plans.serving import serve_company_profiles, serve_company_search_pages
+from quarterbook.plans.statistics import serve_overall_statistics
 from quarterbook.sinks.output import OutputFolder
 from quarterbook.sources.tables import read_table
 
@@ -48,3 +50,24 @@ def export_histories_json(spark: SparkSession, data_dir: str, output_dir: str |
         F.count("*").alias("period_count"),
         total_of("total").alias("total"),
     )
+
+
+def export_answers_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the answers to all searches and lookups, and the overall statistics, as JSON lines for a web server.
+
+    Returns, for each ``kind`` under ``answers``, the numbers of ``documents`` and ``companies`` in the files.
+    """
+    output = OutputFolder(spark, output_dir)
+
+    def publish(kind: str, answers: DataFrame, companies: Column) -> DataFrame:
+        return output.write_json(f"answers/{kind}", answers).agg(
+            F.lit(kind).alias("kind"),
+            F.count("*").alias("documents"),
+            F.coalesce(F.sum(companies), F.lit(0)).alias("companies"),
+        )
+
+    return (
+        publish("searches", serve_company_search_pages(spark, data_dir), F.array_size("entries"))
+        .union(publish("profiles", serve_company_profiles(spark, data_dir), F.col("found").cast("int")))
+        .union(publish("statistics", serve_overall_statistics(spark, data_dir), F.array_size("top_companies")))
+    )

@@ -1,6 +1,8 @@
 """What the exports give when they are read back, in DuckDB SQL."""
 
 from quarterbook.plans.common_sql import LINES, WITH_JOINED, total
+from quarterbook.plans.serving_sql import SERVE_COMPANY_PROFILES, SERVE_COMPANY_SEARCH_PAGES
+from quarterbook.plans.statistics_sql import SERVE_OVERALL_STATISTICS
 
 STAGE_CSV_ROUND_TRIP = f"""
 {WITH_JOINED}
@@ -26,3 +28,10 @@ FROM joined
 WHERE tax_id IS NOT NULL
 GROUP BY tax_id
 """
+
+EXPORT_ANSWERS_JSON = f"""
+SELECT 'searches' AS kind, count(*) AS documents, coalesce(sum(len(entries)), 0)::BIGINT AS companies
+FROM ({SERVE_COMPANY_SEARCH_PAGES})
+UNION ALL SELECT 'profiles', count(*), count(*) FILTER (found) FROM ({SERVE_COMPANY_PROFILES})
+UNION ALL SELECT 'statistics', 1, len(top_companies) FROM ({SERVE_OVERALL_STATISTICS})
+"""

@@ -59,14 +59,18 @@ def replace_restated_filings(
 
 
 def upsert_registry_downloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the registry, merge the raw downloads into it day by day, and return the stored registrations."""
+    """Store the registry, merge the raw downloads into it day by day, and return the stored registrations.
+
+    A later run parses only the downloads that are not finished yet.
+    """
     output = OutputFolder(spark, output_dir)
     registry = StoredRegistry(spark, output.path("stored_registry"))
     registry.seed(read_table(spark, data_dir, "registry"))
-    files = read_table(spark, data_dir, "registry_files")
+    downloaded_on = F.col("downloaded_on")
+    files = read_table(spark, data_dir, "registry_files").where(~downloaded_on.isin(registry.finished_days()))
     records = parse_registry(files, output)
-    for (day,) in sorted(files.select("downloaded_on").distinct().collect()):
-        registry.merge(records.where(F.col("downloaded_on") == day), day)
+    for (day,) in sorted(files.select(downloaded_on).distinct().collect()):
+        registry.merge(records.where(downloaded_on == day), day)
     return registry.read()
 
 

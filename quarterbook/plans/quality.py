@@ -30,6 +30,16 @@ def unregistered_filers(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unregistered_keys(read_ledger(spark, data_dir), read_table(spark, data_dir, "registry"))
 
 
+def suggest_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched keys that a spreadsheet has mangled, with the registry key that each stands for and its money."""
+    return audits.key_repairs(read_ledger(spark, data_dir), read_table(spark, data_dir, "registry"))
+
+
+def list_missed_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps in each filer's run of quarters, which the reports on growth and change pass over in silence."""
+    return audits.filing_gaps(read_ledger(spark, data_dir))
+
+
 def duplicate_registration_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each repeated registry key adds to the reported totals."""
     return audits.duplicate_key_excess(read_ledger(spark, data_dir), read_table(spark, data_dir, "registry"))

@@ -59,6 +59,33 @@ FROM filers
 WHERE cause IS NOT NULL
 """
 
+_KEY_AS_NUMBER = r"CASE WHEN regexp_full_match(reg_id, '[0-9]+(\.0+)?') THEN ltrim(split_part(reg_id, '.', 1), '0') END"
+
+SUGGEST_KEY_REPAIRS = f"""
+{_WITH_FILERS},
+registered AS (SELECT DISTINCT reg_id AS repaired_id, {_KEY_AS_NUMBER} AS number FROM registrations)
+SELECT reg_id, repaired_id, line_count, total
+FROM filers JOIN registered ON number = {_KEY_AS_NUMBER}
+QUALIFY count(*) OVER (PARTITION BY reg_id) = 1 AND reg_id <> repaired_id
+"""
+
+LIST_MISSED_QUARTERS = f"""
+WITH {LINES},
+filed AS (
+    SELECT reg_id, make_date(period_label[3:]::INTEGER, 3 * period_label[1]::INTEGER, 1) AS day
+    FROM lines WHERE reg_id <> '' AND regexp_full_match(period_label, '[1-4]T[0-9]{{4}}')
+),
+due AS (SELECT reg_id, unnest(generate_series(min(day), max(day), INTERVAL 3 MONTH)) AS day FROM filed GROUP BY reg_id),
+missed AS (
+    SELECT reg_id, day, printf('%dT%04d', quarter(day), year(day)) AS label,
+           day - INTERVAL 3 MONTH * row_number() OVER (PARTITION BY reg_id ORDER BY day) AS run
+    FROM due ANTI JOIN filed USING (reg_id, day)
+)
+SELECT reg_id, arg_min(label, day) AS first_missed, arg_max(label, day) AS last_missed,
+       count(*)::INTEGER AS missed_quarters
+FROM missed GROUP BY reg_id, run
+"""
+
 DUPLICATE_REGISTRATION_IMPACT = f"""
 {_WITH_FILERS},
 repeated AS (

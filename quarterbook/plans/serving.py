@@ -1,4 +1,7 @@
-"""Jobs that answer batches of requests about companies: list, search, profile and history."""
+"""Jobs that answer requests about companies: list, search, profile and history.
+
+Each works through a whole table of requests, or answers the single request that its arguments describe.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,28 +19,45 @@ def paginate_company_directory(
     return directory.paginate(_read_directory(spark, data_dir), page_size)
 
 
-def serve_company_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each saved search, its page of the companies that match its pattern, and how many match in all."""
-    searches = read_table(spark, data_dir, "search_requests")
+def serve_company_search_pages(
+    spark: SparkSession,
+    data_dir: str,
+    text: str | None = None,
+    page_no: int = 1,
+    page_size: int = directory.DEFAULT_PAGE_SIZE,
+) -> DataFrame:
+    """For each saved search, its page of the companies that match its pattern, and how many match in all.
+
+    With ``text``, only that search is answered, at the given page. Empty text lists every company.
+    """
+    if text is None:
+        searches = read_table(spark, data_dir, "search_requests")
+    else:
+        searches = _one_row(spark, search_id=1, search_text=text, page_no=page_no, page_size=page_size)
     return directory.search_pages(_read_directory(spark, data_dir), searches)
 
 
-def search_companies_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All companies whose name or tax id contains each saved search text, with no character special."""
-    searches = read_table(spark, data_dir, "search_requests")
+def search_companies_literal(spark: SparkSession, data_dir: str, text: str | None = None) -> DataFrame:
+    """All companies whose name or tax id contains each saved search, or just ``text``, with no character special."""
+    searches = read_table(spark, data_dir, "search_requests") if text is None else _one_row(spark, search_text=text)
     return directory.search_literally(_read_directory(spark, data_dir), searches)
 
 
-def serve_company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each request, the name, modality and state of the company with that tax id, if it has filed."""
+def serve_company_profiles(spark: SparkSession, data_dir: str, tax_id: str | None = None) -> DataFrame:
+    """For each request, or just for ``tax_id``, the name, modality and state of that company, if it has filed."""
     profiles = lookups.company_profiles(read_expenses(spark, data_dir))
-    return lookups.answer_requests(read_table(spark, data_dir, "company_requests"), profiles).drop("history_lines")
+    return lookups.answer_requests(_read_requests(spark, data_dir, tax_id), profiles).drop("history_lines")
 
 
-def serve_expense_histories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every expense line of each requested tax id, in the order of periods. Ids without any are reported."""
+def serve_expense_histories(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tax_id: str | None = None
+) -> DataFrame:
+    """Every expense line of each requested tax id, or just of ``tax_id``, in the order of periods.
+
+    Ids without any line are reported.
+    """
     expenses = read_expenses(spark, data_dir)
-    lengths = lookups.history_lengths(expenses, read_table(spark, data_dir, "company_requests"))
+    lengths = lookups.history_lengths(expenses, _read_requests(spark, data_dir, tax_id))
     unknown = lengths.where(F.col("history_lines") == 0).select("tax_id")
     OutputFolder(spark, output_dir).report_rows("tax_ids_without_history", unknown)
     return lookups.expense_histories(expenses, lengths)
@@ -45,3 +65,13 @@ def serve_expense_histories(spark: SparkSession, data_dir: str, output_dir: str
 
 def _read_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory.company_directory(read_expenses(spark, data_dir))
+
+
+def _read_requests(spark: SparkSession, data_dir: str, tax_id: str | None) -> DataFrame:
+    if tax_id is None:
+        return read_table(spark, data_dir, "company_requests")
+    return _one_row(spark, request_id=1, tax_id=tax_id)
+
+
+def _one_row(spark: SparkSession, **values: str | int) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from quarterbook.columns import COMPANY
 from quarterbook.operators import statistics
 from quarterbook.operators.expenses import Expenses
-from quarterbook.plans.inputs import read_expenses, read_ledger
+from quarterbook.plans.inputs import read_expenses
 from quarterbook.sinks.output import OutputFolder
-from quarterbook.sources.tables import read_table
 
 
 def aggregate_company_expenses(
@@ -24,9 +23,8 @@ def aggregate_company_expenses(
 
 def latest_quarters_statistics(spark: SparkSession, data_dir: str, quarters: int = 3) -> DataFrame:
     """The company statistics of the usual reporting window: the latest quarters of the newest year."""
-    window = statistics.latest_quarters(read_ledger(spark, data_dir), quarters)
-    expenses = Expenses(window, read_table(spark, data_dir, "registry"))
-    return statistics.company_statistics(expenses).drop("line_count")
+    window = statistics.latest_quarters(read_expenses(spark, data_dir), quarters)
+    return statistics.company_statistics(window).drop("line_count")
 
 
 def serve_overall_statistics(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quarterbook.columns import AMOUNT_FLAGS, COMPANY, FLAGS
 from quarterbook.distributed.sizing import use_all_cores
 from quarterbook.operators import enrichment, ledger, quality
-from quarterbook.plans.inputs import parse_registry, read_ledger, read_newest_download
+from quarterbook.plans.inputs import VALIDATED, parse_registry, read_ledger, read_newest_download
 from quarterbook.sinks.output import Counts, OutputFolder
 from quarterbook.sources.tables import read_table
 
@@ -47,12 +47,20 @@ def enrich_ledger(
 
 
 def validate_enriched_ledger(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, decimal_comma: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ledger_csv: str | None = None,
+    decimal_comma: bool = False,
 ) -> DataFrame:
-    """Store and return the ``validated`` table: every line with its company details and six quality flags."""
+    """Store and return the ``validated`` table: every line with its company details and six quality flags.
+
+    The ledger is read from the CSV stage files at ``ledger_csv``, if given. Reports, statistics and lookups read
+    the stored table when they are given ``output_dir`` as their input folder.
+    """
     companies = enrichment.company_details(read_table(spark, data_dir, "registry"))
-    validated = enrichment.validate(use_all_cores(read_ledger(spark, data_dir)), companies, decimal_comma)
-    return store_validated(validated, OutputFolder(spark, output_dir))
+    lines = use_all_cores(read_ledger(spark, data_dir, ledger_csv))
+    return store_validated(enrichment.validate(lines, companies, decimal_comma), OutputFolder(spark, output_dir))
 
 
 def quarantine_unreportable_lines(
@@ -73,7 +81,7 @@ def quarantine_unreportable_lines(
 
 def store_validated(validated: DataFrame, output: OutputFolder) -> DataFrame:
     """Store validated lines by year, count their flags, and return the stored table."""
-    return output.write_table("validated", validated, ["fiscal_year"], count_flags(*FLAGS))
+    return output.write_table(VALIDATED, validated, ["fiscal_year"], count_flags(*FLAGS))
 
 
 def count_flags(*flags: str) -> Counts:

@@ -11,8 +11,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Shuffled filing text is small once compressed but slow to parse, so small partitions stay apart.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Where every partition of a lookup turns out this small, it is hashed and the ledger need not be sorted.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Noting the Python call site of every column expression costs more than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarterbook.distributed.files import child_names, exists
 from quarterbook.distributed.numbering import first_row_within
@@ -22,9 +23,11 @@ class CommitFolder:
 
     def numbers(self) -> list[int]:
         """The numbers of the complete commits, ascending."""
-        names = child_names(self.spark, self.path)
-        begun = (int(name.removeprefix("commit=")) for name in names if name.startswith("commit="))
-        return sorted(number for number in begun if self.has(number))
+        return [number for number in self._begun() if self.has(number)]
+
+    def last_number(self) -> int | None:
+        """The number of the last complete commit, found without looking into the earlier ones."""
+        return next((number for number in reversed(self._begun()) if self.has(number)), None)
 
     def has(self, number: int) -> bool:
         """Whether that commit is complete."""
@@ -32,11 +35,12 @@ class CommitFolder:
 
     def next_number(self) -> int:
         """The number after the last complete commit; 0 for a new table."""
-        return max(self.numbers(), default=-1) + 1
+        last = self.last_number()
+        return 0 if last is None else last + 1
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Write a commit, in place of whatever an earlier attempt left under that number."""
-        writer = rows.select(*self._no_rows().drop("commit").columns).write.mode("overwrite")
+        writer = rows.select(*StructType.fromDDL(self.schema).names).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(number))
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
@@ -45,13 +49,14 @@ class CommitFolder:
 
     def read_numbered(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given commits, each with the number of its ``commit``."""
+        schema = f"{self.schema}, commit bigint"
         if not numbers:
-            return self._no_rows()
-        reader = self.spark.read.schema(f"{self.schema}, commit bigint").option("basePath", self.path)
-        return reader.parquet(*map(self._folder, numbers))
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, numbers))
 
-    def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], f"{self.schema}, commit bigint").limit(0)
+    def _begun(self) -> list[int]:
+        names = child_names(self.spark, self.path)
+        return sorted(int(name.removeprefix("commit=")) for name in names if name.startswith("commit="))
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/commit={number}"
@@ -87,8 +92,10 @@ class KeyedTable:
         return self._newest(self.commits.read_numbered(numbers))
 
     def _since_snapshot(self) -> list[int]:
-        numbers = self.commits.numbers()
-        return [n for n in numbers if n // self.snapshot_every == numbers[-1] // self.snapshot_every]
+        last = self.commits.last_number()
+        if last is None:
+            return []
+        return [number for number in range(last - last % self.snapshot_every, last + 1) if self.commits.has(number)]
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_row_within(rows, self.key, [F.desc("commit")]).drop("commit")

@@ -2,7 +2,8 @@
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,14 @@ log = logging.getLogger(__name__)
 # Readers cannot split a CSV file that is compressed or has quoted line breaks, so none may grow large.
 RECORDS_PER_CSV_FILE = 1_000_000
 
+# Parquet weighs a page only every 100 rows at best, which overflows it if the rows are whole files. Readers
+# inflate a row group at a time, so those are kept small too.
+_PARQUET_OF_FILES = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.block.size": 32 << 20,
+}
+
 Counts = Mapping[str, Column]
 
 
@@ -40,7 +49,9 @@ class OutputFolder:
         self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), counts: Counts | None = None
     ) -> DataFrame:
         """Store the frame as Parquet and return the stored rows."""
-        self._write(frame, counts, lambda writer: writer.partitionBy(*partition_by).parquet(self.path(name)))
+        options = _PARQUET_OF_FILES if "binary" in dict(frame.dtypes).values() else {}
+        with self._writer(frame, counts) as writer:
+            writer.options(**options).partitionBy(*partition_by).parquet(self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name)).select(*frame.columns)
 
     def write_csv(
@@ -63,12 +74,14 @@ class OutputFolder:
             "compression": "gzip" if compressed else "none",
             "maxRecordsPerFile": RECORDS_PER_CSV_FILE,
         }
-        self._write(frame, counts, lambda writer: writer.options(**options).csv(self.path(name)))
+        with self._writer(frame, counts) as writer:
+            writer.options(**options).csv(self.path(name))
         return read_stage(self.spark, self.path(name), frame.schema, separator)
 
     def write_json(self, name: str, frame: DataFrame, counts: Counts | None = None) -> DataFrame:
         """Write one JSON document per line, null fields included, and return what reading them gives."""
-        self._write(frame, counts, lambda writer: writer.json(self.path(name), ignoreNullFields=False))
+        with self._writer(frame, counts) as writer:
+            writer.json(self.path(name), ignoreNullFields=False)
         return self.spark.read.schema(frame.schema).json(self.path(name), mode="FAILFAST")
 
     def report_rows(self, name: str, frame: DataFrame) -> None:
@@ -82,11 +95,11 @@ class OutputFolder:
         self.counts.update(counts)
         write_text(self.spark, self.path("counts.json"), json.dumps(self.counts, indent=2) + "\n")
 
-    def _write(self, frame: DataFrame, counts: Counts | None, save) -> None:
+    @contextmanager
+    def _writer(self, frame: DataFrame, counts: Counts | None) -> Iterator[DataFrameWriter]:
         observation = Observation()
         if counts:
             frame = frame.observe(observation, *(count.alias(name) for name, count in counts.items()))
-        writer: DataFrameWriter = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        save(writer)
+        yield frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if counts:
             self.report_counts(observation.get)

@@ -52,7 +52,10 @@ class Warehouse:
         self.output = output
         self.spark = output.spark
         self.database = database
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+        self.spark.sql(
+            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
+            {"name": database, "path": output.path("warehouse")},
+        )
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Drop and recreate the table with these rows, and return what is stored.

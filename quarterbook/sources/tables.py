@@ -21,6 +21,12 @@ SCHEMAS = {
     "search_requests": "search_id bigint, search_text string, page_no int, page_size int",
 }
 
+VALIDATED_SCHEMA = """
+    reg_id string, amount_raw string, fiscal_year int, period_label string, tax_id string, legal_name string,
+    modality string, state_code string, amount decimal(18,2), tax_id_digits string, flag_amount_invalid boolean,
+    flag_amount_nonpositive boolean, flag_unregistered boolean, flag_duplicate_key boolean,
+    flag_tax_id_invalid boolean, flag_name_blank boolean"""
+
 # A stream takes at most this much input per core into one batch, so a backlog is committed step by step.
 BATCH_BYTES_PER_CORE = 256 << 20
 

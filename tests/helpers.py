@@ -7,6 +7,7 @@ import io
 import json
 import math
 import uuid
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -87,6 +88,12 @@ def csv_rows(folder) -> list[dict]:
     return rows
 
 
+def json_rows(folder) -> list[dict]:
+    """The documents in the JSON-lines files of the folder, with exact decimals."""
+    lines = (line for path in sorted(Path(folder).glob("part-*")) for line in path.read_bytes().splitlines())
+    return [json.loads(line, parse_float=Decimal) for line in lines]
+
+
 def reported_counts(output_dir) -> dict:
     return json.loads(Path(output_dir, "counts.json").read_text())
 

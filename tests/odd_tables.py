@@ -72,6 +72,8 @@ LEDGER_LINES = [
     *((_draw(_KEYS), _draw(_AMOUNTS), *_draw(_PERIODS)) for _ in range(900)),
     ("001", "987654.32", 2025, "2T2025"),
     ("011", "10.00", 2025, "4T2025"),
+    *((key, "-1", 2025, "1T2025") for key in ("11", "0011", "011.0", "01", "0", "11.5")),
+    *(("3.0", None, None, label) for label in ("2T2023", "4T2023", "1T2024", "2T2025")),
     *(("012", "0.10", 2025, "4T2025") for _ in range(30)),
     (" 012", "0.10", 2024, "4T2024"),
     ("013", "9999999999999999.99", 2025, "3T2025"),
@@ -134,7 +136,7 @@ FILING_FILES = [
     ("b/extraido/header only.csv", LATE, filing()),
     ("b/extraido/no expenses.csv", EARLY, filing("001;Receitas;9")),
     ("b/extraido/accent.csv", LATE, filing("001;Despesas;1", header="REG_ANS;DESCRIÇÃO;VL_SALDO_FINAL")),
-    ("b/extraido/twice.csv", LATE, filing("001;x;1;Evento;2", header="REG_ANS;DESCRICAO;SALDO FINAL;DESCRICAO;SALDO FINAL")),
+    ("b/extraido/twice.csv", LATE, filing("001;x;1;Evento;2", header="REG_ANS" + ";DESCRICAO;SALDO FINAL" * 2)),
     ("b/extraido/one field.csv", LATE, filing("despesa", header="reg_ans descricao vl_saldo_final")),
     ("b/2023/extraido/1T2023.csv", LATE, filing(*(f"00{n % 7};Despesa {n};{n}.25" for n in range(4500)))),
 ]
@@ -197,7 +199,11 @@ def download(*records: str, header: str = REGISTRY_HEADER) -> bytes:
 _FIRST_DAY, _LAST_DAY = date(2026, 1, 12), date(2026, 3, 9)
 
 REGISTRY_FILES = [
-    (1, _FIRST_DAY, download("001;11111111000111;Alfa Antiga;;Cooperativa;;;;;;SP", "020;1;Passageira", ";2;Sem Chave")),
+    (
+        1,
+        _FIRST_DAY,
+        download("001;11111111000111;Alfa Antiga;;Cooperativa;;;;;;SP", "020;1;Passageira", ";2;Sem Chave"),
+    ),
     (2, _LAST_DAY, download(" 001;11111111000111;Alfa Saúde;Alfa;Cooperativa;;;;;;SP;Ativa;", "", ";3;Sem Chave")),
     (3, _LAST_DAY, download(*['004;44444444000144;"Delta ""Plan"";\nSul";;Cooperativa;;;;;;MG'] * 2)),
     (4, _LAST_DAY, download("RJ;;Beta;Grupo;002;XX", header="UF;CNPJ;Razao_Social;Modalidade;REGISTRO_OPERADORA;UF")),

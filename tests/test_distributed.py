@@ -44,11 +44,26 @@ def test_a_key_with_half_of_the_rows_is_shared_among_tasks(spark, no_broadcast,
     assert largest_partition_share(lookup_join(rows, lookup, "key", "left")) < 0.25
 
 
+def test_a_key_with_half_of_the_lookup_is_shared_among_tasks(spark, no_broadcast, many_partitions):
+    rows = spark.range(1000).selectExpr("id AS key")
+    lookup = spark.range(400_000).selectExpr("if(id % 2 = 0, 0, id % 1000) AS key", "id")
+    joined = lookup_join(rows, lookup, "key", "left", even_rows=True)
+    assert joined.count() == rows.join(lookup, "key", "left").count()
+    assert largest_partition_share(joined) < 0.25
+
+
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark):
-    rows, lookup = (spark.range(count).selectExpr("xxhash64(id) AS key") for count in (1_000_000, 20_000))
-    assert "_salt" not in plan_of(lookup_join(rows, lookup, "key"))
+    rows, lookup = (spark.range(count).selectExpr("xxhash64(id) AS key") for count in (1_000_000, 200_000))
+    assert "BroadcastHashJoin" in plan_of(lookup_join(rows, lookup, "key"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
-        assert "_salt" in plan_of(lookup_join(rows, lookup, "key"))
+        assert "Broadcast" not in plan_of(lookup_join(rows, lookup, "key"))
+
+
+def test_a_lookup_that_only_looks_small_is_not_broadcast(spark):
+    exploded = spark.range(1).selectExpr("explode(sequence(1, 100000)) AS key", "repeat('x', id + 1000) AS detail")
+    rows = spark.range(10_000_000).selectExpr("int(id) AS key")
+    assert "Broadcast" in plan_of(rows.join(exploded, "key"))
+    assert "Broadcast" not in plan_of(lookup_join(rows, exploded, "key", even_rows=True))
 
 
 @pytest.mark.parametrize("count", [5000, 10 * SMALL_GROUP_ROWS], ids=["small groups", "hot groups"])

@@ -59,12 +59,13 @@ def test_comma_amounts(spark):
 
 def test_white_space_is_that_of_unicode():
     separators = "\x1c\x1d\x1e\x1f"
-    assert set(text.WHITE_SPACE) == {char for char in map(chr, range(sys.maxunicode)) if char.isspace()} - set(separators)
+    spaces = {char for char in map(chr, range(sys.maxunicode)) if char.isspace()}
+    assert set(text.WHITE_SPACE) == spaces - set(separators)
 
 
 def test_strip_and_blank(spark):
-    zero_width = "\N{ZERO WIDTH SPACE}"
-    cases = {f"{text.WHITE_SPACE}à 1{text.WHITE_SPACE}": "à 1", text.WHITE_SPACE: "", zero_width: zero_width, None: None}
+    spaces, zero_width = text.WHITE_SPACE, "\N{ZERO WIDTH SPACE}"
+    cases = {f"{spaces}à 1{spaces}": "à 1", spaces: "", zero_width: zero_width, None: None}
     assert evaluated(spark, text.strip, cases) == cases
     assert evaluated(spark, text.is_blank, cases) == {value: not cases[value] for value in cases}
 

@@ -1,10 +1,12 @@
 """Stored tables end up the same however their input is split over runs, and wherever a run stops."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from quarterbook.columns import COMPANY_DETAILS
 from quarterbook.incremental import ledger as stored_ledger
 from quarterbook.incremental.ledger import StoredLedger
 from quarterbook.incremental.registry import StoredRegistry
@@ -13,7 +15,8 @@ from quarterbook.plans import incremental, incremental_sql
 from quarterbook.sources.registry_files import registrations_by_header
 from quarterbook.sources.tables import read_table
 from tests import brute_force
-from tests.helpers import assert_matches_sql, assert_same_rows, files_under, table_rows
+from tests.helpers import assert_matches_sql, assert_same_rows, files_under, table_rows, write_tables
+from tests.odd_tables import REGISTRY, REGISTRY_FILES, download
 
 
 def totals_per_file(data_dir) -> list[tuple]:
@@ -25,7 +28,7 @@ def totals_per_file(data_dir) -> list[tuple]:
 
 def merged_registry(data_dir) -> list[tuple]:
     rows = [
-        (brute_force.stripped(row["reg_id"]), row["tax_id"], row["legal_name"], row["modality"], row["state_code"], None)
+        (brute_force.stripped(row["reg_id"]), *(row[detail] for detail in COMPANY_DETAILS), None)
         for row in table_rows(data_dir, "registry")
     ]
     downloads = [(*row[3:], row[2]) for row in brute_force.registrations(data_dir)]
@@ -101,3 +104,22 @@ def test_applying_any_download_again_changes_nothing(spark, odd_dir, tmp_path):
         assert_same_rows(registry.read(), merged_registry(odd_dir))
     set_aside = [("Sem Registro",), (None,), ("Sem Chave",), ("Sem Chave",)]
     assert_same_rows(registry.keyless().select("legal_name"), set_aside)
+
+
+def test_a_later_run_merges_only_new_days_and_the_last_known_one(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path / "data", registry=REGISTRY, registry_files=REGISTRY_FILES)
+    incremental.upsert_registry_downloads(spark, data_dir, tmp_path / "output")
+    late_days = [date(2026, 2, 2), date(2026, 3, 9), date(2026, 4, 6)]
+    late_files = [(day.month + 10, day, download(f"00{day.month};1;Atrasada")) for day in late_days]
+    write_tables(data_dir, registry_files=late_files)
+
+    merged, merge = [], StoredRegistry.merge
+
+    def watched(registry, records, day):
+        merged.append(day)
+        merge(registry, records, day)
+
+    monkeypatch.setattr(StoredRegistry, "merge", watched)
+    result = incremental.upsert_registry_downloads(spark, data_dir, tmp_path / "output")
+    assert merged == late_days
+    assert_same_rows(result, merged_registry(data_dir))

@@ -6,6 +6,7 @@ import importlib.util
 import pytest
 
 from quarterbook.jobs import all_jobs
+from quarterbook.plans import exports, quality, reports, serving, statistics, validation
 from tests.helpers import assert_matches_sql
 
 
@@ -22,3 +23,26 @@ STATED_JOBS = [job for job in all_jobs().values() if statement_of(job)]
 @pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
 def test_job_matches_its_statement(spark, job, data_dir):
     assert_matches_sql(job(spark, data_dir), data_dir, statement_of(job))
+
+
+@pytest.fixture(scope="module")
+def validated_dir(spark, odd_dir, tmp_path_factory) -> str:
+    output_dir = tmp_path_factory.mktemp("output")
+    validation.validate_enriched_ledger(spark, odd_dir, output_dir)
+    return str(output_dir)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        statistics.latest_quarters_statistics,
+        statistics.outlier_expense_lines,
+        reports.top_growth_companies,
+        serving.paginate_company_directory,
+        quality.quality_by_period_and_state,
+        exports.export_histories_json,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_stored_validated_lines_give_the_same_result(spark, job, odd_dir, validated_dir):
+    assert_matches_sql(job(spark, validated_dir), odd_dir, statement_of(job))

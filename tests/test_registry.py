@@ -1,6 +1,8 @@
 """Raw registry downloads, what they change, and the ledger enriched from them."""
 
+from quarterbook.operators.enrichment import enrich
 from quarterbook.plans import registry, validation, warehouse
+from quarterbook.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import stripped
 from tests.helpers import assert_same_rows, csv_rows, reported_counts, table_rows, table_tuples, write_tables
@@ -78,3 +80,9 @@ def test_enrich_ledger(spark, data_dir, tmp_path):
     assert counts["lines"] == len(expected) == len(csv_rows(tmp_path / "enriched"))
     assert counts["unregistered"] == sum(row[-2] for row in expected)
     assert counts["duplicate_key"] == sum(row[-1] for row in expected)
+
+
+def test_a_detail_that_the_ledger_already_has_is_kept_beside_that_of_the_registry(spark, odd_dir):
+    ledger = spark.createDataFrame([("011", "XX")], "reg_id string, state_code string")
+    enriched = enrich(ledger, read_table(spark, odd_dir, "registry"))
+    assert_same_rows(enriched.select("legal_name", "state_code", "state_code_cad"), [("Uma Linha", "XX", "AC")])

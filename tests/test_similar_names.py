@@ -23,14 +23,20 @@ def test_similar_company_names(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "alphabet, longest, ending",
-    [("ab", 14, ""), ("abcdeé\N{HOSPITAL} ", 30, ""), ("abc", 4, " assistência médica ltda")],
-    ids=["few letters", "rare pieces", "common ending"],
+    "alphabet, longest, form",
+    [
+        ("ab", 14, "{}"),
+        ("abcdeé\N{HOSPITAL} ", 30, "{}"),
+        ("abcdefghijklmnopqrstuvwxyz", 2, "{}"),
+        ("abc", 4, "{} assistência médica ltda"),
+        ("abc", 5, "cooperativa de trabalho de {} ltda"),
+    ],
+    ids=["few letters", "many letters", "short names", "common ending", "common opening"],
 )
-def test_no_pair_is_missed_whichever_filter_a_name_takes(spark, alphabet, longest, ending):
+def test_no_pair_is_missed_however_much_the_names_share(spark, alphabet, longest, form):
     # Made-up names and deliberate misspellings of them.
     draw = random.Random(longest)
-    originals = ["".join(draw.choices(alphabet, k=draw.randint(1, longest))) + ending for _ in range(50)]
+    originals = [form.format("".join(draw.choices(alphabet, k=draw.randint(1, longest)))) for _ in range(50)]
     variants = [misspelt(name, alphabet, draw) for name in originals for _ in range(4)]
     names = [(name, draw.choice(["SP", "SP", "SP", "RJ"])) for name in originals + variants]
 

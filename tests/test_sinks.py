@@ -1,6 +1,6 @@
 """What is written can be read back unchanged, by Spark and by other tools."""
 
-import json
+import random
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -15,8 +15,9 @@ from quarterbook.plans.common_sql import IS_REPORTABLE, WITH_JOINED
 from quarterbook.sinks.commits import CommitFolder, KeyedTable
 from quarterbook.sinks.output import OutputFolder
 from quarterbook.sinks.warehouse import Warehouse
+from quarterbook.sources.landing import landed_files
 from quarterbook.sources.tables import read_table
-from tests.helpers import assert_matches_sql, assert_same_rows, csv_rows, reported_counts, run_sql
+from tests.helpers import assert_matches_sql, assert_same_rows, csv_rows, json_rows, reported_counts, run_sql
 from tests.odd_tables import REGISTRY
 
 AWKWARD_TEXT = [
@@ -44,6 +45,15 @@ def test_writing_replaces_only_its_own_data_set(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists() and pq.read_table(tmp_path / "other").num_rows == 2
 
 
+def test_rows_that_are_whole_files_do_not_pile_up_in_one_row_group(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for number in range(5):
+        (tmp_path / f"landing/{number}.zip").write_bytes(random.Random(number).randbytes(12 << 20))
+    OutputFolder(spark, tmp_path).write_table("files", landed_files(spark, str(tmp_path / "landing")).coalesce(1))
+    [stored] = (tmp_path / "files").glob("part-*")
+    assert pq.read_metadata(stored).num_row_groups > 1
+
+
 def test_upserts_stay_right_across_snapshots_and_repeats(spark, tmp_path):
     schema = "key int, value int"
     table, expected = KeyedTable(CommitFolder(spark, str(tmp_path), schema), ["key"], snapshot_every=3), {}
@@ -104,8 +114,7 @@ def test_requested_ids_without_history_are_reported(spark, odd_dir, tmp_path):
 
 def test_json_histories_are_ordered_and_keep_nulls_and_cents(spark, odd_dir, tmp_path):
     exports.export_histories_json(spark, odd_dir, tmp_path)
-    lines = [line for path in (tmp_path / "histories").glob("part-*") for line in path.read_text().splitlines()]
-    histories = [json.loads(line, parse_float=Decimal)["history"] for line in lines]
+    histories = [document["history"] for document in json_rows(tmp_path / "histories")]
 
     def period(entry):
         return [(entry[name] is None, entry[name]) for name in ("fiscal_year", "period_label")]

@@ -3,6 +3,8 @@
 The companies and their tax ids are made up for the test.
 """
 
+import json
+import re
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -14,7 +16,7 @@ from quarterbook.operators.expenses import Expenses
 from quarterbook.plans.consolidation import consolidate_expense_files
 from quarterbook.plans.registry import read_registry_files
 from quarterbook.sources.tables import SCHEMAS
-from tests.helpers import assert_same_rows, reported_counts
+from tests.helpers import assert_same_rows, csv_rows, json_rows, reported_counts
 from tests.odd_tables import download, filing, zipped
 
 FILINGS = {
@@ -90,6 +92,27 @@ def test_the_command_line_goes_from_archives_to_statistics(imported_dir, tmp_pat
     assert [counts[stage] for stage in ("files", "ledger_lines", "lines", "reportable_lines")] == [3, 14, 15, 10]
 
 
+def test_the_command_line_answers_single_requests_from_the_stored_lines(imported_dir, tmp_path, capsys):
+    stored = str(tmp_path / "stored")
+    main(["archives_to_company_statistics", imported_dir, "--output-dir", stored])
+
+    def answer(job, file_format, *options):
+        main([job, stored, *options, "--output-dir", str(tmp_path), "--format", file_format])
+        return (json_rows if file_format == "json" else csv_rows)(tmp_path / "results" / job)
+
+    [page] = answer("serve_company_search_pages", "json", "--text", "33", "--page-no", "2", "--page-size", "1")
+    assert (page["total"], page["entries"]) == (2, [{"tax_id": "333", "legal_name": GAMA, "state_code": "SP"}])
+    [profile] = answer("serve_company_profiles", "json", "--tax-id", "404")
+    assert (profile["found"], profile["legal_name"]) == (False, None)
+    history = answer("serve_expense_histories", "csv", "--tax-id", "333")
+    assert [entry["amount"] for entry in history] == ["-50.00", "0.00", "80.00"]
+    [overall] = answer("serve_overall_statistics", "csv", "--count", "1")
+    assert json.loads(overall["top_companies"]) == [{"tax_id": "01234567000189", "legal_name": ALFA, "total": 1350}]
+
+    main(["serve_overall_statistics", stored])
+    assert re.search(r"mean +\| 207\.27 ", capsys.readouterr().out)
+
+
 def test_flags(expenses):
     assert_same_rows(quality.flag_counts(expenses), [(15, 2, 2, 2, 2, 5, 2)])
 
