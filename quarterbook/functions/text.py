@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions import ColumnOrName, as_column
 
-# The characters with the Unicode White_Space property. Spark's plain trim removes only U+0020.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Under (?U), \s is all of Unicode's white space. Spark's plain trim removes only U+0020.
+_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+_NOT_SPACE = r"(?U)\S"
 
 BYTE_ORDER_MARK = "\ufeff".encode()
 
@@ -21,14 +18,14 @@ BYTE_ORDER_MARK = "\ufeff".encode()
 def strip(text: ColumnOrName) -> Column:
     """The text without outer white space, tabs and no-break spaces included."""
     text = as_column(text)
-    # Trimming a set of characters is slow, and most text starts and ends with visible ASCII.
+    # The pattern is slow, and most text starts and ends with visible ASCII.
     has_clean_ends = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
-    return F.when(has_clean_ends, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(has_clean_ends, text).otherwise(F.regexp_replace(text, _OUTER_SPACE, ""))
 
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is null or only white space. Never null."""
-    return as_column(text).isNull() | (F.ltrim(text, F.lit(WHITE_SPACE)) == "")
+    return as_column(text).isNull() | ~as_column(text).rlike(_NOT_SPACE)
 
 
 def empty_to_null(text: ColumnOrName) -> Column:

@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.distributed.workspace import materialize
 from quarterbook.functions.quarters import quarter_number
-from quarterbook.functions.text import is_blank
-from quarterbook.operators.expenses import Expenses
-from quarterbook.operators.registry import normalize_key
+from quarterbook.operators.expenses import positive_filer_totals
 
 MIN_HISTORY = 2
 
@@ -55,9 +53,9 @@ def forecast_errors() -> dict[str, Column]:
 
 def _quarter_totals(ledger: DataFrame) -> DataFrame:
     """The label alone gives the quarter, since the year of a line may be missing or disagree with it."""
-    totals = materialize(Expenses(normalize_key(ledger)).tally(["reg_id", "period_label"], positive=True))
+    totals = positive_filer_totals(ledger, ["period_label"])
     levels = totals.withColumns({"quarter": quarter_number("period_label"), "level": F.log("total")})
-    return levels.where(~is_blank("reg_id") & F.col("quarter").isNotNull())
+    return levels.where(F.col("quarter").isNotNull())
 
 
 def _with_history(totals: DataFrame) -> DataFrame:

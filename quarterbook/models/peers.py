@@ -5,10 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.distributed.workspace import materialize
-from quarterbook.functions.text import is_blank
-from quarterbook.operators.expenses import Expenses
-from quarterbook.operators.registry import normalize_key
+from quarterbook.operators.expenses import positive_filer_totals
 
 Point = tuple[float, float]
 
@@ -18,10 +15,9 @@ def peer_groups(ledger: DataFrame, groups: int = 5, seed: int = 1) -> DataFrame:
 
     Groups are numbered from 0 by rising volume. There are fewer only if there are fewer distinct points.
     """
-    tallies = materialize(Expenses(normalize_key(ledger)).tally(["reg_id"], positive=True))
     # Dividing whole cents gives filers with the same mean exactly the same point.
     mean = (F.col("total") * 100).cast("double") / F.col("line_count") / 100
-    filers = tallies.where(~is_blank("reg_id")).select(
+    filers = positive_filer_totals(ledger).select(
         "reg_id", F.log("line_count").alias("log_lines"), F.log(mean).alias("log_mean")
     )
     if filers.isEmpty():

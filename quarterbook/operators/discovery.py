@@ -85,8 +85,8 @@ def archive_manifest(pages: DataFrame, keyword: str = STATEMENTS_KEYWORD) -> Dat
     """
     signposts = _signposts(pages, keyword)
     folders = _starts(signposts).select("site", "folder_url").distinct()
-    years = signposts.select(F.col("url").alias("folder_url"), F.inline(_without_repeats("years")))
-    archives = signposts.select(F.col("url").alias("year_url"), F.inline(_without_repeats("archives")))
+    years = signposts.select(F.col("url").alias("folder_url"), F.inline("years"))
+    archives = signposts.select(F.col("url").alias("year_url"), F.inline("archives"))
     trail = lookup_join(folders, years, "folder_url").select("site", "fiscal_year", "year_url").distinct()
     published = lookup_join(trail, archives, "year_url")
     return published.select("site", "fiscal_year", "file_name", "archive_url").distinct()
@@ -154,9 +154,5 @@ def _by_name_descending(links: Column, name: str, name_type: str, url: str) -> C
     return F.sort_array(F.transform(links, entry), asc=False)
 
 
-def _without_repeats(entries: str) -> Column:
-    return F.array_distinct(F.transform(entries, lambda entry: entry.dropFields("earliness")))
-
-
 def _name_of(link: Column) -> Column:
     return F.replace(link["link_text"], F.lit("/"), F.lit(""))

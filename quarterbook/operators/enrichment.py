@@ -41,10 +41,14 @@ def company_details(registry: DataFrame, details: Sequence[str] = VALIDATED_DETA
     return companies.select("reg_id", *details)
 
 
-def join_companies(rows: DataFrame, companies: DataFrame, even_rows: bool = False) -> DataFrame:
-    """Left-join rows to ``company_details``. The flags of a row without a match are set, not null."""
-    joined = lookup_join(normalize_key(rows), companies, "reg_id", "left", even_rows)
-    defaults = {flag: value for flag, value in _FLAGS_WITHOUT_MATCH.items() if flag in companies.columns}
+def join_companies(lines: DataFrame, companies: DataFrame) -> DataFrame:
+    """Left-join lines to ``company_details`` on their stripped key."""
+    return flag_unmatched(lookup_join(normalize_key(lines), companies, "reg_id", "left"))
+
+
+def flag_unmatched(joined: DataFrame) -> DataFrame:
+    """Give the company flags of the rows that found no registration their values, in place of null."""
+    defaults = {flag: value for flag, value in _FLAGS_WITHOUT_MATCH.items() if flag in joined.columns}
     return joined.fillna(defaults) if defaults else joined
 
 

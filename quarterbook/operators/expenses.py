@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from quarterbook.distributed.joins import lookup_join
 from quarterbook.distributed.workspace import materialize
 from quarterbook.functions.amounts import if_positive, mean_of, total_of
-from quarterbook.operators.enrichment import VALIDATED_DETAILS, company_details, join_companies
+from quarterbook.functions.text import is_blank
+from quarterbook.operators.enrichment import VALIDATED_DETAILS, company_details, flag_unmatched
 from quarterbook.operators.ledger import with_amount
 from quarterbook.operators.registry import normalize_key
 
@@ -35,15 +36,16 @@ class Expenses:
     def partial(self, by: Sequence[str], *aggregates: Column) -> DataFrame:
         """Aggregates over the lines, in one or more rows per value of ``by``, for the caller to merge.
 
-        ``by`` may name columns of the lines, company details and company flags.
+        ``by`` may name the period columns, company details and company flags.
         """
         lines = with_amount(self.lines, self.decimal_comma)
         if self.registry is None:
             return lines.groupBy(*by).agg(*aggregates)
         details = [column for column in by if column in VALIDATED_DETAILS]
-        own = [column for column in by if column not in details and column != "reg_id"]
-        per_filer = lines.groupBy("reg_id", *own).agg(*aggregates)
-        return join_companies(per_filer, company_details(self.registry, details), even_rows=True)
+        per_filer = lines.groupBy("reg_id", *(column for column in by if column not in details)).agg(*aggregates)
+        companies = company_details(self.registry, details)
+        joined = lookup_join(_with_join_key(per_filer), companies, "reg_id", "left", even_rows=True)
+        return flag_unmatched(joined).drop("reg_id")
 
     def tally(self, by: Sequence[str], positive: bool = False, spread: bool = False) -> DataFrame:
         """``line_count`` and ``total`` for each value of ``by`` that has valid amounts; nulls form groups.
@@ -66,8 +68,8 @@ class Expenses:
             lines = lookup_join(self.lines, companies, on)
         else:
             filers = materialize(lookup_join(company_details(self.registry, on), companies, on))
-            lines = lookup_join(normalize_key(self.lines), filers, "reg_id")
-        return with_amount(lines, self.decimal_comma)
+            lines = lookup_join(_with_join_key(self.lines), filers, "reg_id")
+        return with_amount(lines.drop("reg_id"), self.decimal_comma)
 
 
 def merge_tallies(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -84,6 +86,22 @@ def filer_totals(ledger: DataFrame) -> DataFrame:
     return lines.groupBy("reg_id").agg(F.count("*").alias("line_count"), total_of("amount").alias("total"))
 
 
+def positive_filer_totals(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The stored ``line_count`` and ``total`` of the positive lines of each non-blank key and value of ``by``."""
+    positive = if_positive("amount")
+    filers = normalize_key(with_amount(ledger)).groupBy("reg_id", *by)
+    totals = materialize(filers.agg(F.count(positive).alias("line_count"), total_of(positive).alias("total")))
+    return totals.where((F.col("line_count") > 0) & ~is_blank("reg_id"))
+
+
+def _with_join_key(rows: DataFrame) -> DataFrame:
+    """Strip the key, and let a space stand for null, since that matches no stripped key either.
+
+    For a key that may be null, Spark adds a filter at the scan, which would strip the key of every line for nothing.
+    """
+    return normalize_key(rows).fillna({"reg_id": " "})
+
+
 def _squares_between_tallies() -> Column:
     """Aggregate: the sum of ``n * (m - M)^2`` over tallies with count n and mean m, around their joint mean M.
 

@@ -35,9 +35,13 @@ def company_profiles(expenses: Expenses) -> DataFrame:
 
 
 def answer_requests(requests: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per ``request_id``, retries counting once, with its profile and whether one was ``found``."""
-    asked = requests.select("request_id", "tax_id").distinct()
-    return lookup_join(asked, profiles, "tax_id", "left").select(
+    """``with_profiles`` for each ``request_id``, retries counting once."""
+    return with_profiles(requests.select("request_id", "tax_id").distinct(), profiles)
+
+
+def with_profiles(requests: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each request with the profile of its tax id, and whether one was ``found``."""
+    return lookup_join(requests, profiles, "tax_id", "left").select(
         "request_id",
         "tax_id",
         F.col("history_lines").isNotNull().alias("found"),

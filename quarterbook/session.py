@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Shuffled filing text is small once compressed but slow to parse, so small partitions stay apart.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One job from archives to reports generates more classes than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python call site of every column expression costs more than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

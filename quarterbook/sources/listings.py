@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from quarterbook.functions.text import WHITE_SPACE
-
 # Tasks receive this module's functions by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The characters with the Unicode White_Space property. Python's plain strip removes four control codes as well.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 _LINKS = pa.list_(
     pa.struct(
         {"link_no": pa.int32(), "link_text": pa.string(), "href": pa.string(), "target_url": pa.string()}

@@ -13,7 +13,7 @@ from quarterbook.columns import COMPANY_DETAILS
 from quarterbook.distributed.filters import filter_here
 from quarterbook.distributed.sizing import explode_evenly
 from quarterbook.functions.delimited import fields_of, header_of, records_of, value_at
-from quarterbook.functions.text import strip
+from quarterbook.functions.text import decode_utf8, strip
 
 LATIN_1 = "ISO-8859-1"
 
@@ -69,7 +69,9 @@ def skipped_registry_files(files: DataFrame, encoding: str = LATIN_1) -> DataFra
 
 
 def _with_text(files: DataFrame, encoding: str) -> DataFrame:
-    return files.select("file_id", "downloaded_on", F.decode("file_bytes", encoding).alias("text"))
+    """A file that is not valid UTF-8, where that is asked for, reads as empty and so lacks every column."""
+    text = decode_utf8("file_bytes") if encoding.upper() == "UTF-8" else F.decode("file_bytes", encoding)
+    return files.select("file_id", "downloaded_on", F.coalesce(text, F.lit("")).alias("text"))
 
 
 def _with_positions(files: DataFrame, encoding: str) -> DataFrame:

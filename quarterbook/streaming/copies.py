@@ -1,0 +1,21 @@
+"""Dropping resent rows from a stream, however many copies of one row it holds."""
+
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
+    """The first row of each ``key``. A copy may come at any time, so the state remembers every key for good.
+
+    Spark sends all rows of a key to the one task that holds its state, without combining them first. Each reading
+    task therefore drops the copies within its own Arrow batches, which leaves a few of even a flood of them.
+    """
+
+    def drop_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_copy = batch.select(key).to_pandas().duplicated()
+            yield batch.filter(~is_copy.to_numpy())
+
+    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates(key)

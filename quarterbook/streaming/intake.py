@@ -9,6 +9,7 @@ from quarterbook.operators import enrichment, ledger, lookups
 from quarterbook.plans.inputs import read_expenses
 from quarterbook.sinks.output import OutputFolder
 from quarterbook.sources.tables import read_table, stream_table
+from quarterbook.streaming.copies import first_arrivals
 from quarterbook.streaming.runner import StreamRun
 
 _FIRST_ARRIVALS = """
@@ -41,13 +42,10 @@ def stream_consolidate_files(
 def stream_drop_redelivered_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Pass each accounting line on once, however often and however late it is resent.
-
-    A copy may come at any time, so the id of every line has to be remembered. That state is kept on disk.
-    """
+    """Pass each accounting line on once, however often and however late it is resent."""
     run = StreamRun(OutputFolder(spark, output_dir), "first_arrivals", every)
     lines = stream_table(spark, data_dir, "filing_lines").drop("received_at")
-    return run.append(lines.dropDuplicates(["delivery_id", "line_no"]), _FIRST_ARRIVALS)
+    return run.append(first_arrivals(lines, ["delivery_id", "line_no"]), _FIRST_ARRIVALS)
 
 
 def stream_validate_filing_lines(
@@ -67,6 +65,6 @@ def stream_company_lookups(
 ) -> DataFrame:
     """Answer each request for a company once, as it arrives, from the ledger as it was when the run began."""
     profiles = lookups.company_profiles(read_expenses(spark, data_dir))
-    requests = stream_table(spark, data_dir, "company_requests").dropDuplicates(["request_id"])
+    requests = first_arrivals(stream_table(spark, data_dir, "company_requests").drop("requested_at"), ["request_id"])
     run = StreamRun(OutputFolder(spark, output_dir), "answers", every)
-    return run.append(requests, _ANSWERS, lambda batch: lookups.answer_requests(batch, profiles))
+    return run.append(requests, _ANSWERS, lambda batch: lookups.with_profiles(batch, profiles))

@@ -36,27 +36,14 @@ class StreamRun:
     ) -> DataFrame:
         """Append what ``transform`` makes of each batch, and return the stored table."""
         table = CommitFolder(self.spark, self.table_path, schema)
-
-        def commit(batch: DataFrame, number: int) -> None:
-            if table.has(number):
-                _consume(batch)
-            else:
-                table.write(number, transform(batch))
-
+        commit = _once(table, lambda number, batch: table.write(number, transform(batch)))
         self.for_each_batch(stream.writeStream, commit)
         return table.read()
 
     def upsert(self, aggregate: DataFrame, key: Sequence[str]) -> DataFrame:
         """Upsert the groups of a streaming aggregate as they change, and return the stored table."""
         table = self.keyed_table(aggregate.schema.toNullable().toDDL(), key)
-
-        def commit(changes: DataFrame, number: int) -> None:
-            if table.commits.has(number):
-                _consume(changes)
-            else:
-                table.upsert(number, changes)
-
-        self.for_each_batch(aggregate.writeStream.outputMode("update"), commit)
+        self.for_each_batch(aggregate.writeStream.outputMode("update"), _once(table.commits, table.upsert))
         return table.read()
 
     def keyed_table(self, schema: str, key: Sequence[str]) -> KeyedTable:
@@ -74,6 +61,13 @@ class StreamRun:
             query.stop()
 
 
-def _consume(batch: DataFrame) -> None:
-    """Compute a repeated batch without storing it, since Spark saves the state of a query only as it runs."""
-    batch.write.format("noop").mode("append").save()
+def _once(commits: CommitFolder, write: Callable[[int, DataFrame], None]) -> Callable[[DataFrame, int], None]:
+    """Write each batch that is not stored yet. A stored one is still computed, as Spark saves state only then."""
+
+    def commit(batch: DataFrame, number: int) -> None:
+        if commits.has(number):
+            batch.write.format("noop").mode("append").save()
+        else:
+            write(number, batch)
+
+    return commit

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from quarterbook.distributed import joins, numbering
 from quarterbook.session import build_session, session_settings
 from tests import odd_tables
 from tests.helpers import write_tables
@@ -63,3 +64,10 @@ def many_partitions(spark):
     """Keep Spark from merging the tiny partitions of a test into one."""
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def as_if_large(no_broadcast, many_partitions, monkeypatch):
+    """Let a few rows take the ways of very many: shuffled joins, salted keys and groups numbered across tasks."""
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
+    monkeypatch.setattr(numbering, "SMALL_GROUP_ROWS", 3)

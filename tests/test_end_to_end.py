@@ -62,6 +62,11 @@ def test_refresh_reports_from_listings(spark, data_dir, tmp_path):
     assert_matches_sql(end_to_end.refresh_reports_from_listings(spark, data_dir), tables, HEADLINE_REPORTS)
 
 
+def test_a_refresh_on_the_paths_for_large_tables(spark, odd_dir, as_if_large, tmp_path):
+    tables = parsed_by_hand(odd_dir, latest_archives(odd_dir), tmp_path)
+    assert_matches_sql(end_to_end.refresh_reports_from_listings(spark, odd_dir), tables, HEADLINE_REPORTS)
+
+
 def test_a_refresh_after_a_stop_ends_with_the_same_tables(spark, odd_dir, tmp_path):
     def stored_tables():
         return [spark.table(f"refreshed.{table}").collect() for table in ("expenses", "registrations", "aggregates")]

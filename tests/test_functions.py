@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quarterbook.functions import amounts, delimited, paths, text
+from quarterbook.sources.listings import WHITE_SPACE
 from tests import brute_force
 
 few_large_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -60,12 +61,12 @@ def test_comma_amounts(spark):
 def test_white_space_is_that_of_unicode():
     separators = "\x1c\x1d\x1e\x1f"
     spaces = {char for char in map(chr, range(sys.maxunicode)) if char.isspace()}
-    assert set(text.WHITE_SPACE) == spaces - set(separators)
+    assert set(WHITE_SPACE) == spaces - set(separators)
 
 
 def test_strip_and_blank(spark):
-    spaces, zero_width = text.WHITE_SPACE, "\N{ZERO WIDTH SPACE}"
-    cases = {f"{spaces}à 1{spaces}": "à 1", spaces: "", zero_width: zero_width, None: None}
+    spaces, zero_width = WHITE_SPACE, "\N{ZERO WIDTH SPACE}"
+    cases = {f"{spaces}à 1{spaces}": "à 1", spaces: "", zero_width: zero_width, "\x1f": "\x1f", None: None}
     assert evaluated(spark, text.strip, cases) == cases
     assert evaluated(spark, text.is_blank, cases) == {value: not cases[value] for value in cases}
 

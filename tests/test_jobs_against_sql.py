@@ -25,6 +25,11 @@ def test_job_matches_its_statement(spark, job, data_dir):
     assert_matches_sql(job(spark, data_dir), data_dir, statement_of(job))
 
 
+@pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
+def test_job_matches_its_statement_on_the_paths_for_large_tables(spark, job, odd_dir, as_if_large):
+    assert_matches_sql(job(spark, odd_dir), odd_dir, statement_of(job))
+
+
 @pytest.fixture(scope="module")
 def validated_dir(spark, odd_dir, tmp_path_factory) -> str:
     output_dir = tmp_path_factory.mktemp("output")

@@ -42,6 +42,12 @@ def test_the_encoding_can_be_chosen(spark, tmp_path):
     assert_same_rows(names, [("Saúde em UTF-8",), ("Vazia",)])
 
 
+def test_files_in_another_encoding_are_skipped_when_utf8_is_asked_for(spark, odd_dir, tmp_path):
+    read = {row.file_id for row in registry.read_registry_files(spark, odd_dir, tmp_path, "UTF-8").collect()}
+    skipped = {int(row["file_id"]) for row in csv_rows(tmp_path / "reports/skipped_registry_files")}
+    assert (read, skipped) == ({1, 3, 4, 6}, {2, 5, 7})
+
+
 def test_load_registry_by_position(spark, data_dir, tmp_path):
     expected = [
         tuple(brute_force.field(record, position) for position in (1, 2, 3, 4, 5, 11))

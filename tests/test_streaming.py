@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quarterbook.sinks.commits import CommitFolder
+from quarterbook.sources.tables import stream_table
 from quarterbook.streaming import intake, intake_sql, monitors, monitors_sql
+from quarterbook.streaming.copies import first_arrivals
 from tests import brute_force, odd_tables
 from tests.helpers import assert_same_rows, csv_rows, run_sql, table_rows, write_tables
 from tests.test_consolidation import SKIPPED, WITHOUT_EXPENSES
@@ -53,6 +55,16 @@ def test_a_missing_table_is_not_taken_for_an_empty_one(spark, tmp_path):
         intake.stream_consolidate_files(spark, str(tmp_path))
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp_path):
+    requests = [(1, odd_tables.LATE, "1")] * 50_000 + [(2, odd_tables.LATE, None)]
+    stream = stream_table(spark, write_tables(tmp_path, company_requests=requests), "company_requests")
+    writer = first_arrivals(stream, ["request_id"]).writeStream.trigger(availableNow=True)
+    query = writer.start(format="noop", checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    [state] = query.recentProgress[0].stateOperators
+    assert state.numRowsTotal == 2 and state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_stream_new_archive_links(spark, data_dir):
     assert_same_rows(monitors.stream_new_archive_links(spark, data_dir), known_archives(data_dir))
 
