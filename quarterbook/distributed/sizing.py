@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from quarterbook.functions import ColumnOrName
+
 ITEMS_PER_BLOCK = 2_000
 
 # Spark gives a scan task at least this much of a file, however many cores are idle.
@@ -54,16 +56,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def use_all_cores(frame: DataFrame) -> DataFrame:
+def use_all_cores(frame: DataFrame, *by: ColumnOrName) -> DataFrame:
     """Spread a frame that is too small to occupy every core, ahead of work that is slow per row.
 
-    A larger frame already has enough partitions and is not shuffled.
+    A larger frame already has enough partitions and is not shuffled. Naming columns with evenly spread values
+    in ``by`` saves the sort that Spark needs to deal rows out in turn.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(frame) >= cores * _SMALLEST_SPLIT_BYTES:
         return frame
-    # Hashing the rows is twice as fast as dealing them out in turn, for which Spark would sort them first.
-    return frame.repartition(cores, *frame.columns)
+    return frame.repartition(cores, *by)
 
 
 def explode_evenly(frame: DataFrame, keep: list[str], items: Column, item: str, number: str) -> DataFrame:

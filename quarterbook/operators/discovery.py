@@ -29,12 +29,12 @@ def newest_fetches(fetches: DataFrame) -> DataFrame:
 def current_links(fetches: DataFrame, start_pages_only: bool = False) -> DataFrame:
     """One row per url, with the ``site``, ``is_start`` and ``links`` of its latest fetch."""
     pages = newest_fetches(fetches).select("site", "url", "is_start", "html")
-    return with_links(use_all_cores(pages.where("is_start") if start_pages_only else pages))
+    return with_links(use_all_cores(pages.where("is_start") if start_pages_only else pages, "url"))
 
 
 def all_links(fetches: DataFrame) -> DataFrame:
     """One row per link of every fetch, older ones included."""
-    pages = with_links(use_all_cores(fetches.select("page_id", "url", "html")))
+    pages = with_links(use_all_cores(fetches.select("page_id", "url", "html"), "page_id"))
     return pages.select("page_id", F.inline("links"))
 
 

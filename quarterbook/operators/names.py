@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.distributed.filters import filter_here
 from quarterbook.distributed.joins import lookup_join
 from quarterbook.distributed.sizing import shuffle_partitions
 from quarterbook.distributed.workspace import materialize
@@ -33,14 +34,18 @@ def similar_names(registry: DataFrame) -> DataFrame:
     An edit inserts, deletes or replaces one code point. ``name_a`` is the lesser name of each pair.
     """
     names = registry.where(is_attributable()).select("state_code", F.lower(strip("legal_name")).alias("name"))
-    pairs, width = [], _FIRST_WIDTH
+    candidates, width = [], _FIRST_WIDTH
     while True:
         shared = materialize(_shared_keys(names, width))
-        pairs.append(_near_pairs(shared.where(~F.col("is_crowded"))))
+        candidates.append(_candidates(shared.where(~F.col("is_crowded"))))
         names = shared.where("is_crowded").select("state_code", "name")
         if names.isEmpty():
-            return reduce(DataFrame.union, pairs).distinct()
+            break
         width *= 2
+    # Near names share many keys, so each pair is made distinct before its distance is worked out.
+    pairs = reduce(DataFrame.union, candidates).distinct()
+    distance = F.levenshtein("name_a", "name_b", MAX_DISTANCE)
+    return filter_here(pairs.withColumn("distance", distance), F.col("distance") > 0)
 
 
 def _shared_keys(names: DataFrame, width: int) -> DataFrame:
@@ -72,12 +77,8 @@ def _with_keys(names: DataFrame, width: int) -> DataFrame:
     return spread.distinct().withColumn("keys", keys)
 
 
-def _near_pairs(keyed: DataFrame) -> DataFrame:
+def _candidates(keyed: DataFrame) -> DataFrame:
     name_a, name_b = F.col("name_a"), F.col("name_b")
     ones, others = (keyed.select("state_code", "key", F.col("name").alias(side)) for side in ("name_a", "name_b"))
-    return (
-        lookup_join(ones, others, ["state_code", "key"])
-        .where(name_a < name_b)
-        .select("state_code", name_a, name_b, F.levenshtein(name_a, name_b, MAX_DISTANCE).alias("distance"))
-        .where(F.col("distance") > 0)
-    )
+    may_be_near = (name_a < name_b) & (F.abs(F.length(name_a) - F.length(name_b)) <= MAX_DISTANCE)
+    return lookup_join(ones, others, ["state_code", "key"]).where(may_be_near).drop("key")

@@ -1,7 +1,8 @@
 """Unpack archives into the extraction folder beside them.
 
 Unpacked files are rows of a table keyed by path. Member names never become paths on a file system, and
-millions of small files do not become millions of objects.
+millions of small files do not become millions of objects. Functions that take ``contents`` expect what
+``list_members`` gives.
 """
 
 from pyspark.sql import DataFrame
@@ -9,49 +10,54 @@ from pyspark.sql import functions as F
 
 from quarterbook.distributed.joins import lookup_join
 from quarterbook.distributed.numbering import first_row_within
+from quarterbook.distributed.workspace import materialize
 from quarterbook.functions.paths import extraction_path
-from quarterbook.sources.archives import archive_contents
+from quarterbook.sources.archives import extract_members
 
-PENDING = "pending"
 
+def unpack(archives: DataFrame, contents: DataFrame) -> DataFrame:
+    """``file_path``, ``archive_path`` and ``file_bytes`` of the members of every archive that is not broken.
 
-def unpack(archives: DataFrame) -> DataFrame:
-    """The outcome of each archive and the files that they yield, told apart by ``kind``.
-
-    Store the result once, then take ``archive_outcomes`` and ``unpacked_files`` from it. Where members
-    collide on a path, the least ``archive_path`` wins, and within that archive the last member.
+    Where members collide on a path, the least ``archive_path`` wins, and within that archive the last member.
+    That is settled on their names alone, so the inflated bytes never go through a shuffle.
     """
-    is_file = F.col("status").isNull()
-    contents = archive_contents(archives).withColumns(
-        {
-            "kind": F.when(is_file, "file").otherwise("archive"),
-            "path": F.when(is_file, extraction_path("archive_path", "member_name")).otherwise(
-                F.col("archive_path")
-            ),
-        }
-    )
-    return first_row_within(contents, ["kind", "path"], ["archive_path", F.desc("member_no")])
+    broken = broken_archives(contents).withColumn("is_broken", F.lit(True))
+    exceptions = materialize(_losing_members(contents).unionByName(broken, allowMissingColumns=True))
+    readable = lookup_join(archives, exceptions, "archive_path", "left", even_rows=True).where("is_broken IS NULL")
+    file_path = extraction_path("archive_path", "member_name").alias("file_path")
+    return extract_members(readable, verified=True).select(file_path, "archive_path", "file_bytes")
 
 
-def unpacked_files(unpacked: DataFrame) -> DataFrame:
-    """``file_path``, ``file_bytes`` and the ``archive_path`` that each file came from."""
-    files = unpacked.where(F.col("kind") == "file")
-    return files.select(F.col("path").alias("file_path"), "archive_path", "file_bytes")
+def broken_archives(contents: DataFrame) -> DataFrame:
+    """The ``archive_path`` of each archive that cannot be unpacked."""
+    return contents.where(F.col("members").isNull()).select("archive_path")
 
 
-def archive_outcomes(unpacked: DataFrame) -> DataFrame:
-    """The ``status`` of each archive, with its ``member_count`` and ``unpacked_bytes`` unless it is broken."""
-    outcomes = unpacked.where(F.col("kind") == "archive")
-    return outcomes.select("archive_path", "status", "member_count", "unpacked_bytes")
+def with_outcomes(selected: DataFrame, contents: DataFrame) -> DataFrame:
+    """Add to each selected ``archive_path`` its ``status``: pending if it has not landed, broken or unpacked.
 
-
-def with_outcomes(selected: DataFrame, unpacked: DataFrame) -> DataFrame:
-    """Add its outcome to each selected ``archive_path``. One that has not landed is ``pending``."""
-    outcomes = lookup_join(selected, archive_outcomes(unpacked), "archive_path", "left")
-    return outcomes.fillna({"status": PENDING})
+    An unpacked one also gets its ``member_count`` and their ``unpacked_bytes``.
+    """
+    outcomes = contents.select(
+        "archive_path",
+        F.when(F.col("members").isNull(), "broken").otherwise("unpacked").alias("status"),
+        F.array_size("members").alias("member_count"),
+        F.aggregate("members.size", F.lit(0).cast("bigint"), lambda total, size: total + size).alias("unpacked_bytes"),
+    )
+    return lookup_join(selected, outcomes, "archive_path", "left").fillna({"status": "pending"})
 
 
 def fingerprints(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by their ``size_bytes`` and ``sha256``."""
     size = F.octet_length("file_bytes").cast("bigint")
     return files.withColumns({"size_bytes": size, "sha256": F.sha2("file_bytes", 256)}).drop("file_bytes")
+
+
+def _losing_members(contents: DataFrame) -> DataFrame:
+    """The archives that lose a path to another member, with the numbers of the members to be ``skipped``."""
+    members = contents.select("archive_path", F.inline("members")).select(
+        "archive_path", "member_no", extraction_path("archive_path", "member_name").alias("file_path")
+    )
+    winners = first_row_within(members, ["file_path"], ["archive_path", F.desc("member_no")])
+    losers = members.join(winners, ["archive_path", "member_no"], "left_anti")
+    return losers.groupBy("archive_path").agg(F.collect_list("member_no").alias("skipped"))

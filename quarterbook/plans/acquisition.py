@@ -1,5 +1,7 @@
 """Jobs over downloaded archives. A broken archive is reported and never stops a job."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,20 @@ from quarterbook.distributed.joins import lookup_join
 from quarterbook.operators import discovery, unpacking
 from quarterbook.plans.discovery import discover_latest_archives
 from quarterbook.sinks.output import OutputFolder
-from quarterbook.sources.archives import BROKEN, archive_lines
+from quarterbook.sources.archives import archive_lines, list_members
 from quarterbook.sources.tables import read_table
 
 
+class Unpacked(NamedTuple):
+    """What unpacking has stored."""
+
+    contents: DataFrame
+    """Each ``archive_path`` with its ``members``, null if it is broken."""
+
+    files: DataFrame
+    """Each ``file_path`` with its ``file_bytes`` and the ``archive_path`` that they came from."""
+
+
 def expand_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw text lines inside all archives, for looking into filings without unpacking them."""
     return archive_lines(read_table(spark, data_dir, "filing_archives"))
@@ -19,7 +31,7 @@ def expand_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpack_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack every archive into the ``unpacked`` table, and return the size and hash of each stored file."""
     unpacked = store_unpacked(read_table(spark, data_dir, "filing_archives"), OutputFolder(spark, output_dir))
-    return unpacking.fingerprints(unpacking.unpacked_files(unpacked))
+    return unpacking.fingerprints(unpacked.files)
 
 
 def acquire_latest_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,24 +40,24 @@ def acquire_latest_archives(spark: SparkSession, data_dir: str, output_dir: str
     Nothing is fetched here: ``reports/pending_archives`` is the work list for whatever does the downloading.
     """
     selected, unpacked = store_latest(data_dir, OutputFolder(spark, output_dir))
-    return unpacking.with_outcomes(selected, unpacked).select(
+    return unpacking.with_outcomes(selected, unpacked.contents).select(
         "start_url", "rank", "archive_path", "status", "member_count", "unpacked_bytes"
     )
 
 
-def store_latest(data_dir: str, output: OutputFolder) -> tuple[DataFrame, DataFrame]:
-    """Select the latest archives and unpack those that have landed. Return the selection and the unpacked rows."""
+def store_latest(data_dir: str, output: OutputFolder) -> tuple[DataFrame, Unpacked]:
+    """Select the latest archives and unpack those that have landed. Return the selection and what was unpacked."""
     latest = discovery.with_archive_path(discover_latest_archives(output.spark, data_dir))
     selected = output.write_table("selected_archives", latest)
     landed = read_table(output.spark, data_dir, "filing_archives")
     output.report_rows("pending_archives", discovery.pending_downloads(selected, landed))
-    return selected, store_unpacked(lookup_join(landed, selected, "archive_path", "left_semi"), output)
+    archives = lookup_join(landed, selected, "archive_path", "left_semi", even_rows=True)
+    return selected, store_unpacked(archives, output)
 
 
-def store_unpacked(archives: DataFrame, output: OutputFolder) -> DataFrame:
-    """Store the files and the outcome of each archive, report the broken ones, and return the stored rows."""
-    counts = {"extracted_files": F.count_if(F.col("kind") == "file")}
-    unpacked = output.write_table("unpacked", unpacking.unpack(archives), ["kind"], counts)
-    broken = unpacking.archive_outcomes(unpacked).where(F.col("status") == BROKEN)
-    output.report_rows("broken_archives", broken.select("archive_path"))
-    return unpacked
+def store_unpacked(archives: DataFrame, output: OutputFolder) -> Unpacked:
+    """Store the contents of each archive and the files that they yield, and report the broken archives."""
+    contents = output.write_table("archive_contents", list_members(archives), counts={"archives": F.count("*")})
+    output.report_rows("broken_archives", unpacking.broken_archives(contents))
+    files = unpacking.unpack(archives, contents)
+    return Unpacked(contents, output.write_table("unpacked", files, counts={"extracted_files": F.count("*")}))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.operators import enrichment, reports, unpacking
+from quarterbook.operators import enrichment, reports
 from quarterbook.operators.expenses import Expenses
 from quarterbook.plans.acquisition import store_latest, store_unpacked
 from quarterbook.plans.consolidation import consolidate_and_report
@@ -20,9 +20,9 @@ def archives_to_company_statistics(
 ) -> DataFrame:
     """Company statistics from all downloaded archives and the newest raw registry, storing each stage."""
     output = OutputFolder(spark, output_dir)
-    unpacked = store_unpacked(read_table(spark, data_dir, "filing_archives"), output)
+    files = store_unpacked(read_table(spark, data_dir, "filing_archives"), output).files
     registry = parse_registry(read_newest_download(spark, data_dir), output)
-    validated = store_validated(_validated_lines(unpacked, registry, output, decimal_comma), output)
+    validated = store_validated(_validated_lines(files, registry, output, decimal_comma), output)
     return store_company_statistics(Expenses(validated), output)
 
 
@@ -37,16 +37,15 @@ def refresh_reports_from_listings(
     output = OutputFolder(spark, output_dir)
     _, unpacked = store_latest(data_dir, output)
     registry = parse_registry(read_newest_download(spark, data_dir), output)
+    validated = _validated_lines(unpacked.files, registry, output, decimal_comma)
 
     warehouse = Warehouse(output, database)
-    expenses = Expenses(warehouse.replace("expenses", _validated_lines(unpacked, registry, output, decimal_comma)))
+    expenses = Expenses(warehouse.replace("expenses", validated))
     warehouse.replace("registrations", registry)
     warehouse.replace("aggregates", aggregates_in_cents(expenses))
     return reports.headline_reports(expenses.tally(reports.COMPANY_PERIOD))
 
 
-def _validated_lines(
-    unpacked: DataFrame, registry: DataFrame, output: OutputFolder, decimal_comma: bool
-) -> DataFrame:
-    lines = consolidate_and_report(unpacking.unpacked_files(unpacked), output, decimal_comma)
+def _validated_lines(files: DataFrame, registry: DataFrame, output: OutputFolder, decimal_comma: bool) -> DataFrame:
+    lines = consolidate_and_report(files, output, decimal_comma)
     return enrichment.validate(lines.drop("file_path"), enrichment.company_details(registry))

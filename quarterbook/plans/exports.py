@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.columns import COMPANY_DETAILS, PERIOD
-from quarterbook.distributed.sizing import use_all_cores
 from quarterbook.functions.amounts import total_of
 from quarterbook.operators import enrichment, ledger, lookups
-from quarterbook.plans.inputs import read_expenses, read_ledger
+from quarterbook.plans.inputs import read_expenses, read_ledger_on_all_cores
 from quarterbook.plans.serving import serve_company_profiles, serve_company_search_pages
 from quarterbook.plans.statistics import serve_overall_statistics
 from quarterbook.sinks.output import OutputFolder
@@ -18,14 +17,14 @@ def stage_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | N
     """Write the enriched lines as CSV stage files, and return them as the next job reads them."""
     details = (*COMPANY_DETAILS, "flag_unregistered")
     companies = enrichment.company_details(read_table(spark, data_dir, "registry"), details)
-    enriched = enrichment.join_companies(use_all_cores(read_ledger(spark, data_dir)), companies)
+    enriched = enrichment.join_companies(read_ledger_on_all_cores(spark, data_dir), companies)
     staged = ledger.with_amount(enriched).select("reg_id", "amount", *PERIOD, *details)
     return OutputFolder(spark, output_dir).write_csv("enriched_stage", staged)
 
 
 def export_compressed_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the ledger as gzipped CSV, and return control totals per period taken from the files."""
-    lines = ledger.as_ledger(use_all_cores(read_ledger(spark, data_dir)))
+    lines = ledger.as_ledger(read_ledger_on_all_cores(spark, data_dir))
     exported = OutputFolder(spark, output_dir).write_csv("ledger_gzip", lines, compressed=True)
     return exported.groupBy(*PERIOD).agg(
         F.count("*").alias("line_count"),

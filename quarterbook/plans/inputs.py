@@ -1,8 +1,10 @@
 """Inputs that several jobs prepare in the same way."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterbook.distributed.files import exists
+from quarterbook.distributed.sizing import use_all_cores
 from quarterbook.distributed.workspace import materialize
 from quarterbook.operators.expenses import Expenses
 from quarterbook.sinks.output import OutputFolder
@@ -13,6 +15,9 @@ from quarterbook.sources.tables import VALIDATED_SCHEMA, read_table, table_path
 # The name under which jobs store validated lines in their output folder.
 VALIDATED = "validated"
 
+# Neighbouring lines share their filer and period, and compress better if they stay neighbours.
+_LINES_KEPT_TOGETHER = 128
+
 
 def read_expenses(spark: SparkSession, data_dir: str) -> Expenses:
     """The ledger with the stored registry or, from a folder without a ledger, the validated lines stored in it.
@@ -25,9 +30,16 @@ def read_expenses(spark: SparkSession, data_dir: str) -> Expenses:
     return Expenses(read_table(spark, data_dir, "ledger_lines"), read_table(spark, data_dir, "registry"))
 
 
-def read_ledger(spark: SparkSession, data_dir: str, ledger_csv: str | None = None) -> DataFrame:
-    """The ledger from CSV stage files, if their path is given, or else from its table."""
-    return read_ledger_stage(spark, ledger_csv) if ledger_csv else read_table(spark, data_dir, "ledger_lines")
+def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger table."""
+    return read_table(spark, data_dir, "ledger_lines")
+
+
+def read_ledger_on_all_cores(spark: SparkSession, data_dir: str, ledger_csv: str | None = None) -> DataFrame:
+    """The ledger for a job that writes every line: from the CSV stage files at ``ledger_csv``, or else its table."""
+    if ledger_csv:
+        return use_all_cores(read_ledger_stage(spark, ledger_csv))
+    return use_all_cores(read_ledger(spark, data_dir), F.floor(F.col("_metadata.row_index") / _LINES_KEPT_TOGETHER))
 
 
 def read_newest_download(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.columns import AMOUNT_FLAGS, COMPANY, FLAGS
-from quarterbook.distributed.sizing import use_all_cores
 from quarterbook.operators import enrichment, ledger, quality
-from quarterbook.plans.inputs import VALIDATED, parse_registry, read_ledger, read_newest_download
+from quarterbook.plans.inputs import (
+    VALIDATED,
+    parse_registry,
+    read_ledger,
+    read_ledger_on_all_cores,
+    read_newest_download,
+)
 from quarterbook.sinks.output import Counts, OutputFolder
 from quarterbook.sources.tables import read_table
 
@@ -22,7 +27,7 @@ def validate_ledger_amounts(
 
     The ledger is read from the CSV stage files at ``ledger_csv``, if given.
     """
-    flagged = ledger.validate_amounts(use_all_cores(read_ledger(spark, data_dir, ledger_csv)), decimal_comma)
+    flagged = ledger.validate_amounts(read_ledger_on_all_cores(spark, data_dir, ledger_csv), decimal_comma)
     OutputFolder(spark, output_dir).write_csv("checked_amounts", flagged, counts=count_flags(*AMOUNT_FLAGS))
     return flagged
 
@@ -41,7 +46,7 @@ def enrich_ledger(
     """
     output = OutputFolder(spark, output_dir)
     registry = parse_registry(read_newest_download(spark, data_dir), output)
-    enriched = enrichment.enrich(use_all_cores(read_ledger(spark, data_dir, ledger_csv)), registry)
+    enriched = enrichment.enrich(read_ledger_on_all_cores(spark, data_dir, ledger_csv), registry)
     output.write_csv("enriched", enriched, counts=count_flags("flag_unregistered", "flag_duplicate_key"))
     return enriched
 
@@ -59,7 +64,7 @@ def validate_enriched_ledger(
     the stored table when they are given ``output_dir`` as their input folder.
     """
     companies = enrichment.company_details(read_table(spark, data_dir, "registry"))
-    lines = use_all_cores(read_ledger(spark, data_dir, ledger_csv))
+    lines = read_ledger_on_all_cores(spark, data_dir, ledger_csv)
     return store_validated(enrichment.validate(lines, companies, decimal_comma), OutputFolder(spark, output_dir))
 
 
@@ -71,7 +76,7 @@ def quarantine_unreportable_lines(
     A single write sorts every line into ``screened/outcome=reportable`` or ``screened/outcome=quarantined``.
     """
     companies = enrichment.company_details(read_table(spark, data_dir, "registry"), COMPANY)
-    lines = enrichment.join_companies(use_all_cores(read_ledger(spark, data_dir)), companies)
+    lines = enrichment.join_companies(read_ledger_on_all_cores(spark, data_dir), companies)
     outcome = F.when(F.col("reason").isNull(), "reportable").otherwise("quarantined")
     screened = quality.with_quarantine_reason(lines).withColumn("outcome", outcome)
     counts = {"lines": F.count("*"), "quarantined_lines": F.count("reason")}

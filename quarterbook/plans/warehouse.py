@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.columns import FLAGS
-from quarterbook.distributed.sizing import use_all_cores
 from quarterbook.functions.amounts import AMOUNT, TOTAL, total_of
 from quarterbook.operators import enrichment, statistics
 from quarterbook.operators.expenses import Expenses
-from quarterbook.plans.inputs import read_ledger, read_newest_download
+from quarterbook.plans.inputs import read_expenses, read_ledger_on_all_cores, read_newest_download
 from quarterbook.sinks.output import OutputFolder
 from quarterbook.sinks.warehouse import DATABASE, Warehouse
 from quarterbook.sources import registry_files
@@ -20,12 +19,12 @@ def load_warehouse_tables(
 ) -> DataFrame:
     """Stage and load ``expenses``, ``registrations`` and ``aggregates``, and return control totals of each."""
     warehouse = Warehouse(OutputFolder(spark, output_dir), database)
-    ledger, registry = read_ledger(spark, data_dir), read_table(spark, data_dir, "registry")
-    validated = enrichment.validate(use_all_cores(ledger), enrichment.company_details(registry))
+    ledger, registry = read_ledger_on_all_cores(spark, data_dir), read_table(spark, data_dir, "registry")
+    validated = enrichment.validate(ledger, enrichment.company_details(registry))
     staged = {
         "expenses": validated.withColumn("ledger_flag_nonpositive", F.col("flag_amount_nonpositive")),
         "registrations": registry,
-        "aggregates": aggregates_in_cents(Expenses(ledger, registry)),
+        "aggregates": aggregates_in_cents(read_expenses(spark, data_dir)),
     }
     stored = {table: warehouse.load(table, warehouse.stage(table, rows)) for table, rows in staged.items()}
     return (

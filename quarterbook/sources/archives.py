@@ -1,6 +1,8 @@
 """The contents of downloaded ZIP archives (``archive_path``, ``zip_bytes``).
 
-Spark has no ZIP codec, so tasks inflate the members in Python; everything after that is built-in.
+Spark has no ZIP codec, so tasks inflate the members in Python; everything after that is built-in. An archive is
+broken if its bytes are no readable ZIP or any member fails its checksum. A member's ``member_no`` is its place
+among all entries, from 1, but folder entries are no members.
 """
 
 import io
@@ -10,6 +12,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,30 +20,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quarterbook.distributed.sizing import explode_evenly
+from quarterbook.distributed.sizing import LARGEST_VALUE_BYTES, explode_evenly
 from quarterbook.functions.paths import is_text_file
 from quarterbook.functions.text import decode_utf8
 
 # Tasks receive this module's functions by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-UNPACKED = "unpacked"
-BROKEN = "broken"
-
 # Unpacked members are handed back to Spark whenever this many bytes have gathered.
 BATCH_BYTES = 16 << 20
 
-_CONTENTS = pa.schema(
-    {
-        "archive_path": pa.string(),
-        "status": pa.string(),
-        "member_count": pa.int32(),
-        "unpacked_bytes": pa.int64(),
-        "member_no": pa.int32(),
-        "member_name": pa.string(),
-        "file_bytes": pa.binary(),
-    }
-)
+_MEMBER = {"member_no": pa.int32(), "member_name": pa.string()}
+_LISTED = pa.schema({"archive_path": pa.string(), "members": pa.list_(pa.struct({**_MEMBER, "size": pa.int64()}))})
+_EXTRACTED = pa.schema({"archive_path": pa.string(), **_MEMBER, "file_bytes": pa.binary()})
 
 # What zipfile raises for damaged, encrypted or unsupported archives.
 _UNREADABLE = (
@@ -56,16 +48,20 @@ _UNREADABLE = (
 )
 
 
-def archive_contents(archives: DataFrame) -> DataFrame:
-    """Two kinds of rows from one pass over the archives, both with ``archive_path``.
+def list_members(archives: DataFrame) -> DataFrame:
+    """Each ``archive_path`` with the number, name and ``size`` of its ``members``; null if the archive is broken."""
+    return archives.select("archive_path", "zip_bytes").mapInArrow(_list, from_arrow_schema(_LISTED))
 
-    Every archive gives a summary row with its ``status``. It is ``broken`` if the bytes are no readable ZIP
-    or any member fails its checksum, else ``unpacked``, with ``member_count`` and ``unpacked_bytes``.
 
-    Every file in an unpacked archive gives a row with null ``status``: its ``member_no`` among all entries,
-    from 1, its ``member_name`` as stored and its ``file_bytes``. Folder entries give none.
+def extract_members(archives: DataFrame, verified: bool = False) -> DataFrame:
+    """The ``file_bytes`` of each member, but for those whose numbers an archive has in a column ``skipped``.
+
+    A broken archive gives one row with nothing but its path. Set ``verified`` if there can be none, to save
+    inflating every archive a first time just for its checksums.
     """
-    return archives.select("archive_path", "zip_bytes").mapInArrow(_inflate, from_arrow_schema(_CONTENTS))
+    skipped = F.col("skipped") if "skipped" in archives.columns else F.lit(None).cast("array<int>")
+    work = archives.select("archive_path", "zip_bytes", skipped.alias("skipped"))
+    return work.mapInArrow(partial(_extract, verified=verified), from_arrow_schema(_EXTRACTED))
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
@@ -73,10 +69,10 @@ def archive_lines(archives: DataFrame) -> DataFrame:
 
     A broken archive and a member that is not UTF-8 each give one row with an ``error`` in place of lines.
     """
-    broken = F.col("status") == BROKEN
+    broken = F.col("member_no").isNull()
     error = F.when(broken, "broken_archive").when(F.col("text").isNull(), "not_utf8")
     members = (
-        archive_contents(archives)
+        extract_members(archives)
         .where(broken | is_text_file("member_name"))
         .withColumn("text", decode_utf8("file_bytes"))
         .withColumn("error", error)
@@ -90,34 +86,50 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     )
 
 
-def _inflate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        members = [_verified_members(data.as_py()) for data in batch["zip_bytes"]]
+        yield pa.RecordBatch.from_pydict({"archive_path": batch["archive_path"], "members": members}, _LISTED)
+
+
+def _verified_members(data: bytes) -> list[tuple[int, str, int]] | None:
+    """Inflate every entry piece by piece, which tests its checksum. ``None`` if the archive is broken."""
+    members = []
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(data))
+        for member_no, entry in enumerate(archive.infolist(), start=1):
+            with archive.open(entry) as content:
+                size = sum(map(len, iter(partial(content.read, BATCH_BYTES), b"")))
+            if not entry.is_dir():
+                members.append((member_no, entry.filename, size))
+    except _UNREADABLE:
+        return None
+    return members
+
+
+def _extract(batches: Iterable[pa.RecordBatch], verified: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, gathered = [], 0
-        for path, data in zip(batch["archive_path"], batch["zip_bytes"]):
-            for row in _read_archive(data.as_py()):
-                rows.append({"archive_path": path.as_py(), **row})
+        for archive in batch.to_struct_array():
+            for row in _member_rows(**archive.as_py(), verified=verified):
+                rows.append(row)
                 gathered += len(row.get("file_bytes", b""))
                 if gathered >= BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _CONTENTS)
+                    yield pa.RecordBatch.from_pylist(rows, _EXTRACTED)
                     rows, gathered = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _CONTENTS)
+        yield pa.RecordBatch.from_pylist(rows, _EXTRACTED)
 
 
-def _read_archive(data: bytes) -> Iterator[dict]:
-    """Verify every checksum first, so that an archive gives either all of its members or none."""
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(data))
-        for entry in archive.infolist():
-            with archive.open(entry) as member:
-                while member.read(BATCH_BYTES):
-                    pass
-    except _UNREADABLE:
-        yield {"status": BROKEN}
+def _member_rows(archive_path: str, zip_bytes: bytes, skipped: list[int] | None, verified: bool) -> Iterator[dict]:
+    if not verified and _verified_members(zip_bytes) is None:
+        yield {"archive_path": archive_path}
         return
-    sizes = []
+    archive, unwanted = zipfile.ZipFile(io.BytesIO(zip_bytes)), set(skipped or ())
     for member_no, entry in enumerate(archive.infolist(), start=1):
-        if not entry.is_dir():
-            content = archive.read(entry)
-            sizes.append(len(content))
-            yield {"member_no": member_no, "member_name": entry.filename, "file_bytes": content}
-    yield {"status": UNPACKED, "member_count": len(sizes), "unpacked_bytes": sum(sizes)}
+        if entry.is_dir() or member_no in unwanted:
+            continue
+        with archive.open(entry) as content:
+            data = content.read(LARGEST_VALUE_BYTES)
+        if len(data) == LARGEST_VALUE_BYTES:
+            raise ValueError(f"{entry.filename} in {archive_path} is too large to be one row")
+        yield {"archive_path": archive_path, "member_no": member_no, "member_name": entry.filename, "file_bytes": data}

@@ -35,7 +35,7 @@ def stream_company_statistics(
         tallies = statistics.company_tallies(Expenses(lines, registry))
         if number > 0:
             arrived = materialize(tallies)
-            stored = lookup_join(table.read().select(*arrived.columns), arrived, COMPANY, "left_semi")
+            stored = lookup_join(table.read().select(*arrived.columns), arrived, COMPANY, "left_semi", even_rows=True)
             tallies = merge_tallies(stored.unionByName(arrived), COMPANY)
         table.upsert(number, statistics.with_mean_and_stddev(tallies))
 

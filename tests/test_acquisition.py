@@ -5,10 +5,12 @@ import re
 
 import pyarrow.parquet as pq
 
+from quarterbook.operators.unpacking import unpack
 from quarterbook.plans import acquisition
-from quarterbook.sources.archives import archive_contents
+from quarterbook.sources.archives import extract_members, list_members
+from quarterbook.sources.tables import read_table
 from tests import brute_force
-from tests.helpers import assert_same_rows, csv_rows, reported_counts
+from tests.helpers import assert_same_rows, csv_rows, plan_of, reported_counts
 from tests.odd_tables import zipped
 
 
@@ -20,16 +22,17 @@ def test_unpack_archives(spark, data_dir, tmp_path):
     assert_same_rows(acquisition.unpack_archives(spark, data_dir, tmp_path), expected)
     broken = [(path,) for path, members in archives.items() if members is None]
     assert_same_rows(csv_rows(tmp_path / "reports/broken_archives"), broken)
-    assert reported_counts(tmp_path) == {"extracted_files": len(files), "broken_archives": len(broken)}
+    counts = {"archives": len(archives), "extracted_files": len(files), "broken_archives": len(broken)}
+    assert reported_counts(tmp_path) == counts
 
 
 def test_unpacking_twice_stores_the_same_bytes_inside_the_extraction_folders(spark, odd_dir, tmp_path):
     expected = [(path, data) for path, (_, data) in brute_force.unpack(brute_force.archive_members(odd_dir)).items()]
     for _ in range(2):
         acquisition.unpack_archives(spark, odd_dir, tmp_path)
-        stored = pq.read_table(tmp_path / "unpacked/kind=file", columns=["path", "file_bytes"])
+        stored = pq.read_table(tmp_path / "unpacked", columns=["file_path", "file_bytes"])
         assert_same_rows(stored.to_pylist(), expected)
-    assert "a/2025/extraido/3T2025 revisão.csv" in stored["path"].to_pylist()
+    assert "a/2025/extraido/3T2025 revisão.csv" in stored["file_path"].to_pylist()
 
 
 def test_acquire_latest_archives(spark, data_dir, tmp_path):
@@ -78,6 +81,16 @@ def test_no_damage_to_an_archive_fails_the_job_or_yields_wrong_bytes(spark):
         for at in range(len(sound))
         for mask in (0x01, 0x04, 0x06, 0xFF)
     ]
-    contents = archive_contents(spark.createDataFrame(damaged, "archive_path string, zip_bytes binary")).collect()
-    assert sum(row.status is not None for row in contents) == len(damaged)
-    assert {bytes(row.file_bytes) for row in contents if row.status is None} == {content}
+    archives = spark.createDataFrame(damaged, "archive_path string, zip_bytes binary")
+    is_broken = {row.archive_path: row.members is None for row in list_members(archives).collect()}
+    assert len(is_broken) == len(damaged)
+    extracted = {(is_broken[row.archive_path], row.file_bytes) for row in extract_members(archives).collect()}
+    assert extracted == {(True, None), (False, content)}
+
+
+def test_inflated_bytes_are_never_shuffled(spark, odd_dir, as_if_large):
+    archives = read_table(spark, odd_dir, "filing_archives")
+    files = unpack(archives, list_members(archives))
+    expected = brute_force.unpack(brute_force.archive_members(odd_dir))
+    assert "Exchange" not in plan_of(files).partition("MapInArrow")[0]
+    assert_same_rows(files, [(path, *origin_and_bytes) for path, origin_and_bytes in expected.items()])

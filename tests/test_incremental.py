@@ -1,5 +1,6 @@
 """Stored tables end up the same however their input is split over runs, and wherever a run stops."""
 
+import os
 from datetime import date
 from decimal import Decimal
 
@@ -16,7 +17,7 @@ from quarterbook.sources.registry_files import registrations_by_header
 from quarterbook.sources.tables import read_table
 from tests import brute_force
 from tests.helpers import assert_matches_sql, assert_same_rows, files_under, table_rows, write_tables
-from tests.odd_tables import REGISTRY, REGISTRY_FILES, download
+from tests.odd_tables import FILING_FILES, REGISTRY, REGISTRY_FILES, download
 
 
 def totals_per_file(data_dir) -> list[tuple]:
@@ -64,6 +65,20 @@ def test_finished_files_are_not_parsed_again_even_if_they_were_skipped(spark, od
     assert parsed and not parsed & finished
 
 
+def test_the_parts_of_the_table_that_are_finished_are_not_opened_for_their_bytes(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", filing_files=FILING_FILES[:1])
+    ledger = StoredLedger(spark, str(tmp_path / "ledger"))
+    ledger.ingest(read_table(spark, data_dir, "filing_files"))
+    [finished_part] = (tmp_path / "data").rglob("part-*")
+    os.utime(finished_part, (0, 0))
+
+    write_tables(data_dir, filing_files=FILING_FILES[1:2])
+    new_files = ledger.new_files(read_table(spark, data_dir, "filing_files"))
+    # Corrupted on purpose, so that opening it would fail.
+    finished_part.write_bytes(b"?" * finished_part.stat().st_size)
+    assert_same_rows(new_files, FILING_FILES[1:2])
+
+
 def test_lines_stay_unseen_until_their_files_are_fully_recorded(spark, odd_dir, tmp_path):
     files, ledger = read_table(spark, odd_dir, "filing_files"), StoredLedger(spark, str(tmp_path))
     ledger.store_lines(ledger.next_commit(), files)
