@@ -1,5 +1,7 @@
 """Money: parsing written amounts into exact cents, and the arithmetic that the reports share."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,10 +10,13 @@ from quarterbook.functions import ColumnOrName, as_column
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
-_USUAL_NUMBER = r"\A-?[0-9]+\.[0-9]+\z"
+_USUAL_NUMBER = r"\A-?+[0-9]{1,16}+\.[0-9][0-9]\z"
 _POINT_NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _COMMA_NUMBER = r"\A\s*+[+-]?+(?:\d{1,3}(?:\.\d{3})++|\d++),\d++\s*+\z"
 
+# Cents are summed in three slices of this many bits. None overflows before a group has 8 * 10^12 lines.
+_SLICE_BITS = 20
+
 
 def parse_point_amount(text: ColumnOrName) -> Column:
     """A number such as ``-12.5``, ``.5`` or ``1e3``, rounded to cents with halves away from zero.
@@ -39,6 +44,23 @@ def parse_amount(text: ColumnOrName, decimal_comma: bool = False) -> Column:
     return F.coalesce(amount, parse_comma_amount(text)) if decimal_comma else amount
 
 
+def parse_cents(text: ColumnOrName, decimal_comma: bool = False) -> Column:
+    """``parse_amount`` as a whole number of cents. In the usual form, that is just the digits."""
+    text = as_column(text)
+    digits = F.replace(text, F.lit(".")).try_cast("bigint")
+    return F.when(text.rlike(_USUAL_NUMBER), digits).otherwise(to_cents(parse_amount(text, decimal_comma)))
+
+
+def to_cents(amount: ColumnOrName) -> Column:
+    """The amount as a whole number of cents."""
+    return (as_column(amount) * 100).cast("bigint")
+
+
+def from_cents(cents: ColumnOrName) -> Column:
+    """A whole number of cents as an exact decimal with two places."""
+    return as_column(cents) * F.lit(Decimal("0.01"))
+
+
 def is_nonpositive(amount: ColumnOrName) -> Column:
     """Whether the amount is zero or negative. A missing amount is invalid rather than non-positive."""
     return F.coalesce(as_column(amount) <= 0, F.lit(False))
@@ -63,6 +85,18 @@ def total_of(amount: ColumnOrName) -> Column:
     return or_zero(F.sum(amount))
 
 
+def total_of_cents(cents: ColumnOrName) -> Column:
+    """Aggregate: ``total_of`` for amounts in cents, in plain integer arithmetic, for scans of the whole ledger.
+
+    A sum of wide decimals allocates for every line, and a single integer sum would overflow with ten huge amounts.
+    """
+    cents, base = as_column(cents), 1 << _SLICE_BITS
+    high = F.sum(F.shiftright(cents, 2 * _SLICE_BITS)).cast("decimal(19)")
+    middle = F.sum(F.shiftright(cents, _SLICE_BITS).bitwiseAND(base - 1))
+    low = F.sum(cents.bitwiseAND(base - 1))
+    return or_zero(from_cents((high * base + middle) * base + low))
+
+
 def mean_of(total: ColumnOrName, count: ColumnOrName) -> Column:
     """The unrounded mean from an exact total, null if the count is 0."""
     return F.try_divide(as_column(total).cast("double"), as_column(count))

@@ -9,7 +9,7 @@ from quarterbook.columns import COMPANY, COMPANY_DETAILS
 from quarterbook.distributed.filters import filter_here
 from quarterbook.distributed.joins import lookup_join
 from quarterbook.distributed.workspace import materialize
-from quarterbook.functions.amounts import if_positive, or_zero, parse_amount, total_of
+from quarterbook.functions.amounts import if_positive, or_zero, parse_amount, total_of, total_of_cents
 from quarterbook.functions.quarters import quarter_label, quarter_number
 from quarterbook.functions.text import empty_to_null, is_blank, strip
 from quarterbook.operators.expenses import Expenses, filer_totals, merge_tallies
@@ -109,10 +109,13 @@ def reconciled_totals(expenses: Expenses) -> DataFrame:
     overall statistics, and without ``unattributed_total`` the ``reportable_total`` of the company statistics.
     """
     partial = expenses.partial(
-        COMPANY, F.sum("amount").alias("valid"), total_of(if_positive("amount")).alias("positive")
+        COMPANY,
+        F.count("cents").alias("lines"),
+        total_of_cents("cents").alias("valid"),
+        total_of_cents(if_positive("cents")).alias("positive"),
     )
     return (
-        partial.dropna(subset="valid")
+        partial.where(F.col("lines") > 0)
         .groupBy("state_code")
         .agg(
             total_of("valid").alias("all_total"),

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from quarterbook.columns import PERIOD
 from quarterbook.distributed.workspace import materialize
-from quarterbook.functions.amounts import AMOUNT, if_positive
+from quarterbook.functions.amounts import AMOUNT, from_cents, if_positive
 from quarterbook.functions.text import is_blank
 from quarterbook.operators.enrichment import company_details, join_companies
-from quarterbook.operators.ledger import with_amount
+from quarterbook.operators.ledger import with_cents
 from quarterbook.operators.registry import normalize_key
 from quarterbook.session import session_settings
 
@@ -59,14 +59,13 @@ def amount_quantiles(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     The sketch holds whole cents, so each estimate is exactly one of the amounts, however large.
     """
     group = ["modality", "state_code"]
-    lines = with_amount(join_companies(ledger.drop(*PERIOD), company_details(registry, group)))
-    cents = (if_positive("amount") * 100).cast("bigint")
+    lines = with_cents(join_companies(ledger.drop(*PERIOD), company_details(registry, group)))
     sketches = lines.groupBy(*group).agg(
-        F.count(if_positive("amount")).alias("line_count"),
-        F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        F.count(if_positive("cents")).alias("line_count"),
+        F.kll_sketch_agg_bigint(if_positive("cents"), _QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
     quantiles = (
-        (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(18)") / 100).cast(AMOUNT).alias(name)
+        from_cents(F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank))).cast(AMOUNT).alias(name)
         for name, rank in QUANTILES.items()
     )
     with session_settings(ledger.sparkSession, _SKETCHES_IN_MEMORY):

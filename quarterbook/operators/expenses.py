@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from quarterbook.distributed.joins import lookup_join
 from quarterbook.distributed.workspace import materialize
-from quarterbook.functions.amounts import if_positive, mean_of, total_of
+from quarterbook.functions.amounts import if_positive, mean_of, total_of, total_of_cents
 from quarterbook.functions.text import is_blank
 from quarterbook.operators.enrichment import VALIDATED_DETAILS, company_details, flag_unmatched
-from quarterbook.operators.ledger import with_amount
+from quarterbook.operators.ledger import with_amount, with_cents
 from quarterbook.operators.registry import normalize_key
 
 
@@ -34,11 +34,11 @@ class Expenses:
         return replace(self, lines=self.lines.where(condition))
 
     def partial(self, by: Sequence[str], *aggregates: Column) -> DataFrame:
-        """Aggregates over the lines, in one or more rows per value of ``by``, for the caller to merge.
+        """Aggregates over the lines and their ``cents``, in one or more rows per value of ``by``, yet to be merged.
 
         ``by`` may name the period columns, company details and company flags.
         """
-        lines = with_amount(self.lines, self.decimal_comma)
+        lines = with_cents(self.lines, self.decimal_comma)
         if self.registry is None:
             return lines.groupBy(*by).agg(*aggregates)
         details = [column for column in by if column in VALIDATED_DETAILS]
@@ -53,10 +53,10 @@ class Expenses:
         With ``positive``, only amounts above zero count. With ``spread``, there is also ``squares``, the sum
         of the squared deviations of the lines from their mean.
         """
-        amount = if_positive("amount") if positive else F.col("amount")
-        aggregates = [F.count(amount).alias("line_count"), F.sum(amount).alias("total")]
+        cents = if_positive("cents") if positive else F.col("cents")
+        aggregates = [F.count(cents).alias("line_count"), total_of_cents(cents).alias("total")]
         if spread:
-            aggregates.append((F.var_pop(amount) * F.count(amount)).alias("squares"))
+            aggregates.append((F.var_pop(cents) * F.count(cents) / 100**2).alias("squares"))
         return merge_tallies(self.partial(by, *aggregates).where(F.col("line_count") > 0), by)
 
     def lines_of(self, companies: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -82,15 +82,15 @@ def merge_tallies(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def filer_totals(ledger: DataFrame) -> DataFrame:
     """For each stripped key, the ``line_count`` of all its lines and the ``total`` of their valid amounts."""
-    lines = normalize_key(with_amount(ledger))
-    return lines.groupBy("reg_id").agg(F.count("*").alias("line_count"), total_of("amount").alias("total"))
+    lines = normalize_key(with_cents(ledger))
+    return lines.groupBy("reg_id").agg(F.count("*").alias("line_count"), total_of_cents("cents").alias("total"))
 
 
 def positive_filer_totals(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The stored ``line_count`` and ``total`` of the positive lines of each non-blank key and value of ``by``."""
-    positive = if_positive("amount")
-    filers = normalize_key(with_amount(ledger)).groupBy("reg_id", *by)
-    totals = materialize(filers.agg(F.count(positive).alias("line_count"), total_of(positive).alias("total")))
+    positive = if_positive("cents")
+    filers = normalize_key(with_cents(ledger)).groupBy("reg_id", *by)
+    totals = materialize(filers.agg(F.count(positive).alias("line_count"), total_of_cents(positive).alias("total")))
     return totals.where((F.col("line_count") > 0) & ~is_blank("reg_id"))
 
 

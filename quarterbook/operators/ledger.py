@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from quarterbook.columns import PERIOD
 from quarterbook.distributed.filters import filter_here
 from quarterbook.distributed.workspace import materialize
-from quarterbook.functions.amounts import is_nonpositive, parse_amount, parse_comma_amount, parse_point_amount
+from quarterbook.functions.amounts import (
+    is_nonpositive,
+    parse_amount,
+    parse_cents,
+    parse_comma_amount,
+    parse_point_amount,
+    to_cents,
+)
 from quarterbook.functions.paths import period_columns
 from quarterbook.functions.text import contains_any
 from quarterbook.sources.filings import USABLE, extracted_files, scan_filings
@@ -84,6 +91,12 @@ def with_amount(lines: DataFrame, decimal_comma: bool = False) -> DataFrame:
     return lines.withColumn("amount", parse_amount("amount_raw", decimal_comma))
 
 
+def with_cents(lines: DataFrame, decimal_comma: bool = False) -> DataFrame:
+    """Add the amount as whole ``cents``, which are quicker to parse and to sum."""
+    cents = to_cents("amount") if "amount" in lines.columns else parse_cents("amount_raw", decimal_comma)
+    return lines.withColumn("cents", cents)
+
+
 def validate_amounts(lines: DataFrame, decimal_comma: bool = False) -> DataFrame:
     """Add ``amount`` and its two flags, which are never null and never both true. No line is dropped."""
     flags = {

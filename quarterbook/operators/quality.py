@@ -21,8 +21,8 @@ def flag_counts(expenses: Expenses, by: Sequence[str] = ()) -> DataFrame:
     partial = expenses.partial(
         [*by, *COMPANY_FLAGS],
         F.count("*").alias("lines"),
-        F.count("amount").alias("valid"),
-        F.count(if_positive("amount")).alias("positive"),
+        F.count("cents").alias("valid"),
+        F.count(if_positive("cents")).alias("positive"),
     )
     lines, valid, positive = F.col("lines"), F.col("valid"), F.col("positive")
     counts = {

@@ -5,7 +5,7 @@ import io
 import sys
 from decimal import Decimal
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -27,6 +27,9 @@ def as_amounts(cases: dict) -> dict:
 
 def test_point_amounts(spark):
     valid = {
+        "-0012.30": "-12.30",
+        "9999999999999999.99": "9999999999999999.99",
+        "00000000000000000001.00": "1.00",
         "12.345": "12.35",
         "-12.345": "-12.35",
         "+.5": "0.50",
@@ -40,9 +43,10 @@ def test_point_amounts(spark):
     }
     invalid = ["12,50", "1,234.56", "NaN", "inf", "", " ", ".", "-", "1e", "1 2", "1d", "0x10", "--1", None]
     not_ascii = ["\N{ARABIC-INDIC DIGIT ONE}", "1\N{NO-BREAK SPACE}", "1\0"]
-    too_large = ["9999999999999999.995", "1e16", "1e400", "1e2147483647", "1e99999999999", "9" * 50]
+    too_large = ["9999999999999999.995", f"{10**16}.00", "1e16", "1e400", "1e2147483647", "1e99999999999", "9" * 50]
     cases = as_amounts({**valid, **dict.fromkeys(invalid + not_ascii + too_large)})
     assert evaluated(spark, amounts.parse_point_amount, cases) == cases
+    assert evaluated(spark, lambda value: amounts.from_cents(amounts.parse_cents(value)), cases) == cases
 
 
 @few_large_examples
@@ -51,6 +55,16 @@ def test_point_amounts_agree_with_decimal_arithmetic(spark, values):
     assert evaluated(spark, amounts.parse_amount, values) == {value: brute_force.amount(value) for value in values}
 
 
+@few_large_examples
+@example([10**18 - 1] * 50)
+@example([1 - 10**18] * 50)
+@example([None])
+@given(st.lists(st.none() | st.integers(1 - 10**18, 10**18 - 1), min_size=50))
+def test_cents_add_up_exactly_even_beyond_64_bits(spark, cents):
+    frame = spark.createDataFrame([(value,) for value in cents], "cents bigint")
+    assert frame.agg(amounts.total_of_cents("cents")).first()[0] == Decimal(sum(filter(None, cents))) / 100
+
+
 def test_comma_amounts(spark):
     valid = {"12,50": "12.50", " -1.234,565 ": "-1234.57", "1234567,8": "1234567.80", "+1.000.000,00": "1000000.00"}
     invalid = ["1.234", "12,", ",5", "1.23,4", "1234.567,8", "1,234.56", "R$ 1,00", "1,0e2", "10000000000000000,0"]
