@@ -1,10 +1,8 @@
 """A stored ledger that grows as filing files land, and remembers which files it has finished."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quarterbook.distributed.joins import lookup_join
-from quarterbook.distributed.workspace import materialize
+from quarterbook.incremental.unseen import unseen_rows
 from quarterbook.operators.ledger import Consolidation, consolidate
 from quarterbook.sinks.commits import CommitFolder
 from quarterbook.sources.filings import extracted_files
@@ -40,16 +38,7 @@ class StoredLedger:
 
     def new_files(self, files: DataFrame) -> DataFrame | None:
         """The unfinished filings in a scan of stored files, chosen by path alone; ``None`` if there are none."""
-        stored_at = F.unix_micros("_metadata.file_modification_time")
-        landed = extracted_files(files).select("file_path", stored_at.alias("stored_at"))
-        unfinished = materialize(landed.join(self.files(), "file_path", "left_anti"))
-        [(earliest,)] = unfinished.agg(F.min("stored_at")).collect()
-        if earliest is None:
-            return None
-        if self._files.last_number() is None:
-            return files
-        # The time selects nothing that the paths do not, but keeps the scan from opening the older parts of the table.
-        return lookup_join(files.where(stored_at >= earliest), unfinished, "file_path", "left_semi", even_rows=True)
+        return unseen_rows(extracted_files(files), self.files(), "file_path")
 
     def next_commit(self) -> int:
         """The number of the first commit that is not complete."""

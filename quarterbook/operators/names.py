@@ -5,7 +5,7 @@ one width, with short names padded. Each way of deleting two characters from its
 only names that share a key have the distance of their whole texts checked. No pair can escape that.
 
 A narrow opening makes few keys and tells most names apart. Where many names share a key, because they begin with
-the same words, they are not paired but go round again with an opening twice as wide.
+the same words, they are not paired but get new keys from an opening twice as wide.
 """
 
 from functools import reduce

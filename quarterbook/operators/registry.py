@@ -24,7 +24,7 @@ def conform_registry(registry: DataFrame) -> DataFrame:
 def flag_company_details(rows: DataFrame) -> DataFrame:
     """Add ``tax_id_digits`` and the flags for a missing or malformed tax id and a blank name.
 
-    A tax id is judged by its number of digits alone; check digits are not tested.
+    A tax id is checked by its number of digits alone; check digits are not tested.
     """
     flags = {
         "flag_unregistered": F.col("tax_id").isNull(),

@@ -1,27 +1,32 @@
 """The way in for downloads that lie in folders as ordinary files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quarterbook.sinks.output import OutputFolder
+from quarterbook.distributed.files import exists
+from quarterbook.incremental.unseen import unseen_rows
+from quarterbook.sinks.output import PARQUET_OF_FILES
 from quarterbook.sources import filings, landing
+from quarterbook.sources.tables import read_table, table_path
 
 
 def import_landing_folder(
     spark: SparkSession, data_dir: str, landing_dir: str, registry_dir: str | None = None
 ) -> DataFrame:
-    """Pack the files of a landing folder into input tables under ``data_dir``, and list the extracted ones.
+    """Add the new files of a landing folder to the input tables under ``data_dir``, and list the extracted ones.
 
-    This replaces ``filing_archives`` and ``filing_files``, and ``registry_files`` if ``registry_dir`` is given.
+    The tables are ``filing_archives``, ``filing_files`` and, with ``registry_dir``, ``registry_files``. A file that
+    is already there is left as it is, so streams and incremental jobs see each one once.
     """
-    tables = {
-        "filing_archives": landing.landed_archives(spark, landing_dir),
-        "filing_files": filings.extracted_files(landing.landed_files(spark, landing_dir)),
-    }
+    _append_new(landing.landed_archives(spark, landing_dir), data_dir, "filing_archives", "archive_path")
+    extracted = filings.extracted_files(landing.landed_files(spark, landing_dir))
+    _append_new(extracted, data_dir, "filing_files", "file_path")
     if registry_dir:
-        tables["registry_files"] = landing.landed_registry_files(spark, registry_dir)
-    folder = OutputFolder(spark, data_dir)
-    stored = {
-        name: folder.write_table(f"{name}.parquet", rows, counts={name: F.count("*")}) for name, rows in tables.items()
-    }
-    return filings.file_inventory(stored["filing_files"])
+        _append_new(landing.landed_registry_files(spark, registry_dir), data_dir, "registry_files", "file_id")
+    return filings.file_inventory(read_table(spark, data_dir, "filing_files"))
+
+
+def _append_new(files: DataFrame, data_dir: str, table: str, key: str) -> None:
+    spark, path = files.sparkSession, table_path(data_dir, table)
+    new_files = unseen_rows(files, read_table(spark, data_dir, table), key) if exists(spark, path) else files
+    if new_files is not None:
+        new_files.write.mode("append").options(**PARQUET_OF_FILES).parquet(path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.distributed.files import write_text
 from quarterbook.distributed.workspace import new_folder
+from quarterbook.session import session_settings
 from quarterbook.sources.stage_files import DIALECT, read_stage
 
 log = logging.getLogger(__name__)
@@ -19,12 +20,15 @@ RECORDS_PER_CSV_FILE = 1_000_000
 
 # Parquet weighs a page only every 100 rows at best, which overflows it if the rows are whole files. Readers
 # inflate a row group at a time, so those are kept small too.
-_PARQUET_OF_FILES = {
+PARQUET_OF_FILES = {
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 1,
     "parquet.block.size": 32 << 20,
 }
 
+# With a file open for each of a few partitions, a task need not sort all of its rows by partition first.
+_NO_SORT_BY_PARTITION = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 Counts = Mapping[str, Column]
 
 
@@ -49,8 +53,8 @@ class OutputFolder:
         self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), counts: Counts | None = None
     ) -> DataFrame:
         """Store the frame as Parquet and return the stored rows."""
-        options = _PARQUET_OF_FILES if "binary" in dict(frame.dtypes).values() else {}
-        with self._writer(frame, counts) as writer:
+        options = PARQUET_OF_FILES if "binary" in dict(frame.dtypes).values() else {}
+        with session_settings(self.spark, _NO_SORT_BY_PARTITION), self._writer(frame, counts) as writer:
             writer.options(**options).partitionBy(*partition_by).parquet(self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name)).select(*frame.columns)
 

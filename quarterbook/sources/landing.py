@@ -30,9 +30,11 @@ def landed_archives(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def landed_registry_files(spark: SparkSession, registry_dir: str) -> DataFrame:
-    """The files at any depth in the shape of ``registry_files``, each dated by the day it was last changed."""
+    """The files at any depth in the shape of ``registry_files``, each dated by the day it was last changed.
+
+    A file that is downloaded to the same path on another day gets another ``file_id``.
+    """
+    day = F.col("modified_at").cast("date")
     return landed_files(spark, registry_dir).select(
-        F.xxhash64("file_path").alias("file_id"),
-        F.col("modified_at").cast("date").alias("downloaded_on"),
-        "file_bytes",
+        F.xxhash64("file_path", day).alias("file_id"), day.alias("downloaded_on"), "file_bytes"
     )

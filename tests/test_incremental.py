@@ -13,6 +13,7 @@ from quarterbook.incremental.ledger import StoredLedger
 from quarterbook.incremental.registry import StoredRegistry
 from quarterbook.incremental.restatements import RestatedLedger
 from quarterbook.plans import incremental, incremental_sql
+from quarterbook.plans.landing import import_landing_folder
 from quarterbook.sources.registry_files import registrations_by_header
 from quarterbook.sources.tables import read_table
 from tests import brute_force
@@ -79,6 +80,23 @@ def test_the_parts_of_the_table_that_are_finished_are_not_opened_for_their_bytes
     assert_same_rows(new_files, FILING_FILES[1:2])
 
 
+def test_importing_a_landing_folder_again_adds_only_what_is_new(spark, tmp_path):
+    data_dir, landing_dir, registry_dir = (str(tmp_path / name) for name in ("data", "landing", "registry"))
+    (tmp_path / "landing/a/2025/extraido").mkdir(parents=True)
+    (tmp_path / "registry").mkdir()
+    (tmp_path / "registry/cadastro.csv").write_bytes(download("001;1;Alfa"))
+    for day, (path, _, content) in enumerate(FILING_FILES[:2], start=1):
+        (tmp_path / "landing" / path).write_bytes(content)
+        os.utime(tmp_path / "registry/cadastro.csv", (0, day * 86_400))
+        assert import_landing_folder(spark, data_dir, landing_dir, registry_dir).count() == day
+        assert len(table_rows(data_dir, "registry_files")) == day
+
+    stored = files_under(data_dir)
+    import_landing_folder(spark, data_dir, landing_dir, registry_dir)
+    assert files_under(data_dir) == stored
+    assert brute_force.landed_files(data_dir) == {path: content for path, _, content in FILING_FILES[:2]}
+
+
 def test_lines_stay_unseen_until_their_files_are_fully_recorded(spark, odd_dir, tmp_path):
     files, ledger = read_table(spark, odd_dir, "filing_files"), StoredLedger(spark, str(tmp_path))
     ledger.store_lines(ledger.next_commit(), files)
