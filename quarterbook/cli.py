@@ -73,6 +73,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(flag, required=True)
         elif default is False:
             command.add_argument(flag, action="store_true")
+        elif isinstance(default, tuple):
+            command.add_argument(flag, nargs="+", default=default, help=f"default: {' '.join(default)}")
         else:
             kind = _OPTION_TYPES.get(type(default), str)
             command.add_argument(flag, type=kind, default=default, help="default: %(default)s")

@@ -18,7 +18,8 @@ class StoredLedger:
     files are still new, and the next run writes the same commit again.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, decimal_comma: bool = False):
+        self._decimal_comma = decimal_comma
         self._lines = CommitFolder(spark, f"{path}/lines", _LINES)
         self._files = CommitFolder(spark, f"{path}/files", _FILES)
 
@@ -51,7 +52,7 @@ class StoredLedger:
 
     def store_lines(self, commit: int, files: DataFrame) -> Consolidation:
         """The first step of a commit: parse the files and store their lines."""
-        consolidation = consolidate(files)
+        consolidation = consolidate(files, decimal_comma=self._decimal_comma)
         self._lines.write(commit, consolidation.lines)
         return consolidation
 

@@ -22,14 +22,16 @@ class RestatedLedger:
     A merge counts once its deliveries are written.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, decimal_comma: bool = False):
+        self._decimal_comma = decimal_comma
         self._lines = CommitFolder(spark, f"{path}/lines", _LINES)
         self._deliveries = CommitFolder(spark, f"{path}/deliveries", _DELIVERIES)
 
     def merge(self, filing_lines: DataFrame) -> None:
         """Merge accounting lines of all kinds. Lines that were resent or merged before count once."""
         commit = self._deliveries.next_number()
-        lines = expense_lines(filing_lines).select(*_LINE_ID, "file_path", "reg_id", "amount").distinct()
+        expenses = expense_lines(filing_lines, decimal_comma=self._decimal_comma)
+        lines = expenses.select(*_LINE_ID, "file_path", "reg_id", "amount").distinct()
         if commit > 0:
             known = lookup_join(self._stored_lines().select(*_LINE_ID), filing_lines, "delivery_id", "left_semi")
             lines = lines.join(known, _LINE_ID, "left_anti")

@@ -136,7 +136,7 @@ def keyword_coverage(filing_lines: DataFrame, keywords: Sequence[str] = EXPENSE_
         F.count("*").alias("line_count"), F.sum(parse_amount("closing_raw")).alias("total")
     )
     titles = merge_tallies(as_written.withColumn("title", F.lower(strip("description"))), ["title"])
-    found = F.filter(F.lit(list(keywords)), lambda keyword: F.col("title").contains(keyword))
+    found = F.filter(F.lit(list(keywords)), lambda keyword: F.col("title").contains(F.lower(keyword)))
     return titles.withColumn("keywords", found).select(
         "title", "keywords", (F.size("keywords") > 0).alias("kept"), "line_count", "total"
     )

@@ -1,9 +1,12 @@
 """Jobs that read filings and turn them into the ledger of expense lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.operators import ledger
+from quarterbook.operators.ledger import EXPENSE_KEYWORDS
 from quarterbook.sinks.output import OutputFolder
 from quarterbook.sources import filings
 from quarterbook.sources.tables import read_table
@@ -27,26 +30,34 @@ def read_filing_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def consolidate_expense_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, decimal_comma: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    decimal_comma: bool = False,
+    keywords: Sequence[str] = EXPENSE_KEYWORDS,
 ) -> DataFrame:
     """One ledger of the expense lines in all extracted filings, also written as plain and as compressed CSV."""
     output = OutputFolder(spark, output_dir)
-    lines = consolidate_and_report(read_table(spark, data_dir, "filing_files"), output, decimal_comma)
+    lines = consolidate_and_report(read_table(spark, data_dir, "filing_files"), output, decimal_comma, keywords)
     published = ledger.as_ledger(lines)
     output.write_csv("ledger", published)
     output.write_csv("ledger_gzip", published, compressed=True)
     return published
 
 
-def extract_expense_lines(spark: SparkSession, data_dir: str, decimal_comma: bool = False) -> DataFrame:
+def extract_expense_lines(
+    spark: SparkSession, data_dir: str, decimal_comma: bool = False, keywords: Sequence[str] = EXPENSE_KEYWORDS
+) -> DataFrame:
     """The ledger of accounting lines that arrive already split into fields. Resent lines stay."""
-    lines = ledger.expense_lines(read_table(spark, data_dir, "filing_lines"), decimal_comma=decimal_comma)
+    lines = ledger.expense_lines(read_table(spark, data_dir, "filing_lines"), keywords, decimal_comma)
     return ledger.as_ledger(lines, "delivery_id", "line_no")
 
 
-def consolidate_and_report(files: DataFrame, output: OutputFolder, decimal_comma: bool = False) -> DataFrame:
+def consolidate_and_report(
+    files: DataFrame, output: OutputFolder, decimal_comma: bool = False, keywords: Sequence[str] = EXPENSE_KEYWORDS
+) -> DataFrame:
     """The expense lines of the files. Those that are skipped or have none are reported with the reason."""
-    consolidation = ledger.consolidate(files, decimal_comma=decimal_comma)
+    consolidation = ledger.consolidate(files, keywords, decimal_comma)
     counts = {"files": F.count("*"), "ledger_lines": F.coalesce(F.sum("expense_lines"), F.lit(0))}
     outcomes = output.write_table("file_outcomes", consolidation.files, counts=counts)
     output.report_rows("skipped_files", ledger.files_without_lines(outcomes))

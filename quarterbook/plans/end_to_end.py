@@ -12,16 +12,21 @@ from quarterbook.plans.validation import store_validated
 from quarterbook.plans.warehouse import aggregates_in_cents
 from quarterbook.sinks.output import OutputFolder
 from quarterbook.sinks.warehouse import DATABASE, Warehouse
+from quarterbook.sources.registry_files import LATIN_1
 from quarterbook.sources.tables import read_table
 
 
 def archives_to_company_statistics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, decimal_comma: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    decimal_comma: bool = False,
+    registry_encoding: str = LATIN_1,
 ) -> DataFrame:
     """Company statistics from all downloaded archives and the newest raw registry, storing each stage."""
     output = OutputFolder(spark, output_dir)
     files = store_unpacked(read_table(spark, data_dir, "filing_archives"), output).files
-    registry = parse_registry(read_newest_download(spark, data_dir), output)
+    registry = parse_registry(read_newest_download(spark, data_dir), output, registry_encoding)
     validated = store_validated(_validated_lines(files, registry, output, decimal_comma), output)
     return store_company_statistics(Expenses(validated), output)
 
@@ -32,11 +37,12 @@ def refresh_reports_from_listings(
     output_dir: str | None = None,
     database: str = DATABASE,
     decimal_comma: bool = False,
+    registry_encoding: str = LATIN_1,
 ) -> DataFrame:
     """Rebuild the warehouse from each site's latest archives, and answer the four headline reports from it."""
     output = OutputFolder(spark, output_dir)
     _, unpacked = store_latest(data_dir, output)
-    registry = parse_registry(read_newest_download(spark, data_dir), output)
+    registry = parse_registry(read_newest_download(spark, data_dir), output, registry_encoding)
     validated = _validated_lines(unpacked.files, registry, output, decimal_comma)
 
     warehouse = Warehouse(output, database)

@@ -11,14 +11,17 @@ from quarterbook.incremental.registry import StoredRegistry
 from quarterbook.incremental.restatements import RestatedLedger
 from quarterbook.plans.inputs import parse_registry
 from quarterbook.sinks.output import OutputFolder
+from quarterbook.sources.registry_files import LATIN_1
 from quarterbook.sources.tables import read_table
 
 FIRST_LOAD_BEFORE = date(2025, 1, 1)
 
 
-def ingest_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_landed_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, decimal_comma: bool = False
+) -> DataFrame:
     """Add the files that have landed since the last run to the stored ledger; return its totals per file."""
-    ledger = StoredLedger(spark, OutputFolder(spark, output_dir).path("stored_ledger"))
+    ledger = StoredLedger(spark, OutputFolder(spark, output_dir).path("stored_ledger"), decimal_comma)
     ledger.ingest(read_table(spark, data_dir, "filing_files"))
     return _totals_per_file(ledger)
 
@@ -48,17 +51,20 @@ def replace_restated_filings(
     data_dir: str,
     output_dir: str | None = None,
     first_load_before: date = FIRST_LOAD_BEFORE,
+    decimal_comma: bool = False,
 ) -> DataFrame:
     """Load the lines received before a day, merge in the later ones, and return the ledger as corrected."""
     lines = read_table(spark, data_dir, "filing_lines")
-    ledger = RestatedLedger(spark, OutputFolder(spark, output_dir).path("restated_ledger"))
+    ledger = RestatedLedger(spark, OutputFolder(spark, output_dir).path("restated_ledger"), decimal_comma)
     is_first_load = F.col("received_at") < F.lit(first_load_before)
     ledger.merge(lines.where(is_first_load))
     ledger.merge(lines.where(~is_first_load))
     return ledger.lines()
 
 
-def upsert_registry_downloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_registry_downloads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, registry_encoding: str = LATIN_1
+) -> DataFrame:
     """Store the registry, merge the raw downloads into it day by day, and return the stored registrations.
 
     A later run parses only the downloads that are not finished yet.
@@ -68,7 +74,7 @@ def upsert_registry_downloads(spark: SparkSession, data_dir: str, output_dir: st
     registry.seed(read_table(spark, data_dir, "registry"))
     downloaded_on = F.col("downloaded_on")
     files = read_table(spark, data_dir, "registry_files").where(~downloaded_on.isin(registry.finished_days()))
-    records = parse_registry(files, output)
+    records = parse_registry(files, output, registry_encoding)
     for (day,) in sorted(files.select(downloaded_on).distinct().collect()):
         registry.merge(records.where(downloaded_on == day), day)
     return registry.read()

@@ -47,7 +47,7 @@ def read_newest_download(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry_files.newest_download(read_table(spark, data_dir, "registry_files"))
 
 
-def parse_registry(files: DataFrame, output: OutputFolder) -> DataFrame:
+def parse_registry(files: DataFrame, output: OutputFolder, encoding: str) -> DataFrame:
     """The registrations in raw registry files, parsed once. Files that lack a column are reported."""
-    output.report_rows("skipped_registry_files", registry_files.skipped_registry_files(files))
-    return materialize(registry_files.registrations_by_header(files))
+    output.report_rows("skipped_registry_files", registry_files.skipped_registry_files(files, encoding))
+    return materialize(registry_files.registrations_by_header(files, encoding))

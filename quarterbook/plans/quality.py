@@ -1,10 +1,13 @@
 """Jobs that measure the quality of the data, and what the rules of the pipeline do to the totals."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.columns import PERIOD
 from quarterbook.operators import audits, quality
+from quarterbook.operators.ledger import EXPENSE_KEYWORDS
 from quarterbook.plans.inputs import read_expenses, read_ledger
 from quarterbook.sources.tables import read_table
 
@@ -55,9 +58,9 @@ def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconciled_totals(read_expenses(spark, data_dir))
 
 
-def keyword_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_filter_audit(spark: SparkSession, data_dir: str, keywords: Sequence[str] = EXPENSE_KEYWORDS) -> DataFrame:
     """Which account titles the expense keywords keep or miss, with the lines and the money of each."""
-    return audits.keyword_coverage(read_table(spark, data_dir, "filing_lines"))
+    return audits.keyword_coverage(read_table(spark, data_dir, "filing_lines"), keywords)
 
 
 def expenses_without_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:

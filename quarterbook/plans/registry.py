@@ -13,13 +13,13 @@ from quarterbook.sources.tables import read_table
 
 
 def read_registry_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, encoding: str = registry_files.LATIN_1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, registry_encoding: str = registry_files.LATIN_1
 ) -> DataFrame:
     """The registrations in every raw download, read by column name, each traceable to its file and record."""
     files = read_table(spark, data_dir, "registry_files")
-    skipped = registry_files.skipped_registry_files(files, encoding)
+    skipped = registry_files.skipped_registry_files(files, registry_encoding)
     OutputFolder(spark, output_dir).report_rows("skipped_registry_files", skipped)
-    return registry_files.registrations_by_header(files, encoding).drop("trade_name")
+    return registry_files.registrations_by_header(files, registry_encoding).drop("trade_name")
 
 
 def validate_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +28,14 @@ def validate_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return company_details(read_table(spark, data_dir, "registry"), (*COMPANY_DETAILS, "tax_id_digits", *flags))
 
 
-def registry_change_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def registry_change_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, registry_encoding: str = registry_files.LATIN_1
+) -> DataFrame:
     """The keys that the newest download adds to the stored registry, removes from it or changes.
 
     Files of the download that cannot be read are reported, since their keys look as if they had been removed.
     """
-    download = parse_registry(read_newest_download(spark, data_dir), OutputFolder(spark, output_dir))
+    download = parse_registry(read_newest_download(spark, data_dir), OutputFolder(spark, output_dir), registry_encoding)
     return registry_changes(read_table(spark, data_dir, "registry"), download)
 
 

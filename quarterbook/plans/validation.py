@@ -13,6 +13,7 @@ from quarterbook.plans.inputs import (
     read_newest_download,
 )
 from quarterbook.sinks.output import Counts, OutputFolder
+from quarterbook.sources.registry_files import LATIN_1
 from quarterbook.sources.tables import read_table
 
 
@@ -38,14 +39,18 @@ def parse_decimal_comma_amounts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def enrich_ledger(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, ledger_csv: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ledger_csv: str | None = None,
+    registry_encoding: str = LATIN_1,
 ) -> DataFrame:
     """Every ledger line with company details from the newest raw registry download; also written as CSV.
 
     The ledger is read from the CSV stage files at ``ledger_csv``, if given.
     """
     output = OutputFolder(spark, output_dir)
-    registry = parse_registry(read_newest_download(spark, data_dir), output)
+    registry = parse_registry(read_newest_download(spark, data_dir), output, registry_encoding)
     enriched = enrichment.enrich(read_ledger_on_all_cores(spark, data_dir, ledger_csv), registry)
     output.write_csv("enriched", enriched, counts=count_flags("flag_unregistered", "flag_duplicate_key"))
     return enriched

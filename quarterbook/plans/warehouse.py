@@ -39,10 +39,10 @@ def load_registry_by_position(
     data_dir: str,
     output_dir: str | None = None,
     database: str = DATABASE,
-    encoding: str = registry_files.LATIN_1,
+    registry_encoding: str = registry_files.LATIN_1,
 ) -> DataFrame:
     """Recreate ``registrations`` from the newest raw download, taking its fields by position, and return it."""
-    records = registry_files.registrations_by_position(read_newest_download(spark, data_dir), encoding)
+    records = registry_files.registrations_by_position(read_newest_download(spark, data_dir), registry_encoding)
     return Warehouse(OutputFolder(spark, output_dir), database).replace("registrations", records)
 
 

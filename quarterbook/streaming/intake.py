@@ -27,12 +27,16 @@ _ANSWERS = """
 
 
 def stream_consolidate_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    decimal_comma: bool = False,
 ) -> DataFrame:
     """Append the expense lines of filing files to a ledger as the files land, noting those that are skipped."""
     output = OutputFolder(spark, output_dir)
     run = StreamRun(output, "streamed_ledger", every)
-    stored = StoredLedger(spark, run.table_path)
+    stored = StoredLedger(spark, run.table_path, decimal_comma)
     files = stream_table(spark, data_dir, "filing_files")
     run.for_each_batch(files.writeStream, lambda batch, number: stored.append(number, batch))
     output.report_rows("skipped_files", ledger.files_without_lines(stored.files()))
@@ -49,12 +53,16 @@ def stream_drop_redelivered_lines(
 
 
 def stream_validate_filing_lines(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    decimal_comma: bool = False,
 ) -> DataFrame:
     """Keep, enrich and flag expense lines as they arrive, against the registry as it was when the run began."""
     registry = read_table(spark, data_dir, "registry")
     companies = materialize(enrichment.company_details(registry, (*DIRECTORY_ENTRY, *COMPANY_FLAGS)))
-    lines = ledger.expense_lines(stream_table(spark, data_dir, "filing_lines"))
+    lines = ledger.expense_lines(stream_table(spark, data_dir, "filing_lines"), decimal_comma=decimal_comma)
     flagged = ledger.validate_amounts(lines.select("delivery_id", "line_no", "reg_id", "amount"))
     run = StreamRun(OutputFolder(spark, output_dir), "streamed_validated", every)
     return run.append(flagged, _VALIDATED_LINES, lambda batch: enrichment.join_companies(batch, companies))

@@ -18,7 +18,11 @@ _COMPANY_TALLIES = "legal_name string, state_code string, line_count bigint, tot
 
 
 def stream_company_statistics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    decimal_comma: bool = False,
 ) -> DataFrame:
     """Keep each company's total, mean and standard deviation current as ledger lines arrive.
 
@@ -32,7 +36,7 @@ def stream_company_statistics(
     def commit(lines: DataFrame, number: int) -> None:
         if table.commits.has(number):
             return
-        tallies = statistics.company_tallies(Expenses(lines, registry))
+        tallies = statistics.company_tallies(Expenses(lines, registry, decimal_comma))
         if number > 0:
             arrived = materialize(tallies)
             stored = lookup_join(table.read().select(*arrived.columns), arrived, COMPANY, "left_semi", even_rows=True)
@@ -44,14 +48,18 @@ def stream_company_statistics(
 
 
 def stream_daily_intake_quality(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    decimal_comma: bool = False,
 ) -> DataFrame:
     """Per day of receipt: how many lines came, how many were expenses, and how sound their amounts were."""
     is_expense, amount = F.col("is_expense"), F.col("amount")
     days = (
         stream_table(spark, data_dir, "filing_lines")
         .withColumn("is_expense", ledger.is_expense())
-        .withColumn("amount", F.when(is_expense, parse_amount("closing_raw")))
+        .withColumn("amount", F.when(is_expense, parse_amount("closing_raw", decimal_comma)))
         .groupBy(F.col("received_at").cast("date").alias("received_on"))
         .agg(
             F.count("*").alias("line_count"),

@@ -57,9 +57,9 @@ def test_finished_files_are_not_parsed_again_even_if_they_were_skipped(spark, od
 
     parsed, consolidate = set(), stored_ledger.consolidate
 
-    def watched(batch):
+    def watched(batch, **rules):
         parsed.update(row.file_path for row in batch.collect())
-        return consolidate(batch)
+        return consolidate(batch, **rules)
 
     monkeypatch.setattr(stored_ledger, "consolidate", watched)
     ledger.ingest(files)

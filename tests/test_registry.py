@@ -38,7 +38,7 @@ def test_files_that_lack_a_column_are_reported(spark, odd_dir, tmp_path):
 
 def test_the_encoding_can_be_chosen(spark, tmp_path):
     data_dir = write_tables(tmp_path, registry_files=[file for file in REGISTRY_FILES if file[0] == 6])
-    names = registry.read_registry_files(spark, data_dir, encoding="UTF-8").select("legal_name")
+    names = registry.read_registry_files(spark, data_dir, registry_encoding="UTF-8").select("legal_name")
     assert_same_rows(names, [("Saúde em UTF-8",), ("Vazia",)])
 
 
