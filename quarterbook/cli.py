@@ -25,7 +25,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("quarterbook").setLevel(logging.INFO)
 
     spark = build_session(options["master"])
-    result = job(spark, **{name: options[name] for name in list(inspect.signature(job).parameters)[1:]})
+    try:
+        result = job(spark, **{name: options[name] for name in list(inspect.signature(job).parameters)[1:]})
+    except FileNotFoundError as missing:
+        raise SystemExit(str(missing)) from missing
     if output_dir:
         _store(result, OutputFolder(spark, f"{output_dir}/results"), job.__name__, options["format"])
     else:

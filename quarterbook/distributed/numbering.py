@@ -19,7 +19,7 @@ def number_rows(frame: DataFrame, order: Sequence[ColumnOrName], name: str, with
     This is ``row_number`` for groups of any size. The frame is read more than once, so store a costly one first.
     """
     if not within:
-        return _number_across_tasks(frame, order, name, within)
+        return _number_across_tasks(frame.withColumn("_all", F.lit(0)), order, name, ["_all"]).drop("_all")
     return number_groups(frame.where, frame.groupBy(*within).agg(F.count("*").alias("rows")), order, name)
 
 
@@ -47,8 +47,9 @@ def number_groups(
 
 def top_rows(frame: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """The first ``count`` rows in ``order``, with a leading ``rank``. Only these rows are brought together."""
-    rank = F.row_number().over(Window.orderBy(*order))
-    return frame.orderBy(*order).limit(count).select(rank.alias("rank"), "*")
+    top = frame.orderBy(*order).limit(count).coalesce(1)
+    rank = F.row_number().over(Window.partitionBy(F.spark_partition_id()).orderBy(*order))
+    return top.select(rank.alias("rank"), *frame.columns)
 
 
 def top_rows_within(

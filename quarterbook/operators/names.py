@@ -61,17 +61,16 @@ def _shared_keys(names: DataFrame, width: int) -> DataFrame:
 def _with_keys(names: DataFrame, width: int) -> DataFrame:
     """Add ``keys``: a hash of the state with each text that two deletions leave of the name's opening."""
 
-    def after_one_deletion(text: Column, first: int, last: Column) -> Column:
-        return F.transform(F.sequence(F.lit(first), last), lambda position: F.overlay(text, F.lit(""), position, 1))
+    def without(text: Column, position: Column) -> Column:
+        return F.overlay(text, F.lit(""), position, 1)
 
     def after_an_earlier_deletion(text: Column, index: Column) -> Column:
-        return after_one_deletion(text, 1, index + 1)
+        return F.transform(F.sequence(F.lit(1), index + 1), lambda at: F.xxhash64("state_code", without(text, at)))
 
     # Deleting further out in the padding would leave the same texts again.
     reach = F.least(F.length("name") + MAX_DISTANCE, F.lit(width))
-    opening = F.rpad("name", width, " ")
-    remains = F.flatten(F.transform(after_one_deletion(opening, 2, reach), after_an_earlier_deletion))
-    keys = F.array_distinct(F.transform(remains, lambda text: F.xxhash64("state_code", text)))
+    after_one_deletion = F.transform(F.sequence(F.lit(2), reach), lambda at: without(F.rpad("name", width, " "), at))
+    keys = F.array_distinct(F.flatten(F.transform(after_one_deletion, after_an_earlier_deletion)))
     # Names are few bytes but many keys, so a fixed number of partitions keeps Spark from merging them.
     spread = names.repartition(shuffle_partitions(names.sparkSession), "state_code", "name")
     return spread.distinct().withColumn("keys", keys)

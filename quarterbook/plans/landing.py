@@ -1,6 +1,9 @@
 """The way in for downloads that lie in folders as ordinary files."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterbook.distributed.files import exists
 from quarterbook.incremental.unseen import unseen_rows
@@ -8,25 +11,32 @@ from quarterbook.sinks.output import PARQUET_OF_FILES
 from quarterbook.sources import filings, landing
 from quarterbook.sources.tables import read_table, table_path
 
+_KEYS = {"filing_archives": "archive_path", "filing_files": "file_path", "registry_files": "file_id"}
+
 
 def import_landing_folder(
     spark: SparkSession, data_dir: str, landing_dir: str, registry_dir: str | None = None
 ) -> DataFrame:
-    """Add the new files of a landing folder to the input tables under ``data_dir``, and list the extracted ones.
+    """Add the new files of a landing folder to the input tables under ``data_dir``, and count the files in each.
 
     The tables are ``filing_archives``, ``filing_files`` and, with ``registry_dir``, ``registry_files``. A file that
     is already there is left as it is, so streams and incremental jobs see each one once.
     """
-    _append_new(landing.landed_archives(spark, landing_dir), data_dir, "filing_archives", "archive_path")
-    extracted = filings.extracted_files(landing.landed_files(spark, landing_dir))
-    _append_new(extracted, data_dir, "filing_files", "file_path")
+    landed = {
+        "filing_archives": landing.landed_archives(spark, landing_dir),
+        "filing_files": filings.extracted_files(landing.landed_files(spark, landing_dir)),
+    }
     if registry_dir:
-        _append_new(landing.landed_registry_files(spark, registry_dir), data_dir, "registry_files", "file_id")
-    return filings.file_inventory(read_table(spark, data_dir, "filing_files"))
+        landed["registry_files"] = landing.landed_registry_files(spark, registry_dir)
+    sizes = []
+    for table, files in landed.items():
+        _append_new(files, data_dir, table)
+        sizes.append(read_table(spark, data_dir, table).agg(F.lit(table).alias("table"), F.count("*").alias("files")))
+    return reduce(DataFrame.union, sizes)
 
 
-def _append_new(files: DataFrame, data_dir: str, table: str, key: str) -> None:
+def _append_new(files: DataFrame, data_dir: str, table: str) -> None:
     spark, path = files.sparkSession, table_path(data_dir, table)
-    new_files = unseen_rows(files, read_table(spark, data_dir, table), key) if exists(spark, path) else files
+    new_files = unseen_rows(files, read_table(spark, data_dir, table), _KEYS[table]) if exists(spark, path) else files
     if new_files is not None:
         new_files.write.mode("append").options(**PARQUET_OF_FILES).parquet(path)

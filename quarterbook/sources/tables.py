@@ -38,14 +38,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The whole input table."""
+    _require(spark, table_path(data_dir, name))
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table as a stream: first the files that it has now, then those added to it."""
-    if not exists(spark, table_path(data_dir, name)):
-        raise FileNotFoundError(f"No input table at {table_path(data_dir, name)}")
+    _require(spark, table_path(data_dir, name))
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # Spark streams a plain path only if it is a folder. A pattern with one choice also matches a single file.
     pattern = table_path(data_dir, f"{{{name}}}")
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+
+
+def _require(spark: SparkSession, path: str) -> None:
+    if not exists(spark, path):
+        raise FileNotFoundError(f"No input table at {path}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarterbook.distributed import joins, sizing
 from quarterbook.distributed.graphs import connected_components, hop_counts
 from quarterbook.distributed.joins import lookup_join
-from quarterbook.distributed.numbering import SMALL_GROUP_ROWS, number_rows, top_rows_within
+from quarterbook.distributed.numbering import SMALL_GROUP_ROWS, number_rows, top_rows, top_rows_within
 from quarterbook.distributed.sizing import ITEMS_PER_BLOCK, explode_evenly
 from quarterbook.distributed.workspace import materialize, shared_folder
 from quarterbook.session import session_settings
@@ -84,6 +84,12 @@ def test_one_group_of_equal_rows_is_numbered_by_several_tasks(spark, many_partit
     assert largest_partition_share(numbered) <= 0.5
 
 
+@pytest.mark.parametrize("count", [3, 100])
+def test_top_rows_are_ranked_from_one_even_if_there_are_fewer(spark, many_partitions, count):
+    top = top_rows(spark.range(20), [F.desc("id")], count)
+    assert_same_rows(top, [(rank, 20 - rank) for rank in range(1, min(count, 20) + 1)])
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     top = top_rows_within(spark.range(100).selectExpr("id % 3 AS key", "id"), ["key"], ["id"], 2)
     assert "Partial" in plan_of(top).split("Exchange")[1]

@@ -88,8 +88,8 @@ def test_importing_a_landing_folder_again_adds_only_what_is_new(spark, tmp_path)
     for day, (path, _, content) in enumerate(FILING_FILES[:2], start=1):
         (tmp_path / "landing" / path).write_bytes(content)
         os.utime(tmp_path / "registry/cadastro.csv", (0, day * 86_400))
-        assert import_landing_folder(spark, data_dir, landing_dir, registry_dir).count() == day
-        assert len(table_rows(data_dir, "registry_files")) == day
+        sizes = import_landing_folder(spark, data_dir, landing_dir, registry_dir)
+        assert_same_rows(sizes, [("filing_archives", 0), ("filing_files", day), ("registry_files", day)])
 
     stored = files_under(data_dir)
     import_landing_folder(spark, data_dir, landing_dir, registry_dir)

@@ -1,16 +1,19 @@
 """Streams store the same rows whatever the order and batching of their input, and wherever they stop."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from quarterbook.sinks.commits import CommitFolder
-from quarterbook.sources.tables import stream_table
+from quarterbook.sources import tables
 from quarterbook.streaming import intake, intake_sql, monitors, monitors_sql
 from quarterbook.streaming.copies import first_arrivals
 from tests import brute_force, odd_tables
-from tests.helpers import assert_same_rows, csv_rows, run_sql, table_rows, write_tables
+from tests.helpers import assert_matches_sql, assert_same_rows, csv_rows, run_sql, table_rows, write_tables
 from tests.test_consolidation import SKIPPED, WITHOUT_EXPENSES
 
 
@@ -57,7 +60,7 @@ def test_a_missing_table_is_not_taken_for_an_empty_one(spark, tmp_path):
 
 def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp_path):
     requests = [(1, odd_tables.LATE, "1")] * 50_000 + [(2, odd_tables.LATE, None)]
-    stream = stream_table(spark, write_tables(tmp_path, company_requests=requests), "company_requests")
+    stream = tables.stream_table(spark, write_tables(tmp_path, company_requests=requests), "company_requests")
     writer = first_arrivals(stream, ["request_id"]).writeStream.trigger(availableNow=True)
     query = writer.start(format="noop", checkpointLocation=str(tmp_path / "checkpoint"))
     query.awaitTermination()
@@ -69,6 +72,35 @@ def test_stream_new_archive_links(spark, data_dir):
     assert_same_rows(monitors.stream_new_archive_links(spark, data_dir), known_archives(data_dir))
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    data_dir = write_tables(tmp_path / "data", registry=odd_tables.REGISTRY)
+    for part in range(4):
+        write_tables(data_dir, ledger_lines=odd_tables.LEDGER_LINES[part::4])
+    statistics = monitors.stream_company_statistics(spark, data_dir, tmp_path)
+    assert len(list(tmp_path.glob("streamed_statistics/table/commit=*"))) == 4
+    assert_matches_sql(statistics, data_dir, monitors_sql.STREAM_COMPANY_STATISTICS)
+
+
+def test_a_stream_that_keeps_running_picks_up_later_files(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", filing_lines=odd_tables.FILING_LINES[0::2])
+    with ThreadPoolExecutor() as background:
+        running = background.submit(monitors.stream_daily_intake_quality, spark, data_dir, every="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            # Written elsewhere and moved in, so that the stream never meets half a file.
+            [later] = Path(write_tables(tmp_path / "later", filing_lines=odd_tables.FILING_LINES[1::2])).rglob("part-*")
+            later.rename(Path(tables.table_path(data_dir, "filing_lines"), later.name))
+            while query.isActive and query.lastProgress.batchId < 1:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), data_dir, monitors_sql.STREAM_DAILY_INTAKE_QUALITY)
+
+
 @pytest.mark.parametrize("job, table, expected", STREAMS, ids=[job.__name__ for job, _, _ in STREAMS])
 def test_a_stream_resumes_after_stops_before_and_after_a_write(spark, job, table, expected, tmp_path, monkeypatch):
     rows = random.Random(3).sample(odd_tables.TABLES[table], len(odd_tables.TABLES[table]))

@@ -113,6 +113,11 @@ def test_the_command_line_answers_single_requests_from_the_stored_lines(imported
     assert re.search(r"mean +\| 207\.27 ", capsys.readouterr().out)
 
 
+def test_the_command_line_names_a_missing_table(spark, tmp_path):
+    with pytest.raises(SystemExit, match="No input table at .*ledger_lines"):
+        main(["top_states_by_expense", str(tmp_path)])
+
+
 def test_flags(expenses):
     assert_same_rows(quality.flag_counts(expenses), [(15, 2, 2, 2, 2, 5, 2)])
 
