@@ -33,6 +33,15 @@ class Expenses:
         """The expenses of the lines that meet a condition on their own columns."""
         return replace(self, lines=self.lines.where(condition))
 
+    def of_tax_id(self, tax_id: str) -> Self:
+        """The expenses of the registrations with that tax id, as if there were no others."""
+        has_tax_id = F.col("tax_id") == tax_id
+        if self.registry is None:
+            return self.where(has_tax_id)
+        registry = self.registry.where(has_tax_id)
+        lines = lookup_join(_with_join_key(self.lines), normalize_key(registry), "reg_id", "left_semi")
+        return replace(self, lines=lines, registry=registry)
+
     def partial(self, by: Sequence[str], *aggregates: Column) -> DataFrame:
         """Aggregates over the lines and their ``cents``, in one or more rows per value of ``by``, yet to be merged.
 

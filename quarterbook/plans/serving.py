@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.operators import directory, lookups
+from quarterbook.operators.expenses import Expenses
 from quarterbook.plans.inputs import read_expenses
 from quarterbook.sinks.output import OutputFolder
 from quarterbook.sources.tables import read_table
@@ -45,8 +46,8 @@ def search_companies_literal(spark: SparkSession, data_dir: str, text: str | Non
 
 def serve_company_profiles(spark: SparkSession, data_dir: str, tax_id: str | None = None) -> DataFrame:
     """For each request, or just for ``tax_id``, the name, modality and state of that company, if it has filed."""
-    profiles = lookups.company_profiles(read_expenses(spark, data_dir))
-    return lookups.answer_requests(_read_requests(spark, data_dir, tax_id), profiles).drop("history_lines")
+    expenses, requests = _read_lookups(spark, data_dir, tax_id)
+    return lookups.answer_requests(requests, lookups.company_profiles(expenses)).drop("history_lines")
 
 
 def serve_expense_histories(
@@ -56,8 +57,8 @@ def serve_expense_histories(
 
     Ids without any line are reported.
     """
-    expenses = read_expenses(spark, data_dir)
-    lengths = lookups.history_lengths(expenses, _read_requests(spark, data_dir, tax_id))
+    expenses, requests = _read_lookups(spark, data_dir, tax_id)
+    lengths = lookups.history_lengths(expenses, requests)
     unknown = lengths.where(F.col("history_lines") == 0).select("tax_id")
     OutputFolder(spark, output_dir).report_rows("tax_ids_without_history", unknown)
     return lookups.expense_histories(expenses, lengths)
@@ -67,10 +68,12 @@ def _read_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory.company_directory(read_expenses(spark, data_dir))
 
 
-def _read_requests(spark: SparkSession, data_dir: str, tax_id: str | None) -> DataFrame:
+def _read_lookups(spark: SparkSession, data_dir: str, tax_id: str | None) -> tuple[Expenses, DataFrame]:
+    """The expenses to look into, and the requests."""
+    expenses = read_expenses(spark, data_dir)
     if tax_id is None:
-        return read_table(spark, data_dir, "company_requests")
-    return _one_row(spark, request_id=1, tax_id=tax_id)
+        return expenses, read_table(spark, data_dir, "company_requests")
+    return expenses.of_tax_id(tax_id), _one_row(spark, request_id=1, tax_id=tax_id)
 
 
 def _one_row(spark: SparkSession, **values: str | int) -> DataFrame:

@@ -6,7 +6,7 @@ import importlib.util
 import pytest
 
 from quarterbook.jobs import all_jobs
-from quarterbook.plans import exports, quality, reports, serving, statistics, validation
+from quarterbook.plans import exports, quality, reports, serving, serving_sql, statistics, validation
 from tests.helpers import assert_matches_sql
 
 
@@ -30,6 +30,12 @@ def test_job_matches_its_statement_on_the_paths_for_large_tables(spark, job, odd
     assert_matches_sql(job(spark, odd_dir), odd_dir, statement_of(job))
 
 
+@pytest.mark.parametrize("tax_id", ["55555555000155", "99999999000199", "22222222000122", "404"])
+def test_a_single_history_is_that_of_the_batch(spark, odd_dir, tax_id):
+    statement = serving_sql.SERVE_EXPENSE_HISTORIES.replace("SELECT tax_id FROM company_requests", f"'{tax_id}'")
+    assert_matches_sql(serving.serve_expense_histories(spark, odd_dir, tax_id=tax_id), odd_dir, statement)
+
+
 @pytest.fixture(scope="module")
 def validated_dir(spark, odd_dir, tmp_path_factory) -> str:
     output_dir = tmp_path_factory.mktemp("output")
