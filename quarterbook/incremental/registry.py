@@ -11,7 +11,9 @@ from quarterbook.sinks.commits import CommitFolder
 
 _REGISTRATIONS = """
     reg_id string, tax_id string, legal_name string, modality string, state_code string, updated_on date"""
+_FILES = "file_id bigint, downloaded_on date"
 
+# The commit number of what the registry starts from. What a download brings is numbered by its day.
 _SEED = 0
 
 
@@ -24,6 +26,7 @@ class StoredRegistry:
     def __init__(self, spark: SparkSession, path: str):
         self._versions = CommitFolder(spark, f"{path}/versions", _REGISTRATIONS)
         self._keyless = CommitFolder(spark, f"{path}/keyless", _REGISTRATIONS)
+        self._files = CommitFolder(spark, f"{path}/files", _FILES)
 
     def read(self) -> DataFrame:
         """The stored registrations. ``updated_on`` is the last day that supplied the key, if any did."""
@@ -33,10 +36,10 @@ class StoredRegistry:
         """The rows that were set aside for having no key, with the day that brought them."""
         return self._keyless.read()
 
-    def finished_days(self) -> list[date]:
-        """The days that need no further merge: all merged ones but the last, whose files may still be landing."""
-        merged = [number for number in self._keyless.numbers() if number != _SEED]
-        return [date.fromordinal(number) for number in merged[:-1]]
+    def days_to_merge(self, files: DataFrame) -> list[date]:
+        """The days, ascending, that have a file which ``record_files`` has not been given yet."""
+        new_files = files.join(self._files.read(), ["file_id", "downloaded_on"], "left_anti")
+        return sorted(day for (day,) in new_files.select("downloaded_on").distinct().collect())
 
     def seed(self, registry: DataFrame) -> None:
         """Store the first version, unless there is one."""
@@ -57,9 +60,12 @@ class StoredRegistry:
         inserted = lookup_join(records, newer, "reg_id", "left_anti")
         untouched = lookup_join(older, records, "reg_id", "left_anti")
         self._versions.write(self._versions.next_number(), newer.unionByName(untouched).unionByName(inserted))
-        # Written last and under the number of the day, these also record that the day has been merged.
         self._keyless.write(day.toordinal(), keyless)
 
+    def record_files(self, files: DataFrame, day: date) -> None:
+        """Note that these files, all of that day, have been merged."""
+        self._files.write(day.toordinal(), files)
+
 
 def _split_by_key(registrations: DataFrame, day: date | None) -> tuple[DataFrame, DataFrame]:
     """The rows that have a key, and those that have none."""

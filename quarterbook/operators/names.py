@@ -51,6 +51,7 @@ def similar_names(registry: DataFrame) -> DataFrame:
 def _shared_keys(names: DataFrame, width: int) -> DataFrame:
     """Each distinct name with every ``key`` that another name has too, and whether that key ``is_crowded``."""
     keyed = materialize(_with_keys(names, width)).select("state_code", "name", F.explode("keys").alias("key"))
+    # A wider opening tells nothing more about names that this one already holds whole.
     can_be_split = F.max(F.length("name")) + MAX_DISTANCE > width
     keys = keyed.groupBy("key").agg(
         F.count("*").alias("names"), ((F.count("*") > NAMES_PER_KEY) & can_be_split).alias("is_crowded")

@@ -67,16 +67,17 @@ def upsert_registry_downloads(
 ) -> DataFrame:
     """Store the registry, merge the raw downloads into it day by day, and return the stored registrations.
 
-    A later run parses only the downloads that are not finished yet.
+    A later run merges only the days that have new files.
     """
     output = OutputFolder(spark, output_dir)
     registry = StoredRegistry(spark, output.path("stored_registry"))
     registry.seed(read_table(spark, data_dir, "registry"))
-    downloaded_on = F.col("downloaded_on")
-    files = read_table(spark, data_dir, "registry_files").where(~downloaded_on.isin(registry.finished_days()))
-    records = parse_registry(files, output, registry_encoding)
-    for (day,) in sorted(files.select(downloaded_on).distinct().collect()):
-        registry.merge(records.where(downloaded_on == day), day)
+    files, downloaded_on = read_table(spark, data_dir, "registry_files"), F.col("downloaded_on")
+    if days := registry.days_to_merge(files):
+        records = parse_registry(files.where(downloaded_on.isin(days)), output, registry_encoding)
+        for day in days:
+            registry.merge(records.where(downloaded_on == day), day)
+            registry.record_files(files.where(downloaded_on == day), day)
     return registry.read()
 
 

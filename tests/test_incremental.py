@@ -139,10 +139,10 @@ def test_applying_any_download_again_changes_nothing(spark, odd_dir, tmp_path):
     assert_same_rows(registry.keyless().select("legal_name"), set_aside)
 
 
-def test_a_later_run_merges_only_new_days_and_the_last_known_one(spark, tmp_path, monkeypatch):
+def test_a_later_run_merges_only_the_days_that_have_new_files(spark, tmp_path, monkeypatch):
     data_dir = write_tables(tmp_path / "data", registry=REGISTRY, registry_files=REGISTRY_FILES)
     incremental.upsert_registry_downloads(spark, data_dir, tmp_path / "output")
-    late_days = [date(2026, 2, 2), date(2026, 3, 9), date(2026, 4, 6)]
+    late_days = [date(2026, 1, 12), date(2026, 2, 2), date(2026, 4, 6)]
     late_files = [(day.month + 10, day, download(f"00{day.month};1;Atrasada")) for day in late_days]
     write_tables(data_dir, registry_files=late_files)
 
@@ -153,6 +153,7 @@ def test_a_later_run_merges_only_new_days_and_the_last_known_one(spark, tmp_path
         merge(registry, records, day)
 
     monkeypatch.setattr(StoredRegistry, "merge", watched)
-    result = incremental.upsert_registry_downloads(spark, data_dir, tmp_path / "output")
-    assert merged == late_days
-    assert_same_rows(result, merged_registry(data_dir))
+    for _ in range(2):
+        result = incremental.upsert_registry_downloads(spark, data_dir, tmp_path / "output")
+        assert merged == late_days
+        assert_same_rows(result, merged_registry(data_dir))
