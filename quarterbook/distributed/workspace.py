@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.session import session_settings
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -38,3 +41,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = new_folder(spark, "scratch")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def discarding_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block Spark drops a query's shuffle files when it ends, rather than at some garbage collection.
+
+    That suits iterations which store every step: their disk use is then that of one step, not of all.
+    """
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
