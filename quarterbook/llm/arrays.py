@@ -17,6 +17,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def look_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]`` for places that are known to be in range. Leaving out the check about halves the time."""
+    return table.take(places, mode="wrap")
+
+
 def owners(offsets: np.ndarray) -> np.ndarray:
     """For each value, the number of its list."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))

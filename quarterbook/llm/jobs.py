@@ -7,8 +7,15 @@ from quarterbook.distributed.joins import lookup_join
 from quarterbook.distributed.workspace import materialize
 from quarterbook.llm.decontamination import find_contamination
 from quarterbook.llm.line_dedup import remove_repeated_lines
+from quarterbook.llm.near_duplicates import near_duplicate_components
+from quarterbook.llm.neighbour_graph import build_graph
+from quarterbook.llm.neighbour_search import nearest_neighbours
 from quarterbook.llm.packing import pack_documents
+from quarterbook.llm.pii import fit_pii_model, redact_personal_data
+from quarterbook.llm.pii_examples import planted_examples
+from quarterbook.llm.pii_spans import RULE_KINDS
 from quarterbook.llm.quality import fit_quality_model, score_quality
+from quarterbook.llm.quotations import format_conversations, link_quotations
 from quarterbook.llm.tables import read_corpus_table
 from quarterbook.llm.token_files import read_token_files, write_token_files
 from quarterbook.llm.tokens import ID_TYPE
@@ -21,6 +28,11 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
+def thread_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a list of its messages in reply order, without the passages that they quote."""
+    return format_conversations(link_quotations(read_corpus_table(spark, data_dir, "conversations")))
+
+
 def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by the vote of its nearest labelled neighbours, and say whether its label was held out."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -54,6 +66,12 @@ def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def find_nearest_embeddings(spark: SparkSession, data_dir: str, query_every: int = 100) -> DataFrame:
+    """Index all embeddings, and find the ten nearest of each whose id is divisible by ``query_every``."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_graph(vectors), vectors.where(F.col("vec_id") % query_every == 0))
+
+
 def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Pack the documents into sequences of at most 2048 tokens, and list every piece with the checksum of its ids."""
     return list_pieces(pack_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_file=tokenizer_file))
@@ -66,6 +84,30 @@ def list_pieces(sequences: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def locate_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, count and digest the spans that the fixed rules accept, and list them with the model's."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    by_rule = F.filter("spans", lambda span: span["by_rule"])
+
+    def count(kind):
+        return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return redact_personal_data(docs, fit_pii_model(planted_examples(docs))).select(
+        "doc_id",
+        *map(count, RULE_KINDS),
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the least id that links reach, where a link is 80% of 5-word shingles in common."""
+    return near_duplicate_components(read_corpus_table(spark, data_dir, "documents"))
+
+
 def export_token_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_file: str | None = None
 ) -> DataFrame:

@@ -2,12 +2,12 @@
 
 A range coder is sequential, so a block is cut into lanes of consecutive symbols. Each lane has its own coder and
 all advance in step, as one array operation. They share one model, which starts afresh with the block and learns
-after every step. All arithmetic is in integers, so the decoder rebuilds the encoder's model exactly.
+after every step. All arithmetic is exact, so the decoder rebuilds the encoder's model exactly.
 """
 
 import numpy as np
 
-from quarterbook.llm.arrays import offsets_of, ranges
+from quarterbook.llm.arrays import look_up, offsets_of, ranges
 
 LANE_LENGTH = 512
 
@@ -16,9 +16,6 @@ _WEIGHT_BITS = 10
 _ORDER_2_SLOTS = 1 << 17
 _CONTEXT_MULTIPLIER = 40503
 
-# The next confidence of a prediction that has confidence 0 to 3: first after a miss, then after a hit.
-_NEXT_CONFIDENCE = np.array([0, 0, 1, 2, 1, 2, 3, 3], np.int32)
-
 
 class ContextMixer:
     """The probabilities of each lane's next symbol, as a weighted sum of three predictions.
@@ -47,26 +44,30 @@ class ContextMixer:
     def intervals(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the width of each symbol's share of ``2 ** total_bits``."""
         below, own = self._masses * (self._predicted < symbols), self._masses * (self._predicted == symbols)
-        starts = self._weight * self._starts.take(symbols) + below[0] + below[1]
-        widths = self._weight * self._frequencies.take(symbols) + own[0] + own[1]
+        places = symbols.astype(np.intp)
+        starts = self._weight * look_up(self._starts, places) + below[0] + below[1]
+        widths = self._weight * look_up(self._frequencies, places) + own[0] + own[1]
         return starts.astype(np.uint64), widths.astype(np.uint64)
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose shares hold the points: with both predictions taken out, order 0 is a table lookup."""
         first, second = self._predicted
-        mass_starts = self._weight * self._starts.take(self._predicted)
+        mass_starts = self._weight * look_up(self._starts, self._predicted)
         mass_starts[0] += self._masses[1] * (second < first)
         mass_starts[1] += self._masses[0] * (first <= second)
         passed = np.minimum(np.maximum(points - mass_starts, 0), self._masses)
-        return self._symbol_at.take((points - passed[0] - passed[1]) // self._weight, mode="clip")
+        return look_up(self._symbol_at, ((points - passed[0] - passed[1]) / self._weight).astype(np.intp))
 
     def learn(self, symbols: np.ndarray) -> None:
         """Take in the symbols of this step, and predict the next."""
         hits = (self._predicted == symbols).view(np.uint8)
         self.symbols[self._step] = symbols
-        self._outcomes[self._step] = self._state * 4 + (hits[0] + hits[1] * 2)
-        kept = symbols + (self._predicted - symbols) * (self._confidence > 0)
-        self._slots.put(self._contexts, kept * 4 + _NEXT_CONFIDENCE.take(self._confidence + hits * 4))
+        self._outcomes[self._step] = self._state * 4 + hits[0] + hits[1] * 2
+        # A hit raises the confidence, up to 3. A miss lowers it, and at 0 replaces the prediction.
+        is_trusted = (self._confidence > 0).view(np.uint8)
+        confidence = self._confidence + (hits & (self._confidence < 3)) - (is_trusted & ~hits)
+        kept = symbols + (self._predicted - symbols) * is_trusted
+        self._slots[self._contexts.ravel()] = (kept * 4 + confidence).ravel()
         self._contexts[1] = (self._contexts[0] * _CONTEXT_MULTIPLIER + symbols) & (_ORDER_2_SLOTS - 1)
         self._contexts[0] = symbols + _ORDER_2_SLOTS
         self._step += 1
@@ -75,11 +76,11 @@ class ContextMixer:
         self._predict()
 
     def _predict(self) -> None:
-        slots = self._slots.take(self._contexts)
-        self._predicted, self._confidence = slots >> 2, slots & 3
+        slots = look_up(self._slots, self._contexts)
+        self._predicted, self._confidence = slots >> 2, slots.astype(np.uint8) & 3
         self._state = self._confidence[0] * 8 + self._confidence[1] * 2 + (self._predicted[0] == self._predicted[1])
-        mixture = self._mixtures.take(self._state, axis=1)
-        self._weight, self._masses = mixture[0], mixture[1:]
+        self._masses = self._masses_by_state.take(self._state, axis=1, mode="wrap")
+        self._weight = (1 << _WEIGHT_BITS) - ((self._masses[0] + self._masses[1]) >> self._frequency_bits)
 
     def _renew(self) -> None:
         recent = slice(self._step // 2, self._step)
@@ -94,8 +95,8 @@ class ContextMixer:
 
         neither, first, second, both = self._outcome_counts.reshape(-1, 4).T
         credit = np.array([2 * neither + 8, 2 * first + both + 1, 2 * second + both + 1])
-        weights = credit * ((1 << _WEIGHT_BITS) - 2) // credit.sum(axis=0)
-        self._mixtures = np.vstack([weights[:1] + 1, weights[1:] << self._frequency_bits]).astype(np.int32)
+        weights = credit[1:] * ((1 << _WEIGHT_BITS) - 1) // credit.sum(axis=0)
+        self._masses_by_state = (weights << self._frequency_bits).astype(np.int32)
 
 
 def lane_count(symbol_count: int) -> int:
@@ -118,7 +119,7 @@ def encode(symbols: np.ndarray, alphabet_size: int) -> tuple[np.ndarray, np.ndar
         unit = span >> model.total_bits
         raised, span = low + unit * starts, unit * widths
         # Where the lower end overflows, one is carried into the words that are already written.
-        carry_at = next_word[raised < low] - 1
+        carry_at = next_word[np.flatnonzero(raised < low)] - 1
         while len(carry_at):
             words[carry_at] += 1
             carry_at = carry_at[words[carry_at] == 0] - 1

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.distributed.files import qualified
 from quarterbook.distributed.workspace import materialize
-from quarterbook.llm.arrays import offsets_of, to_binaries
+from quarterbook.llm.arrays import look_up, offsets_of, to_binaries
 from quarterbook.llm.range_coder import decode, encode
 from quarterbook.llm.storage import new_file, open_file, unused_folder
 from quarterbook.llm.tokens import ID_TYPE, Tokenized, share_tokenizer, tokenize
@@ -102,10 +102,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_block(documents: Tokenized) -> bytes:
     """The block that holds these documents."""
-    present = np.zeros(int(documents.ids.max(initial=0)) + 1, bool)
-    present[documents.ids] = True
+    present = np.bincount(documents.ids) > 0
     alphabet = np.flatnonzero(present)
-    words, word_counts = encode((np.cumsum(present, dtype=np.int32) - 1)[documents.ids], len(alphabet))
+    words, word_counts = encode(look_up(np.cumsum(present, dtype=np.int32) - 1, documents.ids), len(alphabet))
     columns = [
         np.diff(documents.doc_ids.fill_null(0).to_numpy(), prepend=0),
         documents.doc_ids.is_null().to_numpy(zero_copy_only=False),
@@ -129,7 +128,7 @@ def decode_block(block: bytes) -> Tokenized:
     table_ends = np.cumsum([n_documents, n_documents, n_documents, alphabet_size])
     id_steps, is_null, lengths, alphabet_steps, word_counts = np.split(tables, table_ends)
     words = np.frombuffer(body[_HEADER_BYTES + table_bytes :], "<u4")
-    ids = alphabet_steps.cumsum().astype(ID_TYPE)[decode(words, word_counts, n_ids, alphabet_size)]
+    ids = look_up(alphabet_steps.cumsum().astype(ID_TYPE), decode(words, word_counts, n_ids, alphabet_size))
     if zlib.crc32(ids) != ids_crc:
         raise ValueError("the decoded ids do not match their checksum")
     return Tokenized(pa.array(id_steps.cumsum(), mask=is_null.astype(bool)), ids, offsets_of(lengths))

@@ -11,9 +11,9 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from quarterbook.llm.arrays import offsets_of, ranges
+from quarterbook.llm.arrays import look_up, offsets_of, ranges
 from quarterbook.llm.batches import slices
-from quarterbook.llm.words import find_words, word_hashes
+from quarterbook.llm.words import Words, find_words, word_hashes, word_values
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -25,8 +25,11 @@ _REMEMBERED_IDS = 1 << 23
 # The library is fastest on texts of about this many words.
 _WORDS_PER_CALL = 200
 
-# A tokenizer that gives this text the ids of its words, one by one, is taken to ignore white space.
-_PROBE = " It's  a test,\tof 12 words:\r\nÉté ́x\v(b)\f... end\n\n"
+# A tokenizer is taken to ignore white space, or case, if that holds for this text.
+_PROBE = " It's  a Test,\tof 12 WORDS:\r\nÉté \u0301x\v(b)\f... e.g. it's. The end.\n\n"
+
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_IS_STOP = np.isin(np.arange(256), list(b".,"))
 
 
 class Tokenized(NamedTuple):
@@ -70,6 +73,17 @@ def _joined(group: list[tuple]) -> Tokenized:
     return Tokenized(pa.concat_arrays(doc_ids), np.concatenate(ids), offsets_of(np.concatenate(lengths)))
 
 
+def _split(texts: pa.Array, lower: bool) -> Words:
+    """The words, with a closing full stop or comma as a word of its own. That makes far fewer distinct ones."""
+    data, starts, ends, offsets = find_words(texts, lower=lower)
+    content = np.frombuffer(data, np.uint8)
+    closed = np.flatnonzero(look_up(_IS_STOP, look_up(content, ends - 1)))
+    closed = closed[_IS_LETTER[content[ends[closed] - 2]]]
+    stops = ends[closed] - 1
+    offsets = offsets + np.searchsorted(closed, offsets)
+    return Words(data, np.insert(starts, closed + 1, stops), np.insert(ends, closed, stops), offsets)
+
+
 class Encoder:
     """The library's ids for many texts at once, without special tokens added.
 
@@ -83,16 +97,16 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = np.array_equal(self._encode_whole([_PROBE])[0], self._encode_whole(_PROBE.split())[0])
+        self._lower = self._encodes_like_probe([_PROBE.encode().lower()])
+        self._by_word = self._encodes_like_probe(word_values(_split(pa.array([_PROBE]), self._lower)).to_pylist())
         self._slots = slots
         self._forget(0)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts and the offsets of each. A null text has no ids."""
         if not self._by_word:
-            contents = texts.cast(pa.binary()).fill_null(b"").to_pylist()
-            return self._encode_whole([content.decode(errors="replace") for content in contents])
-        words = find_words(texts)
+            return self._encode_whole(texts.cast(pa.binary()).fill_null(b"").to_pylist())
+        words = _split(texts, self._lower)
         keys = np.maximum(word_hashes(words), 1)
         if self._known + len(keys) > len(self._keys) // 2 or self._used > _REMEMBERED_IDS:
             self._forget(len(keys))
@@ -100,12 +114,16 @@ class Encoder:
         if len(claims):
             bounds = zip(words.starts[claims].tolist(), words.ends[claims].tolist())
             self._learn(slots[claims], [words.data[start:end].decode(errors="replace") for start, end in bounds])
-        entries = self._entries[slots]
-        starts = self._id_offsets[entries]
-        lengths = self._id_offsets[entries + 1] - starts
-        return self._ids[ranges(starts, lengths)], offsets_of(lengths)[words.offsets]
+        entries = look_up(self._entries, slots).astype(np.intp)
+        starts = look_up(self._id_offsets, entries)
+        lengths = look_up(self._id_offsets[1:], entries) - starts
+        return look_up(self._ids, ranges(starts, lengths)), offsets_of(lengths)[words.offsets]
+
+    def _encodes_like_probe(self, parts: list[bytes]) -> bool:
+        return np.array_equal(self._encode_whole(parts)[0], self._encode_whole([_PROBE.encode()])[0])
 
-    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_whole(self, contents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        texts = [content.decode(errors="replace") for content in contents]
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
         return np.concatenate(ids), offsets_of(np.array([len(part) for part in ids]))
@@ -120,7 +138,7 @@ class Encoder:
         """The slot of each key by linear probing, and one place in ``keys`` for each key that is new."""
         mask = len(self._keys) - 1
         slots = keys.view(np.int64) & mask
-        waiting = np.flatnonzero(self._keys[slots] != keys)
+        waiting = np.flatnonzero(look_up(self._keys, slots) != keys)
         claims = [waiting[:0]]
         while len(waiting):
             tried, wanted = slots[waiting], keys[waiting]
