@@ -17,12 +17,12 @@ SLICE_BYTES = 1 << 19
 SLICE_ROWS = 512
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
+def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of rows within the limits above. A longer text is a slice of its own, and is never cut."""
     ends = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
-        fitting = int(np.searchsorted(ends, ends[start] + SLICE_BYTES, "right")) - 1
+        fitting = int(np.searchsorted(ends, ends[start] + min(max_bytes, SLICE_BYTES), "right")) - 1
         stop = min(max(fitting, start + 1), start + SLICE_ROWS)
         yield slice(start, stop)
         start = stop

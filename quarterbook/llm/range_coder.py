@@ -13,6 +13,7 @@ LANE_LENGTH = 512
 
 _WORD_BITS = 32
 _WEIGHT_BITS = 10
+_STEPS_PER_RENEWAL = 32
 _ORDER_2_SLOTS = 1 << 17
 _CONTEXT_MULTIPLIER = 40503
 
@@ -22,8 +23,8 @@ class ContextMixer:
 
     Order 0 is the frequency of all symbols so far. Orders 1 and 2 each name the symbol that has lately followed
     the lane's last one or two symbols, with a confidence. The weights are the rates at which those two were right
-    before, at the same confidences and in the same agreement. Frequencies and weights are renewed whenever the
-    number of steps has doubled.
+    before, at the same confidences and in the same agreement. Frequencies and weights are renewed every few
+    steps, and more often at the start.
     """
 
     def __init__(self, alphabet_size: int, steps: int, lanes: int):
@@ -37,7 +38,7 @@ class ContextMixer:
         # A slot holds a symbol times four, plus its confidence. Those of order 1 follow those of order 2.
         self._slots = np.zeros(_ORDER_2_SLOTS + alphabet_size, np.int32)
         self._contexts = np.repeat([[_ORDER_2_SLOTS], [0]], lanes, axis=1)
-        self._step = 0
+        self._step = self._renewed_at = 0
         self._renew()
         self._predict()
 
@@ -71,7 +72,7 @@ class ContextMixer:
         self._contexts[1] = (self._contexts[0] * _CONTEXT_MULTIPLIER + symbols) & (_ORDER_2_SLOTS - 1)
         self._contexts[0] = symbols + _ORDER_2_SLOTS
         self._step += 1
-        if self._step.bit_count() == 1 and self._step < len(self.symbols):
+        if self._step >= min(2 * self._renewed_at, self._renewed_at + _STEPS_PER_RENEWAL):
             self._renew()
         self._predict()
 
@@ -83,7 +84,7 @@ class ContextMixer:
         self._weight = (1 << _WEIGHT_BITS) - ((self._masses[0] + self._masses[1]) >> self._frequency_bits)
 
     def _renew(self) -> None:
-        recent = slice(self._step // 2, self._step)
+        recent, self._renewed_at = slice(self._renewed_at, self._step), self._step
         size = len(self._symbol_counts)
         self._symbol_counts += np.bincount(self.symbols[recent].ravel(), minlength=size)
         self._outcome_counts += np.bincount(self._outcomes[recent].ravel(), minlength=128)

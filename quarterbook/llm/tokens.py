@@ -53,7 +53,7 @@ def tokenize(batches: Iterable[pa.RecordBatch], shared: Broadcast, end_id: int,
         shared.value["encoder"] = Encoder(shared.value["definition"])
     group, held = [], 0
     for batch in batches:
-        for rows in slices(batch["text"]):
+        for rows in slices(batch["text"], group_ids):
             ids, offsets = shared.value["encoder"].encode(batch["text"][rows])
             # Unlike a slice, a copy of the document ids does not keep the batch's text in memory.
             doc_ids = pa.concat_arrays([batch["doc_id"][rows]])
