@@ -2,14 +2,12 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from quarterbook.functions import ColumnOrName
 
-ITEMS_PER_BLOCK = 2_000
-
 # Spark gives a scan task at least this much of a file, however many cores are idle.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -68,25 +66,12 @@ def use_all_cores(frame: DataFrame, *by: ColumnOrName) -> DataFrame:
     return frame.repartition(cores, *by)
 
 
-def explode_evenly(frame: DataFrame, keep: list[str], items: Column, item: str, number: str) -> DataFrame:
-    """One row per element of ``items``, numbered from 1, with long arrays shared among many tasks.
-
-    Arrays are cut into blocks and the blocks are shuffled, so one huge file does not leave all the later work on
-    its lines to the task that read it. Once each core has more to read than any one row can hold, no file can
-    hold up the job, and nothing is shuffled.
+def spread_blocks(blocks: DataFrame, *key: str) -> DataFrame:
+    """Deal out the blocks of files by their ``key``, so that one huge file is not parsed by the task that cut it.
 
-    A null or empty array gives one row with null ``item`` and ``number``. The ``keep`` columns are repeated on
-    every row.
+    Once each core has more to read than any one row can hold, no file can hold up the job, and nothing is shuffled.
     """
-    last_block = F.floor(F.greatest(F.size("_items") - 1, F.lit(0)) / ITEMS_PER_BLOCK).cast("int")
-    slices = F.transform(
-        F.sequence(F.lit(0), last_block),
-        lambda block_no: F.slice("_items", block_no * ITEMS_PER_BLOCK + 1, ITEMS_PER_BLOCK),
-    )
-    blocks = frame.select(*keep, items.alias("_items")).select(*keep, F.posexplode(slices).alias("_block_no", "_block"))
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if not cores * LARGEST_VALUE_BYTES <= estimated_bytes(frame) <= _LARGEST_REAL_ESTIMATE:
-        blocks = blocks.repartition(*keep, "_block_no")
-    position = F.col("_block_no").cast("bigint") * ITEMS_PER_BLOCK + F.col("_index") + 1
-    rows = blocks.select(*keep, "_block_no", F.posexplode_outer("_block").alias("_index", item))
-    return rows.select(*keep, position.alias(number), item)
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    if cores * LARGEST_VALUE_BYTES <= estimated_bytes(blocks) <= _LARGEST_REAL_ESTIMATE:
+        return blocks
+    return blocks.repartition(*key)

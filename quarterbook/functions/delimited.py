@@ -3,8 +3,8 @@
 Spark's CSV reader gives one header to all the files it reads, whereas every filing brings its own, and
 ``from_csv`` needs the number of fields in advance. These expressions leave the layout to each row.
 
-Records end at LF or CRLF. A field that starts with a double quote may hold semicolons and line breaks. Two quotes
-in a row stand for one. A single quote anywhere else, or one that is never closed, is an ordinary character.
+Records end at LF, CRLF or CR. A field that starts with a double quote may hold semicolons and line breaks, and in it
+two quotes in a row stand for one. A quote anywhere else, or one that is never closed, is an ordinary character.
 """
 
 from pyspark.sql import Column
@@ -14,8 +14,9 @@ from quarterbook.functions import ColumnOrName, as_column
 from quarterbook.functions.text import empty_to_null
 
 # Repeated groups are possessive, so matching takes no more stack for a long record than for a short one.
-_QUOTED = r'(?:"[^"]*")++'
-_RECORD = rf'(?:[^"\r\n]+|(?<![^;\n]){_QUOTED}|"|\r(?!\n))++'
+_QUOTED = r'(?:"[^"]*+")++'
+RECORD = rf'(?:[^"\r\n]++|(?<![^;\r\n]){_QUOTED}|")++'
+_QUOTED_OR_ORDINARY_QUOTE = rf'((?<![^;]){_QUOTED})|(")'
 
 # The group is what stands between the quotes of a quoted field, or else the whole field.
 _BETWEEN_QUOTES = r'(?<=")[^"]*+(?:""[^"]*+)*+(?=";)'
@@ -25,12 +26,7 @@ _FIELD = rf'"?({_BETWEEN_QUOTES}|{_AS_WRITTEN})"?;'
 
 def records_of(text: ColumnOrName) -> Column:
     """The records of the text as written, header included. Empty lines are no records."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
-
-
-def header_of(text: ColumnOrName) -> Column:
-    """The fields of the first record of the text, without the quotes around them."""
-    return _fields_with_quoting(F.regexp_extract(text, _RECORD, 0))
+    return F.regexp_extract_all(text, F.lit(RECORD), 0)
 
 
 def fields_of(record: ColumnOrName) -> Column:
@@ -46,4 +42,7 @@ def value_at(fields: ColumnOrName, position: ColumnOrName) -> Column:
 
 
 def _fields_with_quoting(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(_FIELD), 1)
+    # Ordinary quotes are doubled here, so that ``value_at`` can halve all pairs without knowing which were quoted.
+    doubled = F.regexp_replace(record, _QUOTED_OR_ORDINARY_QUOTE, "$1$2$2")
+    escaped = F.when(record.contains('""'), doubled).otherwise(record)
+    return F.regexp_extract_all(F.concat(escaped, F.lit(";")), F.lit(_FIELD), 1)

@@ -3,12 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarterbook.functions import ColumnOrName, as_column
+from quarterbook.functions import ColumnOrName
 from quarterbook.functions.text import empty_to_null
 
 # Name of the folder, beside the archives, that holds their unpacked members.
 EXTRACTION_FOLDER = "extraido"
 
+TEXT_EXTENSIONS = (".csv", ".txt")
+
 
 def file_name_of(path: ColumnOrName) -> Column:
     """The last segment of the path."""
@@ -27,7 +29,7 @@ def is_extracted(path: ColumnOrName, marker: str = EXTRACTION_FOLDER) -> Column:
 
 def is_text_file(path: ColumnOrName) -> Column:
     """Whether the name ends in ``.csv`` or ``.txt``, in any case."""
-    return as_column(path).rlike(r"(?i)\.(?:csv|txt)\z")
+    return F.lower(F.regexp_extract(path, r"\.[^.]*\z", 0)).isin(*TEXT_EXTENSIONS)
 
 
 def fiscal_year_of(path: ColumnOrName) -> Column:

@@ -60,9 +60,8 @@ def fold_spelling(text: ColumnOrName) -> Column:
     return F.rtrim(F.lower(F.regexp_replace(decompose(text), r"\p{M}+", "")))
 
 
-def decode_utf8(data: ColumnOrName) -> Column:
-    """The bytes as text without a leading byte order mark, or null if they are not valid UTF-8."""
+def without_byte_order_mark(data: ColumnOrName) -> Column:
+    """The bytes without the UTF-8 byte order mark that may open them."""
     data = as_column(data)
     marked = F.substring(data, 1, len(BYTE_ORDER_MARK)) == F.lit(BYTE_ORDER_MARK)
-    body = F.when(marked, F.substr(data, F.lit(len(BYTE_ORDER_MARK) + 1))).otherwise(data)
-    return F.try_validate_utf8(body.cast("string"))
+    return F.when(marked, F.substr(data, F.lit(len(BYTE_ORDER_MARK) + 1))).otherwise(data)

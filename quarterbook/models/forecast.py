@@ -5,8 +5,7 @@ one mistyped amount cannot drag away. A regression over all filers then corrects
 how the latest total and the long-run mean differ from that median.
 """
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +17,8 @@ MIN_HISTORY = 2
 
 _RECENT_QUARTERS = 4
 
-# With fewer earlier cases than this, a regression would learn only noise and the median stands alone.
-_MIN_TRAINING_CASES = 200
+# The regression is pulled towards no correction as if by this many more cases, which fades as real ones add up.
+_PRIOR_CASES = 50
 
 
 def forecast_newest_quarter(ledger: DataFrame) -> DataFrame:
@@ -73,11 +72,10 @@ def _with_history(totals: DataFrame) -> DataFrame:
 
 
 def _fit_correction(cases: DataFrame) -> Column:
-    if len(cases.select("quarter").take(_MIN_TRAINING_CASES)) < _MIN_TRAINING_CASES:
-        return F.lit(0.0)
-    gaps = [F.col("latest") - F.col("median"), F.col("long_run") - F.col("median")]
-    training = cases.select(
-        array_to_vector(F.array(*gaps)).alias("features"), (F.col("level") - F.col("median")).alias("label")
-    )
-    model = LinearRegression(solver="normal", regParam=0.01, standardization=False).fit(training)
-    return sum((gap * float(weight) for gap, weight in zip(gaps, model.coefficients)), F.lit(model.intercept))
+    """A ridge regression. One aggregate over all cases gives its normal equations."""
+    inputs = [F.lit(1.0), F.col("latest") - F.col("median"), F.col("long_run") - F.col("median")]
+    target = F.col("level") - F.col("median")
+    sums = cases.agg(*(F.sum(one * other) for one in inputs for other in (*inputs, target))).first()
+    products = np.array([total or 0.0 for total in sums]).reshape(len(inputs), -1)
+    weights = np.linalg.solve(products[:, :-1] + _PRIOR_CASES * np.eye(len(inputs)), products[:, -1])
+    return sum(value * float(weight) for value, weight in zip(inputs, weights))

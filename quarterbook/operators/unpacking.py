@@ -1,10 +1,11 @@
 """Unpack archives into the extraction folder beside them.
 
-Unpacked files are rows of a table keyed by path. Member names never become paths on a file system, and
-millions of small files do not become millions of objects. Functions that take ``contents`` expect what
-``list_members`` gives.
+Unpacked files are blocks in a table, found by path. Member names never become paths on a file system, and millions
+of small files do not become millions of objects. Functions that take ``rows`` expect what ``unpack`` gives.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,52 +13,63 @@ from quarterbook.distributed.joins import lookup_join
 from quarterbook.distributed.numbering import first_row_within
 from quarterbook.distributed.workspace import materialize
 from quarterbook.functions.paths import extraction_path
-from quarterbook.sources.archives import extract_members
+from quarterbook.sources.archives import open_archives
+
+_MEMBER = ["archive_path", "member_no"]
+
+
+class Unpacked(NamedTuple):
+    """The stored ``rows`` of ``unpack``, and their ``winners`` as ``files``."""
+
+    rows: DataFrame
+    files: DataFrame
+
+    def blocks(self) -> DataFrame:
+        """The blocks of the files, without those of the few members that lost their path."""
+        losers = materialize(_members(self.rows).select(_MEMBER).join(self.files, _MEMBER, "left_anti"))
+        blocks = self.rows.where(F.col("member_no").isNotNull()).drop("members")
+        return lookup_join(blocks, losers, _MEMBER, "left_anti")
 
 
-def unpack(archives: DataFrame, contents: DataFrame) -> DataFrame:
-    """``file_path``, ``archive_path`` and ``file_bytes`` of the members of every archive that is not broken.
+def unpack(archives: DataFrame) -> DataFrame:
+    """The listings and blocks of ``open_archives``, each block with its ``file_path``."""
+    return open_archives(archives).withColumn("file_path", extraction_path("archive_path", "member_name"))
 
-    Where members collide on a path, the least ``archive_path`` wins, and within that archive the last member.
-    That is settled on their names alone, so the inflated bytes never go through a shuffle.
+
+def winners(rows: DataFrame) -> DataFrame:
+    """Each ``file_path`` with the ``archive_path``, ``member_no``, ``size_bytes`` and ``sha256`` of the member there.
+
+    Where members collide on a path, the least ``archive_path`` wins, and within that archive the last member. That is
+    settled on the listings alone, so the archives are read once and their inflated bytes are stored without a shuffle.
     """
-    broken = broken_archives(contents).withColumn("is_broken", F.lit(True))
-    exceptions = materialize(_losing_members(contents).unionByName(broken, allowMissingColumns=True))
-    readable = lookup_join(archives, exceptions, "archive_path", "left", even_rows=True).where("is_broken IS NULL")
-    file_path = extraction_path("archive_path", "member_name").alias("file_path")
-    return extract_members(readable, verified=True).select(file_path, "archive_path", "file_bytes")
+    return first_row_within(_members(rows), ["file_path"], ["archive_path", F.desc("member_no")])
 
 
-def broken_archives(contents: DataFrame) -> DataFrame:
+def broken_archives(rows: DataFrame) -> DataFrame:
     """The ``archive_path`` of each archive that cannot be unpacked."""
-    return contents.where(F.col("members").isNull()).select("archive_path")
+    return _listings(rows).where(F.col("members").isNull()).select("archive_path")
 
 
-def with_outcomes(selected: DataFrame, contents: DataFrame) -> DataFrame:
+def with_outcomes(selected: DataFrame, rows: DataFrame) -> DataFrame:
     """Add to each selected ``archive_path`` its ``status``: pending if it has not landed, broken or unpacked.
 
     An unpacked one also gets its ``member_count`` and their ``unpacked_bytes``.
     """
-    outcomes = contents.select(
+    unpacked_bytes = F.aggregate("members.size_bytes", F.lit(0).cast("bigint"), lambda total, size: total + size)
+    outcomes = _listings(rows).select(
         "archive_path",
         F.when(F.col("members").isNull(), "broken").otherwise("unpacked").alias("status"),
         F.array_size("members").alias("member_count"),
-        F.aggregate("members.size", F.lit(0).cast("bigint"), lambda total, size: total + size).alias("unpacked_bytes"),
+        unpacked_bytes.alias("unpacked_bytes"),
     )
     return lookup_join(selected, outcomes, "archive_path", "left").fillna({"status": "pending"})
 
 
-def fingerprints(files: DataFrame) -> DataFrame:
-    """Replace ``file_bytes`` by their ``size_bytes`` and ``sha256``."""
-    size = F.octet_length("file_bytes").cast("bigint")
-    return files.withColumns({"size_bytes": size, "sha256": F.sha2("file_bytes", 256)}).drop("file_bytes")
+def _listings(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("member_no").isNull()).select("archive_path", "members")
 
 
-def _losing_members(contents: DataFrame) -> DataFrame:
-    """The archives that lose a path to another member, with the numbers of the members to be ``skipped``."""
-    members = contents.select("archive_path", F.inline("members")).select(
-        "archive_path", "member_no", extraction_path("archive_path", "member_name").alias("file_path")
-    )
-    winners = first_row_within(members, ["file_path"], ["archive_path", F.desc("member_no")])
-    losers = members.join(winners, ["archive_path", "member_no"], "left_anti")
-    return losers.groupBy("archive_path").agg(F.collect_list("member_no").alias("skipped"))
+def _members(rows: DataFrame) -> DataFrame:
+    file_path = extraction_path("archive_path", "member_name").alias("file_path")
+    members = _listings(rows).select("archive_path", F.inline("members"))
+    return members.select(file_path, *_MEMBER, "size_bytes", "sha256")

@@ -1,37 +1,29 @@
 """Jobs over downloaded archives. A broken archive is reported and never stops a job."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.distributed.joins import lookup_join
 from quarterbook.operators import discovery, unpacking
+from quarterbook.operators.unpacking import Unpacked
 from quarterbook.plans.discovery import discover_latest_archives
 from quarterbook.sinks.output import OutputFolder
-from quarterbook.sources.archives import archive_lines, list_members
+from quarterbook.sources.archives import archive_lines
 from quarterbook.sources.tables import read_table
 
 
-class Unpacked(NamedTuple):
-    """What unpacking has stored."""
-
-    contents: DataFrame
-    """Each ``archive_path`` with its ``members``, null if it is broken."""
-
-    files: DataFrame
-    """Each ``file_path`` with its ``file_bytes`` and the ``archive_path`` that they came from."""
-
-
 def expand_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw text lines inside all archives, for looking into filings without unpacking them."""
     return archive_lines(read_table(spark, data_dir, "filing_archives"))
 
 
 def unpack_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unpack every archive into the ``unpacked`` table, and return the size and hash of each stored file."""
-    unpacked = store_unpacked(read_table(spark, data_dir, "filing_archives"), OutputFolder(spark, output_dir))
-    return unpacking.fingerprints(unpacked.files)
+    """Unpack every archive, and return the size and hash of each file.
+
+    The table ``unpacked_files`` names the member that lies at each path, and ``unpacked`` holds the members' blocks.
+    """
+    output = OutputFolder(spark, output_dir)
+    return store_unpacked(read_table(spark, data_dir, "filing_archives"), output).files.drop("member_no")
 
 
 def acquire_latest_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,7 +32,7 @@ def acquire_latest_archives(spark: SparkSession, data_dir: str, output_dir: str
     Nothing is fetched here: ``reports/pending_archives`` is the work list for whatever does the downloading.
     """
     selected, unpacked = store_latest(data_dir, OutputFolder(spark, output_dir))
-    return unpacking.with_outcomes(selected, unpacked.contents).select(
+    return unpacking.with_outcomes(selected, unpacked.rows).select(
         "start_url", "rank", "archive_path", "status", "member_count", "unpacked_bytes"
     )
 
@@ -57,7 +49,8 @@ def store_latest(data_dir: str, output: OutputFolder) -> tuple[DataFrame, Unpack
 
 def store_unpacked(archives: DataFrame, output: OutputFolder) -> Unpacked:
     """Store the contents of each archive and the files that they yield, and report the broken archives."""
-    contents = output.write_table("archive_contents", list_members(archives), counts={"archives": F.count("*")})
-    output.report_rows("broken_archives", unpacking.broken_archives(contents))
-    files = unpacking.unpack(archives, contents)
-    return Unpacked(contents, output.write_table("unpacked", files, counts={"extracted_files": F.count("*")}))
+    counts = {"archives": F.count_if(F.col("member_no").isNull())}
+    rows = output.write_table("unpacked", unpacking.unpack(archives), counts=counts)
+    files = output.write_table("unpacked_files", unpacking.winners(rows), counts={"extracted_files": F.count("*")})
+    output.report_rows("broken_archives", unpacking.broken_archives(rows))
+    return Unpacked(rows, files)

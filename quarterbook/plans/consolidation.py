@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.distributed.workspace import materialize
 from quarterbook.operators import ledger
 from quarterbook.operators.ledger import EXPENSE_KEYWORDS
 from quarterbook.sinks.output import OutputFolder
@@ -25,8 +26,9 @@ def resolve_filing_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_filing_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All accounting lines of the extracted filings in one schema, each traceable to its file and record."""
     files = filings.extracted_files(read_table(spark, data_dir, "filing_files"))
-    OutputFolder(spark, output_dir).report_rows("skipped_files", filings.unusable_files(files))
-    return filings.filing_records(files)
+    scanned = materialize(filings.scan_filings(files))
+    OutputFolder(spark, output_dir).report_rows("skipped_files", filings.unusable_files(scanned))
+    return filings.filing_records(scanned)
 
 
 def consolidate_expense_files(

@@ -25,7 +25,7 @@ def archives_to_company_statistics(
 ) -> DataFrame:
     """Company statistics from all downloaded archives and the newest raw registry, storing each stage."""
     output = OutputFolder(spark, output_dir)
-    files = store_unpacked(read_table(spark, data_dir, "filing_archives"), output).files
+    files = store_unpacked(read_table(spark, data_dir, "filing_archives"), output).blocks()
     registry = parse_registry(read_newest_download(spark, data_dir), output, registry_encoding)
     validated = store_validated(_validated_lines(files, registry, output, decimal_comma), output)
     return store_company_statistics(Expenses(validated), output)
@@ -43,7 +43,7 @@ def refresh_reports_from_listings(
     output = OutputFolder(spark, output_dir)
     _, unpacked = store_latest(data_dir, output)
     registry = parse_registry(read_newest_download(spark, data_dir), output, registry_encoding)
-    validated = _validated_lines(unpacked.files, registry, output, decimal_comma)
+    validated = _validated_lines(unpacked.blocks(), registry, output, decimal_comma)
 
     warehouse = Warehouse(output, database)
     expenses = Expenses(warehouse.replace("expenses", validated))

@@ -49,5 +49,6 @@ def read_newest_download(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_registry(files: DataFrame, output: OutputFolder, encoding: str) -> DataFrame:
     """The registrations in raw registry files, parsed once. Files that lack a column are reported."""
-    output.report_rows("skipped_registry_files", registry_files.skipped_registry_files(files, encoding))
-    return materialize(registry_files.registrations_by_header(files, encoding))
+    scanned = materialize(registry_files.scan_registry_files(files, encoding))
+    output.report_rows("skipped_registry_files", registry_files.skipped_files_in(scanned))
+    return registry_files.registrations_in(scanned)

@@ -2,41 +2,67 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.distributed.files import exists
-from quarterbook.incremental.unseen import unseen_rows
+from quarterbook.distributed.numbering import first_row_within
+from quarterbook.distributed.workspace import materialize
+from quarterbook.functions.paths import is_extracted
 from quarterbook.sinks.output import PARQUET_OF_FILES
-from quarterbook.sources import filings, landing
-from quarterbook.sources.tables import read_table, table_path
-
-_KEYS = {"filing_archives": "archive_path", "filing_files": "file_path", "registry_files": "file_id"}
+from quarterbook.sources.landing import list_files, with_file_bytes
+from quarterbook.sources.tables import SCHEMAS, read_table, replaced_rows, replaced_rows_path, table_path
 
 
 def import_landing_folder(
     spark: SparkSession, data_dir: str, landing_dir: str, registry_dir: str | None = None
 ) -> DataFrame:
-    """Add the new files of a landing folder to the input tables under ``data_dir``, and count the files in each.
+    """Bring the input tables under ``data_dir`` up to date with a landing folder, and count the files in each.
 
-    The tables are ``filing_archives``, ``filing_files`` and, with ``registry_dir``, ``registry_files``. A file that
-    is already there is left as it is, so streams and incremental jobs see each one once.
+    The tables are ``filing_archives``, ``filing_files`` and, with ``registry_dir``, ``registry_files``. Only files
+    that are new, or whose size or time of change differs, are read. Such a file replaces the earlier one at its path,
+    except that a registry file of another day belongs to another download.
     """
-    landed = {
-        "filing_archives": landing.landed_archives(spark, landing_dir),
-        "filing_files": filings.extracted_files(landing.landed_files(spark, landing_dir)),
+    path, changed_at, content = F.col("file_path"), F.col("modified_at"), F.col("file_bytes")
+    landed = list_files(spark, landing_dir)
+    archive = {"archive_path": path, "downloaded_at": changed_at, "zip_bytes": content}
+    imports = {
+        "filing_archives": (landed.where(path.endswith(".zip")), landing_dir, archive),
+        "filing_files": (landed.where(is_extracted(path)), landing_dir, {"file_path": path, "file_bytes": content}),
     }
     if registry_dir:
-        landed["registry_files"] = landing.landed_registry_files(spark, registry_dir)
+        day = changed_at.cast("date")
+        download = {"file_id": F.xxhash64(path, day), "downloaded_on": day, "file_bytes": content}
+        imports["registry_files"] = list_files(spark, registry_dir), registry_dir, download
     sizes = []
-    for table, files in landed.items():
-        _append_new(files, data_dir, table)
+    for table, source in imports.items():
+        _import(*source, data_dir, table)
         sizes.append(read_table(spark, data_dir, table).agg(F.lit(table).alias("table"), F.count("*").alias("files")))
     return reduce(DataFrame.union, sizes)
 
 
-def _append_new(files: DataFrame, data_dir: str, table: str) -> None:
-    spark, path = files.sparkSession, table_path(data_dir, table)
-    new_files = unseen_rows(files, read_table(spark, data_dir, table), _KEYS[table]) if exists(spark, path) else files
-    if new_files is not None:
-        new_files.write.mode("append").options(**PARQUET_OF_FILES).parquet(path)
+def _import(listed: DataFrame, folder: str, columns: dict[str, Column], data_dir: str, table: str) -> None:
+    """Append the changed files, and then note the rows that they replace. The first column is the table's key.
+
+    The notes follow from the table alone, so the next run makes up for a stop between the two steps.
+    """
+    spark, path, key = listed.sparkSession, table_path(data_dir, table), next(iter(columns))
+    stamp, is_new_table = [key, "modified_at", "size_bytes"], not exists(spark, path)
+
+    def versions() -> tuple[DataFrame, DataFrame]:
+        schema = f"{SCHEMAS[table].split(',')[0]}, modified_at timestamp_ntz, size_bytes bigint"
+        stored = spark.read.schema(schema).parquet(path)
+        stored = stored.select(*stamp, "_metadata.file_name", "_metadata.file_modification_time")
+        return stored, first_row_within(stored, [key], [F.desc("file_modification_time"), F.desc("modified_at")])
+
+    if not is_new_table:
+        listed = materialize(listed.withColumn(key, columns[key]).join(versions()[1], stamp, "left_anti"))
+    if is_new_table or not listed.isEmpty():
+        named = [value.alias(name) for name, value in columns.items()]
+        rows = with_file_bytes(listed, folder).select(*named, "modified_at", "size_bytes")
+        rows.write.mode("append").options(**PARQUET_OF_FILES).parquet(path)
+    if not is_new_table:
+        stored, current = (rows.select(key, "file_name") for rows in versions())
+        unnoted = materialize(stored.subtract(current.union(replaced_rows(spark, data_dir, table))))
+        if not unnoted.isEmpty():
+            unnoted.write.mode("append").parquet(replaced_rows_path(data_dir, table))

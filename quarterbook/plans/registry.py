@@ -17,9 +17,7 @@ def read_registry_files(
 ) -> DataFrame:
     """The registrations in every raw download, read by column name, each traceable to its file and record."""
     files = read_table(spark, data_dir, "registry_files")
-    skipped = registry_files.skipped_registry_files(files, registry_encoding)
-    OutputFolder(spark, output_dir).report_rows("skipped_registry_files", skipped)
-    return registry_files.registrations_by_header(files, registry_encoding).drop("trade_name")
+    return parse_registry(files, OutputFolder(spark, output_dir), registry_encoding).drop("trade_name")
 
 
 def validate_registry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """The contents of downloaded ZIP archives (``archive_path``, ``zip_bytes``).
 
-Spark has no ZIP codec, so tasks inflate the members in Python; everything after that is built-in. An archive is
-broken if its bytes are no readable ZIP or any member fails its checksum. A member's ``member_no`` is its place
+Spark has no ZIP codec, so tasks inflate the members in Python, block by block: a member may have any size. An archive
+is broken if its bytes are no readable ZIP or any member fails its checksum. A member's ``member_no`` is its place
 among all entries, from 1, but folder entries are no members.
 """
 
+import codecs
+import hashlib
 import io
 import lzma
 import struct
@@ -20,19 +22,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quarterbook.distributed.sizing import LARGEST_VALUE_BYTES, explode_evenly
-from quarterbook.functions.paths import is_text_file
-from quarterbook.functions.text import decode_utf8
+from quarterbook.distributed.sizing import spread_blocks
+from quarterbook.functions.paths import TEXT_EXTENSIONS
+from quarterbook.sources.blocks import (
+    BLOCK_BYTES,
+    BLOCK_FIELDS,
+    DELIMITED,
+    LINES,
+    OPAQUE,
+    Grammar,
+    block_text,
+    cut_blocks,
+    in_batches,
+)
 
 # Tasks receive this module's functions by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Unpacked members are handed back to Spark whenever this many bytes have gathered.
-BATCH_BYTES = 16 << 20
-
 _MEMBER = {"member_no": pa.int32(), "member_name": pa.string()}
-_LISTED = pa.schema({"archive_path": pa.string(), "members": pa.list_(pa.struct({**_MEMBER, "size": pa.int64()}))})
-_EXTRACTED = pa.schema({"archive_path": pa.string(), **_MEMBER, "file_bytes": pa.binary()})
+_MEMBERS = pa.list_(pa.struct({**_MEMBER, "size_bytes": pa.int64(), "sha256": pa.string()}))
+_OPENED = pa.schema({"archive_path": pa.string(), "members": _MEMBERS, **_MEMBER, **BLOCK_FIELDS})
 
 # What zipfile raises for damaged, encrypted or unsupported archives.
 _UNREADABLE = (
@@ -48,20 +57,21 @@ _UNREADABLE = (
 )
 
 
-def list_members(archives: DataFrame) -> DataFrame:
-    """Each ``archive_path`` with the number, name and ``size`` of its ``members``; null if the archive is broken."""
-    return archives.select("archive_path", "zip_bytes").mapInArrow(_list, from_arrow_schema(_LISTED))
+def open_archives(archives: DataFrame, text: Grammar = DELIMITED, other: Grammar | None = OPAQUE) -> DataFrame:
+    """In one pass over the archives, a row that lists each, and the blocks of the members of those that are sound.
 
+    The listing has no ``member_no``. Its ``members`` are their number, name, ``size_bytes`` and ``sha256``, or null
+    if the archive is broken. Members named ``.csv`` or ``.txt`` are cut by the grammar ``text``, the rest by
+    ``other``; without that they are only listed.
+    """
 
-def extract_members(archives: DataFrame, verified: bool = False) -> DataFrame:
-    """The ``file_bytes`` of each member, but for those whose numbers an archive has in a column ``skipped``.
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for archive in batch.to_struct_array():
+                yield from _archive_rows(**archive.as_py(), text=text, other=other)
 
-    A broken archive gives one row with nothing but its path. Set ``verified`` if there can be none, to save
-    inflating every archive a first time just for its checksums.
-    """
-    skipped = F.col("skipped") if "skipped" in archives.columns else F.lit(None).cast("array<int>")
-    work = archives.select("archive_path", "zip_bytes", skipped.alias("skipped"))
-    return work.mapInArrow(partial(_extract, verified=verified), from_arrow_schema(_EXTRACTED))
+    work = archives.select("archive_path", "zip_bytes")
+    return work.mapInArrow(lambda batches: in_batches(rows(batches), _OPENED), from_arrow_schema(_OPENED))
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
@@ -69,67 +79,50 @@ def archive_lines(archives: DataFrame) -> DataFrame:
 
     A broken archive and a member that is not UTF-8 each give one row with an ``error`` in place of lines.
     """
-    broken = F.col("member_no").isNull()
-    error = F.when(broken, "broken_archive").when(F.col("text").isNull(), "not_utf8")
-    members = (
-        extract_members(archives)
-        .where(broken | is_text_file("member_name"))
-        .withColumn("text", decode_utf8("file_bytes"))
-        .withColumn("error", error)
-    )
-    lines = F.regexp_extract_all("text", F.lit(r"(?!\z)((?:[^\r\n]+|\r(?!\n))*+)(?:\r?\n|\z)"), 1)
+    broken = F.col("member_no").isNull() & F.col("members").isNull()
+    error = F.when(broken, "broken_archive").when(~F.col("is_utf8") & (F.col("block_no") == 0), "not_utf8")
     member = ["archive_path", "member_no", "member_name"]
+    blocks = open_archives(archives, LINES, None).where(F.col("is_utf8") | error.isNotNull())
+    blocks = blocks.select(*member, "records_before", block_text().alias("text"), error.alias("error"))
+    lines = F.regexp_extract_all("text", F.lit(r"(?!\z)((?:[^\r\n]+|\r(?!\n))*+)(?:\r?\n|\z)"), 1)
     return (
-        explode_evenly(members, [*member, "error"], lines, "line_text", "line_no")
-        .where(F.col("line_no").isNotNull() | F.col("error").isNotNull())
-        .select(*member, "line_no", "line_text", "error")
+        spread_blocks(blocks, *member, "records_before")
+        .select("*", F.posexplode_outer(lines).alias("index", "line_text"))
+        .where(F.col("index").isNotNull() | F.col("error").isNotNull())
+        .select(*member, (F.col("records_before") + F.col("index") + 1).alias("line_no"), "line_text", "error")
     )
 
 
-def _list(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        members = [_verified_members(data.as_py()) for data in batch["zip_bytes"]]
-        yield pa.RecordBatch.from_pydict({"archive_path": batch["archive_path"], "members": members}, _LISTED)
-
-
-def _verified_members(data: bytes) -> list[tuple[int, str, int]] | None:
-    """Inflate every entry piece by piece, which tests its checksum. ``None`` if the archive is broken."""
-    members = []
+def _archive_rows(archive_path: str, zip_bytes: bytes, text: Grammar, other: Grammar | None) -> Iterator[dict]:
     try:
-        archive = zipfile.ZipFile(io.BytesIO(data))
-        for member_no, entry in enumerate(archive.infolist(), start=1):
-            with archive.open(entry) as content:
-                size = sum(map(len, iter(partial(content.read, BATCH_BYTES), b"")))
-            if not entry.is_dir():
-                members.append((member_no, entry.filename, size))
+        archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
+        entries = dict(enumerate(archive.infolist(), start=1))
+        checked = [{"member_no": number, **_check(archive, entry)} for number, entry in entries.items()]
     except _UNREADABLE:
-        return None
-    return members
-
-
-def _extract(batches: Iterable[pa.RecordBatch], verified: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, gathered = [], 0
-        for archive in batch.to_struct_array():
-            for row in _member_rows(**archive.as_py(), verified=verified):
-                rows.append(row)
-                gathered += len(row.get("file_bytes", b""))
-                if gathered >= BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _EXTRACTED)
-                    rows, gathered = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _EXTRACTED)
-
-
-def _member_rows(archive_path: str, zip_bytes: bytes, skipped: list[int] | None, verified: bool) -> Iterator[dict]:
-    if not verified and _verified_members(zip_bytes) is None:
         yield {"archive_path": archive_path}
         return
-    archive, unwanted = zipfile.ZipFile(io.BytesIO(zip_bytes)), set(skipped or ())
-    for member_no, entry in enumerate(archive.infolist(), start=1):
-        if entry.is_dir() or member_no in unwanted:
-            continue
-        with archive.open(entry) as content:
-            data = content.read(LARGEST_VALUE_BYTES)
-        if len(data) == LARGEST_VALUE_BYTES:
-            raise ValueError(f"{entry.filename} in {archive_path} is too large to be one row")
-        yield {"archive_path": archive_path, "member_no": member_no, "member_name": entry.filename, "file_bytes": data}
+    members = [member for member in checked if not entries[member["member_no"]].is_dir()]
+    yield {"archive_path": archive_path, "members": members}
+    for member in members:
+        if grammar := text if member["member_name"].lower().endswith(TEXT_EXTENSIONS) else other:
+            for block in cut_blocks(_pieces(archive, entries[member["member_no"]]), grammar):
+                yield {"archive_path": archive_path, **member, **block}
+
+
+def _check(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> dict:
+    """Inflate the entry without keeping it, which tests its checksum, and describe it on the way."""
+    size, digest, decoder, is_utf8 = 0, hashlib.sha256(), codecs.getincrementaldecoder("utf-8")(), True
+    for piece in _pieces(archive, entry):
+        size += len(piece)
+        digest.update(piece)
+        try:
+            decoder.decode(piece if is_utf8 else b"")
+        except UnicodeDecodeError:
+            is_utf8 = False
+    is_utf8 = is_utf8 and not decoder.buffer
+    return {"member_name": entry.filename, "size_bytes": size, "sha256": digest.hexdigest(), "is_utf8": is_utf8}
+
+
+def _pieces(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes]:
+    with archive.open(entry) as content:
+        yield from iter(partial(content.read, BLOCK_BYTES), b"")

@@ -1,4 +1,4 @@
-"""Accounting lines from raw filing files (``file_path``, ``file_bytes``), each read by its own header."""
+"""Accounting lines from raw filing files (``file_path`` with ``file_bytes`` or blocks), each by its own header."""
 
 from functools import reduce
 from operator import or_
@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.columns import PERIOD
-from quarterbook.distributed.filters import filter_here
-from quarterbook.distributed.sizing import explode_evenly
+from quarterbook.distributed.sizing import spread_blocks
 from quarterbook.functions import paths
-from quarterbook.functions.delimited import fields_of, header_of, records_of, value_at
-from quarterbook.functions.text import decode_utf8
+from quarterbook.functions.delimited import fields_of, records_of, value_at
+from quarterbook.sources.blocks import block_text, file_blocks, header_text
 
 # The text that an upper-cased header must contain for its column to supply each value.
 HEADER_MARKERS = {
@@ -45,13 +44,7 @@ def filing_layouts(files: DataFrame) -> DataFrame:
     Of several matching headers the last counts, and accents are not folded. The status is ``usable`` or the
     first reason against it: ``unsupported`` (by extension), ``not_utf8`` or ``missing_columns``.
     """
-    return _with_layout(files).select(*_LAYOUT)
-
-
-def unusable_files(files: DataFrame) -> DataFrame:
-    """The ``file_path`` of each file that cannot be read, with the ``reason``."""
-    unusable = filter_here(filing_layouts(files), F.col("status") != USABLE)
-    return unusable.select("file_path", F.col("status").alias("reason"))
+    return _with_layout(file_blocks(files, "file_path").where(F.col("block_no") == 0)).select(*_LAYOUT)
 
 
 def scan_filings(files: DataFrame) -> DataFrame:
@@ -60,9 +53,14 @@ def scan_filings(files: DataFrame) -> DataFrame:
     Rows carry the path, status, year and period of their file and their ``record_no`` from 1. Every file, usable
     or not, also gives one row without ``record_no`` or values, so all can be accounted for without a second read.
     """
-    records = F.when(F.col("status") == USABLE, records_of("text"))
-    dated = _with_layout(files).withColumns(paths.period_columns("file_path"))
-    numbered = explode_evenly(dated, [*_LAYOUT, *PERIOD], records, "record", "position")
+    blocks = _with_layout(spread_blocks(file_blocks(files, "file_path"), "file_path", "block_no"))
+    records = F.when(F.col("status") == USABLE, records_of(block_text()))
+    numbered = (
+        blocks.withColumns(paths.period_columns("file_path"))
+        .select(*_LAYOUT, *PERIOD, "block_no", "records_before", F.posexplode_outer(records).alias("index", "record"))
+        .where(F.col("index").isNotNull() | (F.col("block_no") == 0))
+        .withColumn("position", F.col("records_before") + F.col("index") + 1)
+    )
     # The header stays behind as the row that stands for its file.
     is_data = F.col("position") > 1
     return numbered.withColumn("fields", F.when(is_data, fields_of("record"))).select(
@@ -76,27 +74,28 @@ def scan_filings(files: DataFrame) -> DataFrame:
     )
 
 
-def filing_records(files: DataFrame) -> DataFrame:
-    """The records of all usable files in one schema, with the ``file_path`` and ``record_no`` of each."""
-    return scan_filings(files).where(F.col("record_no").isNotNull()).drop("status", *PERIOD)
+def filing_records(scanned: DataFrame) -> DataFrame:
+    """Of the rows of ``scan_filings``, the records, with the ``file_path`` and ``record_no`` of each."""
+    return scanned.where(F.col("record_no").isNotNull()).drop("status", *PERIOD)
 
 
-def _with_layout(files: DataFrame) -> DataFrame:
+def unusable_files(scanned: DataFrame) -> DataFrame:
+    """Of the rows of ``scan_filings``, the ``file_path`` of each file that cannot be read, with the ``reason``."""
+    return scanned.where(F.col("status") != USABLE).select("file_path", F.col("status").alias("reason"))
+
+
+def _with_layout(blocks: DataFrame) -> DataFrame:
     supported = paths.is_text_file("file_path")
     positions = {f"{value}_at": _last_match(markers) for value, markers in HEADER_MARKERS.items()}
     incomplete = reduce(or_, (F.col(position).isNull() for position in positions))
     status = (
         F.when(~supported, "unsupported")
-        .when(F.col("text").isNull(), "not_utf8")
+        .when(~F.col("is_utf8"), "not_utf8")
         .when(incomplete, "missing_columns")
         .otherwise(USABLE)
     )
-    return (
-        files.select("file_path", F.when(supported, decode_utf8("file_bytes")).alias("text"))
-        .withColumn("header", header_of("text"))
-        .withColumns(positions)
-        .withColumn("status", status)
-    )
+    header = fields_of(F.when(supported, header_text()))
+    return blocks.withColumn("header", header).withColumns(positions).withColumn("status", status)
 
 
 def _last_match(markers: tuple[str, ...]) -> Column:

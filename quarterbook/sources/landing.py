@@ -1,40 +1,81 @@
-"""Raw files in a landing folder, read into the shapes of the input tables.
+"""Raw files in a landing folder, on any storage that PyArrow can reach.
 
-Each file becomes one row, which Spark limits to 2 GiB. Spark passes over empty files and over names that
-start with ``_`` or ``.``.
+Spark's file sources pass over empty files and over names that start with ``_`` or ``.``, so tasks list and read the
+folder themselves. Each file becomes one row, which Spark limits to 2 GiB.
 """
 
+import sys
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from quarterbook.distributed.files import exists, qualified
+from quarterbook.distributed.sizing import shuffle_partitions
+from quarterbook.distributed.workspace import materialize
+from quarterbook.sources.blocks import in_batches
+
+# Tasks receive this module's functions by value, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-from quarterbook.distributed.files import qualified
+_FILE = {"file_path": pa.string(), "modified_at": pa.timestamp("us"), "size_bytes": pa.int64()}
+_LISTED = pa.schema({**_FILE, "is_folder": pa.bool_()})
+_READ = pa.schema({**_FILE, "content": pa.binary()})
 
 
-def landed_files(spark: SparkSession, landing_dir: str, name_pattern: str = "*") -> DataFrame:
-    """The files at any depth whose name matches the glob pattern, in the shape of ``filing_files``.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path``, ``modified_at`` and ``size_bytes`` of the files at any depth, whatever their name or size.
 
-    Paths are relative to the landing folder, so a folder above it cannot pass for a year.
+    Paths are relative to the folder, so a folder above it cannot pass for a year. Each level is listed by one job.
     """
-    root = qualified(spark, landing_dir).rstrip("/") + "/"
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return reader.load(landing_dir).select(
-        F.substr("path", F.lit(len(root) + 1)).alias("file_path"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"No landing folder at {folder}")
+    root = qualified(spark, folder)
 
+    def children(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        system, base = _resolve(root)
+        for parent in (parent for batch in batches for parent in batch["parent"].to_pylist()):
+            for entry in system.get_file_info(FileSelector(f"{base}/{parent}")):
+                facts = (entry.mtime_ns or 0) // 1000, entry.size, entry.type == FileType.Directory
+                yield dict(zip(_LISTED.names, (parent + entry.base_name, *facts)))
 
-def landed_archives(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The ``.zip`` files at any depth, in the shape of ``filing_archives``."""
-    return landed_files(spark, landing_dir, "*.zip").toDF("archive_path", "downloaded_at", "zip_bytes")
+    schema = from_arrow_schema(_LISTED, prefer_timestamp_ntz=True)
+    parents, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("parent")), []
+    while True:
+        listed = materialize(parents.mapInArrow(lambda batches: in_batches(children(batches), _LISTED), schema))
+        levels.append(listed.where(~F.col("is_folder")).drop("is_folder"))
+        parents = listed.where("is_folder").select(F.concat("file_path", F.lit("/")).alias("parent"))
+        if parents.isEmpty():
+            return reduce(DataFrame.union, levels)
+        parents = parents.repartition(shuffle_partitions(spark), "parent")
 
 
-def landed_registry_files(spark: SparkSession, registry_dir: str) -> DataFrame:
-    """The files at any depth in the shape of ``registry_files``, each dated by the day it was last changed.
+def with_file_bytes(listed: DataFrame, folder: str) -> DataFrame:
+    """Add ``file_bytes`` to some rows of ``list_files``. No other file is opened."""
+    spark = listed.sparkSession
+    root = qualified(spark, folder)
 
-    A file that is downloaded to the same path on another day gets another ``file_id``.
-    """
-    day = F.col("modified_at").cast("date")
-    return landed_files(spark, registry_dir).select(
-        F.xxhash64("file_path", day).alias("file_id"), day.alias("downloaded_on"), "file_bytes"
-    )
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        system, base = _resolve(root)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with system.open_input_file(f"{base}/{row['file_path']}") as file:
+                yield {**row, "content": file.read()}
+
+    schema = from_arrow_schema(_READ, prefer_timestamp_ntz=True)
+    spread = listed.select(*_FILE).repartition(shuffle_partitions(spark), "file_path")
+    return spread.mapInArrow(lambda batches: in_batches(read(batches), _READ), schema).toDF(*_FILE, "file_bytes")
+
+
+def landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """All files at any depth, in the shape of ``filing_files``."""
+    return with_file_bytes(list_files(spark, landing_dir), landing_dir).drop("size_bytes")
+
+
+def _resolve(location: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe="/:@"))

@@ -3,17 +3,14 @@
 The files of one day form one download. Every value stays text, so ids keep their leading zeros.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.columns import COMPANY_DETAILS
-from quarterbook.distributed.filters import filter_here
-from quarterbook.distributed.sizing import explode_evenly
-from quarterbook.functions.delimited import fields_of, header_of, records_of, value_at
-from quarterbook.functions.text import decode_utf8, strip
+from quarterbook.distributed.sizing import spread_blocks
+from quarterbook.functions.delimited import fields_of, records_of, value_at
+from quarterbook.functions.text import empty_to_null, strip
+from quarterbook.sources.blocks import block_text, file_blocks, header_text
 
 LATIN_1 = "ISO-8859-1"
 
@@ -46,46 +43,58 @@ def registrations_by_header(files: DataFrame, encoding: str = LATIN_1) -> DataFr
     Column order is free, and of equal headers the first counts. Files that lack a required column are
     skipped. ``reg_id`` is stripped; the other values are unchanged.
     """
-    complete = reduce(and_, (F.col(f"{column}_at") > 0 for column in REQUIRED))
-    laid_out = _with_positions(files, encoding).withColumn("text", F.when(complete, F.col("text")))
-    values = [value_at("fields", f"{column}_at").alias(column) for column in HEADERS]
-    records = _data_records(laid_out).select("file_id", "record_no", "downloaded_on", *values)
-    return records.withColumn("reg_id", strip("reg_id"))
+    return registrations_in(scan_registry_files(files, encoding))
 
 
 def registrations_by_position(files: DataFrame, encoding: str = LATIN_1) -> DataFrame:
     """One row per record with the columns of ``POSITIONS``, whatever the header of the file says."""
     values = [value_at("fields", F.lit(position)).alias(column) for column, position in POSITIONS.items()]
-    return _data_records(_with_text(files, encoding)).select(*values)
+    return _with_records(_decoded_blocks(files, encoding)).where(F.col("record_no") > 0).select(*values)
+
 
+def scan_registry_files(files: DataFrame, encoding: str = LATIN_1) -> DataFrame:
+    """The rows of ``registrations_by_header`` and, in the same pass, one with ``missing_headers`` per skipped file."""
 
-def skipped_registry_files(files: DataFrame, encoding: str = LATIN_1) -> DataFrame:
-    """The files that ``registrations_by_header`` skips, with their ``missing_headers``."""
-    missing = [F.when(F.col(f"{column}_at") == 0, HEADERS[column]) for column in REQUIRED]
-    checked = _with_positions(files, encoding).select(
-        "file_id", "downloaded_on", F.concat_ws(" ", *missing).alias("missing_headers")
+    def position(header):
+        return F.array_min(F.transform("header", lambda name, index: F.when(name == header, index + 1)))
+
+    missing = [F.when(F.col(f"{column}_at").isNull(), HEADERS[column]) for column in REQUIRED]
+    blocks = (
+        _decoded_blocks(files, encoding)
+        .withColumns({f"{column}_at": position(header) for column, header in HEADERS.items()})
+        .withColumn("missing_headers", empty_to_null(F.concat_ws(" ", *missing)))
+        .withColumn("text", F.when(F.col("missing_headers").isNull(), F.col("text")))
+    )
+    values = [value_at("fields", f"{column}_at").alias(column) for column in HEADERS]
+    return (
+        _with_records(blocks)
+        .where(F.coalesce(F.col("record_no") > 0, F.col("block_no") == 0))
+        .select("file_id", "record_no", "downloaded_on", *values, "missing_headers")
+        .withColumn("reg_id", strip("reg_id"))
     )
-    return filter_here(checked, F.col("missing_headers") != "")
 
 
-def _with_text(files: DataFrame, encoding: str) -> DataFrame:
-    """A file that is not valid UTF-8, where that is asked for, reads as empty and so lacks every column."""
-    text = decode_utf8("file_bytes") if encoding.upper() == "UTF-8" else F.decode("file_bytes", encoding)
-    return files.select("file_id", "downloaded_on", F.coalesce(text, F.lit("")).alias("text"))
+def registrations_in(scanned: DataFrame) -> DataFrame:
+    """Of the rows of ``scan_registry_files``, the registrations."""
+    return scanned.where(F.col("record_no").isNotNull()).drop("missing_headers")
 
 
-def _with_positions(files: DataFrame, encoding: str) -> DataFrame:
-    positions = {
-        f"{column}_at": F.array_position("header", header).cast("int") for column, header in HEADERS.items()
-    }
-    headed = _with_text(files, encoding).withColumn("header", header_of("text"))
-    return headed.withColumns(positions).drop("header")
+def skipped_files_in(scanned: DataFrame) -> DataFrame:
+    """Of the rows of ``scan_registry_files``, the skipped files with their ``missing_headers``."""
+    return scanned.where(F.col("record_no").isNull()).select("file_id", "downloaded_on", "missing_headers")
 
 
-def _data_records(files: DataFrame) -> DataFrame:
-    keep = [column for column in files.columns if column != "text"]
-    return (
-        explode_evenly(files, keep, records_of("text"), "record", "position")
-        .where(F.col("position") > 1)
-        .select(*keep, (F.col("position") - 1).alias("record_no"), fields_of("record").alias("fields"))
-    )
+def _decoded_blocks(files: DataFrame, encoding: str) -> DataFrame:
+    """A file that is not valid UTF-8, where that is asked for, has no text and so lacks every column."""
+    if encoding.upper() == "UTF-8":
+        text, header = block_text(), header_text()
+    else:
+        text, header = F.decode("content", encoding), F.decode("header", encoding)
+    blocks = spread_blocks(file_blocks(files, "file_id", "downloaded_on"), "file_id", "block_no")
+    return blocks.withColumns({"text": text, "header": fields_of(header)})
+
+
+def _with_records(blocks: DataFrame) -> DataFrame:
+    """One row per record with its ``fields``; the header has ``record_no`` 0. A block without any gives one null row."""
+    records = blocks.select("*", F.posexplode_outer(records_of("text")).alias("index", "record"))
+    return records.withColumns({"record_no": F.col("records_before") + F.col("index"), "fields": fields_of("record")})

@@ -1,8 +1,10 @@
 """The input tables. Each is a Parquet file or folder ``<data_dir>/<name>.parquet`` with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterbook.distributed.files import exists
+from quarterbook.distributed.joins import lookup_join
 
 SCHEMAS = {
     "listing_pages": """
@@ -37,9 +39,25 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The whole input table."""
+    """The whole input table, without the rows of files that a later import has replaced."""
     _require(spark, table_path(data_dir, name))
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if not exists(spark, replaced_rows_path(data_dir, name)):
+        return rows
+    replaced = replaced_rows(spark, data_dir, name)
+    located = rows.withColumn("file_name", F.col("_metadata.file_name"))
+    return lookup_join(located, replaced, replaced.columns, "left_anti", even_rows=True).select(*rows.columns)
+
+
+def replaced_rows_path(data_dir: str, name: str) -> str:
+    """Where imports note the rows that they have replaced. The table itself only ever grows."""
+    return f"{data_dir}/{name}.replaced"
+
+
+def replaced_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The key of each replaced row, which is the table's first column, and the ``file_name`` of its Parquet file."""
+    path, schema = replaced_rows_path(data_dir, name), f"{SCHEMAS[name].split(',')[0]}, file_name string"
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

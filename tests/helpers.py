@@ -79,6 +79,14 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def joined_blocks(blocks: DataFrame) -> dict[str, bytes]:
+    """The bytes of each ``file_path``, put together from its blocks."""
+    files = {}
+    for path, _, content in sorted(blocks.select("file_path", "block_no", "content").collect()):
+        files[path] = files.get(path, b"") + content
+    return files
+
+
 def csv_rows(folder) -> list[dict]:
     """The records of the plain or gzipped CSV files in the folder, in the order of their names."""
     rows = []

@@ -3,14 +3,13 @@
 import hashlib
 import re
 
-import pyarrow.parquet as pq
-
 from quarterbook.operators.unpacking import unpack
 from quarterbook.plans import acquisition
-from quarterbook.sources.archives import extract_members, list_members
+from quarterbook.sinks.output import OutputFolder
+from quarterbook.sources.archives import open_archives
 from quarterbook.sources.tables import read_table
 from tests import brute_force
-from tests.helpers import assert_same_rows, csv_rows, plan_of, reported_counts
+from tests.helpers import assert_same_rows, csv_rows, joined_blocks, plan_of, reported_counts
 from tests.odd_tables import zipped
 
 
@@ -29,10 +28,10 @@ def test_unpack_archives(spark, data_dir, tmp_path):
 def test_unpacking_twice_stores_the_same_bytes_inside_the_extraction_folders(spark, odd_dir, tmp_path):
     expected = [(path, data) for path, (_, data) in brute_force.unpack(brute_force.archive_members(odd_dir)).items()]
     for _ in range(2):
-        acquisition.unpack_archives(spark, odd_dir, tmp_path)
-        stored = pq.read_table(tmp_path / "unpacked", columns=["file_path", "file_bytes"])
-        assert_same_rows(stored.to_pylist(), expected)
-    assert "a/2025/extraido/3T2025 revisão.csv" in stored["file_path"].to_pylist()
+        archives = read_table(spark, odd_dir, "filing_archives")
+        stored = joined_blocks(acquisition.store_unpacked(archives, OutputFolder(spark, tmp_path)).blocks())
+        assert_same_rows(stored.items(), expected)
+    assert "a/2025/extraido/3T2025 revisão.csv" in stored
 
 
 def test_acquire_latest_archives(spark, data_dir, tmp_path):
@@ -82,15 +81,16 @@ def test_no_damage_to_an_archive_fails_the_job_or_yields_wrong_bytes(spark):
         for mask in (0x01, 0x04, 0x06, 0xFF)
     ]
     archives = spark.createDataFrame(damaged, "archive_path string, zip_bytes binary")
-    is_broken = {row.archive_path: row.members is None for row in list_members(archives).collect()}
-    assert len(is_broken) == len(damaged)
-    extracted = {(is_broken[row.archive_path], row.file_bytes) for row in extract_members(archives).collect()}
-    assert extracted == {(True, None), (False, content)}
+    rows = open_archives(archives).collect()
+    is_broken = {row.archive_path: row.members is None for row in rows if row.member_no is None}
+    assert len(is_broken) == len(damaged) and set(is_broken.values()) == {True, False}
+    extracted = [(row.archive_path, row.content) for row in rows if row.member_no]
+    assert_same_rows(extracted, [(path, content) for path, broken in is_broken.items() if not broken])
 
 
-def test_inflated_bytes_are_never_shuffled(spark, odd_dir, as_if_large):
+def test_inflated_bytes_are_stored_without_a_shuffle(spark, odd_dir, as_if_large):
     archives = read_table(spark, odd_dir, "filing_archives")
-    files = unpack(archives, list_members(archives))
     expected = brute_force.unpack(brute_force.archive_members(odd_dir))
-    assert "Exchange" not in plan_of(files).partition("MapInArrow")[0]
-    assert_same_rows(files, [(path, *origin_and_bytes) for path, origin_and_bytes in expected.items()])
+    assert "Exchange" not in plan_of(unpack(archives))
+    stored = joined_blocks(acquisition.store_unpacked(archives, OutputFolder(spark)).blocks())
+    assert stored == {path: data for path, (_, data) in expected.items()}

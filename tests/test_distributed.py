@@ -11,7 +11,7 @@ from quarterbook.distributed import joins, sizing
 from quarterbook.distributed.graphs import connected_components, hop_counts
 from quarterbook.distributed.joins import lookup_join
 from quarterbook.distributed.numbering import SMALL_GROUP_ROWS, number_rows, top_rows, top_rows_within
-from quarterbook.distributed.sizing import ITEMS_PER_BLOCK, explode_evenly
+from quarterbook.distributed.sizing import spread_blocks
 from quarterbook.distributed.workspace import materialize, shared_folder
 from quarterbook.session import session_settings
 from tests.helpers import assert_same_rows, plan_of
@@ -95,22 +95,16 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
     assert "Partial" in plan_of(top).split("Exchange")[1]
 
 
-def test_a_long_array_is_numbered_in_order_and_shared_among_tasks(spark, many_partitions):
-    lengths = [40 * ITEMS_PER_BLOCK + 1, ITEMS_PER_BLOCK, 0, None]
-    arrays = spark.createDataFrame([(length,) for length in lengths], "length int")
-    items = F.when(F.col("length") == 0, F.array()).otherwise(F.sequence(F.lit(1), "length"))
-    exploded = explode_evenly(arrays, ["length"], items, "item", "number")
+def test_the_blocks_of_one_file_are_shared_among_tasks(spark, many_partitions):
+    blocks = spark.range(40, numPartitions=1).selectExpr("'one file' AS path", "id AS block_no")
+    assert largest_partition_share(spread_blocks(blocks, "path", "block_no")) < 0.35
 
-    expected = [(length, at, at) for length in lengths[:2] for at in range(1, length + 1)]
-    assert_same_rows(exploded, [*expected, (0, None, None), (None, None, None)])
-    assert largest_partition_share(exploded) < 0.35
 
-
-def test_arrays_are_not_shuffled_once_no_row_can_outweigh_the_share_of_a_core(spark, monkeypatch):
-    arrays = spark.range(1000)
-    shuffled = explode_evenly(arrays, ["id"], F.array("id", "id"), "item", "number")
+def test_blocks_are_not_shuffled_once_no_file_can_outweigh_the_share_of_a_core(spark, monkeypatch):
+    blocks = spark.range(1000)
+    shuffled = spread_blocks(blocks, "id")
     monkeypatch.setattr(sizing, "LARGEST_VALUE_BYTES", 1)
-    in_place = explode_evenly(arrays, ["id"], F.array("id", "id"), "item", "number")
+    in_place = spread_blocks(blocks, "id")
     assert "Exchange" in plan_of(shuffled) and "Exchange" not in plan_of(in_place)
     assert_same_rows(in_place, shuffled)
 

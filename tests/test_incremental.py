@@ -13,12 +13,13 @@ from quarterbook.incremental.ledger import StoredLedger
 from quarterbook.incremental.registry import StoredRegistry
 from quarterbook.incremental.restatements import RestatedLedger
 from quarterbook.plans import incremental, incremental_sql
+from quarterbook.plans.acquisition import unpack_archives
 from quarterbook.plans.landing import import_landing_folder
 from quarterbook.sources.registry_files import registrations_by_header
 from quarterbook.sources.tables import read_table
 from tests import brute_force
-from tests.helpers import assert_matches_sql, assert_same_rows, files_under, table_rows, write_tables
-from tests.odd_tables import FILING_FILES, REGISTRY, REGISTRY_FILES, download
+from tests.helpers import assert_matches_sql, assert_same_rows, files_under, reported_counts, table_rows, write_tables
+from tests.odd_tables import FILING_FILES, REGISTRY, REGISTRY_FILES, download, zipped
 
 
 def totals_per_file(data_dir) -> list[tuple]:
@@ -97,6 +98,20 @@ def test_importing_a_landing_folder_again_adds_only_what_is_new(spark, tmp_path)
     assert brute_force.landed_files(data_dir) == {path: content for path, _, content in FILING_FILES[:2]}
 
 
+def test_files_of_any_name_and_size_are_imported_and_a_repaired_archive_replaces_the_broken_one(spark, tmp_path):
+    data_dir, year = str(tmp_path / "data"), tmp_path / "landing/_a/2025"
+    (year / "extraido").mkdir(parents=True)
+    for name, content in {"extraido/_2T2025.csv": b"x", "extraido/.3T2025.csv": b"", "1T2025.zip": b""}.items():
+        (year / name).write_bytes(content)
+    for content, broken, unpacked in ((b"", 1, 0), (zipped(("1T2025.csv", b"repaired")), 0, 1), (b"", 1, 0)):
+        (year / "1T2025.zip").write_bytes(content)
+        os.utime(year / "1T2025.zip", (0, 0))
+        sizes = import_landing_folder(spark, data_dir, str(tmp_path / "landing"))
+        assert_same_rows(sizes, [("filing_archives", 1), ("filing_files", 2)])
+        assert unpack_archives(spark, data_dir, tmp_path / "output").count() == unpacked
+        assert reported_counts(tmp_path / "output")["broken_archives"] == broken
+
+
 def test_lines_stay_unseen_until_their_files_are_fully_recorded(spark, odd_dir, tmp_path):
     files, ledger = read_table(spark, odd_dir, "filing_files"), StoredLedger(spark, str(tmp_path))
     ledger.store_lines(ledger.next_commit(), files)
