@@ -1,10 +1,6 @@
 """The directory of filing companies: listed in stable pages, and searched by name or tax id."""
 
-from collections.abc import Sequence
-from functools import reduce
-from itertools import batched
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.columns import DIRECTORY_ENTRY
@@ -13,15 +9,11 @@ from quarterbook.distributed.numbering import number_rows
 from quarterbook.distributed.workspace import materialize
 from quarterbook.operators.expenses import Expenses
 from quarterbook.operators.lookups import nest
+from quarterbook.operators.search import block_of, literal_matches, pattern_matches
 
 DEFAULT_PAGE_SIZE = 10
 MAX_PAGE_SIZE = 100
 
-# So many distinct searches are compiled into one scan of the directory. More take further scans.
-TERMS_PER_SCAN = 500
-
-_REGEX_SYNTAX = frozenset(r"\^$.|?*+()[]{}")
-
 
 def company_directory(expenses: Expenses) -> DataFrame:
     """The distinct tax id, name and state of all lines. Unmatched lines give one all-null entry."""
@@ -44,7 +36,9 @@ def paginate(directory: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFr
 def search_literally(directory: DataFrame, searches: DataFrame) -> DataFrame:
     """Each distinct lower-cased ``search_text`` as ``term``, with every entry that contains it as it is."""
     terms = searches.select(F.lower("search_text").alias("term")).where(F.col("term") != "")
-    return _matches(directory, terms, as_regex=False)
+    named = directory.withColumn("name", F.lower("legal_name"))
+    entries = materialize(named.withColumn("entry_no", F.monotonically_increasing_id()))
+    return literal_matches(entries, terms.distinct()).join(entries, "entry_no").select("term", *DIRECTORY_ENTRY)
 
 
 def search_pages(directory: DataFrame, searches: DataFrame) -> DataFrame:
@@ -53,18 +47,23 @@ def search_pages(directory: DataFrame, searches: DataFrame) -> DataFrame:
     The lower-cased ``search_text`` is a Java regular expression; without one, every entry matches. A search
     with a malformed expression or page settings out of range is ``rejected`` and does not stop the others.
     """
-    requests = validate_searches(searches)
+    requests, entries = materialize(validate_searches(searches)), _numbered(directory)
     is_ok = F.col("status") == "ok"
     accepted = requests.where(is_ok)
-    matches = _matches(directory, accepted, as_regex=True)
-    totals = matches.groupBy("term").agg(F.count("*").alias("total"))
+    runs = _in_runs(pattern_matches(entries, accepted.select("term").distinct()))
+    totals = runs.groupBy("term").agg(F.sum("found").alias("total"))
+    # This window holds only counts, one for each block of entries.
+    before = F.sum("found").over(Window.partitionBy("term").orderBy("block")) - F.col("found")
+    runs = runs.join(runs.select("term", "block", before.alias("before")), ["term", "block"])
 
+    # A term's matches are counted off in sheets of one block's size, so a wanted place finds its run by an equi-join.
     offset = (F.col("page_no").cast("bigint") - 1) * F.col("page_size")
-    places = F.explode(F.sequence(offset + 1, offset + F.col("page_size"))).alias("entry_no")
-    numbered = number_rows(matches, DIRECTORY_ENTRY, "entry_no", ["term"])
-    wanted = accepted.select("search_id", "term", places)
-    shown = lookup_join(numbered, wanted, ["term", "entry_no"], even_rows=True)
-    pages = nest(shown, ["search_id"], DIRECTORY_ENTRY, "entries")
+    wanted = accepted.select("search_id", "term", F.explode(F.sequence(offset + 1, offset + F.col("page_size"))))
+    wanted = wanted.toDF("search_id", "term", "place").withColumn("sheet", block_of(F.col("place")))
+    sheets = F.explode(F.sequence(block_of(F.col("before") + 1), block_of(F.col("before") + F.col("found"))))
+    entry_no = F.get("run", (F.col("place") - F.col("before") - 1).cast("int")).alias("entry_no")
+    shown = wanted.join(runs.withColumn("sheet", sheets), ["term", "sheet"]).select("search_id", entry_no)
+    pages = nest(shown.join(entries, "entry_no"), ["search_id"], DIRECTORY_ENTRY, "entries")
 
     answered = lookup_join(requests, totals, "term", "left").join(pages, "search_id", "left")
     return answered.select(
@@ -88,26 +87,13 @@ def validate_searches(searches: DataFrame) -> DataFrame:
     )
 
 
-def _matches(directory: DataFrame, terms: DataFrame, as_regex: bool) -> DataFrame:
-    """One stored row per distinct term and entry whose lower-cased name or whose tax id matches it.
-
-    A pattern has no key to join on, and saved searches are few. So the terms become constants of a scan, a bounded
-    number at a time: each pattern is compiled once per task, and only matching pairs ever become rows.
-    """
+def _numbered(directory: DataFrame) -> DataFrame:
+    """The directory is sorted once. The matches of any search are then in order if their numbers are."""
     entries = materialize(directory.withColumn("name", F.lower("legal_name")))
-
-    def scan_for(batch: Sequence[str]) -> DataFrame:
-        return entries.select(F.explode(_terms_found(batch, as_regex)).alias("term"), *DIRECTORY_ENTRY)
-
-    distinct_terms = (row.term for row in terms.select("term").distinct().toLocalIterator())
-    stored = [materialize(scan_for(batch)) for batch in batched(distinct_terms, TERMS_PER_SCAN)]
-    return reduce(DataFrame.union, stored) if stored else scan_for([])
+    return materialize(number_rows(entries, DIRECTORY_ENTRY, "entry_no"))
 
 
-def _terms_found(terms: Sequence[str], as_regex: bool) -> Column:
-    name, tax_id = F.col("name"), F.col("tax_id")
-    patterns = [term for term in terms if as_regex and not _REGEX_SYNTAX.isdisjoint(term)]
-    plain = F.lit([term for term in terms if term not in patterns]).cast("array<string>")
-    found_plain = F.filter(plain, lambda term: (term == "") | name.contains(term) | tax_id.contains(term))
-    found_patterns = F.array(*(F.when(name.rlike(term) | tax_id.rlike(term), term) for term in patterns))
-    return F.concat(found_plain, F.array_compact(found_patterns))
+def _in_runs(matches: DataFrame) -> DataFrame:
+    """Each term's matches within each ``block`` of entries, as a sorted ``run`` of so many ``found``."""
+    blocks = matches.groupBy("term", block_of(F.col("entry_no")).alias("block"))
+    return materialize(blocks.agg(F.sort_array(F.collect_list("entry_no")).alias("run"), F.count("*").alias("found")))

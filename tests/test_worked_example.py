@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quarterbook.cli import main
-from quarterbook.operators import directory, enrichment, lookups, quality, reports, statistics
+from quarterbook.operators import directory, enrichment, lookups, quality, reports, search, statistics
 from quarterbook.operators.expenses import Expenses
 from quarterbook.plans.consolidation import consolidate_expense_files
 from quarterbook.plans.registry import read_registry_files
@@ -155,9 +155,9 @@ def test_warehouse_reports(expenses):
 
 
 def test_search_and_pages(spark, expenses, monkeypatch):
-    monkeypatch.setattr(directory, "TERMS_PER_SCAN", 2)
+    monkeypatch.setattr(search, "ENTRIES_PER_BLOCK", 2)
     searches = [("ALFA", 1, 4), ("33[3]", 1, 4), ("saude", 1, 4), (None, 2, 4), (None, 3, 4), (None, 0, 4)]
-    requests = spark.createDataFrame([(at, *search) for at, search in enumerate(searches)], SCHEMAS["search_requests"])
+    requests = spark.createDataFrame([(at, *asked) for at, asked in enumerate(searches)], SCHEMAS["search_requests"])
     answers = directory.search_pages(directory.company_directory(expenses), requests)
     assert_same_rows(
         answers.select("search_id", "total", "entries.legal_name"),
