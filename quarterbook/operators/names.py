@@ -1,15 +1,13 @@
 """Near-identical legal names within a state, found exactly without comparing all pairs.
 
-Names at most two edits apart become equal once two characters are deleted from each. So do their openings of any
-one width, with short names padded. Each way of deleting two characters from its opening gives a name a key, and
-only names that share a key have the distance of their whole texts checked. No pair can escape that.
+Two names at most two edits apart need no edit in the opening and the ending that they share. Their edits lie at the
+first and the last place where they differ, so deleting at most those two characters from each makes them equal. Such a
+place is a fork: a name can first differ from another only where some name with the same opening goes on differently.
 
-A narrow opening makes few keys and tells most names apart. Where many names share a key, because they begin with
-the same words, they are not paired but get new keys from an opening twice as wide.
+Each way of deleting characters at its forks gives a name a key, and only names that share a key have their distance
+checked. Finding the forks takes two rows per character, and a long common opening adds no key at all.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +20,6 @@ from quarterbook.operators.statistics import is_attributable
 
 MAX_DISTANCE = 2
 
-# Most names that may share a key before a wider opening has to split them up.
-NAMES_PER_KEY = 40
-
-_FIRST_WIDTH = 10
-
 
 def similar_names(registry: DataFrame) -> DataFrame:
     """Pairs of different names in one state, stripped and lower-cased, at most two edits apart.
@@ -34,51 +27,62 @@ def similar_names(registry: DataFrame) -> DataFrame:
     An edit inserts, deletes or replaces one code point. ``name_a`` is the lesser name of each pair.
     """
     names = registry.where(is_attributable()).select("state_code", F.lower(strip("legal_name")).alias("name"))
-    candidates, width = [], _FIRST_WIDTH
-    while True:
-        shared = materialize(_shared_keys(names, width))
-        candidates.append(_candidates(shared.where(~F.col("is_crowded"))))
-        names = shared.where("is_crowded").select("state_code", "name")
-        if names.isEmpty():
-            break
-        width *= 2
+    # Names are few bytes but many rows later on, so a fixed number of partitions keeps Spark from merging them.
+    names = names.repartition(shuffle_partitions(names.sparkSession), "state_code", "name").distinct()
+    names = materialize(names.withColumn("id", F.monotonically_increasing_id()))
+    keyed = materialize(name_keys(names))
+    shared = materialize(keyed.groupBy("key").count().where(F.col("count") > 1))
+    keyed = materialize(lookup_join(keyed, shared, "key", "left_semi").select("id", "key"))
+    met = lookup_join(keyed.toDF("id_a", "key"), keyed.toDF("id_b", "key"), "key").where(F.col("id_a") < F.col("id_b"))
     # Near names share many keys, so each pair is made distinct before its distance is worked out.
-    pairs = reduce(DataFrame.union, candidates).distinct()
-    distance = F.levenshtein("name_a", "name_b", MAX_DISTANCE)
-    return filter_here(pairs.withColumn("distance", distance), F.col("distance") > 0)
-
-
-def _shared_keys(names: DataFrame, width: int) -> DataFrame:
-    """Each distinct name with every ``key`` that another name has too, and whether that key ``is_crowded``."""
-    keyed = materialize(_with_keys(names, width)).select("state_code", "name", F.explode("keys").alias("key"))
-    # A wider opening tells nothing more about names that this one already holds whole.
-    can_be_split = F.max(F.length("name")) + MAX_DISTANCE > width
-    keys = keyed.groupBy("key").agg(
-        F.count("*").alias("names"), ((F.count("*") > NAMES_PER_KEY) & can_be_split).alias("is_crowded")
+    pairs = met.select("id_a", "id_b").distinct().join(names.toDF("state_code", "one", "id_a"), "id_a")
+    pairs = pairs.join(names.toDF("state_code", "other", "id_b"), ["state_code", "id_b"]).select(
+        "state_code",
+        F.least("one", "other").alias("name_a"),
+        F.greatest("one", "other").alias("name_b"),
+        F.levenshtein("one", "other", MAX_DISTANCE).alias("distance"),
     )
-    return lookup_join(keyed, materialize(keys.where(F.col("names") > 1).drop("names")), "key")
+    return filter_here(pairs, F.col("distance") > 0)
+
 
+def name_keys(names: DataFrame) -> DataFrame:
+    """Each ``id`` with every ``key``: a hash of the state and of what the deletions leave of the name."""
 
-def _with_keys(names: DataFrame, width: int) -> DataFrame:
-    """Add ``keys``: a hash of the state with each text that two deletions leave of the name's opening."""
+    def key(text: Column) -> Column:
+        return F.xxhash64("state_code", text)
 
-    def without(text: Column, position: Column) -> Column:
-        return F.overlay(text, F.lit(""), position, 1)
+    def without(text: Column, place: Column) -> Column:
+        return F.overlay(text, F.lit(""), place, 1)
 
-    def after_an_earlier_deletion(text: Column, index: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), index + 1), lambda at: F.xxhash64("state_code", without(text, at)))
+    def with_a_later_deletion(first: Column) -> Column:
+        # Two characters inserted side by side need not end at a fork.
+        later = F.array_append(F.filter("from_end", lambda last: last > first), first + 1)
+        return F.transform(later, lambda last: key(without(without(F.col("name"), last), first)))
 
-    # Deleting further out in the padding would leave the same texts again.
-    reach = F.least(F.length("name") + MAX_DISTANCE, F.lit(width))
-    after_one_deletion = F.transform(F.sequence(F.lit(2), reach), lambda at: without(F.rpad("name", width, " "), at))
-    keys = F.array_distinct(F.flatten(F.transform(after_one_deletion, after_an_earlier_deletion)))
-    # Names are few bytes but many keys, so a fixed number of partitions keeps Spark from merging them.
-    spread = names.repartition(shuffle_partitions(names.sparkSession), "state_code", "name")
-    return spread.distinct().withColumn("keys", keys)
+    one_deletion = F.transform(F.concat("from_start", "from_end"), lambda place: key(without(F.col("name"), place)))
+    two_deletions = F.flatten(F.transform("from_start", with_a_later_deletion))
+    keys = F.array_distinct(F.concat(F.array(key(F.col("name"))), one_deletion, two_deletions))
+    return names.join(_forks(names), "id").select("id", F.explode(keys).alias("key"))
 
 
-def _candidates(keyed: DataFrame) -> DataFrame:
-    name_a, name_b = F.col("name_a"), F.col("name_b")
-    ones, others = (keyed.select("state_code", "key", F.col("name").alias(side)) for side in ("name_a", "name_b"))
-    may_be_near = (name_a < name_b) & (F.abs(F.length(name_a) - F.length(name_b)) <= MAX_DISTANCE)
-    return lookup_join(ones, others, ["state_code", "key"]).where(may_be_near).drop("key")
+def _forks(names: DataFrame) -> DataFrame:
+    """The places in each name at which another leaves it or ends, reading ``from_start`` and ``from_end``."""
+
+    def visits(place: Column) -> Column:
+        character = F.when(place > 0, F.substr("name", place, F.lit(1)))
+        passed = {True: F.left("name", place - 1), False: F.substr("name", place + 1)}
+        visit = [F.struct(F.lit(way), F.xxhash64("state_code", F.lit(way), passed[way])) for way in passed]
+        return F.transform(F.array(*visit), lambda each: F.struct(place, each.col1, each.col2, F.xxhash64(character)))
+
+    columns = "place", "forward", "passed", "character"
+    places = F.sequence(F.lit(0), F.length("name") + 1)
+    steps = names.select("id", "name", F.inline(F.flatten(F.transform(places, visits))).alias(*columns))
+    # Each reading goes one place past its last character, so that a name's end counts as a way to go on.
+    steps = steps.where(F.when(F.col("forward"), F.col("place") > 0).otherwise(F.col("place") <= F.length("name")))
+    ways = steps.groupBy("passed").agg((F.min("character") != F.max("character")).alias("is_fork"))
+    at_forks = lookup_join(steps.drop("name"), materialize(ways.where("is_fork").select("passed")), "passed")
+    place, forward = F.col("place"), F.col("forward")
+    return at_forks.groupBy("id").agg(
+        F.collect_list(F.when(forward, place)).alias("from_start"),
+        F.collect_list(F.when(~forward, place)).alias("from_end"),
+    )

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from quarterbook.operators.names import similar_names
+from quarterbook.operators.names import name_keys, similar_names
 from quarterbook.plans.registry import similar_company_names
 from tests import brute_force
 from tests.helpers import assert_same_rows, table_rows
@@ -43,3 +43,15 @@ def test_no_pair_is_missed_however_much_the_names_share(spark, alphabet, longest
     expected = brute_force.similar_names(names)
     assert len(expected) > 100
     assert_same_rows(similar_names(spark.createDataFrame(names, "legal_name string, state_code string")), expected)
+
+
+def test_a_long_common_opening_adds_no_keys(spark):
+    # Made-up names of 250 characters, of which only the last ten differ.
+    draw = random.Random(0)
+    names = ["cooperativa " * 20 + "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=10)) for _ in range(1000)]
+    names.append(names[0][:100] + names[0][101:-1])
+    rows = [(number, name, "SP") for number, name in enumerate(names)]
+    registry = spark.createDataFrame(rows, "id bigint, name string, state_code string")
+    assert name_keys(registry).count() < 50 * len(names)
+    pairs = similar_names(registry.withColumnRenamed("name", "legal_name"))
+    assert_same_rows(pairs, [("SP", *sorted([names[0], names[-1]]), 2)])
