@@ -3,13 +3,14 @@
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarterbook.distributed.joins import lookup_join
 from quarterbook.distributed.workspace import materialize
 
-_LEVELS_PER_PASS = 4
+# The stored levels of a search are merged whenever there are this many, which keeps its plans small.
+_LEVELS_PER_MERGE = 16
 
 
 def hop_counts(nodes: DataFrame) -> DataFrame:
@@ -18,51 +19,20 @@ def hop_counts(nodes: DataFrame) -> DataFrame:
     ``nodes`` has one row per ``node``, with ``is_source`` and the array of ``targets`` that it leads to.
     Targets that are not nodes lead nowhere. The result has ``node`` and ``hops``, null if unreachable.
 
-    Nodes leave the search once they have been expanded, so the long thin tail of a graph costs little.
+    The graph is stored once. Each level joins only its frontier to it, so the rest is scanned but not shuffled.
     """
-    open_nodes = nodes.select(
-        "node",
-        F.when(F.col("is_source"), 0).alias("hops"),
-        F.coalesce("targets", F.array()).alias("targets"),
-        F.lit(False).alias("expanded"),
-    )
-    settled = []
-    while True:
-        for _ in range(_LEVELS_PER_PASS):
-            open_nodes = _advance_one_level(open_nodes)
-        stored = materialize(open_nodes)
-        settled.append(stored.where("expanded"))
-        open_nodes = stored.where(~F.col("expanded"))
-        if open_nodes.where(F.col("hops").isNotNull()).isEmpty():
-            return reduce(DataFrame.union, settled, open_nodes).select("node", "hops")
-
-
-def _advance_one_level(nodes: DataFrame) -> DataFrame:
-    """Let every newly reached node offer its distance plus one to its targets.
-
-    Offers travel in one aggregate with the nodes themselves, so those to a popular target are combined before
-    the shuffle. An offer has a null ``expanded``, which tells a group of nothing but offers from a node.
-    """
-    reached = F.col("hops").isNotNull()
-    nothing = F.lit(None)
-
-    def row(node, hops, targets, expanded):
-        return F.struct(
-            node.alias("node"), hops.alias("hops"), targets.alias("targets"), expanded.alias("expanded")
-        )
-
-    itself = F.array(row(F.col("node"), F.col("hops"), F.when(~reached, F.col("targets")), reached))
-    offers = F.transform("targets", lambda target: row(target, F.col("hops") + 1, nothing, nothing))
-    return (
-        nodes.select(F.inline(F.concat(itself, F.coalesce(F.when(reached, offers), F.array()))))
-        .groupBy("node")
-        .agg(
-            F.min("hops").alias("hops"),
-            F.first("targets", ignorenulls=True).alias("targets"),
-            F.max("expanded").alias("expanded"),
-        )
-        .where(F.col("expanded").isNotNull())
-    )
+    nodes = materialize(nodes)
+    frontier = materialize(nodes.where("is_source").select("node", F.lit(0).alias("hops")))
+    levels = [frontier]
+    for hops in count(1):
+        reached, found = reduce(DataFrame.union, levels), Observation()
+        expanded = lookup_join(nodes.select("node", "targets"), frontier, "node", even_rows=True)
+        targets = expanded.select(F.explode(F.array_compact("targets")).alias("node"), F.lit(hops).alias("hops"))
+        fresh = targets.distinct().join(reached, "node", "left_anti")
+        frontier = materialize(fresh.observe(found, F.count("*").alias("nodes")))
+        if not found.get["nodes"]:
+            return nodes.select("node").join(reached, "node", "left")
+        levels = [*levels, frontier] if len(levels) < _LEVELS_PER_MERGE else [materialize(reached), frontier]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -72,7 +42,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into the neighbour, or itself, with the least hash. That shrinks any graph by
     a constant factor on average, so even one long chain takes a logarithmic number of ever smaller passes
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The first pass takes the least
+    node instead, which settles at once the pairs and stars that most components are.
     """
     edges = edges.select("node", "neighbour").where(F.col("node") != F.col("neighbour"))
     edges = materialize(edges)
@@ -92,7 +63,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def ticket(end):
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("holder"))
+        drawn = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(drawn.alias("hash"), F.col(end).alias("holder"))
 
     winner = F.min(F.least(ticket("node"), ticket("neighbour")))
     return edges.groupBy("node").agg(winner["holder"].alias("component"))
