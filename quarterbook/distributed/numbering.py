@@ -1,8 +1,8 @@
 """Ranking and numbering that never sort a whole group in one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.distributed.sizing import shuffle_partitions
@@ -17,21 +17,12 @@ def number_rows(frame: DataFrame, order: Sequence[ColumnOrName], name: str, with
     """Add ``name``: the place of each row in ``order``, from 1, within its group or the whole frame.
 
     This is ``row_number`` for groups of any size. The frame is read more than once, so store a costly one first.
+    Ordinary groups take a plain window. Only those that would fill more than two average partitions are sorted by
+    several tasks.
     """
     if not within:
         return _number_across_tasks(frame.withColumn("_all", F.lit(0)), order, name, ["_all"]).drop("_all")
-    return number_groups(frame.where, frame.groupBy(*within).agg(F.count("*").alias("rows")), order, name)
-
-
-def number_groups(
-    rows_where: Callable[[Column], DataFrame], sizes: DataFrame, order: Sequence[ColumnOrName], name: str
-) -> DataFrame:
-    """``number_rows`` for a caller that knows the groups beforehand: ``sizes`` has their keys and their ``rows``.
-
-    ``rows_where`` gives the rows of the groups whose keys meet a condition. Ordinary groups take a plain window.
-    Only those that would fill more than two average partitions are sorted by several tasks.
-    """
-    within = sizes.drop("rows").columns
+    sizes = frame.groupBy(*within).agg(F.count("*").alias("rows"))
     fair_share = sizes.agg(F.sum("rows")).scalar() / shuffle_partitions(sizes.sparkSession)
     oversized = sizes.where(F.col("rows") > F.greatest(2 * fair_share, F.lit(SMALL_GROUP_ROWS)))
     # There are fewer of these than partitions. A small group that shares a hash with one merely goes the same way.
@@ -39,10 +30,10 @@ def number_groups(
     is_oversized = F.xxhash64(*within).isin(hashes) if hashes else F.lit(False)
 
     place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    ordinary = rows_where(~is_oversized).withColumn(name, place.cast("bigint"))
+    ordinary = frame.where(~is_oversized).withColumn(name, place.cast("bigint"))
     if not hashes:
         return ordinary
-    return ordinary.union(_number_across_tasks(rows_where(is_oversized), order, name, within))
+    return ordinary.union(_number_across_tasks(frame.where(is_oversized), order, name, within))
 
 
 def top_rows(frame: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:

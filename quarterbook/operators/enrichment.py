@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from quarterbook.columns import COMPANY_DETAILS, COMPANY_FLAGS, FLAGS
 from quarterbook.distributed.joins import lookup_join
+from quarterbook.distributed.workspace import materialize
 from quarterbook.operators.ledger import validate_amounts
 from quarterbook.operators.registry import (
     conform_registry,
@@ -38,7 +39,9 @@ def company_details(registry: DataFrame, details: Sequence[str] = VALIDATED_DETA
         companies = flag_duplicate_keys(companies)
     if not set(details) <= set(companies.columns):
         companies = flag_company_details(companies)
-    return companies.select("reg_id", *details)
+    companies = companies.select("reg_id", *details)
+    # That flag takes a shuffle, which every size check and every join would otherwise repeat.
+    return materialize(companies) if "flag_duplicate_key" in details else companies
 
 
 def join_companies(lines: DataFrame, companies: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ Tax ids compare exactly as typed: nothing is stripped or cleaned, and null match
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.columns import PERIOD
 from quarterbook.distributed.joins import lookup_join
-from quarterbook.distributed.numbering import number_groups
+from quarterbook.distributed.numbering import number_rows
 from quarterbook.distributed.workspace import materialize
 from quarterbook.operators.expenses import Expenses
 
@@ -50,32 +50,20 @@ def with_profiles(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def history_lengths(expenses: Expenses, requests: DataFrame | None = None) -> DataFrame:
-    """The number of ``history_lines`` of each distinct requested ``tax_id``, 0 for an id without any.
-
-    Without ``requests``, every tax id that has lines is taken. Only the keys of the ledger are read.
-    """
-    counts = expenses.partial(["tax_id"], F.count("*").alias("lines")).dropna(subset="tax_id")
-    lengths = counts.groupBy("tax_id").agg(F.sum("lines").alias("history_lines"))
-    if requests is not None:
-        asked = requests.select("tax_id").dropna().distinct()
-        lengths = asked.join(lengths, "tax_id", "left").fillna({"history_lines": 0})
-    return materialize(lengths)
-
-
-def expense_histories(expenses: Expenses, lengths: DataFrame) -> DataFrame:
-    """Every line of each tax id in ``history_lengths``, numbered by ``entry_no`` in the order of their periods.
+def requested_lines(expenses: Expenses, requests: DataFrame | None = None) -> DataFrame:
+    """Store the ``tax_id``, period and ``amount`` of every line of the requested tax ids, or of all, in one pass.
 
     Lines are not summed, and those without a valid or a positive amount stay.
     """
+    holders = expenses.lines if expenses.registry is None else expenses.registry
+    asked = (holders if requests is None else requests).select("tax_id").distinct()
+    return materialize(expenses.lines_of(asked, ["tax_id"]).select("tax_id", *PERIOD, "amount"))
 
-    def lines_where(condition: Column) -> DataFrame:
-        tax_ids = lengths.where(condition).select("tax_id")
-        return expenses.lines_of(tax_ids, ["tax_id"]).select("tax_id", *PERIOD, "amount")
 
+def expense_histories(lines: DataFrame) -> DataFrame:
+    """The ``requested_lines`` of each tax id, numbered by ``entry_no`` in the order of their periods."""
     order = [*map(F.asc_nulls_last, PERIOD), F.asc_nulls_first("amount")]
-    numbered = number_groups(lines_where, lengths.withColumnRenamed("history_lines", "rows"), order, "entry_no")
-    return numbered.select("tax_id", "entry_no", *PERIOD, "amount")
+    return number_rows(lines, order, "entry_no", ["tax_id"]).select("tax_id", "entry_no", *PERIOD, "amount")
 
 
 def history_documents(histories: DataFrame, entries_per_document: int = ENTRIES_PER_DOCUMENT) -> DataFrame:

@@ -36,7 +36,7 @@ def export_compressed_ledger(spark: SparkSession, data_dir: str, output_dir: str
 def export_histories_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every company's history as JSON lines, and return control totals taken from the files."""
     expenses = read_expenses(spark, data_dir)
-    histories = lookups.expense_histories(expenses, lookups.history_lengths(expenses))
+    histories = lookups.expense_histories(lookups.requested_lines(expenses))
     exported = OutputFolder(spark, output_dir).write_json("histories", lookups.history_documents(histories))
     periods = (
         exported.select("tax_id", F.inline("history"))

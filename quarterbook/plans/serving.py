@@ -58,10 +58,10 @@ def serve_expense_histories(
     Ids without any line are reported.
     """
     expenses, requests = _read_lookups(spark, data_dir, tax_id)
-    lengths = lookups.history_lengths(expenses, requests)
-    unknown = lengths.where(F.col("history_lines") == 0).select("tax_id")
+    lines = lookups.requested_lines(expenses, requests)
+    unknown = requests.select("tax_id").dropna().subtract(lines.select("tax_id").distinct())
     OutputFolder(spark, output_dir).report_rows("tax_ids_without_history", unknown)
-    return lookups.expense_histories(expenses, lengths)
+    return lookups.expense_histories(lines)
 
 
 def _read_directory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.columns import AMOUNT_FLAGS, COMPANY, FLAGS
+from quarterbook.distributed.workspace import materialize
 from quarterbook.operators import enrichment, ledger, quality
 from quarterbook.plans.inputs import (
     VALIDATED,
@@ -28,7 +29,8 @@ def validate_ledger_amounts(
 
     The ledger is read from the CSV stage files at ``ledger_csv``, if given.
     """
-    flagged = ledger.validate_amounts(read_ledger_on_all_cores(spark, data_dir, ledger_csv), decimal_comma)
+    lines = read_ledger_on_all_cores(spark, data_dir, ledger_csv)
+    flagged = materialize(ledger.validate_amounts(lines, decimal_comma))
     OutputFolder(spark, output_dir).write_csv("checked_amounts", flagged, counts=count_flags(*AMOUNT_FLAGS))
     return flagged
 
@@ -51,7 +53,7 @@ def enrich_ledger(
     """
     output = OutputFolder(spark, output_dir)
     registry = parse_registry(read_newest_download(spark, data_dir), output, registry_encoding)
-    enriched = enrichment.enrich(read_ledger_on_all_cores(spark, data_dir, ledger_csv), registry)
+    enriched = materialize(enrichment.enrich(read_ledger_on_all_cores(spark, data_dir, ledger_csv), registry))
     output.write_csv("enriched", enriched, counts=count_flags("flag_unregistered", "flag_duplicate_key"))
     return enriched
 
@@ -90,8 +92,12 @@ def quarantine_unreportable_lines(
 
 
 def store_validated(validated: DataFrame, output: OutputFolder) -> DataFrame:
-    """Store validated lines by year, count their flags, and return the stored table."""
-    return output.write_table(VALIDATED, validated, ["fiscal_year"], count_flags(*FLAGS))
+    """Store validated lines by year, count their flags, and return the stored table.
+
+    Each file is in the order of tax ids, so that a lookup can skip most of it.
+    """
+    ordered = validated.sortWithinPartitions("fiscal_year", "tax_id")
+    return output.write_table(VALIDATED, ordered, ["fiscal_year"], count_flags(*FLAGS))
 
 
 def count_flags(*flags: str) -> Counts:

@@ -7,7 +7,7 @@ from quarterbook.columns import FLAGS
 from quarterbook.functions.amounts import AMOUNT, TOTAL, total_of
 from quarterbook.operators import enrichment, statistics
 from quarterbook.operators.expenses import Expenses
-from quarterbook.plans.inputs import read_expenses, read_ledger_on_all_cores, read_newest_download
+from quarterbook.plans.inputs import read_ledger_on_all_cores, read_newest_download
 from quarterbook.sinks.output import OutputFolder
 from quarterbook.sinks.warehouse import DATABASE, Warehouse
 from quarterbook.sources import registry_files
@@ -20,17 +20,21 @@ def load_warehouse_tables(
     """Stage and load ``expenses``, ``registrations`` and ``aggregates``, and return control totals of each."""
     warehouse = Warehouse(OutputFolder(spark, output_dir), database)
     ledger, registry = read_ledger_on_all_cores(spark, data_dir), read_table(spark, data_dir, "registry")
-    validated = enrichment.validate(ledger, enrichment.company_details(registry))
-    staged = {
-        "expenses": validated.withColumn("ledger_flag_nonpositive", F.col("flag_amount_nonpositive")),
-        "registrations": registry,
-        "aggregates": aggregates_in_cents(read_expenses(spark, data_dir)),
-    }
-    stored = {table: warehouse.load(table, warehouse.stage(table, rows)) for table, rows in staged.items()}
+
+    def load(table: str, rows: DataFrame) -> DataFrame:
+        return warehouse.load(table, warehouse.stage(table, rows))
+
+    def load_lines() -> tuple[DataFrame, DataFrame]:
+        validated = enrichment.validate(ledger, enrichment.company_details(registry))
+        stored = load("expenses", validated.withColumn("ledger_flag_nonpositive", F.col("flag_amount_nonpositive")))
+        return stored, load("aggregates", aggregates_in_cents(Expenses(stored)))
+
+    loads = load_lines, lambda: load("registrations", registry)
+    (expenses, aggregates), registrations = warehouse.output.side_by_side(*loads)
     return (
-        _control_totals("expenses", stored, total_of("amount"), F.count_if(F.greatest(*FLAGS)))
-        .union(_control_totals("registrations", stored))
-        .union(_control_totals("aggregates", stored, total_of("total")))
+        _control_totals("expenses", expenses, total_of("amount"), F.count_if(F.greatest(*FLAGS)))
+        .union(_control_totals("registrations", registrations))
+        .union(_control_totals("aggregates", aggregates, total_of("total")))
     )
 
 
@@ -54,9 +58,9 @@ def aggregates_in_cents(expenses: Expenses) -> DataFrame:
 
 
 def _control_totals(
-    table: str, stored: dict[str, DataFrame], total: Column | None = None, flagged: Column | None = None
+    table: str, stored: DataFrame, total: Column | None = None, flagged: Column | None = None
 ) -> DataFrame:
-    return stored[table].agg(
+    return stored.agg(
         F.lit(table).alias("table_name"),
         F.count("*").alias("row_count"),
         F.count("legal_name").alias("named_rows"),

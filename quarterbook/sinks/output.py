@@ -2,9 +2,12 @@
 
 import json
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,18 +35,24 @@ _NO_SORT_BY_PARTITION = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 Counts = Mapping[str, Column]
 
 
+def parquet_options(frame: DataFrame) -> dict:
+    """The options to write the frame with."""
+    return PARQUET_OF_FILES if "binary" in dict(frame.dtypes).values() else {}
+
+
 class OutputFolder:
     """Named data sets under one folder. Writing a name again replaces that data set and nothing else.
 
-    Without a ``root``, a new folder under ``spark.checkpoint.dir`` is used. The ``counts`` argument of each
-    writer names aggregates to take while the rows are written, at no extra pass. They are logged and gathered
-    in ``counts.json``.
+    Without a ``root``, a new folder under ``<spark.checkpoint.dir>/quarterbook/output`` is used, apart from the
+    scratch data. The ``counts`` argument of each writer names aggregates to take while the rows are written, at no
+    extra pass. They are logged and gathered in ``counts.json``.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, "output")
         self.counts = {}
+        self._counting = threading.Lock()
 
     def path(self, name: str) -> str:
         """Where the named data set lies."""
@@ -53,9 +62,8 @@ class OutputFolder:
         self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), counts: Counts | None = None
     ) -> DataFrame:
         """Store the frame as Parquet and return the stored rows."""
-        options = PARQUET_OF_FILES if "binary" in dict(frame.dtypes).values() else {}
         with session_settings(self.spark, _NO_SORT_BY_PARTITION), self._writer(frame, counts) as writer:
-            writer.options(**options).partitionBy(*partition_by).parquet(self.path(name))
+            writer.options(**parquet_options(frame)).partitionBy(*partition_by).parquet(self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name)).select(*frame.columns)
 
     def write_csv(
@@ -96,8 +104,15 @@ class OutputFolder:
         """Log the figures and add them to ``counts.json``."""
         for name, value in counts.items():
             log.info("%s: %s", name, value)
-        self.counts.update(counts)
-        write_text(self.spark, self.path("counts.json"), json.dumps(self.counts, indent=2) + "\n")
+        with self._counting:
+            self.counts.update(counts)
+            write_text(self.spark, self.path("counts.json"), json.dumps(self.counts, indent=2) + "\n")
+
+    def side_by_side[Written](self, *writes: Callable[[], Written]) -> list[Written]:
+        """Run independent writes at once, so that the small steps of one do not leave the cluster idle."""
+        with session_settings(self.spark, _NO_SORT_BY_PARTITION), ThreadPoolExecutor() as threads:
+            running = [threads.submit(inheritable_thread_target(self.spark)(write)) for write in writes]
+            return [write.result() for write in running]
 
     @contextmanager
     def _writer(self, frame: DataFrame, counts: Counts | None) -> Iterator[DataFrameWriter]:

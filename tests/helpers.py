@@ -79,6 +79,21 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextlib.contextmanager
+def executed_plans(spark):
+    """Gives a list that, after the block, holds the physical plan of every query that ran in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest(count: int) -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList(max(store.executionsCount() - count, 0), count)
+        return [executions.apply(at) for at in range(executions.size())]
+
+    last_before = max((execution.executionId() for execution in latest(1)), default=-1)
+    yield plans
+    plans.extend(each.physicalPlanDescription() for each in latest(200) if each.executionId() > last_before)
+
+
 def joined_blocks(blocks: DataFrame) -> dict[str, bytes]:
     """The bytes of each ``file_path``, put together from its blocks."""
     files = {}

@@ -6,11 +6,23 @@ import re
 
 import pytest
 
-from quarterbook.operators import enrichment, ledger
-from quarterbook.plans import consolidation, quality, registry, reports, statistics
+from quarterbook.distributed.graphs import hop_counts
+from quarterbook.operators import directory, enrichment, ledger
+from quarterbook.plans import (
+    acquisition,
+    consolidation,
+    end_to_end,
+    quality,
+    registry,
+    reports,
+    serving,
+    statistics,
+    validation,
+    warehouse,
+)
 from quarterbook.session import session_settings
 from quarterbook.sources.tables import read_table
-from tests.helpers import plan_of
+from tests.helpers import executed_plans, plan_of
 
 # The JVM interprets a longer method for ever instead of compiling it.
 LARGEST_COMPILED_METHOD = 8000
@@ -21,6 +33,16 @@ def scan_of(table: str, plan: str) -> str:
     return scan
 
 
+def nodes_that_ran(plans: list[str]) -> list[str]:
+    """The details of each node, without those that adaptive execution planned at first and then replaced."""
+    return [
+        details
+        for plan in plans
+        for number, details in re.findall(r"\n(\(\d+\)) (.*?)\n(?=\n)", plan, re.S)
+        if number in plan.partition("\n\n")[0].partition("Initial Plan")[0]
+    ]
+
+
 @pytest.fixture(autouse=True)
 def whole_scan_descriptions(spark):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
@@ -65,3 +87,44 @@ def test_the_code_for_each_line_is_small_enough_to_be_compiled(spark, odd_dir, j
             job(spark, odd_dir).explain("codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", code.getvalue())]
     assert sizes and all(0 < size <= LARGEST_COMPILED_METHOD for size in sizes)
+
+
+@pytest.mark.parametrize(
+    "job, table, column",
+    [
+        (acquisition.acquire_latest_archives, "filing_archives", "zip_bytes"),
+        (end_to_end.refresh_reports_from_listings, "filing_archives", "zip_bytes"),
+        (consolidation.read_filing_files, "filing_files", "file_bytes"),
+        (registry.read_registry_files, "registry_files", "file_bytes"),
+        (validation.enrich_ledger, "ledger_lines", "reg_id"),
+        (warehouse.load_warehouse_tables, "ledger_lines", "reg_id"),
+        (serving.serve_expense_histories, "ledger_lines", "reg_id"),
+    ],
+)
+def test_a_large_input_is_scanned_once(spark, odd_dir, job, table, column):
+    with executed_plans(spark) as plans:
+        job(spark, odd_dir).collect()
+    scans = [node for node in nodes_that_ran(plans) if f"/{table}.parquet" in node]
+    assert sum(column in scan.partition("ReadSchema")[2] for scan in scans) == 1
+
+
+def test_more_search_terms_take_no_more_queries(spark):
+    entries = spark.range(300).selectExpr("string(id) AS tax_id", "'Nome ' || id AS legal_name", "'SP' AS state_code")
+    text = "if(id % 2 = 0, concat('nome ', id), concat('^', id, '$')) AS search_text"
+    queries = []
+    for count in (4, 3000):
+        searches = spark.range(100, 100 + count).selectExpr("id AS search_id", text, "1 AS page_no", "5 AS page_size")
+        with executed_plans(spark) as plans:
+            answers = directory.search_pages(entries, searches).collect()
+        assert all(answer.total == len(answer.entries) == (answer.search_id < 300) for answer in answers)
+        queries.append(len(plans))
+    assert queries[0] == queries[1]
+
+
+def test_unreachable_pages_are_not_shuffled_at_each_level(spark):
+    columns = "id AS node", "id = 0 AS is_source", "array((id + 1) % 6) AS targets"
+    chain_and_others = spark.range(50_000).selectExpr(*columns)
+    with executed_plans(spark) as plans:
+        assert hop_counts(chain_and_others).where("hops IS NOT NULL").count() == 6
+    exchanges = [node for node in nodes_that_ran(plans) if node.startswith("Exchange")]
+    assert exchanges and not any("targets" in exchange for exchange in exchanges)
