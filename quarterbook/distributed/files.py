@@ -3,6 +3,9 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The folders that this process has made. No other is ever removed.
+_own_folders: set[str] = set()
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of the path, with its scheme, as Spark reports the files under it."""
@@ -24,6 +27,28 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [child.getPath().getName() for child in system.listStatus(location)]
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under the folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def claim(spark: SparkSession, folder: str) -> None:
+    """Note that this process is about to make the folder, unless something is there already."""
+    if not exists(spark, folder):
+        _own_folders.add(folder)
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> bool:
+    """Remove the folder if this process has made it, and say whether it had."""
+    if folder not in _own_folders:
+        return False
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+    _own_folders.discard(folder)
+    return True
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file without starting a Spark job."""
     system, location = _resolve(spark, path)

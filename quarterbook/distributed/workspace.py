@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.distributed.files import claim, remove_if_own
 from quarterbook.session import session_settings
 
+_passing_tables: ContextVar[list[str] | None] = ContextVar("passing_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -26,9 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, grouped with the others of this Spark application."""
+    """An unused path in the shared folder. Each purpose has its own root, so scratch data can expire by itself."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/quarterbook/{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/quarterbook/{purpose}/{application}/{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -39,10 +44,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_folder(spark, "scratch")
+    if (passing := _passing_tables.get()) is not None:
+        claim(spark, path)
+        passing.append(path)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def discarding_scratch(spark: SparkSession) -> Iterator[None]:
+    """What ``materialize`` stores within this block is removed at its end, so a stream leaves nothing per batch."""
+    token = _passing_tables.set(passing := [])
+    try:
+        yield
+    finally:
+        _passing_tables.reset(token)
+        for path in passing:
+            remove_if_own(spark, path)
+
+
 def discarding_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block Spark drops a query's shuffle files when it ends, rather than at some garbage collection.
 

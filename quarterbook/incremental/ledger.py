@@ -1,14 +1,19 @@
-"""A stored ledger that grows as filing files land, and remembers which files it has finished."""
+"""A stored ledger that grows as filing files land, and remembers which version of each file it has finished."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarterbook.distributed.joins import lookup_join
+from quarterbook.distributed.numbering import first_row_within
+from quarterbook.distributed.workspace import materialize
+from quarterbook.functions.amounts import total_of
 from quarterbook.incremental.unseen import unseen_rows
 from quarterbook.operators.ledger import Consolidation, consolidate
 from quarterbook.sinks.commits import CommitFolder
 from quarterbook.sources.filings import extracted_files
 
 _LINES = "file_path string, reg_id string, amount decimal(18,2), fiscal_year int, period_label string"
-_FILES = "file_path string, status string, expense_lines bigint"
+_FILES = "file_path string, version string, status string, expense_lines bigint"
 
 
 class StoredLedger:
@@ -16,6 +21,9 @@ class StoredLedger:
 
     Lines count only once their files are recorded. After a stop between the two steps they stay unseen, their
     files are still new, and the next run writes the same commit again.
+
+    A file is known by its path and its ``version``, which is its time of change unless the caller gives one. A later
+    commit of a path replaces all the lines of earlier ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, decimal_comma: bool = False):
@@ -25,11 +33,24 @@ class StoredLedger:
 
     def lines(self) -> DataFrame:
         """The expense lines of all finished files."""
-        return self._lines.read(self._files.numbers())
+        return self.current_rows(self._lines)
+
+    def totals_per_file(self) -> DataFrame:
+        """The ``line_count`` and ``total`` of each file that has lines."""
+        per_file = self.lines().groupBy("file_path")
+        return per_file.agg(F.count("*").alias("line_count"), total_of("amount").alias("total"))
 
     def files(self) -> DataFrame:
-        """Every finished file, with its number of ``expense_lines`` and the ``status`` that explains a 0."""
-        return self._files.read()
+        """Every finished file, with its ``commit``, its ``expense_lines`` and the ``status`` that explains a 0."""
+        return first_row_within(self._files.read_numbered(self._files.numbers()), ["file_path"], [F.desc("commit")])
+
+    def current_rows(self, table: CommitFolder) -> DataFrame:
+        """The rows of a table that is committed along with the files, without those of replaced files."""
+        numbers, stored_as = self._files.numbers(), ["file_path", "commit"]
+        if len(numbers) <= 1:
+            return table.read(numbers)
+        replaced = self._files.read_numbered(numbers).select(stored_as).join(self.files(), stored_as, "left_anti")
+        return lookup_join(table.read_numbered(numbers), materialize(replaced), stored_as, "left_anti").drop("commit")
 
     def ingest(self, files: DataFrame) -> None:
         """Add the files that are not finished yet. Without any, nothing is written."""
@@ -38,8 +59,9 @@ class StoredLedger:
             self.append(self.next_commit(), new_files)
 
     def new_files(self, files: DataFrame) -> DataFrame | None:
-        """The unfinished filings in a scan of stored files, chosen by path alone; ``None`` if there are none."""
-        return unseen_rows(extracted_files(files), self.files(), "file_path")
+        """The unfinished filings in a scan of stored files, chosen without their bytes; ``None`` if there are none."""
+        unseen = unseen_rows(_with_version(extracted_files(files)), self.files(), ["file_path", "version"])
+        return None if unseen is None else unseen.select(*files.columns)
 
     def next_commit(self) -> int:
         """The number of the first commit that is not complete."""
@@ -52,10 +74,16 @@ class StoredLedger:
 
     def store_lines(self, commit: int, files: DataFrame) -> Consolidation:
         """The first step of a commit: parse the files and store their lines."""
-        consolidation = consolidate(files, decimal_comma=self._decimal_comma)
+        consolidation = consolidate(_with_version(files), decimal_comma=self._decimal_comma, carried=["version"])
         self._lines.write(commit, consolidation.lines)
         return consolidation
 
     def record_files(self, commit: int, consolidation: Consolidation) -> None:
         """The second step of a commit, which makes it count."""
         self._files.write(commit, consolidation.files)
+        self._lines.tidy()
+        self._files.tidy()
+
+
+def _with_version(files: DataFrame) -> DataFrame:
+    return files if "version" in files.columns else files.withColumn("version", F.col("modified_at").cast("string"))

@@ -38,6 +38,8 @@ class RestatedLedger:
         self._lines.write(commit, lines)
         deliveries = filing_lines.groupBy("file_path", "delivery_id")
         self._deliveries.write(commit, deliveries.agg(F.max("received_at").alias("received_at")))
+        self._lines.tidy()
+        self._deliveries.tidy()
 
     def current_deliveries(self) -> DataFrame:
         """The delivery in force at each path: the last received, and of those the greatest id."""

@@ -7,7 +7,7 @@ from quarterbook.distributed.joins import lookup_join
 from quarterbook.distributed.workspace import materialize
 
 
-def unseen_rows(scan: DataFrame, seen: DataFrame, key: str) -> DataFrame | None:
+def unseen_rows(scan: DataFrame, seen: DataFrame, key: list[str]) -> DataFrame | None:
     """The rows of the scan whose unique ``key`` is not in ``seen``; ``None`` if there are none.
 
     They are chosen on the key alone. Their other columns are then read only from files that were stored no earlier
@@ -16,7 +16,7 @@ def unseen_rows(scan: DataFrame, seen: DataFrame, key: str) -> DataFrame | None:
     if seen.isEmpty():
         return None if scan.isEmpty() else scan
     stored_at = F.unix_micros("_metadata.file_modification_time")
-    unseen = materialize(scan.select(key, stored_at.alias("stored_at")).join(seen, key, "left_anti"))
+    unseen = materialize(scan.select(*key, stored_at.alias("stored_at")).join(seen, key, "left_anti"))
     [(earliest,)] = unseen.agg(F.min("stored_at")).collect()
     if earliest is None:
         return None

@@ -55,10 +55,16 @@ def expense_lines(
 
 
 def consolidate(
-    files: DataFrame, keywords: Sequence[str] = EXPENSE_KEYWORDS, decimal_comma: bool = False
+    files: DataFrame,
+    keywords: Sequence[str] = EXPENSE_KEYWORDS,
+    decimal_comma: bool = False,
+    carried: Sequence[str] = (),
 ) -> Consolidation:
-    """Read the extracted filings once into one ledger, repeats included, and account for every file."""
-    scanned = scan_filings(extracted_files(files)).withColumn("is_line", F.col("record_no").isNotNull())
+    """Read the extracted filings once into one ledger, repeats included, and account for every file.
+
+    The ``carried`` columns of each file stay with it in that account.
+    """
+    scanned = scan_filings(extracted_files(files), *carried).withColumn("is_line", F.col("record_no").isNotNull())
     kept = materialize(
         filter_here(scanned, ~F.col("is_line") | is_expense(keywords))
         .drop("record_no", "description")
@@ -67,7 +73,7 @@ def consolidate(
     barren = (F.col("status") == USABLE) & (F.col("expense_lines") == 0)
     return Consolidation(
         lines=kept.where("is_line").select("file_path", "reg_id", "amount_raw", "amount", *PERIOD),
-        files=kept.groupBy("file_path", "status")
+        files=kept.groupBy("file_path", *carried, "status")
         .agg(F.count_if("is_line").alias("expense_lines"))
         .withColumn("status", F.when(barren, NO_EXPENSE_LINES).otherwise(F.col("status"))),
     )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.functions.amounts import total_of
+from quarterbook.incremental.downloads import DownloadedLedger
 from quarterbook.incremental.ledger import StoredLedger
 from quarterbook.incremental.registry import StoredRegistry
 from quarterbook.incremental.restatements import RestatedLedger
@@ -20,10 +20,10 @@ FIRST_LOAD_BEFORE = date(2025, 1, 1)
 def ingest_landed_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, decimal_comma: bool = False
 ) -> DataFrame:
-    """Add the files that have landed since the last run to the stored ledger; return its totals per file."""
+    """Add the files that are new or changed since the last run to the stored ledger; return its totals per file."""
     ledger = StoredLedger(spark, OutputFolder(spark, output_dir).path("stored_ledger"), decimal_comma)
     ledger.ingest(read_table(spark, data_dir, "filing_files"))
-    return _totals_per_file(ledger)
+    return ledger.totals_per_file()
 
 
 def resume_interrupted_ingest(
@@ -43,7 +43,15 @@ def resume_interrupted_ingest(
     if (unfinished := ledger.new_files(files)) is not None:
         ledger.store_lines(ledger.next_commit(), unfinished)
     ledger.ingest(files)
-    return _totals_per_file(ledger)
+    return ledger.totals_per_file()
+
+
+def refresh_ledger_from_downloads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, decimal_comma: bool = False
+) -> DataFrame:
+    """Bring a stored ledger up to date with all archives and extracted filings, parsing only those that changed."""
+    archives, files = (read_table(spark, data_dir, name) for name in ("filing_archives", "filing_files"))
+    return DownloadedLedger(OutputFolder(spark, output_dir), decimal_comma).refresh(archives, files)
 
 
 def replace_restated_filings(
@@ -79,8 +87,3 @@ def upsert_registry_downloads(
             registry.merge(records.where(downloaded_on == day), day)
             registry.record_files(files.where(downloaded_on == day), day)
     return registry.read()
-
-
-def _totals_per_file(ledger: StoredLedger) -> DataFrame:
-    per_file = ledger.lines().groupBy("file_path")
-    return per_file.agg(F.count("*").alias("line_count"), total_of("amount").alias("total"))

@@ -3,35 +3,69 @@
 Each table expects one writer at a time.
 """
 
+import math
+import re
 from collections.abc import Sequence
+from functools import reduce
+from itertools import count, takewhile
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarterbook.distributed.files import child_names, exists
+from quarterbook.distributed.files import child_names, claim, exists, remove_if_own, total_bytes
 from quarterbook.distributed.numbering import first_row_within
+from quarterbook.sinks.output import parquet_options
+
+# So many folders of about equal age are merged into one, which rewrites a row only a logarithmic number of times.
+FOLDERS_PER_MERGE = 8
+
+_MERGED_FILE_BYTES = 128 << 20
+_FOLDER_NAME = re.compile(r"commit=(\d+)|merged=(\d+)-(\d+)")
+
+
+class _Part(NamedTuple):
+    """A folder with the rows of consecutive commits."""
+
+    numbers: range
+    folder: str
+    is_merged: bool
 
 
 class CommitFolder:
-    """Folders ``<path>/commit=<number>``. A commit exists once Spark has marked its folder as complete."""
+    """Folders ``<path>/commit=<number>``. A commit exists once Spark has marked its folder as complete.
+
+    A complete folder ``merged=<first>-<last>`` has the rows of those commits, and stands in for every folder in its
+    range. Its name is also the record that they were finished.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = schema
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """An existing table, with the schema that it was written in."""
+        table = cls(spark, path, "")
+        if not (parts := table._parts()):
+            raise FileNotFoundError(f"No stored table at {path}")
+        table.schema = spark.read.parquet(parts[-1].folder).drop("commit").schema.toDDL()
+        return table
+
     def numbers(self) -> list[int]:
         """The numbers of the complete commits, ascending."""
-        return [number for number in self._begun() if self.has(number)]
+        return [number for part in self._parts() for number in part.numbers]
 
     def last_number(self) -> int | None:
         """The number of the last complete commit, found without looking into the earlier ones."""
-        return next((number for number in reversed(self._begun()) if self.has(number)), None)
+        latest_first = sorted(self._begun(), key=lambda part: -part.numbers.stop)
+        return next((part.numbers[-1] for part in latest_first if self._is_complete(part)), None)
 
     def has(self, number: int) -> bool:
         """Whether that commit is complete."""
-        return exists(self.spark, f"{self._folder(number)}/_SUCCESS")
+        return any(self._is_complete(part) for part in self._begun() if number in part.numbers)
 
     def next_number(self) -> int:
         """The number after the last complete commit; 0 for a new table."""
@@ -39,27 +73,86 @@ class CommitFolder:
         return 0 if last is None else last + 1
 
     def write(self, number: int, rows: DataFrame) -> None:
-        """Write a commit, in place of whatever an earlier attempt left under that number."""
-        writer = rows.select(*StructType.fromDDL(self.schema).names).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(number))
+        """Write a commit that is not merged yet, in place of whatever an earlier attempt left under that number."""
+        self._write(f"commit={number}", rows.select(*StructType.fromDDL(self.schema).names))
+
+    def append(self, number: int, rows: DataFrame) -> None:
+        """Write a commit unless it is complete, so that a retry adds nothing."""
+        if not self.has(number):
+            self.write(number, rows)
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given commits, or of all complete ones."""
         return self.read_numbered(self.numbers() if numbers is None else numbers).drop("commit")
 
     def read_numbered(self, numbers: Sequence[int]) -> DataFrame:
-        """The rows of the given commits, each with the number of its ``commit``."""
-        schema = f"{self.schema}, commit bigint"
-        if not numbers:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, numbers))
-
-    def _begun(self) -> list[int]:
-        names = child_names(self.spark, self.path)
-        return sorted(int(name.removeprefix("commit=")) for name in names if name.startswith("commit="))
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/commit={number}"
+        """The rows of the given commits, which are consecutive among the complete ones, each with its ``commit``."""
+        parts = self._parts(numbers[0], numbers[-1]) if numbers else []
+        rows = self._read(parts)
+        return rows.where(F.col("commit").between(numbers[0], numbers[-1])) if parts else rows
+
+    def tidy(self) -> None:
+        """Merge the latest folders once enough have gathered. A reader then opens only a logarithmic number."""
+        for level in count(1):
+            parts = self._parts()
+            young = list(takewhile(lambda part: len(part.numbers) < FOLDERS_PER_MERGE**level, reversed(parts)))
+            if len(young) < FOLDERS_PER_MERGE:
+                return
+            self._merge(young[::-1])
+
+    def compact(self, through: int) -> None:
+        """Merge all commits up to that number into one folder, whose number of files follows its size."""
+        parts = self._parts(last=through)
+        if len(parts) > 1 or not all(part.is_merged for part in parts):
+            self._merge(parts)
+
+    def remove_superseded(self) -> list[str]:
+        """Remove the folders that a merge stands in for, if this process wrote them. Returns those that it did not."""
+        merged = [part for part in self._parts() if part.is_merged]
+        others = (part for part in self._begun() if part not in merged)
+        superseded = [part.folder for part in others if any(part.numbers[-1] in whole.numbers for whole in merged)]
+        return [folder for folder in superseded if not remove_if_own(self.spark, folder)]
+
+    def _merge(self, parts: list[_Part]) -> None:
+        first, last = parts[0].numbers[0], parts[-1].numbers[-1]
+        if sum(len(part.numbers) for part in parts) != last - first + 1:
+            raise ValueError(f"The commits of {self.path} are not consecutive, so no range can record them.")
+        # What earlier merges superseded goes only now, which has given its readers time to finish.
+        self.remove_superseded()
+        files = math.ceil(sum(total_bytes(self.spark, part.folder) for part in parts) / _MERGED_FILE_BYTES)
+        self._write(f"merged={first}-{last}", self._read(parts).coalesce(max(files, 1)))
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        claim(self.spark, f"{self.path}/{name}")
+        writer = rows.write.mode("overwrite").options(**parquet_options(rows))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{name}")
+
+    def _read(self, parts: list[_Part]) -> DataFrame:
+        """The number of a commit is a column in a merged folder, and else the name of its folder."""
+        schema, frames = f"{self.schema}, commit bigint", []
+        for is_merged, options in ((True, {}), (False, {"basePath": self.path})):
+            if folders := [part.folder for part in parts if part.is_merged == is_merged]:
+                frames.append(self.spark.read.schema(schema).options(**options).parquet(*folders))
+        return reduce(DataFrame.union, frames) if frames else self.spark.createDataFrame([], schema).limit(0)
+
+    def _parts(self, first: int = 0, last: float = math.inf) -> list[_Part]:
+        """The complete folders that hold commits from ``first`` to ``last`` and are not superseded, ascending."""
+        parts = []
+        for part in sorted(self._begun(), key=lambda part: (part.numbers.start, -part.numbers.stop, -part.is_merged)):
+            is_wanted = part.numbers[-1] >= first and part.numbers[0] <= last
+            if is_wanted and (not parts or part.numbers[0] > parts[-1].numbers[-1]) and self._is_complete(part):
+                parts.append(part)
+        return parts
+
+    def _begun(self) -> list[_Part]:
+        names = filter(None, map(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path)))
+        return [
+            _Part(range(int(name[1] or name[2]), int(name[1] or name[3]) + 1), f"{self.path}/{name[0]}", not name[1])
+            for name in names
+        ]
+
+    def _is_complete(self, part: _Part) -> bool:
+        return exists(self.spark, f"{part.folder}/_SUCCESS")
 
 
 class KeyedTable:

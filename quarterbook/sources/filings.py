@@ -47,17 +47,18 @@ def filing_layouts(files: DataFrame) -> DataFrame:
     return _with_layout(file_blocks(files, "file_path").where(F.col("block_no") == 0)).select(*_LAYOUT)
 
 
-def scan_filings(files: DataFrame) -> DataFrame:
+def scan_filings(files: DataFrame, *carried: str) -> DataFrame:
     """Every record after the header, as ``reg_id``, ``description`` and ``amount_raw``, in a single pass.
 
     Rows carry the path, status, year and period of their file and their ``record_no`` from 1. Every file, usable
     or not, also gives one row without ``record_no`` or values, so all can be accounted for without a second read.
+    The ``carried`` columns of a file are repeated on its rows.
     """
-    blocks = _with_layout(spread_blocks(file_blocks(files, "file_path"), "file_path", "block_no"))
-    records = F.when(F.col("status") == USABLE, records_of(block_text()))
+    blocks = _with_layout(spread_blocks(file_blocks(files, "file_path", *carried), "file_path", "block_no"))
+    records = F.posexplode_outer(F.when(F.col("status") == USABLE, records_of(block_text()))).alias("index", "record")
     numbered = (
         blocks.withColumns(paths.period_columns("file_path"))
-        .select(*_LAYOUT, *PERIOD, "block_no", "records_before", F.posexplode_outer(records).alias("index", "record"))
+        .select(*_LAYOUT, *PERIOD, "block_no", "records_before", *carried, records)
         .where(F.col("index").isNotNull() | (F.col("block_no") == 0))
         .withColumn("position", F.col("records_before") + F.col("index") + 1)
     )
@@ -65,6 +66,7 @@ def scan_filings(files: DataFrame) -> DataFrame:
     is_data = F.col("position") > 1
     return numbered.withColumn("fields", F.when(is_data, fields_of("record"))).select(
         "file_path",
+        *carried,
         "status",
         *PERIOD,
         F.when(is_data, F.col("position") - 1).alias("record_no"),

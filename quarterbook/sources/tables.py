@@ -42,11 +42,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The whole input table, without the rows of files that a later import has replaced."""
     _require(spark, table_path(data_dir, name))
     rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    if not exists(spark, replaced_rows_path(data_dir, name)):
+    return without_replaced(with_file_name(rows), data_dir, name).select(*rows.columns)
+
+
+def with_file_name(scan: DataFrame) -> DataFrame:
+    """Add to a scan or a stream of a table the ``file_name`` of the Parquet file that each row comes from."""
+    return scan.withColumn("file_name", F.col("_metadata.file_name"))
+
+
+def without_replaced(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Of rows ``with_file_name``, those that no later import has replaced."""
+    if not exists(rows.sparkSession, replaced_rows_path(data_dir, name)):
         return rows
-    replaced = replaced_rows(spark, data_dir, name)
-    located = rows.withColumn("file_name", F.col("_metadata.file_name"))
-    return lookup_join(located, replaced, replaced.columns, "left_anti", even_rows=True).select(*rows.columns)
+    replaced = replaced_rows(rows.sparkSession, data_dir, name)
+    return lookup_join(rows, replaced, replaced.columns, "left_anti", even_rows=True)
 
 
 def replaced_rows_path(data_dir: str, name: str) -> str:

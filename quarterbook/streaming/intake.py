@@ -8,8 +8,7 @@ from quarterbook.incremental.ledger import StoredLedger
 from quarterbook.operators import enrichment, ledger, lookups
 from quarterbook.plans.inputs import read_expenses
 from quarterbook.sinks.output import OutputFolder
-from quarterbook.sources.tables import read_table, stream_table
-from quarterbook.streaming.copies import first_arrivals
+from quarterbook.sources.tables import read_table, stream_table, with_file_name, without_replaced
 from quarterbook.streaming.runner import StreamRun
 
 _FIRST_ARRIVALS = """
@@ -33,13 +32,16 @@ def stream_consolidate_files(
     every: str | None = None,
     decimal_comma: bool = False,
 ) -> DataFrame:
-    """Append the expense lines of filing files to a ledger as the files land, noting those that are skipped."""
+    """Append the expense lines of filing files to a ledger as they land; each batch renews the skipped report."""
     output = OutputFolder(spark, output_dir)
     run = StreamRun(output, "streamed_ledger", every)
     stored = StoredLedger(spark, run.table_path, decimal_comma)
-    files = stream_table(spark, data_dir, "filing_files")
-    run.for_each_batch(files.writeStream, lambda batch, number: stored.append(number, batch))
-    output.report_rows("skipped_files", ledger.files_without_lines(stored.files()))
+
+    def commit(files: DataFrame, number: int) -> None:
+        stored.append(number, without_replaced(files, data_dir, "filing_files"))
+        output.report_rows("skipped_files", ledger.files_without_lines(stored.files()))
+
+    run.for_each_batch(with_file_name(stream_table(spark, data_dir, "filing_files")).writeStream, commit)
     return stored.lines()
 
 
@@ -49,7 +51,7 @@ def stream_drop_redelivered_lines(
     """Pass each accounting line on once, however often and however late it is resent."""
     run = StreamRun(OutputFolder(spark, output_dir), "first_arrivals", every)
     lines = stream_table(spark, data_dir, "filing_lines").drop("received_at")
-    return run.append(first_arrivals(lines, ["delivery_id", "line_no"]), _FIRST_ARRIVALS)
+    return run.append(lines, _FIRST_ARRIVALS, once_per=["delivery_id", "line_no"])
 
 
 def stream_validate_filing_lines(
@@ -73,6 +75,6 @@ def stream_company_lookups(
 ) -> DataFrame:
     """Answer each request for a company once, as it arrives, from the ledger as it was when the run began."""
     profiles = lookups.company_profiles(read_expenses(spark, data_dir))
-    requests = first_arrivals(stream_table(spark, data_dir, "company_requests").drop("requested_at"), ["request_id"])
+    requests = stream_table(spark, data_dir, "company_requests").drop("requested_at")
     run = StreamRun(OutputFolder(spark, output_dir), "answers", every)
-    return run.append(requests, _ANSWERS, lambda batch: lookups.with_profiles(batch, profiles))
+    return run.append(requests, _ANSWERS, lambda batch: lookups.with_profiles(batch, profiles), ["request_id"])

@@ -3,8 +3,10 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from quarterbook.distributed.workspace import discarding_scratch, materialize
 from quarterbook.session import session_settings
 from quarterbook.sinks.commits import CommitFolder, KeyedTable
 from quarterbook.sinks.output import OutputFolder
@@ -32,11 +34,23 @@ class StreamRun:
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def append(
-        self, stream: DataFrame, schema: str, transform: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        stream: DataFrame,
+        schema: str,
+        transform: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        once_per: Sequence[str] = (),
     ) -> DataFrame:
-        """Append what ``transform`` makes of each batch, and return the stored table."""
+        """Append what ``transform`` makes of each batch, and return the stored table.
+
+        With ``once_per``, a key whose rows are exact copies, a row is dropped if its key has come before.
+        """
         table = CommitFolder(self.spark, self.table_path, schema)
-        commit = _once(table, lambda number, batch: table.write(number, transform(batch)))
+
+        def commit(batch: DataFrame, number: int) -> None:
+            if not table.has(number):
+                table.write(number, transform(first_arrivals(batch, table.read(), once_per) if once_per else batch))
+            table.tidy()
+
         self.for_each_batch(stream.writeStream, commit)
         return table.read()
 
@@ -52,7 +66,12 @@ class StreamRun:
 
     def for_each_batch(self, writer: DataStreamWriter, commit: Callable[[DataFrame, int], None]) -> None:
         """Hand every batch and its number to ``commit``, until the input is used up or the query is stopped."""
-        writer = writer.foreachBatch(commit).option("checkpointLocation", self._checkpoint)
+
+        def commit_and_clear(batch: DataFrame, number: int) -> None:
+            with discarding_scratch(self.spark):
+                commit(batch, number)
+
+        writer = writer.foreachBatch(commit_and_clear).option("checkpointLocation", self._checkpoint)
         with session_settings(self.spark, _STATE_ON_DISK):
             query = writer.trigger(**self._trigger).start()
         try:
@@ -61,6 +80,17 @@ class StreamRun:
             query.stop()
 
 
+def first_arrivals(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct rows of the batch whose ``key`` is not stored yet, so the table itself is the state.
+
+    Copies are combined in each task, which leaves a few of even a flood of them. Only the stored keys within the
+    batch's range of the first key column are read; where ids rise with time, that is the newest end of the table.
+    """
+    arrived = materialize(batch.distinct())
+    [(least, greatest)] = arrived.agg(F.min(key[0]), F.max(key[0])).collect()
+    return arrived.join(stored.where(F.col(key[0]).between(least, greatest)), list(key), "left_anti")
+
+
 def _once(commits: CommitFolder, write: Callable[[int, DataFrame], None]) -> Callable[[DataFrame, int], None]:
     """Write each batch that is not stored yet. A stored one is still computed, as Spark saves state only then."""
 

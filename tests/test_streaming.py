@@ -8,12 +8,21 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quarterbook.distributed.workspace import shared_folder
+from quarterbook.sinks import commits
 from quarterbook.sinks.commits import CommitFolder
 from quarterbook.sources import tables
 from quarterbook.streaming import intake, intake_sql, monitors, monitors_sql
-from quarterbook.streaming.copies import first_arrivals
 from tests import brute_force, odd_tables
-from tests.helpers import assert_matches_sql, assert_same_rows, csv_rows, run_sql, table_rows, write_tables
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    csv_rows,
+    executed_plans,
+    run_sql,
+    table_rows,
+    write_tables,
+)
 from tests.test_consolidation import SKIPPED, WITHOUT_EXPENSES
 
 
@@ -58,14 +67,39 @@ def test_a_missing_table_is_not_taken_for_an_empty_one(spark, tmp_path):
         intake.stream_consolidate_files(spark, str(tmp_path))
 
 
-def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp_path):
-    requests = [(1, odd_tables.LATE, "1")] * 50_000 + [(2, odd_tables.LATE, None)]
-    stream = tables.stream_table(spark, write_tables(tmp_path, company_requests=requests), "company_requests")
-    writer = first_arrivals(stream, ["request_id"]).writeStream.trigger(availableNow=True)
-    query = writer.start(format="noop", checkpointLocation=str(tmp_path / "checkpoint"))
-    query.awaitTermination()
-    [state] = query.recentProgress[0].stateOperators
-    assert state.numRowsTotal == 2 and state.customMetrics["numDroppedDuplicateRows"] < 10
+def test_a_flood_of_copies_is_combined_in_each_task_without_python(spark, tmp_path):
+    lines = odd_tables.FILING_LINES[:1] * 50_000 + odd_tables.FILING_LINES[1:2]
+    with executed_plans(spark) as plans:
+        assert intake.stream_drop_redelivered_lines(spark, write_tables(tmp_path, filing_lines=lines)).count() == 2
+    trees = [plan.partition("\n\n")[0] for plan in plans]
+    [reading] = [tree for tree in trees if "ExistingRDD" in tree]
+    assert "Aggregate" in reading.rpartition("Exchange")[2] and not any("Arrow" in tree for tree in trees)
+
+
+def test_many_batches_leave_few_folders_and_no_scratch_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(commits, "FOLDERS_PER_MERGE", 2)
+    for part in range(5):
+        data_dir = write_tables(tmp_path / "data", filing_lines=odd_tables.FILING_LINES[part::4])
+    scratch = Path(shared_folder(spark).removeprefix("file:"), "quarterbook/scratch")
+    before = set(scratch.glob("*/*"))
+    lines = intake.stream_drop_redelivered_lines(spark, data_dir, tmp_path)
+    assert set(scratch.glob("*/*")) == before
+    assert {path.split("/")[-2] for path in lines.inputFiles()} == {"merged=0-3", "commit=4"}
+    assert_matches_sql(lines, data_dir, intake_sql.STREAM_DROP_REDELIVERED_LINES)
+
+
+def test_a_stream_reports_skipped_files_while_it_runs(spark, odd_dir, tmp_path):
+    with ThreadPoolExecutor() as background:
+        running = background.submit(intake.stream_consolidate_files, spark, odd_dir, tmp_path, every="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            assert_same_rows(csv_rows(tmp_path / "reports/skipped_files"), SKIPPED + WITHOUT_EXPENSES)
+        finally:
+            query.stop()
 
 
 def test_stream_new_archive_links(spark, data_dir):
