@@ -1,7 +1,8 @@
 """All jobs by name. A job is a public function of a job module that starts with ``(spark, data_dir)``."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,7 @@ from quarterbook.plans import (
     registry,
     reports,
     serving,
+    statements,
     statistics,
     validation,
     warehouse,
@@ -36,6 +38,7 @@ JOB_MODULES = (
     reports,
     serving,
     quality,
+    statements,
     exports,
     warehouse,
     end_to_end,
@@ -46,11 +49,11 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """Every job under the name of its function."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

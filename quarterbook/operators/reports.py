@@ -152,11 +152,16 @@ def headline_reports(tallies: DataFrame) -> DataFrame:
 
 
 def ignore_spelling(tallies: DataFrame) -> DataFrame:
-    """Tallies whose names and states are folded, so that any report on them disregards spelling.
+    """Tallies in which each name and state has the least of its spellings, so that any report disregards spelling.
 
-    This is how a database with a case- and accent-blind collation groups them.
+    This is how a database with a case- and accent-blind collation groups and shows them.
     """
-    return tallies.withColumns({column: fold_spelling(column) for column in COMPANY if column in tallies.columns})
+    columns = [column for column in COMPANY if column in tallies.columns]
+    respelt = folded = materialize(tallies.withColumns({f"{column}_key": fold_spelling(column) for column in columns}))
+    for column in columns:
+        least = folded.groupBy(f"{column}_key").agg(F.min(column).alias(column))
+        respelt = lookup_join(respelt.drop(column), least, f"{column}_key", "left")
+    return respelt.select(*tallies.columns)
 
 
 def companies_across_spellings(tallies: DataFrame) -> DataFrame:

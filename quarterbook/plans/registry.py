@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.columns import COMPANY_DETAILS
 from quarterbook.operators.enrichment import company_details
+from quarterbook.operators.history import registry_history
+from quarterbook.operators.ledger import expense_lines
 from quarterbook.operators.names import similar_names
 from quarterbook.operators.registry import registry_changes
 from quarterbook.plans.inputs import parse_registry, read_newest_download
@@ -37,6 +39,19 @@ def registry_change_report(
     return registry_changes(read_table(spark, data_dir, "registry"), download)
 
 
+def build_registry_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, registry_encoding: str = registry_files.LATIN_1
+) -> DataFrame:
+    """Store each key's dated details over all downloads, with the expense lines that arrived while they held."""
+    output = OutputFolder(spark, output_dir)
+    downloads = parse_registry(read_table(spark, data_dir, "registry_files"), output, registry_encoding)
+    lines = expense_lines(read_table(spark, data_dir, "filing_lines"))
+    history = registry_history(read_table(spark, data_dir, "registry"), downloads, lines)
+    [(unattributed,)] = history.unattributed.groupBy().sum("line_count").collect()
+    output.report_counts({"lines_without_version": unattributed or 0})
+    return output.write_table("registry_history", history.versions)
+
+
 def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names in one state at most two edits apart: likely one company, which reports by name would split."""
     return similar_names(read_table(spark, data_dir, "registry"))

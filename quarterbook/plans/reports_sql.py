@@ -110,7 +110,8 @@ GROUP BY state_key, name_key
 REPORTS_IGNORING_SPELLING = f"""
 {WITH_JOINED},
 valid AS (
-    SELECT * REPLACE ({_folded('legal_name')} AS legal_name, {_folded('state_code')} AS state_code)
+    SELECT * REPLACE (min(legal_name) OVER (PARTITION BY {_folded('legal_name')}) AS legal_name,
+                      min(state_code) OVER (PARTITION BY {_folded('state_code')}) AS state_code)
     FROM joined WHERE amount IS NOT NULL
 ),
 {_REPORT_STEPS}
