@@ -11,15 +11,20 @@ from pyspark.sql import functions as F
 
 from quarterbook.jobs import Job, all_jobs
 from quarterbook.plans.landing import import_landing_folder
+from quarterbook.plans.maintenance import compact_table
+from quarterbook.plans.supplied import answer_from_csv, load_stage_files
 from quarterbook.session import build_session
 from quarterbook.sinks.output import OutputFolder
 
 _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat}
 
+# Besides the jobs over the input tables, those that start from other files.
+_COMMANDS = (import_landing_folder, answer_from_csv, load_stage_files, compact_table, *all_jobs().values())
 
-def main(arguments: Sequence[str] | None = None) -> None:
+
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Job] = _COMMANDS) -> None:
     """Run a job. Its result is stored as ``<output-dir>/results/<job>``; without that option its start is shown."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs).parse_args(arguments))
     job, output_dir = options["job"], options["output_dir"]
     logging.basicConfig(format="%(message)s")
     logging.getLogger("quarterbook").setLevel(logging.INFO)
@@ -53,23 +58,25 @@ def _show(result: DataFrame) -> None:
     result.withColumns(figures).show(truncate=False, vertical=has_lists)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Sequence[Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quarterbook", description=main.__doc__.replace("``", ""))
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in (import_landing_folder, *all_jobs().values()):
+    for job in jobs:
         about = inspect.getdoc(job).replace("``", "")
-        _add_options(commands.add_parser(job.__name__, help=about.splitlines()[0], description=about), job)
+        summary = about.splitlines()[0].replace("%", "%%")
+        _add_options(commands.add_parser(job.__name__, help=summary, description=about), job)
     return parser
 
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
-    command.add_argument("data_dir", help="folder of the input tables")
+    source = list(inspect.signature(job).parameters)[1]
+    command.add_argument(source, help="folder of the input tables" if source == "data_dir" else None)
     command.add_argument("--output-dir", help="folder for the result and for whatever else the job stores")
     command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="of the result")
     command.add_argument("--master", help="Spark master, unless spark-submit gives one")
     for name, parameter in inspect.signature(job).parameters.items():
-        if name in ("spark", "data_dir", "output_dir"):
+        if name in ("spark", source, "output_dir"):
             continue
         flag, default = "--" + name.replace("_", "-"), parameter.default
         if default is parameter.empty:

@@ -9,7 +9,7 @@ from quarterbook.distributed.workspace import materialize
 from quarterbook.operators.expenses import Expenses
 from quarterbook.sinks.output import OutputFolder
 from quarterbook.sources import registry_files
-from quarterbook.sources.stage_files import read_ledger_stage
+from quarterbook.sources.stage_files import read_ledger_stage, read_validated_csv
 from quarterbook.sources.tables import VALIDATED_SCHEMA, read_table, table_path
 
 # The name under which jobs store validated lines in their output folder.
@@ -22,11 +22,15 @@ _LINES_KEPT_TOGETHER = 128
 def read_expenses(spark: SparkSession, data_dir: str) -> Expenses:
     """The ledger with the stored registry or, from a folder without a ledger, the validated lines stored in it.
 
-    The output folder of a job that validates lines can therefore be the input folder of any report.
+    The output folder of a job that validates lines can therefore be the input folder of any report, and so can
+    a folder with a ``validated.csv``.
     """
     validated = f"{data_dir}/{VALIDATED}"
-    if exists(spark, validated) and not exists(spark, table_path(data_dir, "ledger_lines")):
-        return Expenses(spark.read.schema(VALIDATED_SCHEMA).parquet(validated))
+    if not exists(spark, table_path(data_dir, "ledger_lines")):
+        if exists(spark, validated):
+            return Expenses(spark.read.schema(VALIDATED_SCHEMA).parquet(validated))
+        if exists(spark, f"{validated}.csv"):
+            return Expenses(read_validated_csv(spark, f"{validated}.csv"))
     return Expenses(read_table(spark, data_dir, "ledger_lines"), read_table(spark, data_dir, "registry"))
 
 

@@ -95,6 +95,6 @@ def _decoded_blocks(files: DataFrame, encoding: str) -> DataFrame:
 
 
 def _with_records(blocks: DataFrame) -> DataFrame:
-    """One row per record with its ``fields``; the header has ``record_no`` 0. A block without any gives one null row."""
+    """One row per record with its ``fields``; the header has ``record_no`` 0. A block of none gives a null row."""
     records = blocks.select("*", F.posexplode_outer(records_of("text")).alias("index", "record"))
     return records.withColumns({"record_no": F.col("records_before") + F.col("index"), "fields": fields_of("record")})

@@ -18,6 +18,18 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The header of each column of a validated CSV that reports and lookups need.
+VALIDATED_HEADERS = {
+    "tax_id": "CNPJ",
+    "legal_name": "RazaoSocial",
+    "modality": "Modalidade",
+    "state_code": "UF",
+    "fiscal_year": "Ano",
+    "period_label": "Trimestre",
+    "amount_raw": "ValorDespesas",
+    "amount": "ValorDespesas_num",
+}
+
 
 def read_stage(spark: SparkSession, path: str, schema: StructType | str, separator: str = ",") -> DataFrame:
     """Read stage files with a declared schema, so that no id is mistaken for a number.
@@ -32,6 +44,18 @@ def read_ledger_stage(spark: SparkSession, path: str) -> DataFrame:
     return read_stage(spark, path, SCHEMAS["ledger_lines"])
 
 
+def read_validated_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The columns of ``VALIDATED_HEADERS``, in any order, from CSV files that all have the same header.
+
+    Without its own column, the amount is parsed from the one as filed. A year may be written like ``2025.0``.
+    """
+    text = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    columns = {name: F.col(header) for name, header in VALIDATED_HEADERS.items()}
+    columns["amount"] = parse_amount(columns["amount" if VALIDATED_HEADERS["amount"] in text.columns else "amount_raw"])
+    columns["fiscal_year"] = columns["fiscal_year"].try_cast("double").try_cast("int")
+    return text.select(*(value.alias(name) for name, value in columns.items()))
+
+
 def load_by_position(
     spark: SparkSession, path: str, layout: Sequence[str], schema: StructType, separator: str = ","
 ) -> DataFrame:
