@@ -113,7 +113,8 @@ def _search(graph: NeighbourGraph, queries: DataFrame, count: int, beam: int) ->
 
 def _step(queries: pa.Table, fetched: pa.Table, beam: int, stride: int) -> pa.Table:
     """Score the wanted nodes, cut each query's beam back, and follow the links of its ``stride`` best new nodes."""
-    ids, vectors, (links, link_offsets) = fetched["node"].to_numpy(), vector_matrix(fetched), from_lists(fetched["links"])
+    ids, vectors = fetched["node"].to_numpy(), vector_matrix(fetched)
+    links, link_offsets = from_lists(fetched["links"])
     by_id = np.argsort(ids)
     sorted_ids, link_counts = ids[by_id], np.diff(link_offsets)
     names = ("followed", "scores", "wanted")

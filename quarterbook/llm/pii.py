@@ -47,8 +47,8 @@ def fit_pii_model(examples: DataFrame, precision: float = 0.98, max_candidates:
                 spans = list(candidate_spans(example["text"]))
                 true_spans = {(span["kind"], span["start"], span["end"]) for span in example["spans"] or () if span}
                 for span, features in zip(spans, span_features(example["text"], spans)):
-                    is_right = span in true_spans
-                    rows.append({"hash": example["hash"], "kind": span.kind, "row": features.tobytes(), "label": is_right})
+                    label = span in true_spans
+                    rows.append({"hash": example["hash"], "kind": span.kind, "row": features.tobytes(), "label": label})
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)
 

@@ -28,12 +28,18 @@ _FORMATS = {
              "NL00LLLL##########"),
 }
 _LOOK_ALIKES = (
-    "20##-0N-1#", "1#.0N.19##", "1#/0N/20##", "20##-0N-1# 1#:3#:4#", "1#:3#:4#", "19##-20##", "N.##.####", "N.#.#.#.###",
-    "1#.#.N####.N###", "978-#-###-#####-#", "978##########", "N ### ###", "N#.###.###", "N ### ### ###", "N.#######",
+    # Dates, times and versions.
+    "20##-0N-1#", "1#.0N.19##", "1#/0N/20##", "20##-0N-1# 1#:3#:4#", "1#:3#:4#", "19##-20##", "N.##.####",
+    "N.#.#.#.###", "1#.#.N####.N###",
+    # Book numbers, amounts, measurements, serial numbers and tables.
+    "978-#-###-#####-#", "978##########", "N ### ###", "N#.###.###", "N ### ### ###", "N.#######",
     "N#.###### N#.######", "N######", "N########", "1#########", "1############", "N###############", "N####-####",
-    "## ## ## ## ## ## ##", "### ### ### ### ###", "# # # # # # # #", "#### #### ####", "LL-####-#####", "LL##LLLL#########",
-    "XXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXX", '"#######XXXXXXXXXXXXX########"', "W=#########XXXXXXXXX", "W=XXXXXXa#########",
-    "XXXXXXXX-XXXX-XXXX-XXXX-XXXXXXXXXXXX", "W at W.W", "W at N.##", "W@N.#.#", "XX:XX:XX", "abc::def",
+    "## ## ## ## ## ## ##", "### ### ### ### ###", "# # # # # # # #", "#### #### ####", "LL-####-#####",
+    "LL##LLLL#########",
+    # Hashes, identifiers, and prose or code that resembles an address.
+    "XXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXX", '"#######XXXXXXXXXXXXX########"', "W=#########XXXXXXXXX",
+    "W=XXXXXXa#########", "XXXXXXXX-XXXX-XXXX-XXXX-XXXXXXXXXXXX", "W at W.W", "W at N.##", "W@N.#.#", "XX:XX:XX",
+    "abc::def",
 )
 _CHOICES = {"#": string.digits, "N": "23456789", "X": "0123456789abcdef", "L": string.ascii_uppercase}
 

@@ -111,7 +111,7 @@ def _passes_rule(kind: str, value: str) -> bool:
 
 
 def _digit_groups(text: str, run: re.Match) -> Iterator[Span]:
-    """Every stretch of a run of digit groups that has the size of some kind, since neighbouring numbers run together."""
+    """Every stretch of a run of digit groups that has the size of some kind: neighbouring numbers run together."""
     groups = [match.span() for match in _DIGITS.finditer(text, *run.span())]
     for first, (start, _) in enumerate(groups):
         digits = 0

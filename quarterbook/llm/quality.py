@@ -1,6 +1,7 @@
 """A quality classifier: documents take the vote of their nearest labelled neighbours in a latent semantic space."""
 
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 import numpy as np
@@ -30,10 +31,8 @@ _BASE_RATE_WEIGHT = 1e-4
 
 def _byte_class(byte: int) -> int:
     """Letters of one case, digits and non-ASCII bytes each share a class; every other byte is its own."""
-    if byte >= 128:
-        return 128
-    character = chr(byte)
-    return ord("a" if character.islower() else "A" if character.isupper() else "0" if character.isdigit() else character)
+    groups = ascii_lowercase, ascii_uppercase, digits
+    return next((ord(group[0]) for group in groups if chr(byte) in group), min(byte, 128))
 
 
 _BYTE_CLASSES = np.array([_byte_class(byte) for byte in range(256)], np.uint32)
@@ -142,7 +141,8 @@ def term_weights(texts: pa.Array) -> np.ndarray:
         return before
 
     def tally(buckets, bits):
-        return np.bincount(rows << bits | buckets.astype(np.int64), minlength=len(texts) << bits).reshape(len(texts), -1)
+        cells = rows << bits | buckets.astype(np.int64)
+        return np.bincount(cells, minlength=len(texts) << bits).reshape(len(texts), -1)
 
     echoes = np.bincount(rows[hashes == after(hashes)], minlength=len(texts))
     grams, gram_offsets = gram_hashes(hashes, words.offsets, 3)

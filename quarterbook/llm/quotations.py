@@ -87,7 +87,8 @@ def _parse(messages: DataFrame) -> DataFrame:
 
     def opens_passage(this):
         before = line_at(this, -1)
-        return before.isNull() | (before["depth"] != this["depth"]) | (before["content"] == "") | (this["content"] == "")
+        beside_blank = (before["content"] == "") | (this["content"] == "")
+        return before.isNull() | (before["depth"] != this["depth"]) | beside_blank
 
     def passage(first, number):
         end = F.coalesce(F.get("openers", number + 1)["index"], F.size("lines"))
@@ -111,7 +112,8 @@ def _parse(messages: DataFrame) -> DataFrame:
     passages = F.filter(F.transform("openers", passage), lambda this: this["contents"][0] != "")
     own_words = F.btrim(F.array_join(F.filter("lines", is_own)["raw"], "\n"), F.lit("\r\n"))
     text = F.when(F.array_max("lines.depth") > 0, own_words).otherwise(F.col("text"))
-    return messages.select(*_MESSAGE, "turn", "role", text.alias("text"), F.transform(passages, hashed).alias("passages"))
+    passages = F.transform(passages, hashed).alias("passages")
+    return messages.select(*_MESSAGE, "turn", "role", text.alias("text"), passages)
 
 
 def _link_passages(parsed: DataFrame) -> DataFrame:
@@ -123,7 +125,8 @@ def _link_passages(parsed: DataFrame) -> DataFrame:
     quoted = units.where(F.col("depth") > 0).drop("turn")
     matches = lookup_join(quoted, written, ["thread", "hash"]).where(F.col("original") < F.col("place"))
     votes = matches.groupBy(*_MESSAGE, "passage", "depth", "original", "original_turn").agg(F.sum("size").alias("size"))
-    best = votes.groupBy(*_MESSAGE, "passage", "depth").agg(F.max(F.struct("size", "original", "original_turn")).alias("best"))
+    winner = F.max(F.struct("size", "original", "original_turn"))
+    best = votes.groupBy(*_MESSAGE, "passage", "depth").agg(winner.alias("best"))
     return best.select(*_MESSAGE, "passage", "depth", "best.original", "best.original_turn")
 
 
@@ -161,4 +164,5 @@ def _walk_depth_first(tree: DataFrame) -> DataFrame:
         done.append(walking.where(F.col("size") <= reach))
         walking = walking.where(F.col("size") > reach)
     entries = reduce(DataFrame.union, done).where(F.col("step") > 0)
-    return entries.selectExpr("thread", "step as place", "entered as reply_order", "2 * entered - walked - 1 as reply_depth")
+    depth = "2 * entered - walked - 1 as reply_depth"
+    return entries.selectExpr("thread", "step as place", "entered as reply_order", depth)

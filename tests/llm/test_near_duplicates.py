@@ -56,7 +56,7 @@ def small_blocks(monkeypatch):
     monkeypatch.setattr(metric_join, "PIVOTS", 2)
 
 
-@given(st.lists(st.frozensets(st.integers(0, 11), min_size=1), min_size=4, max_size=25), st.sampled_from([0.1, 0.2, 0.4]))
+@given(st.lists(st.frozensets(st.integers(0, 11), min_size=1), min_size=4), st.sampled_from([0.1, 0.2, 0.4]))
 @settings(deadline=None)
 def test_close_sets_always_share_a_cell(sets, reach):
     distances = np.array([[1 - len(one & other) / len(one | other) for other in sets] for one in sets])

@@ -38,7 +38,7 @@ def test_descent_finds_true_neighbours_and_one_narrow_search_has_high_recall(spa
 
 
 def test_ties_copies_and_unusable_rows(spark):
-    usable = {**dict.fromkeys(range(20, 50), [1.0, 1.0]), 1: [1.0, 2.0], 2: [2.0, 1.0], 3: [3e38, -3e38], -4: [0.0, 1.0]}
+    usable = {1: [1.0, 2.0], 2: [2.0, 1.0], 3: [3e38, -3e38], -4: [0.0, 1.0]} | dict.fromkeys(range(20, 50), [1.0, 1.0])
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     rows = [*usable.items(), *enumerate(unusable, 5), (None, [1.0, 1.0]), (1, [1.0, 2.0]), (2, [9.0, 9.0])]
     rows = frame(spark, rows, VECTORS).withColumns({"node": F.lit(0), "vector": F.lit(1)})

@@ -41,7 +41,8 @@ def test_odd_rows_are_packed_whole_without_a_shuffle(spark):
         ids, offset = unpack_ids(sequence.ids), 0
         for piece in sequence.pieces:
             assert piece.offset == offset
-            found += [(piece.doc_id, piece.doc_tokens, piece.start + at, ids[offset + at]) for at in range(piece.length)]
+            placed = enumerate(ids[offset : offset + piece.length], piece.start)
+            found += [(piece.doc_id, piece.doc_tokens, at, token) for at, token in placed]
             offset += piece.length
         assert offset == len(ids) == sequence.n_tokens <= 64
         assert sequence.padded_length == (offset if offset.bit_count() == 1 else 64)

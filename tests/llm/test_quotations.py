@@ -55,7 +55,7 @@ def test_a_large_reply_tree_is_walked_depth_first_and_cut_into_parts(spark, monk
     draw = random.Random(0)
     parents = {turn: draw.choice([0, turn - 1, draw.randrange(turn)]) for turn in range(1, 120)}
     messages = [(1, 0, "user", "Thanks. Note 0.")]
-    messages += [(1, turn, "user", f"> Thanks. Note {parent}.\nThanks. Note {turn}.") for turn, parent in parents.items()]
+    messages += [(1, turn, "user", f"> Thanks. Note {parents[turn]}.\nThanks. Note {turn}.") for turn in parents]
 
     def walk(turn, depth):
         yield depth, turn, parents.get(turn), f"Thanks. Note {turn}."
