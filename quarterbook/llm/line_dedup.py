@@ -16,7 +16,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     they are. ``n_lines`` and ``n_removed`` are added, in place of any columns of those names.
 
     Only 128-bit hashes of windows are shuffled to find the repeats, and those of a common window are combined
-    in each task first.
+    in each task first. The texts are shuffled once, to meet their cuts.
 
     A null or empty text has no lines and stays as it is; one that loses all lines becomes empty. A null ``doc_id``
     is the smallest. Rows with one id are ordered by the hash of their text, and repeated rows are treated alike.
@@ -25,8 +25,10 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     key, covered, lines, kept = ("_" * max(map(len, docs.columns)) + name for name in ("key", "cut", "all", "kept"))
     cuts = materialize(_covered_lines(docs, window)).toDF(key, covered)
     all_lines = F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array())
+    # The cuts grow with the corpus, so they are never broadcast.
     return (
-        lookup_join(docs.withColumn(key, _document_key()), cuts, key, "left")
+        docs.withColumn(key, _document_key())
+        .join(cuts.hint("shuffle_hash"), key, "left")
         .withColumn(lines, all_lines)
         .withColumn(kept, _outside(F.col(lines), F.col(covered)))
         .withColumn("text", F.coalesce(F.array_join(kept, "\n"), "text"))
