@@ -42,6 +42,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The whole input table, without the rows of files that a later import has replaced."""
     _require(spark, table_path(data_dir, name))
     rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if not exists(spark, replaced_rows_path(data_dir, name)):
+        return rows
     return without_replaced(with_file_name(rows), data_dir, name).select(*rows.columns)
 
 

@@ -9,7 +9,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from quarterbook.operators.expenses import Expenses
-from quarterbook.operators.lookups import expense_histories, history_documents, history_lengths
+from quarterbook.operators.lookups import expense_histories, history_documents, requested_lines
 from quarterbook.plans import consolidation, exports, serving, statistics, statistics_sql, validation, warehouse
 from quarterbook.plans.common_sql import IS_REPORTABLE, WITH_JOINED
 from quarterbook.sinks.commits import CommitFolder, KeyedTable
@@ -127,7 +127,7 @@ def test_json_histories_are_ordered_and_keep_nulls_and_cents(spark, odd_dir, tmp
 
 def test_a_long_history_continues_over_documents_of_bounded_size(spark, odd_dir, many_partitions):
     expenses = Expenses(read_table(spark, odd_dir, "ledger_lines"), read_table(spark, odd_dir, "registry"))
-    histories = expense_histories(expenses, history_lengths(expenses))
+    histories = expense_histories(requested_lines(expenses))
     documents = history_documents(histories, entries_per_document=7).orderBy("tax_id", "part").collect()
     assert max(len(document.history) for document in documents) == 7
     entries = histories.orderBy("tax_id", "entry_no").drop("tax_id", "entry_no").collect()

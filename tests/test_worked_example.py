@@ -174,7 +174,7 @@ def test_profiles_and_histories(spark, expenses):
         lookups.answer_requests(requests, lookups.company_profiles(expenses)).select("request_id", "modality"),
         [(1, "Cooperativa"), (2, "Autogestão"), (3, None)],
     )
-    history = lookups.expense_histories(expenses, lookups.history_lengths(expenses, requests.where("request_id > 1")))
+    history = lookups.expense_histories(lookups.requested_lines(expenses, requests.where("request_id > 1")))
     assert_same_rows(
         history.select("entry_no", "period_label", "amount"),
         [(1, "1T2025", 400), (2, "2T2025", None), (3, "3T2025", None), (4, "3T2025", 300)],
