@@ -20,7 +20,8 @@ _SEED = 0
 class StoredRegistry:
     """A download covers nearly every key, so each merge writes a whole new version beside the last one.
 
-    Readers take the last complete version, and a merge that stops midway leaves that one untouched.
+    Readers take the last complete version, and a merge that stops midway leaves that one untouched. A run that
+    merges many days keeps only its last two versions.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -59,7 +60,9 @@ class StoredRegistry:
         records, keyless = _split_by_key(download, day)
         inserted = lookup_join(records, newer, "reg_id", "left_anti")
         untouched = lookup_join(older, records, "reg_id", "left_anti")
-        self._versions.write(self._versions.next_number(), newer.unionByName(untouched).unionByName(inserted))
+        version = self._versions.next_number()
+        self._versions.write(version, newer.unionByName(untouched).unionByName(inserted))
+        self._versions.discard_before(version - 1)
         self._keyless.write(day.toordinal(), keyless)
 
     def record_files(self, files: DataFrame, day: date) -> None:

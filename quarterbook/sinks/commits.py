@@ -65,7 +65,7 @@ class CommitFolder:
 
     def has(self, number: int) -> bool:
         """Whether that commit is complete."""
-        return any(self._is_complete(part) for part in self._begun() if number in part.numbers)
+        return exists(self.spark, f"{self.path}/commit={number}/_SUCCESS") or bool(self._parts(number, number))
 
     def next_number(self) -> int:
         """The number after the last complete commit; 0 for a new table."""
@@ -113,6 +113,12 @@ class CommitFolder:
         superseded = [part.folder for part in others if any(part.numbers[-1] in whole.numbers for whole in merged)]
         return [folder for folder in superseded if not remove_if_own(self.spark, folder)]
 
+    def discard_before(self, number: int) -> None:
+        """Remove the earlier commits that this process wrote, for a table whose later commits make them obsolete."""
+        for part in self._begun():
+            if part.numbers[-1] < number:
+                remove_if_own(self.spark, part.folder)
+
     def _merge(self, parts: list[_Part]) -> None:
         first, last = parts[0].numbers[0], parts[-1].numbers[-1]
         if sum(len(part.numbers) for part in parts) != last - first + 1:
@@ -169,12 +175,13 @@ class KeyedTable:
 
     def upsert(self, number: int, rows: DataFrame) -> None:
         """Insert or replace the rows, which have distinct keys. Repeating a finished upsert does nothing."""
-        if self.commits.has(number):
-            return
         earlier = self._since_snapshot()
+        if earlier and number <= earlier[-1]:
+            return
         if earlier and number // self.snapshot_every > earlier[0] // self.snapshot_every:
             changes = rows.withColumn("commit", F.lit(number))
             rows = self._newest(self.commits.read_numbered(earlier).unionByName(changes))
+            self.commits.discard_before(earlier[0])
         self.commits.write(number, rows)
 
     def read(self) -> DataFrame:
