@@ -34,7 +34,7 @@ class PiiModel(NamedTuple):
 def fit_pii_model(examples: DataFrame, precision: float = 0.98, max_candidates: int = 30_000) -> PiiModel:
     """Learn which candidates are right from texts (``text``) with their true ``spans`` (``kind``, ``start``, ``end``).
 
-    Tasks propose and describe the candidates. At most ``max_candidates`` of them, chosen by hash, reach the driver.
+    Tasks propose and describe the candidates. At most ``max_candidates`` of them, chosen by hash, are collected.
     Those of three texts in four train the trees. The others calibrate them, and set for each kind the lowest
     threshold, from one half, at which its redactions have the given ``precision``. A kind without such a threshold,
     as in a model of no examples, is left to the rules.
