@@ -25,12 +25,15 @@ log = logging.getLogger(__name__)
 
 _WIDEST_BEAM = 1 << 14
 
+# A query follows the links of at most so many nodes in one step, which bounds what it asks for however wide its beam.
+_LONGEST_STRIDE = 128
+
 
 def nearest_neighbours(
     graph: NeighbourGraph,
     queries: DataFrame,
     count: int = 10,
-    beam: int = 256,
+    beam: int = 512,
     min_recall: float = 0.93,
     probes: int = 100,
 ) -> DataFrame:
@@ -85,10 +88,11 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 def _search(graph: NeighbourGraph, queries: DataFrame, count: int, beam: int) -> DataFrame:
     """``query_id``, ``node`` and ``score`` of the best nodes. All queries take each step together, as one join."""
-    stride = max(beam // 2, 1)
+    stride = min(beam // 2, _LONGEST_STRIDE)
     entries = [node for (node,) in graph.nodes.select("node").orderBy(F.xxhash64("node")).limit(stride).collect()]
     links = 2 * graph.degree
-    block = block_number(queries, "vec_id", queries.count(), stride * links * (4 * graph.dimensions + 8 * links))
+    wanted_bytes = (beam + stride * links) * (4 * graph.dimensions + 8 * links)
+    block = block_number(queries, "vec_id", queries.count(), wanted_bytes)
     searching = queries.join(graph.members, "vec_id", "left").select(
         block.alias("block"),
         F.col("vec_id").alias("query_id"),
