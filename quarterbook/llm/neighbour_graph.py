@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarterbook.distributed.joins import lookup_join
 from quarterbook.distributed.numbering import first_row_within, top_rows_within
 from quarterbook.distributed.workspace import discarding_shuffles, materialize
-from quarterbook.llm.arrays import from_lists, offsets_of, owners, ranges, to_lists
+from quarterbook.llm.arrays import from_lists, offsets_of, owners, ranges, to_binaries, to_lists
 
 # A task is sent at most about this many bytes of other nodes, even if no two of its rows want the same one.
 FETCHED_BYTES = 128 << 20
@@ -23,7 +23,10 @@ FETCHED_BYTES = 128 << 20
 _FIRST_GROUP_SIZE = 128
 _PROPOSALS_PER_MEETING = 3
 _CIRCLES_PER_PRODUCT = 64
-_LIST_SCHEMA = "node bigint, neighbours array<bigint>, distances array<double>"
+
+# Offers are most of what an iteration moves, and Spark moves bytes far faster than the elements of arrays.
+_OFFER = np.dtype([("neighbour", "<i8"), ("distance", "<f8")])
+_OFFERS_SCHEMA = "node bigint, offers binary"
 
 
 class NeighbourGraph(NamedTuple):
@@ -57,16 +60,17 @@ def build_graph(
         node_count = nodes.count()
         block = block_number(nodes, "node", node_count, (2 * degree + 1) * (4 * dimensions + 16))
 
-        proposals = _random_start(nodes, node_count, degree)
-        graph = nodes.withColumn("fresh", F.lit(None).cast("array<boolean>"))
+        offers = _random_start(nodes, node_count, degree)
+        lists = {"neighbours": "bigint", "distances": "double", "fresh": "boolean"}
+        graph = nodes.withColumns({name: F.lit(None).cast(f"array<{kind}>") for name, kind in lists.items()})
         for _ in range(max_iterations + 1):
-            graph, changed = _adopt(graph, proposals, block, degree)
+            graph, changed = _adopt(graph, offers, block, degree)
             circles = materialize(_circles(graph, degree).withColumn("block", block))
             if changed <= min_change * node_count * degree:
                 break
             worst = F.coalesce(F.get("distances", degree - 1), F.lit(math.inf)).alias("worst")
             known = graph.select("node", "vector", worst)
-            proposals = with_wanted_nodes(circles, known, lambda some, got: _propose(some, got, degree), _LIST_SCHEMA)
+            offers = with_wanted_nodes(circles, known, lambda some, got: _propose(some, got, degree), _OFFERS_SCHEMA)
         links = circles.select("node", F.array_remove(F.array_distinct("wanted"), F.col("node")).alias("links"))
         return NeighbourGraph(materialize(nodes.join(links, "node")), members.drop("vector"), dimensions, degree)
 
@@ -117,34 +121,36 @@ def _random_start(nodes: DataFrame, node_count: int, degree: int) -> DataFrame:
         squares, scale = _squared_distances(vector_matrix(group)[None])
         targets, sources = np.nonzero(~np.eye(len(group), dtype=bool))
         distances = np.sqrt(squares[0, targets, sources]) * scale[0]
-        return _best_lists(group["node"].to_numpy(), targets, sources, distances, degree)
+        return _best_offers(group["node"].to_numpy(), targets, sources, distances, degree)
 
     groups = max(math.ceil(node_count / _FIRST_GROUP_SIZE), 1)
     dealt = nodes.withColumn("deal", F.explode(F.lit([0, 1])))
     dealt = dealt.withColumn("group", F.pmod(F.xxhash64("node", "deal"), F.lit(groups)))
-    return dealt.groupBy("deal", "group").applyInArrow(nearest_in, _LIST_SCHEMA)
+    return dealt.groupBy("deal", "group").applyInArrow(nearest_in, _OFFERS_SCHEMA)
 
 
-def _adopt(graph: DataFrame, proposals: DataFrame, block: Column, degree: int) -> tuple[DataFrame, int]:
-    """Each node's best neighbours among its own and the proposed ones, which are ``fresh``; and how many those are."""
+def _adopt(graph: DataFrame, offers: DataFrame, block: Column, degree: int) -> tuple[DataFrame, int]:
+    """Each node's best neighbours among its own and the offered ones, which are ``fresh``; and how many those are."""
 
-    def merge(rows: pa.Table) -> pa.Table:
-        is_proposal = rows["vector"].is_null().to_numpy()
-        own = rows.filter(~is_proposal).sort_by("node")
-        (neighbours, offsets), (distances, _) = from_lists(rows["neighbours"]), from_lists(rows["distances"])
-        lists = owners(offsets)
-        targets = np.searchsorted(own["node"].to_numpy(), rows["node"].to_numpy())[lists]
+    def merge(own: pa.Table, offered: pa.Table) -> pa.Table:
+        own = own.sort_by("node")
+        (neighbours, offsets), (distances, _) = from_lists(own["neighbours"]), from_lists(own["distances"])
+        packed = offered["offers"].to_pylist()
+        new = np.frombuffer(b"".join(packed), _OFFER)
+        receivers = np.searchsorted(own["node"].to_numpy(), offered["node"].to_numpy())
+        targets = np.append(owners(offsets), np.repeat(receivers, [len(some) // _OFFER.itemsize for some in packed]))
+        fresh = np.arange(len(targets)) >= len(neighbours)
+        neighbours, distances = np.append(neighbours, new["neighbour"]), np.append(distances, new["distance"])
         codes = pa.array(neighbours).dictionary_encode().indices.to_numpy()
-        kept, sizes = _nearest_entries(targets, codes, distances, is_proposal[lists], len(own), degree)
-        columns = {"neighbours": neighbours, "distances": distances, "fresh": is_proposal[lists]}
+        kept, sizes = _nearest_entries(targets, codes, distances, fresh, len(own), degree)
+        columns = {"neighbours": neighbours, "distances": distances, "fresh": fresh}
         merged = {name: to_lists(values[kept], offsets_of(sizes)) for name, values in columns.items()}
-        return pa.table({"node": own["node"], **merged, "vector": own["vector"]})
+        return pa.table({"node": own["node"], "vector": own["vector"], **merged})
 
-    schema = f"{_LIST_SCHEMA}, fresh array<boolean>, vector {graph.schema['vector'].dataType.simpleString()}"
-    offers = graph.drop("fresh").unionByName(proposals, allowMissingColumns=True).withColumn("block", block)
+    own, offered = (rows.withColumn("block", block).groupBy("block") for rows in (graph.drop("fresh"), offers))
     changes = Observation()
     changed = F.sum(F.size(F.array_remove("fresh", False))).alias("changed")
-    graph = materialize(offers.groupBy("block").applyInArrow(merge, schema).observe(changes, changed))
+    graph = materialize(own.cogroup(offered).applyInArrow(merge, graph.schema).observe(changes, changed))
     return graph, changes.get["changed"] or 0
 
 
@@ -187,7 +193,7 @@ def _propose(circles: pa.Table, fetched: pa.Table, degree: int) -> pa.Table:
         at = np.flatnonzero(squares <= np.where(is_repeat, np.float32(-1), limits)[:, :, None])
         circle, target, source = np.unravel_index(at, squares.shape)
         offers.append((members[circle, target], members[circle, source], np.sqrt(squares.take(at)) * scales[circle]))
-    return _best_lists(ids, *map(np.concatenate, zip(*offers)), degree)
+    return _best_offers(ids, *map(np.concatenate, zip(*offers)), degree)
 
 
 def _squared_distances(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -206,12 +212,11 @@ def _squared_distances(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.maximum(squares, 0, out=squares), 2 * scales.astype(np.float64)
 
 
-def _best_lists(ids: np.ndarray, targets: np.ndarray, sources: np.ndarray, distances: np.ndarray, degree: int):
+def _best_offers(ids: np.ndarray, targets: np.ndarray, sources: np.ndarray, distances: np.ndarray, degree: int):
     """The offers as one list per target, cut to the best ahead of the shuffle. Both ends are places in ``ids``."""
     kept, sizes = _nearest_entries(targets, sources, distances, np.zeros(len(targets), bool), len(ids), degree)
-    offsets = offsets_of(sizes[sizes > 0])
-    lists = {"neighbours": to_lists(ids[sources[kept]], offsets), "distances": to_lists(distances[kept], offsets)}
-    return pa.table({"node": ids[sizes > 0], **lists})
+    offers = np.rec.fromarrays([ids[sources[kept]], distances[kept]], _OFFER)
+    return pa.table({"node": ids[sizes > 0], "offers": to_binaries(offers, offsets_of(sizes[sizes > 0]))})
 
 
 def _nearest_entries(targets, sources, distances, is_new, target_count: int, degree: int):
