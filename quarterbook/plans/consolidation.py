@@ -42,8 +42,10 @@ def consolidate_expense_files(
     output = OutputFolder(spark, output_dir)
     lines = consolidate_and_report(read_table(spark, data_dir, "filing_files"), output, decimal_comma, keywords)
     published = ledger.as_ledger(lines)
-    output.write_csv("ledger", published)
-    output.write_csv("ledger_gzip", published, compressed=True)
+    output.side_by_side(
+        lambda: output.write_csv("ledger", published),
+        lambda: output.write_csv("ledger_gzip", published, compressed=True),
+    )
     return published
 
 
