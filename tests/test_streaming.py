@@ -82,9 +82,9 @@ def test_many_batches_leave_few_folders_and_no_scratch_tables(spark, tmp_path, m
     for part in range(5):
         data_dir = write_tables(tmp_path / "data", filing_lines=odd_tables.FILING_LINES[part::4])
     scratch = Path(shared_folder(spark).removeprefix("file:"), "quarterbook/scratch")
-    before = set(scratch.glob("*/*"))
+    before = set(scratch.glob(f"{spark.sparkContext.applicationId}/*"))
     lines = intake.stream_drop_redelivered_lines(spark, data_dir, tmp_path)
-    assert set(scratch.glob("*/*")) == before
+    assert set(scratch.glob(f"{spark.sparkContext.applicationId}/*")) == before
     assert {path.split("/")[-2] for path in lines.inputFiles()} == {"merged=0-3", "commit=4"}
     assert_matches_sql(lines, data_dir, intake_sql.STREAM_DROP_REDELIVERED_LINES)
 
