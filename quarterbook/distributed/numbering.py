@@ -13,16 +13,24 @@ from quarterbook.functions import ColumnOrName
 SMALL_GROUP_ROWS = 10_000
 
 
-def number_rows(frame: DataFrame, order: Sequence[ColumnOrName], name: str, within: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    frame: DataFrame,
+    order: Sequence[ColumnOrName],
+    name: str,
+    within: Sequence[str] = (),
+    counted_in: DataFrame | None = None,
+) -> DataFrame:
     """Add ``name``: the place of each row in ``order``, from 1, within its group or the whole frame.
 
-    This is ``row_number`` for groups of any size. The frame is read more than once, so store a costly one first.
-    Ordinary groups take a plain window. Only those that would fill more than two average partitions are sorted by
-    several tasks.
+    This is ``row_number`` for groups of any size. Ordinary groups take a plain window. Only those that would fill
+    more than two average partitions are sorted by several tasks.
+
+    The frame is read more than once. Store a costly one first, or have its groups ``counted_in`` a cheaper frame
+    with the same rows.
     """
     if not within:
         return _number_across_tasks(frame.withColumn("_all", F.lit(0)), order, name, ["_all"]).drop("_all")
-    sizes = frame.groupBy(*within).agg(F.count("*").alias("rows"))
+    sizes = (frame if counted_in is None else counted_in).groupBy(*within).agg(F.count("*").alias("rows"))
     fair_share = sizes.agg(F.sum("rows")).scalar() / shuffle_partitions(sizes.sparkSession)
     oversized = sizes.where(F.col("rows") > F.greatest(2 * fair_share, F.lit(SMALL_GROUP_ROWS)))
     # There are fewer of these than partitions. A small group that shares a hash with one merely goes the same way.
