@@ -31,12 +31,14 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     such as "Kim wrote:" that introduce them, and the blank lines that they leave behind.
 
     Null and empty texts stay as they are. Null ids form one conversation. Null turns come last, and equal turns are
-    ordered by role and text. Repeated rows remain separate messages. Other columns are ignored.
+    ordered by role and own words. Repeated rows remain separate messages. Other columns are ignored. Texts of any
+    length are parsed whole, and no rows give no rows.
     """
     with discarding_shuffles(messages.sparkSession):
         rows = messages.select(F.struct("conv_id").alias("thread"), "turn", "role", "text")
-        numbered = number_rows(rows, [F.asc_nulls_last("turn"), "role", "text"], "place", ["thread"])
-        parsed = materialize(_parse(numbered))
+        # Quotes can be most of a conversation's bytes, so they become hashes before anything is shuffled.
+        order = [F.asc_nulls_last("turn"), "role", "text", F.xxhash64("passages")]
+        parsed = materialize(number_rows(_parse(rows), order, "place", ["thread"], counted_in=rows))
         links = materialize(_link_passages(parsed))
         nearest = F.min(F.struct("depth", -F.col("original"), "original"))["original"].alias("parent")
         originals = F.map_from_entries(F.collect_list(F.struct("passage", "original_turn"))).alias("originals")
@@ -113,7 +115,7 @@ def _parse(messages: DataFrame) -> DataFrame:
     own_words = F.btrim(F.array_join(F.filter("lines", is_own)["raw"], "\n"), F.lit("\r\n"))
     text = F.when(F.array_max("lines.depth") > 0, own_words).otherwise(F.col("text"))
     passages = F.transform(passages, hashed).alias("passages")
-    return messages.select(*_MESSAGE, "turn", "role", text.alias("text"), passages)
+    return messages.select("thread", "turn", "role", text.alias("text"), passages)
 
 
 def _link_passages(parsed: DataFrame) -> DataFrame:
