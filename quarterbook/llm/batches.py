@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,6 +16,12 @@ from quarterbook.llm.arrays import offsets_of
 SLICE_BYTES = 1 << 19
 SLICE_ROWS = 512
 
+# On its way to Python a batch is held several times over, outside the heap that Spark manages.
+BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of rows within the limits above. A longer text is a slice of its own, and is never cut."""
@@ -28,11 +34,18 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def map_batches(docs: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts, in batches of about ``BATCH_BYTES``."""
+    _limit_batches(docs.sparkSession)
+    return docs.mapInArrow(function, schema)
+
+
 def with_text_columns(docs: DataFrame, schema: str, compute: Callable[[pa.Array], Sequence]) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns for a slice of ``text``. Nothing is shuffled.
 
     Only the text goes to Python, with null as empty. Columns that already have one of the new names are replaced.
     """
+    _limit_batches(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 
@@ -47,3 +60,9 @@ def with_text_columns(docs: DataFrame, schema: str, compute: Callable[[pa.Array]
     # A generator keeps a later filter on the new columns from running the function a second time.
     added = F.inline(F.array(columns_of("text")))
     return docs.drop(*fields.names).select("*", added)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Set the limit unless the session has its own. It stays set, since Spark reads it only when a frame is run."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))

@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from quarterbook.llm.arrays import offsets_of, owners, ranges, to_binaries, to_lists
+from quarterbook.llm.batches import map_batches
 from quarterbook.llm.tokens import Tokenized, share_tokenizer, tokenize
 
 SEQUENCE_SCHEMA = """
@@ -50,7 +51,7 @@ def pack_documents(
             next_id += len(sequences)
             yield sequences
 
-    return docs.selectExpr("cast(doc_id as bigint)", "text").mapInArrow(pack, SEQUENCE_SCHEMA)
+    return map_batches(docs.selectExpr("cast(doc_id as bigint)", "text"), pack, SEQUENCE_SCHEMA)
 
 
 def balance(lengths: Sequence[int], count: int) -> list[tuple[int, list[int]]]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarterbook.distributed.joins import lookup_join
 from quarterbook.distributed.numbering import first_row_within
 from quarterbook.llm.arrays import from_lists, offsets_of, owners, sorted_sets, to_lists
-from quarterbook.llm.batches import slices, with_text_columns
+from quarterbook.llm.batches import map_batches, slices, with_text_columns
 from quarterbook.llm.words import find_words, gram_hashes, word_hashes
 
 # Terms are hashed into buckets: words, word shapes and pairs of shapes. Four more count repetition.
@@ -166,7 +166,7 @@ def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
                 holders[:TERMS] += np.count_nonzero(term_weights(batch["text"][rows]), axis=0)
         yield pa.record_batch({"term": np.arange(TERMS + 1), "holders": holders})
 
-    per_task = docs.select("text").mapInArrow(count, "term bigint, holders bigint")
+    per_task = map_batches(docs.select("text"), count, "term bigint, holders bigint")
     holders = np.zeros(TERMS + 1)
     for term, total in per_task.groupBy("term").sum("holders").collect():
         holders[term] = total

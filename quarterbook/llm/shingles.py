@@ -17,7 +17,7 @@ from quarterbook.distributed.joins import lookup_join
 from quarterbook.distributed.numbering import first_row_within
 from quarterbook.distributed.workspace import materialize
 from quarterbook.llm.arrays import offsets_of, ranges, sorted_sets, to_binaries, to_lists
-from quarterbook.llm.batches import slices
+from quarterbook.llm.batches import map_batches, slices
 from quarterbook.llm.words import find_words, gram_hashes, scramble, word_hashes
 
 # Shingles that recur within slices of the corpus sort after all others. They are known by their lowest bits, and the
@@ -109,7 +109,8 @@ class ShingledCorpus:
                     names = ["doc_id", "n_shingles", "fingerprint", "shingles"]
                     yield pa.record_batch([*columns, choose(values, offsets)], names=names)
 
-        return docs.mapInArrow(describe, "doc_id bigint, n_shingles bigint, fingerprint binary, shingles array<bigint>")
+        schema = "doc_id bigint, n_shingles bigint, fingerprint binary, shingles array<bigint>"
+        return map_batches(docs, describe, schema)
 
 
 def shingle_sets(texts: pa.Array, size: int, is_common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
