@@ -15,12 +15,6 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python call site of every column expression costs more than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Spark describes the plan anew after every stage, by default at length, even with no web page to show it on.
-    "spark.sql.ui.explainMode": "simple",
-    # The jobs add no classes. With a class loader per session, each name in generated code is also sought remotely.
-    "spark.sql.artifact.isolation.enabled": "false",
-    # Batch jobs need throughput, not short pauses. This has no effect once ``spark-submit`` has started the JVM.
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 
 

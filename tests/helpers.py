@@ -15,7 +15,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from quarterbook.session import session_settings
 from quarterbook.sources.tables import SCHEMAS, table_path
 
 _ARROW_TYPES = {
@@ -91,8 +90,7 @@ def executed_plans(spark):
         return [executions.apply(at) for at in range(executions.size())]
 
     last_before = max((execution.executionId() for execution in latest(1)), default=-1)
-    with session_settings(spark, {"spark.sql.ui.explainMode": "formatted"}):
-        yield plans
+    yield plans
     plans.extend(each.physicalPlanDescription() for each in latest(200) if each.executionId() > last_before)
 
 
