@@ -4,29 +4,39 @@ See Dong, Charikar and Li, "Efficient k-nearest neighbor graph construction for
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarterbook.distributed.joins import lookup_join
-from quarterbook.distributed.numbering import first_row_within, top_rows_within
+from quarterbook.distributed.numbering import first_row_within
 from quarterbook.distributed.workspace import discarding_shuffles, materialize
-from quarterbook.llm.arrays import from_lists, offsets_of, owners, ranges, to_binaries, to_lists
-
-# A task is sent at most about this many bytes of other nodes, even if no two of its rows want the same one.
-FETCHED_BYTES = 128 << 20
-
-_FIRST_GROUP_SIZE = 128
+from quarterbook.llm.arrays import from_lists, offsets_of, owners, ranges, to_lists
+from quarterbook.llm.parcels import (
+    PARCELS,
+    block_count,
+    block_of,
+    join_blocks,
+    pack,
+    packed_nodes,
+    places_in,
+    unpack,
+    with_wanted_nodes,
+)
+
+_FIRST_GROUPS_PER_NODE = 8
+_FIRST_GROUP_SIZE = 2048
+_DIRECTIONS_PER_LEVEL = 512
 _PROPOSALS_PER_MEETING = 3
 _CIRCLES_PER_PRODUCT = 64
 
-# Offers are most of what an iteration moves, and Spark moves bytes far faster than the elements of arrays.
-_OFFER = np.dtype([("neighbour", "<i8"), ("distance", "<f8")])
-_OFFERS_SCHEMA = "node bigint, offers binary"
+_OFFERS = pa.schema({"node": pa.int64(), "neighbours": pa.list_(pa.int64()), "distances": pa.list_(pa.float64())})
+_REVERSE_LISTS = _OFFERS.append(pa.field("fresh", pa.list_(pa.bool_())))
 
 
 class NeighbourGraph(NamedTuple):
@@ -43,9 +53,10 @@ def build_graph(
 ) -> NeighbourGraph:
     """Link every row (``vec_id``, ``embedding``) to about its ``degree`` nearest, and to as many that link to it.
 
-    Lists start from random groups. In each iteration a join brings together each node's neighbours and reverse
-    neighbours, who are proposed to each other where that improves on their lists. It ends when less than the share
-    ``min_change`` of all entries is new. Each iteration is stored, and no vector is broadcast or collected.
+    Lists start from groups that random projections form. In each iteration a join brings together each node's
+    neighbours and reverse neighbours, who are proposed to each other where that improves on their lists. It ends when
+    less than the share ``min_change`` of all entries is new. Each iteration is stored, and no vector is broadcast or
+    collected.
 
     Equal vectors are one node, named by their least id. A row takes no part if its id is null, or its vector is
     null, zero, has a null or non-finite component, or differs from the most common length. Of rows with one id the
@@ -58,19 +69,20 @@ def build_graph(
         members = _collapse_copies(usable.where(F.size("vector") == dimensions))
         nodes = members.where(F.col("vec_id") == F.col("node")).select("node", "vector")
         node_count = nodes.count()
-        block = block_number(nodes, "node", node_count, (2 * degree + 1) * (4 * dimensions + 16))
+        blocks = block_count(nodes.sparkSession, node_count * (2 * degree + 1) * (4 * dimensions + 16))
 
-        offers = _random_start(nodes, node_count, degree)
+        offers = _random_start(nodes, node_count, degree, blocks)
         lists = {"neighbours": "bigint", "distances": "double", "fresh": "boolean"}
-        graph = nodes.withColumns({name: F.lit(None).cast(f"array<{kind}>") for name, kind in lists.items()})
+        graph = nodes.withColumn("block", block_of(F.col("node"), blocks))
+        graph = graph.withColumns({name: F.array().cast(f"array<{kind}>") for name, kind in lists.items()})
         for _ in range(max_iterations + 1):
-            graph, changed = _adopt(graph, offers, block, degree)
-            circles = materialize(_circles(graph, degree).withColumn("block", block))
+            graph, changed = _adopt(graph, offers, degree)
+            circles = materialize(_circles(graph, degree, blocks))
             if changed <= min_change * node_count * degree:
                 break
             worst = F.coalesce(F.get("distances", degree - 1), F.lit(math.inf)).alias("worst")
-            known = graph.select("node", "vector", worst)
-            offers = with_wanted_nodes(circles, known, lambda some, got: _propose(some, got, degree), _OFFERS_SCHEMA)
+            known = packed_nodes(graph.select("node", "vector", worst), blocks)
+            offers = with_wanted_nodes(circles, known, blocks, lambda some, got: _propose(some, got, degree, blocks))
         links = circles.select("node", F.array_remove(F.array_distinct("wanted"), F.col("node")).alias("links"))
         return NeighbourGraph(materialize(nodes.join(links, "node")), members.drop("vector"), dimensions, degree)
 
@@ -85,23 +97,6 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return materialize(first_row_within(rows, ["vec_id"], ["vector"]))
 
 
-def block_number(rows: DataFrame, key: str, row_count: int, bytes_per_row: int) -> Column:
-    """Deals rows into blocks that each want at most ``FETCHED_BYTES``. Larger blocks share more of what they want."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return F.pmod(F.xxhash64(key), F.lit(max(math.ceil(row_count * bytes_per_row / FETCHED_BYTES), cores)))
-
-
-def with_wanted_nodes(
-    rows: DataFrame, nodes: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Apply ``step`` to each ``block`` of rows and to the nodes that their ``wanted`` lists name.
-
-    A block asks for a node once however many of its rows want it, so a popular node is no hot key of the join.
-    """
-    requests = rows.select(F.col("block").alias("asker"), F.explode("wanted").alias("node")).distinct()
-    return rows.groupBy("block").cogroup(requests.join(nodes, "node").groupBy("asker")).applyInArrow(step, schema)
-
-
 def vector_matrix(rows: pa.Table) -> np.ndarray:
     """The ``vector`` column as a matrix."""
     return from_lists(rows["vector"])[0].reshape(len(rows), -1)
@@ -114,68 +109,100 @@ def _collapse_copies(rows: DataFrame) -> DataFrame:
     return materialize(marked.select("vec_id", F.coalesce("node", "vec_id").alias("node"), "vector"))
 
 
-def _random_start(nodes: DataFrame, node_count: int, degree: int) -> DataFrame:
-    """Each node's nearest in two small random groups. With one group each, the graph would never be connected."""
-
-    def nearest_in(group: pa.Table) -> pa.Table:
-        squares, scale = _squared_distances(vector_matrix(group)[None])
-        targets, sources = np.nonzero(~np.eye(len(group), dtype=bool))
-        distances = np.sqrt(squares[0, targets, sources]) * scale[0]
-        return _best_offers(group["node"].to_numpy(), targets, sources, distances, degree)
-
-    groups = max(math.ceil(node_count / _FIRST_GROUP_SIZE), 1)
-    dealt = nodes.withColumn("deal", F.explode(F.lit([0, 1])))
-    dealt = dealt.withColumn("group", F.pmod(F.xxhash64("node", "deal"), F.lit(groups)))
-    return dealt.groupBy("deal", "group").applyInArrow(nearest_in, _OFFERS_SCHEMA)
+def _random_start(nodes: DataFrame, node_count: int, degree: int, blocks: int) -> DataFrame:
+    """Each node's nearest in several groups of vectors that lean to the same random directions.
 
+    A group takes one copy of each vector, and an iteration dozens, so a good start saves most of the shuffling.
+    A crowded cell is dealt into several groups. The first deal ignores directions, which links distant regions.
+    """
+    cells = max(math.ceil(1.25 * node_count / _FIRST_GROUP_SIZE), 1)
+    levels = max(math.ceil(math.log(cells, _DIRECTIONS_PER_LEVEL)), 1)
+    width = math.ceil(cells ** (1 / levels))
+
+    @F.arrow_udf("array<bigint>")
+    def cells_of(vectors: pa.Array) -> pa.Array:
+        matrix = from_lists(vectors)[0].reshape(len(vectors), -1)
+        matrix = (matrix / np.abs(matrix).max(axis=1, keepdims=True)).astype(np.float32)
+        random, found = np.random.default_rng(0), np.zeros((len(matrix), _FIRST_GROUPS_PER_NODE), np.int64)
+        for deal in np.repeat(np.arange(1, _FIRST_GROUPS_PER_NODE), levels):
+            directions = random.standard_normal((matrix.shape[1], width), np.float32)
+            directions /= np.linalg.norm(directions, axis=0)
+            found[:, deal] = found[:, deal] * width + (matrix @ directions).argmax(axis=1)
+        return to_lists(found.ravel(), np.arange(len(matrix) + 1) * _FIRST_GROUPS_PER_NODE)
 
-def _adopt(graph: DataFrame, offers: DataFrame, block: Column, degree: int) -> tuple[DataFrame, int]:
+    def nearest_in(group: pa.Table) -> pa.Table:
+        group = group.sort_by("node")
+        (squares,), (scale,) = _squared_distances(vector_matrix(group)[None])
+        np.fill_diagonal(squares, np.inf)
+        ids, size = group["node"].to_numpy(), min(degree, len(group) - 1)
+        nearest = np.array([row.argpartition(size)[:size].copy() for row in squares])
+        distances = np.sqrt(np.take_along_axis(squares, nearest, axis=1)) * scale
+        lists = {"neighbours": ids[nearest].ravel(), "distances": distances.ravel()}
+        return _send_lists(ids, np.full(len(ids), size), lists, blocks)
+
+    placed = materialize(nodes.withColumn("cells", cells_of("vector")))
+    dealt = placed.select("node", "vector", F.posexplode("cells").alias("deal", "cell"))
+    groups = materialize(dealt.groupBy("deal", "cell").agg(F.ceil(F.count("*") / _FIRST_GROUP_SIZE).alias("groups")))
+    dealt = lookup_join(dealt, groups, ["deal", "cell"])
+    dealt = dealt.withColumn("group", F.pmod(F.xxhash64("node", "deal"), "groups")).drop("groups")
+    return dealt.groupBy("deal", "cell", "group").applyInArrow(nearest_in, PARCELS)
+
+
+def _adopt(graph: DataFrame, offers: DataFrame, degree: int) -> tuple[DataFrame, int]:
     """Each node's best neighbours among its own and the offered ones, which are ``fresh``; and how many those are."""
 
     def merge(own: pa.Table, offered: pa.Table) -> pa.Table:
-        own = own.sort_by("node")
-        (neighbours, offsets), (distances, _) = from_lists(own["neighbours"]), from_lists(own["distances"])
-        packed = offered["offers"].to_pylist()
-        new = np.frombuffer(b"".join(packed), _OFFER)
-        receivers = np.searchsorted(own["node"].to_numpy(), offered["node"].to_numpy())
-        targets = np.append(owners(offsets), np.repeat(receivers, [len(some) // _OFFER.itemsize for some in packed]))
-        fresh = np.arange(len(targets)) >= len(neighbours)
-        neighbours, distances = np.append(neighbours, new["neighbour"]), np.append(distances, new["distance"])
-        codes = pa.array(neighbours).dictionary_encode().indices.to_numpy()
-        kept, sizes = _nearest_entries(targets, codes, distances, fresh, len(own), degree)
+        both = pa.concat_tables([own.select(_OFFERS.names).cast(_OFFERS), unpack(offered, _OFFERS)])
+        targets, neighbours, distances = _entries(both, own["node"])
+        fresh = np.arange(len(targets)) >= len(from_lists(own["neighbours"])[0])
+        kept, sizes = _nearest_entries(targets, _codes(neighbours)[1], distances, fresh, len(own), degree)
         columns = {"neighbours": neighbours, "distances": distances, "fresh": fresh}
         merged = {name: to_lists(values[kept], offsets_of(sizes)) for name, values in columns.items()}
-        return pa.table({"node": own["node"], "vector": own["vector"], **merged})
+        return pa.table({"node": own["node"], "vector": own["vector"], "block": own["block"], **merged})
 
-    own, offered = (rows.withColumn("block", block).groupBy("block") for rows in (graph.drop("fresh"), offers))
     changes = Observation()
     changed = F.sum(F.size(F.array_remove("fresh", False))).alias("changed")
-    graph = materialize(own.cogroup(offered).applyInArrow(merge, graph.schema).observe(changes, changed))
+    schema = ", ".join(f"{name} {kind}" for name, kind in graph.dtypes)
+    graph = materialize(join_blocks(graph.drop("fresh"), offers, merge, schema).observe(changes, changed))
     return graph, changes.get["changed"] or 0
 
 
-def _circles(graph: DataFrame, degree: int) -> DataFrame:
+def _circles(graph: DataFrame, degree: int, blocks: int) -> DataFrame:
     """As ``wanted``: each node, its neighbours, and the nearest of the nodes that have it as a neighbour."""
-    edges = graph.select(F.col("node").alias("source"), F.inline(F.arrays_zip("neighbours", "distances", "fresh")))
-    reverse = (
-        top_rows_within(edges, ["neighbours"], ["distances", "source"], degree)
-        .groupBy(F.col("neighbours").alias("node"))
-        .agg(F.collect_list(F.struct("source", "fresh")).alias("reverse"))
-    )
-    sources, fresh = (F.coalesce(F.col("reverse")[name], F.array()) for name in ("source", "fresh"))
-    return graph.drop("vector").join(reverse, "node", "left").select(
-        "node",
-        F.concat(F.array("node"), "neighbours", sources).alias("wanted"),
-        F.concat(F.lit([False]), "fresh", fresh).alias("fresh"),
-    )
-
-
-def _propose(circles: pa.Table, fetched: pa.Table, degree: int) -> pa.Table:
+
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (neighbours, offsets), (distances, _), (fresh, _) = map(from_lists, batch.columns[1:])
+            (ids, targets), sources = _codes(neighbours), owners(offsets)
+            kept, sizes = _nearest_entries(targets, sources, distances, fresh, len(ids), degree)
+            nodes = batch["node"].to_numpy()[sources[kept]]
+            lists = {"neighbours": nodes, "distances": distances[kept], "fresh": fresh[kept]}
+            yield from _send_lists(ids, sizes, lists, blocks).to_batches()
+
+    def gather(own: pa.Table, received: pa.Table) -> pa.Table:
+        reverse = unpack(received, _REVERSE_LISTS)
+        (targets, sources, distances), (is_new, _) = _entries(reverse, own["node"]), from_lists(reverse["fresh"])
+        kept, sizes = _nearest_entries(targets, _codes(sources)[1], distances, is_new, len(own), degree)
+        (neighbours, offsets), (fresh, _) = from_lists(own["neighbours"]), from_lists(own["fresh"])
+        order = np.argsort(np.concatenate([np.arange(len(own)), owners(offsets), targets[kept]]), kind="stable")
+        columns = {
+            "wanted": np.concatenate([own["node"].to_numpy(), neighbours, sources[kept]]),
+            "fresh": np.concatenate([np.zeros(len(own), bool), fresh, is_new[kept]]),
+        }
+        bounds = offsets_of(1 + np.diff(offsets) + sizes)
+        lists = {name: to_lists(values[order], bounds) for name, values in columns.items()}
+        return pa.table({"block": own["block"], "node": own["node"], **lists})
+
+    turned = graph.select(*_REVERSE_LISTS.names).mapInArrow(turn, PARCELS)
+    schema = "block bigint, node bigint, wanted array<bigint>, fresh array<boolean>"
+    return join_blocks(graph.drop("vector", "distances"), turned, gather, schema)
+
+
+def _propose(circles: pa.Table, fetched: pa.Table, degree: int, blocks: int) -> pa.Table:
     """Offer each member of each circle its nearest there. Two members that are not fresh have met before."""
     ids, vectors, worst = fetched["node"].to_numpy(), vector_matrix(fetched), fetched["worst"].to_numpy()
     (wanted, offsets), (fresh, _) = from_lists(circles["wanted"]), from_lists(circles["fresh"])
-    by_id = np.argsort(ids)
-    places = by_id[np.searchsorted(ids[by_id], wanted)]
+    places = places_in(fetched["node"], wanted)
     # Sorting a circle brings a member that it lists twice together, so that one of the two can be ignored.
     sizes = np.diff(offsets)
     seats = offsets[:-1, None] + np.minimum(np.arange(sizes.max()), sizes[:, None] - 1)
@@ -193,7 +220,7 @@ def _propose(circles: pa.Table, fetched: pa.Table, degree: int) -> pa.Table:
         at = np.flatnonzero(squares <= np.where(is_repeat, np.float32(-1), limits)[:, :, None])
         circle, target, source = np.unravel_index(at, squares.shape)
         offers.append((members[circle, target], members[circle, source], np.sqrt(squares.take(at)) * scales[circle]))
-    return _best_offers(ids, *map(np.concatenate, zip(*offers)), degree)
+    return _best_offers(ids, *map(np.concatenate, zip(*offers)), degree, blocks)
 
 
 def _squared_distances(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -212,11 +239,29 @@ def _squared_distances(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.maximum(squares, 0, out=squares), 2 * scales.astype(np.float64)
 
 
-def _best_offers(ids: np.ndarray, targets: np.ndarray, sources: np.ndarray, distances: np.ndarray, degree: int):
+def _best_offers(ids, targets, sources, distances, degree: int, blocks: int) -> pa.Table:
     """The offers as one list per target, cut to the best ahead of the shuffle. Both ends are places in ``ids``."""
     kept, sizes = _nearest_entries(targets, sources, distances, np.zeros(len(targets), bool), len(ids), degree)
-    offers = np.rec.fromarrays([ids[sources[kept]], distances[kept]], _OFFER)
-    return pa.table({"node": ids[sizes > 0], "offers": to_binaries(offers, offsets_of(sizes[sizes > 0]))})
+    return _send_lists(ids, sizes, {"neighbours": ids[sources[kept]], "distances": distances[kept]}, blocks)
+
+
+def _send_lists(ids: np.ndarray, sizes: np.ndarray, lists: dict[str, np.ndarray], blocks: int) -> pa.Table:
+    """Parcels that take to each node its share of the ``lists``, whose values lie in the order of ``ids``."""
+    ids, offsets = ids[sizes > 0], offsets_of(sizes[sizes > 0])
+    rows = pa.table({"node": ids, **{name: to_lists(values, offsets) for name, values in lists.items()}})
+    return pack(rows, block_of(ids, blocks))
+
+
+def _entries(lists: pa.Table, nodes: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each entry of the lists: the place of its owner among ``nodes``, its neighbour and its distance."""
+    (neighbours, offsets), (distances, _) = from_lists(lists["neighbours"]), from_lists(lists["distances"])
+    return np.repeat(places_in(nodes, lists["node"].to_numpy()), np.diff(offsets)), neighbours, distances
+
+
+def _codes(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in ascending order, and the place of each id among them."""
+    places, distinct = pd.factorize(ids, sort=True)
+    return distinct, places
 
 
 def _nearest_entries(targets, sources, distances, is_new, target_count: int, degree: int):

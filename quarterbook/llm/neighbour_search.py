@@ -1,6 +1,7 @@
 """Nearest neighbours by greedy search of a neighbour graph, with the recall measured against brute force."""
 
 import logging
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -12,21 +13,30 @@ from pyspark.sql import functions as F
 from quarterbook.distributed.joins import lookup_join
 from quarterbook.distributed.numbering import top_rows_within
 from quarterbook.distributed.workspace import discarding_shuffles, materialize
-from quarterbook.llm.arrays import from_lists, offsets_of, ranges, to_lists
-from quarterbook.llm.neighbour_graph import (
-    NeighbourGraph,
-    block_number,
-    usable_vectors,
-    vector_matrix,
+from quarterbook.llm.arrays import from_lists, offsets_of, owners, ranges, to_lists
+from quarterbook.llm.neighbour_graph import NeighbourGraph, usable_vectors, vector_matrix
+from quarterbook.llm.parcels import (
+    answer_requests,
+    block_count,
+    block_of,
+    by_block,
+    join_blocks,
+    pack,
+    packed_nodes,
+    places_in,
+    unpack,
     with_wanted_nodes,
 )
 
 log = logging.getLogger(__name__)
 
 _WIDEST_BEAM = 1 << 14
+_MOST_ENTRY_NODES = 128
+_COMPONENTS_PER_SLICE = 1 << 16
 
-# A query follows the links of at most so many nodes in one step, which bounds what it asks for however wide its beam.
-_LONGEST_STRIDE = 128
+# A query's beam, nearest first. It has yet to follow the ``waiting`` nodes, and follows the ``wanted`` ones next.
+_BEAMS = {"nodes": "bigint", "scores": "double", "waiting": "boolean", "wanted": "bigint"}
+_SCORED = pa.schema({"query_id": pa.int64(), "nodes": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())})
 
 
 def nearest_neighbours(
@@ -44,15 +54,19 @@ def nearest_neighbours(
     best of them until it has followed all. It starts from a few fixed nodes, and from its own row if it has one.
 
     Up to ``probes`` of the queries are also answered by brute force. While the recall on them is below
-    ``min_recall``, the search is repeated with twice the beam. The recall is logged.
+    ``min_recall``, the search goes on with twice the beam. The recall is logged.
 
     Queries are taken by the same rules as the rows of ``build_graph``; the others get no rows.
     """
     with discarding_shuffles(queries.sparkSession):
         queries = usable_vectors(queries).where(F.size("vector") == graph.dimensions)
         exact = materialize(exact_neighbours(graph, queries.orderBy(F.xxhash64("vec_id")).limit(probes), count))
+        beam = max(beam, count + 1)
+        starts = _starts(graph, queries, min(beam // 2, _MOST_ENTRY_NODES))
+        best = F.arrays_zip(*(F.slice(f"{name}s", 1, count + 1).alias(name) for name in ("node", "score")))
         while True:
-            found = materialize(_ranked_rows(graph, _search(graph, queries, count, max(beam, count + 1)), count))
+            beams = _search(graph, starts, beam)
+            found = materialize(_ranked_rows(graph, beams.select("query_id", F.inline(best)), count))
             measured = recall(found, exact)
             log.info("recall with a beam of %d: %.3f", beam, measured)
             if measured >= min_recall:
@@ -60,6 +74,7 @@ def nearest_neighbours(
             if beam >= _WIDEST_BEAM:
                 raise RuntimeError(f"The recall is only {measured:.3f}. Build the graph with a higher degree.")
             beam *= 2
+            starts = beams.select("query_id", "vector", F.col("nodes").alias("wanted"))
 
 
 def exact_neighbours(graph: NeighbourGraph, probes: DataFrame, count: int) -> DataFrame:
@@ -86,61 +101,116 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return found.join(limits, "query_id").where(F.col("score") <= F.col("farthest")).count() / wanted if wanted else 1.0
 
 
-def _search(graph: NeighbourGraph, queries: DataFrame, count: int, beam: int) -> DataFrame:
-    """``query_id``, ``node`` and ``score`` of the best nodes. All queries take each step together, as one join."""
-    stride = min(beam // 2, _LONGEST_STRIDE)
-    entries = [node for (node,) in graph.nodes.select("node").orderBy(F.xxhash64("node")).limit(stride).collect()]
-    links = 2 * graph.degree
-    wanted_bytes = (beam + stride * links) * (4 * graph.dimensions + 8 * links)
-    block = block_number(queries, "vec_id", queries.count(), wanted_bytes)
-    searching = queries.join(graph.members, "vec_id", "left").select(
-        block.alias("block"),
-        F.col("vec_id").alias("query_id"),
-        "vector",
-        F.array().cast("array<bigint>").alias("followed"),
-        F.array().cast("array<double>").alias("scores"),
-        F.array_union(F.array_compact(F.array("node")), F.lit(np.array(entries, np.int64))).alias("wanted"),
-    )
-    searching, finished = materialize(searching), []
+def _starts(graph: NeighbourGraph, queries: DataFrame, entry_count: int) -> DataFrame:
+    """Each query with the nodes that it follows first as ``wanted``."""
+    entries = [node for (node,) in graph.nodes.select("node").orderBy(F.xxhash64("node")).limit(entry_count).collect()]
+    wanted = F.array_union(F.array_compact(F.array("node")), F.lit(np.array(entries, np.int64))).alias("wanted")
+    starts = queries.join(graph.members, "vec_id", "left").select(F.col("vec_id").alias("query_id"), "vector", wanted)
+    return starts.where(F.size("wanted") > 0)
+
+
+def _search(graph: NeighbourGraph, starts: DataFrame, beam: int) -> DataFrame:
+    """The final beam of each query. All queries take each step together.
+
+    A step fetches the links of the wanted nodes, and sends each query to the blocks in which those links end. Only
+    the scores that enter its beam come back, so the many nodes that a query passes cost an id each, not a vector.
+    """
+    stride = beam // 2
+    blocks = _search_blocks(graph, starts.count(), stride)
+    links = materialize(packed_nodes(graph.nodes.select("node", "links"), blocks))
+    vectors = materialize(packed_nodes(graph.nodes.select("node", "vector"), blocks))
+    empty = (F.array().cast(f"array<{kind}>").alias(name) for name, kind in _BEAMS.items() if name != "wanted")
+    block = block_of(F.col("query_id"), blocks).alias("block")
+    searching, finished = materialize(starts.select(block, "query_id", "vector", *empty, "wanted")), []
     schema = ", ".join(f"{name} {kind}" for name, kind in searching.dtypes)
     while True:
         progress, is_open = Observation(), F.size("wanted") > 0
-        stepped = with_wanted_nodes(searching, graph.nodes, lambda some, got: _step(some, got, beam, stride), schema)
+        worst = F.coalesce(F.get("scores", beam - 1), F.lit(math.inf))
+        asking = searching.withColumn("worst", worst).drop("scores", "waiting")
+        visits = with_wanted_nodes(asking, links, blocks, lambda some, got: _follow(some, got, blocks))
+        scored = answer_requests(vectors, visits, lambda own, asked: _score(own, asked, blocks))
+        stepped = join_blocks(searching, scored, lambda some, got: _advance(some, got, beam, stride), schema)
         stepped = materialize(stepped.observe(progress, F.count_if(is_open).alias("open")))
         finished.append(stepped.where(~is_open))
         searching = stepped.where(is_open)
         if not progress.get["open"]:
-            break
-    best = F.arrays_zip(F.slice("followed", 1, count + 1).alias("node"), F.slice("scores", 1, count + 1).alias("score"))
-    return reduce(DataFrame.union, finished).select("query_id", F.inline(best))
-
-
-def _step(queries: pa.Table, fetched: pa.Table, beam: int, stride: int) -> pa.Table:
-    """Score the wanted nodes, cut each query's beam back, and follow the links of its ``stride`` best new nodes."""
-    ids, vectors = fetched["node"].to_numpy(), vector_matrix(fetched)
-    links, link_offsets = from_lists(fetched["links"])
-    by_id = np.argsort(ids)
-    sorted_ids, link_counts = ids[by_id], np.diff(link_offsets)
-    names = ("followed", "scores", "wanted")
-    before = [np.split(values, offsets[1:-1]) for values, offsets in (from_lists(queries[name]) for name in names)]
+            return reduce(DataFrame.union, finished)
+
+
+def _search_blocks(graph: NeighbourGraph, query_count: int, stride: int) -> int:
+    """Blocks for the graph, the visits of one step, and a copy of each query in every block that it visits."""
+    vector_bytes, visits = 4 * graph.dimensions + 32, (stride + 1) * (2 * graph.degree + 1)
+    fixed = graph.nodes.count() * (vector_bytes + 16 * graph.degree) + query_count * visits * 32
+    blocks, needed = 0, 1
+    while needed > blocks:
+        blocks = needed
+        needed = block_count(graph.nodes.sparkSession, fixed + query_count * min(visits, blocks) * vector_bytes)
+    return blocks
+
+
+def _follow(queries: pa.Table, fetched: pa.Table, blocks: int) -> pa.Table:
+    """Send each query to its wanted nodes and their links, other than those in its beam: one row for each block."""
+    (links, link_offsets), (wanted, offsets) = from_lists(fetched["links"]), from_lists(queries["wanted"])
+    ids, link_counts, onward = fetched["node"].to_numpy(), np.diff(link_offsets), []
+    for leads, known in zip(np.split(places_in(fetched["node"], wanted), offsets[1:-1]), _lists(queries["nodes"])):
+        reached = np.sort(np.concatenate([links[ranges(link_offsets[leads], link_counts[leads])], ids[leads], known]))
+        is_new = np.append(True, reached[1:] != reached[:-1])
+        is_new[np.searchsorted(reached, np.sort(known))] = False
+        onward.append(reached[is_new])
+    nodes, askers = np.concatenate(onward), owners(offsets_of(list(map(len, onward))))
+    order = by_block(homes := block_of(nodes, blocks))
+    visits = (homes * len(queries) + askers)[order]
+    firsts = np.flatnonzero(np.diff(visits, prepend=-1))
+    addresses, senders = np.divmod(visits[firsts], len(queries))
+    rows = queries.select(["query_id", "vector", "worst"]).take(senders)
+    return pack(rows.append_column("nodes", to_lists(nodes[order], np.append(firsts, len(nodes)))), addresses)
+
+
+def _score(own: pa.Table, visits: pa.Table, blocks: int) -> pa.Table:
+    """Send back to each query those of its visited nodes that are no farther than the worst of its beam."""
+    nodes, offsets = from_lists(visits["nodes"])
+    vectors, places = vector_matrix(own), places_in(own["node"], nodes)
+    queries, askers = vector_matrix(visits), owners(offsets)
+    scores, size = np.empty(len(nodes)), max(_COMPONENTS_PER_SLICE // vectors.shape[1], 1)
+    for first in range(0, len(nodes), size):
+        some = slice(first, first + size)
+        scores[some] = _distances(vectors.take(places[some], axis=0), queries.take(askers[some], axis=0))
+    close = scores <= visits["worst"].to_numpy()[askers]
+    sizes = np.bincount(askers[close], minlength=len(visits))
+    ids, offsets = visits["query_id"].to_numpy()[sizes > 0], offsets_of(sizes[sizes > 0])
+    rows = pa.table([ids, to_lists(nodes[close], offsets), to_lists(scores[close], offsets)], schema=_SCORED)
+    return pack(rows, block_of(ids, blocks))
+
+
+def _advance(queries: pa.Table, received: pa.Table, beam: int, stride: int) -> pa.Table:
+    """Add the scored nodes to each query's beam, cut it back, and want the ``stride`` best that are still waiting."""
+    scored = unpack(received, _SCORED)
+    askers = places_in(queries["query_id"], scored["query_id"].to_numpy())
+    scored = scored.take(np.argsort(askers))
+    (found, offsets), (distances, _) = from_lists(scored["nodes"]), from_lists(scored["scores"])
+    cuts = offsets[offsets_of(np.bincount(askers, minlength=len(queries)))[1:-1]]
+    before = [_lists(queries[name]) for name in ("nodes", "scores", "waiting")]
     after = []
-    for query, followed, scores, wanted in zip(vector_matrix(queries), *before):
-        places = by_id[np.searchsorted(sorted_ids, wanted)]
-        seen, scores = np.append(followed, wanted), np.append(scores, _distances(vectors[places], query))
-        best = _best(seen, scores, beam)
-        is_new = best >= len(followed)
-        waits = is_new & (is_new.cumsum() > stride)
-        leads = places[best[is_new & ~waits] - len(followed)]
-        onward = np.append(seen[best[waits]], links[ranges(link_offsets[leads], link_counts[leads])])
-        after.append((seen[best[~waits]], scores[best[~waits]], np.setdiff1d(onward, np.delete(seen, best[waits]))))
+    for nodes, scores, waiting, new, new_scores in zip(*before, np.split(found, cuts), np.split(distances, cuts)):
+        nodes, scores = np.append(nodes, new), np.append(scores, new_scores)
+        best = _best(nodes, scores, beam)
+        waiting = np.append(waiting, np.ones(len(new), bool))[best]
+        is_next = waiting & (waiting.cumsum() <= stride)
+        after.append((nodes[best], scores[best], waiting & ~is_next, nodes[best[is_next]]))
     result = queries.select(["block", "query_id", "vector"])
-    for name, lists in zip(names, zip(*after)):
+    for name, lists in zip(_BEAMS, zip(*after)):
         result = result.append_column(name, to_lists(np.concatenate(lists), offsets_of(list(map(len, lists)))))
     return result
 
 
+def _lists(column: pa.ChunkedArray) -> list[np.ndarray]:
+    values, offsets = from_lists(column)
+    return np.split(values, offsets[1:-1])
+
+
 def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    differences = vectors - query.astype(np.float64)
+    differences = vectors.astype(np.float64)
+    differences -= query
     return np.sqrt(np.square(differences, out=differences).sum(axis=1))
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarterbook.llm import neighbour_graph, neighbour_search, parcels
 from quarterbook.llm.jobs import find_nearest_embeddings
 from quarterbook.llm.neighbour_graph import build_graph
 from quarterbook.llm.neighbour_search import nearest_neighbours
@@ -52,3 +53,31 @@ def test_job_returns_all_candidates_if_there_are_few(spark, tmp_path, size):
     rows.write.parquet(str(tmp_path / "embeddings.parquet"))
     expected = brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 100 == 0])
     assert_same_rows(find_nearest_embeddings(spark, str(tmp_path)), expected)
+
+
+def test_search_fetches_links_but_no_vectors_and_widens_its_beam_until_the_recall_is_met(spark, monkeypatch):
+    vectors = dict(enumerate(np.random.default_rng(1).standard_normal((600, 32)).tolist()))
+    rows = frame(spark, vectors.items(), VECTORS)
+    graph, fetch = build_graph(rows, degree=8), neighbour_search.with_wanted_nodes
+
+    def fetch_links(asking, nodes, *rest):
+        assert "vector" not in nodes.columns
+        assert parcels.unpack(nodes.limit(1).toArrow()).column_names == ["node", "links"]
+        return fetch(asking, nodes, *rest)
+
+    monkeypatch.setattr(neighbour_search, "with_wanted_nodes", fetch_links)
+    found = nearest_neighbours(graph, rows.where("vec_id % 30 = 0"), beam=12, min_recall=0.98).collect()
+    expected = {(query_id, vec_id) for query_id, _, vec_id, _ in brute_force(vectors, range(0, 600, 30))}
+    assert len(found) == len(expected)
+    assert len({(row.query_id, row.vec_id) for row in found} & expected) >= 0.98 * len(expected)
+
+
+def test_descent_mends_a_poor_start_across_many_blocks_with_any_ids(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "FETCHED_BYTES", 80_000)
+    monkeypatch.setattr(neighbour_graph, "_FIRST_GROUP_SIZE", 32)
+    ids = [-(2**63), 2**63 - 1, *(number << 40 for number in range(-750, 750))]
+    # So far from the origin, all vectors lean to the same directions.
+    vectors = dict(zip(ids, (1000 + np.random.default_rng(2).standard_normal((len(ids), 8))).tolist()))
+    links = dict(build_graph(frame(spark, vectors.items(), VECTORS), degree=12).nodes.select("node", "links").collect())
+    assert links.keys() == vectors.keys()
+    assert np.mean([vec_id in links[query_id] for query_id, _, vec_id, _ in brute_force(vectors, ids[:100])]) > 0.9
