@@ -73,23 +73,33 @@ class OutputFolder:
         separator: str = ",",
         compressed: bool = False,
         counts: Counts | None = None,
+        fast: bool = False,
     ) -> DataFrame:
         """Write UTF-8 CSV files with a header and doubled quotes, and return what reading them gives.
 
         Every value comes back unchanged, except that empty text comes back as null. The order of a sorted
-        frame runs through the files in the order of their names.
+        frame runs through the files in the order of their names. ``fast`` compression leaves somewhat larger files.
         """
         options = {
             **DIALECT,
             "sep": separator,
             "emptyValue": "",
             "compression": "gzip" if compressed else "none",
+            "zlib.compress.level": "BEST_SPEED" if fast else "DEFAULT_COMPRESSION",
             "maxRecordsPerFile": RECORDS_PER_CSV_FILE,
         }
         with self._writer(frame, counts) as writer:
             writer.options(**options).csv(self.path(name))
         return read_stage(self.spark, self.path(name), frame.schema, separator)
 
+    def write_stage(self, name: str, frame: DataFrame, separator: str = ",") -> str:
+        """Write CSV files that are only handed on to a loader, and return their path.
+
+        Joined lines repeat their company's details and flags, so quick gzip saves most of their size.
+        """
+        self.write_csv(name, frame, separator, compressed=True, fast=True)
+        return self.path(name)
+
     def write_json(self, name: str, frame: DataFrame, counts: Counts | None = None) -> DataFrame:
         """Write one JSON document per line, null fields included, and return what reading them gives."""
         with self._writer(frame, counts) as writer:
