@@ -80,10 +80,9 @@ class Warehouse:
         return stored
 
     def stage(self, table: str, rows: DataFrame) -> str:
-        """Write the rows as stage files in the layout that ``load`` expects, and return their path."""
+        """Write the rows as gzipped stage files in the layout that ``load`` expects, and return their path."""
         separator, layout = STAGE_LAYOUTS[table]
-        self.output.write_csv(f"stage/{table}", rows.select(*layout), separator)
-        return self.output.path(f"stage/{table}")
+        return self.output.write_stage(f"stage/{table}", rows.select(*layout), separator)
 
     def load(self, table: str, stage_path: str) -> DataFrame:
         """Drop and recreate the table from stage files, read by position, and return what is stored."""

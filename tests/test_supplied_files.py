@@ -1,11 +1,13 @@
 """CSV files written by another program give the same answers and tables as the library's own validated lines."""
 
 import csv
+import gzip
 
 import pytest
 
 from quarterbook.plans import statistics, statistics_sql, supplied, validation_sql
-from quarterbook.sinks.warehouse import STAGE_LAYOUTS
+from quarterbook.sinks.output import OutputFolder
+from quarterbook.sinks.warehouse import STAGE_LAYOUTS, Warehouse
 from quarterbook.sources.stage_files import VALIDATED_HEADERS
 from tests.helpers import assert_matches_sql, assert_same_rows, csv_rows, run_sql
 
@@ -51,3 +53,17 @@ def test_stage_files_load_by_position_and_loading_twice_gives_the_same_tables(sp
         assert_same_rows(spark.table("supplied.expenses").select(*loaded.columns), expected)
         [sums] = spark.table("supplied.aggregates").collect()
         assert [*map(str, sums)] == ["NA", " SP", "1.01", "None", "None"]
+
+
+def test_staged_files_take_a_fraction_of_their_text_and_load_unchanged(spark, tmp_path):
+    # Made up for the test: a name with everything that CSV has to quote.
+    name = ' Saúde, "NA"\\\n S.A. '
+    values = dict.fromkeys(FIELDS, "False") | {"legal_name": name, "fiscal_year": "2025"}
+    lines = spark.createDataFrame([values | {"reg_id": f"{number:08}"} for number in range(2000)])
+    sums = spark.createDataFrame([(name, "SP", "1", "1", "0")], STAGE_LAYOUTS["aggregates"][1])
+    warehouse = Warehouse(OutputFolder(spark, tmp_path), "staged")
+    paths = warehouse.stage("expenses", lines.coalesce(2)), warehouse.stage("aggregates", sums)
+    stored = b"".join(path.read_bytes() for path in (tmp_path / "stage/expenses").glob("part-*"))
+    assert 0 < 5 * len(stored) < len(gzip.decompress(stored))
+    loaded = supplied.load_stage_files(spark, *paths, tmp_path, "staged")
+    assert_same_rows(loaded.select("reg_id", "legal_name"), [(f"{number:08}", name) for number in range(2000)])
