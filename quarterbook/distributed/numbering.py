@@ -19,6 +19,7 @@ def number_rows(
     name: str,
     within: Sequence[str] = (),
     counted_in: DataFrame | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: the place of each row in ``order``, from 1, within its group or the whole frame.
 
@@ -26,11 +27,12 @@ def number_rows(
     more than two average partitions are sorted by several tasks.
 
     The frame is read more than once. Store a costly one first, or have its groups ``counted_in`` a cheaper frame
-    with the same rows.
+    with the same rows. Nothing is counted if ``sizes`` already gives each group with its number of ``rows``.
     """
     if not within:
         return _number_across_tasks(frame.withColumn("_all", F.lit(0)), order, name, ["_all"]).drop("_all")
-    sizes = (frame if counted_in is None else counted_in).groupBy(*within).agg(F.count("*").alias("rows"))
+    if sizes is None:
+        sizes = (frame if counted_in is None else counted_in).groupBy(*within).agg(F.count("*").alias("rows"))
     fair_share = sizes.agg(F.sum("rows")).scalar() / shuffle_partitions(sizes.sparkSession)
     oversized = sizes.where(F.col("rows") > F.greatest(2 * fair_share, F.lit(SMALL_GROUP_ROWS)))
     # There are fewer of these than partitions. A small group that shares a hash with one merely goes the same way.

@@ -17,7 +17,7 @@ MAX_PAGE_SIZE = 100
 
 def company_directory(expenses: Expenses) -> DataFrame:
     """The distinct tax id, name and state of all lines. Unmatched lines give one all-null entry."""
-    return expenses.partial(DIRECTORY_ENTRY, F.count("*").alias("lines")).select(*DIRECTORY_ENTRY).distinct()
+    return expenses.distinct(DIRECTORY_ENTRY)
 
 
 def paginate(directory: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:

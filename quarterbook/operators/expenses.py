@@ -28,10 +28,19 @@ class Expenses:
     lines: DataFrame
     registry: DataFrame | None = None
     decimal_comma: bool = False
+    sums: DataFrame | None = None
+
+    def summed(self, by: Sequence[str]) -> Self:
+        """The same expenses with stored ``sums`` for each value of ``by``, for a job that asks several questions.
+
+        ``tally`` and ``distinct`` then read those in place of the lines, if they need no other columns.
+        """
+        valid, positive = (F.struct(*_tally_aggregates(positive, spread=True)) for positive in (False, True))
+        return replace(self, sums=materialize(self.partial(by, valid.alias("valid"), positive.alias("positive"))))
 
     def where(self, condition: Column) -> Self:
         """The expenses of the lines that meet a condition on their own columns."""
-        return replace(self, lines=self.lines.where(condition))
+        return replace(self, lines=self.lines.where(condition), sums=None)
 
     def of_tax_id(self, tax_id: str) -> Self:
         """The expenses of the registrations with that tax id, as if there were no others."""
@@ -40,7 +49,7 @@ class Expenses:
             return self.where(has_tax_id)
         registry = self.registry.where(has_tax_id)
         lines = lookup_join(_with_join_key(self.lines), normalize_key(registry), "reg_id", "left_semi")
-        return replace(self, lines=lines, registry=registry)
+        return replace(self, lines=lines, registry=registry, sums=None)
 
     def partial(self, by: Sequence[str], *aggregates: Column) -> DataFrame:
         """Aggregates over the lines and their ``cents``, in one or more rows per value of ``by``, yet to be merged.
@@ -56,17 +65,23 @@ class Expenses:
         joined = lookup_join(_with_join_key(per_filer), companies, "reg_id", "left", even_rows=True)
         return flag_unmatched(joined).drop("reg_id")
 
+    def distinct(self, by: Sequence[str]) -> DataFrame:
+        """Each value of ``by`` that has lines, with or without a valid amount."""
+        groups = self.sums if self._is_summed(by) else self.partial(by, F.count("*").alias("lines"))
+        return groups.select(*by).distinct()
+
     def tally(self, by: Sequence[str], positive: bool = False, spread: bool = False) -> DataFrame:
         """``line_count`` and ``total`` for each value of ``by`` that has valid amounts; nulls form groups.
 
         With ``positive``, only amounts above zero count. With ``spread``, there is also ``squares``, the sum
         of the squared deviations of the lines from their mean.
         """
-        cents = if_positive("cents") if positive else F.col("cents")
-        aggregates = [F.count(cents).alias("line_count"), total_of_cents(cents).alias("total")]
-        if spread:
-            aggregates.append((F.var_pop(cents) * F.count(cents) / 100**2).alias("squares"))
-        return merge_tallies(self.partial(by, *aggregates).where(F.col("line_count") > 0), by)
+        if self._is_summed(by):
+            stored = self.sums.select(*by, "positive.*" if positive else "valid.*")
+            tallies = stored if spread else stored.drop("squares")
+        else:
+            tallies = self.partial(by, *_tally_aggregates(positive, spread))
+        return merge_tallies(tallies.where(F.col("line_count") > 0), by)
 
     def lines_of(self, companies: DataFrame, on: Sequence[str]) -> DataFrame:
         """The single lines of the given companies, which are distinct in the details ``on``.
@@ -80,6 +95,9 @@ class Expenses:
             lines = lookup_join(_with_join_key(self.lines), filers, "reg_id")
         return with_amount(lines.drop("reg_id"), self.decimal_comma)
 
+    def _is_summed(self, by: Sequence[str]) -> bool:
+        return self.sums is not None and set(by) <= set(self.sums.columns)
+
 
 def merge_tallies(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     """Combine tallies of separate sets of lines into one row per value of ``by``."""
@@ -111,6 +129,14 @@ def _with_join_key(rows: DataFrame) -> DataFrame:
     return normalize_key(rows).fillna({"reg_id": " "})
 
 
+def _tally_aggregates(positive: bool, spread: bool) -> list[Column]:
+    cents = if_positive("cents") if positive else F.col("cents")
+    aggregates = [F.count(cents).alias("line_count"), total_of_cents(cents).alias("total")]
+    if spread:
+        aggregates.append((F.var_pop(cents) * F.count(cents) / 100**2).alias("squares"))
+    return aggregates
+
+
 def _squares_between_tallies() -> Column:
     """Aggregate: the sum of ``n * (m - M)^2`` over tallies with count n and mean m, around their joint mean M.
 

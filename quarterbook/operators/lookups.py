@@ -16,7 +16,7 @@ from quarterbook.operators.expenses import Expenses
 
 ENTRIES_PER_DOCUMENT = 10_000
 
-_PROFILE = ("legal_name", "modality", "state_code")
+PROFILE = ("legal_name", "modality", "state_code")
 
 
 def company_profiles(expenses: Expenses) -> DataFrame:
@@ -25,12 +25,12 @@ def company_profiles(expenses: Expenses) -> DataFrame:
     Where registrations share a tax id and a period, the least name, modality and state win, nulls first. The
     profiles are stored, so any number of batches of requests can be answered without reading the ledger again.
     """
-    partial = expenses.partial(["tax_id", *PERIOD, *_PROFILE], F.count("*").alias("lines"))
+    partial = expenses.partial(["tax_id", *PERIOD, *PROFILE], F.count("*").alias("lines"))
     return materialize(
         partial.dropna(subset="tax_id")
         .groupBy("tax_id")
-        .agg(F.min(F.struct(*PERIOD, *_PROFILE)).alias("earliest"), F.sum("lines").alias("history_lines"))
-        .select("tax_id", *(f"earliest.{column}" for column in _PROFILE), "history_lines")
+        .agg(F.min(F.struct(*PERIOD, *PROFILE)).alias("earliest"), F.sum("lines").alias("history_lines"))
+        .select("tax_id", *(f"earliest.{column}" for column in PROFILE), "history_lines")
     )
 
 
@@ -45,25 +45,31 @@ def with_profiles(requests: DataFrame, profiles: DataFrame) -> DataFrame:
         "request_id",
         "tax_id",
         F.col("history_lines").isNotNull().alias("found"),
-        *_PROFILE,
+        *PROFILE,
         F.coalesce("history_lines", F.lit(0)).alias("history_lines"),
     )
 
 
-def requested_lines(expenses: Expenses, requests: DataFrame | None = None) -> DataFrame:
+def requested_lines(expenses: Expenses, requests: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Store the ``tax_id``, period and ``amount`` of every line of the requested tax ids, or of all, in one pass.
 
-    Lines are not summed, and those without a valid or a positive amount stay.
+    Lines are not summed, and those without a valid or a positive amount stay. ``keep`` names further columns
+    of the lines themselves to store.
     """
     holders = expenses.lines if expenses.registry is None else expenses.registry
     asked = (holders if requests is None else requests).select("tax_id").distinct()
-    return materialize(expenses.lines_of(asked, ["tax_id"]).select("tax_id", *PERIOD, "amount"))
+    return materialize(expenses.lines_of(asked, ["tax_id"]).select("tax_id", *PERIOD, "amount", *keep))
 
 
-def expense_histories(lines: DataFrame) -> DataFrame:
-    """The ``requested_lines`` of each tax id, numbered by ``entry_no`` in the order of their periods."""
+def expense_histories(lines: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
+    """The ``requested_lines`` of each tax id, numbered by ``entry_no`` in the order of their periods.
+
+    The ``company_profiles`` of the same lines, if at hand, save counting them.
+    """
     order = [*map(F.asc_nulls_last, PERIOD), F.asc_nulls_first("amount")]
-    return number_rows(lines, order, "entry_no", ["tax_id"]).select("tax_id", "entry_no", *PERIOD, "amount")
+    sizes = None if profiles is None else profiles.select("tax_id", F.col("history_lines").alias("rows"))
+    numbered = number_rows(lines.select("tax_id", *PERIOD, "amount"), order, "entry_no", ["tax_id"], sizes=sizes)
+    return numbered.select("tax_id", "entry_no", *PERIOD, "amount")
 
 
 def history_documents(histories: DataFrame, entries_per_document: int = ENTRIES_PER_DOCUMENT) -> DataFrame:

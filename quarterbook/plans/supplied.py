@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.columns import COMPANY_DETAILS
+from quarterbook.columns import COMPANY_DETAILS, DIRECTORY_ENTRY
 from quarterbook.distributed.joins import lookup_join
 from quarterbook.distributed.workspace import materialize
 from quarterbook.functions.amounts import or_zero
@@ -28,13 +28,15 @@ def answer_from_csv(
     and the total of its lines, and each ``search`` with its number of matches.
     """
     output = OutputFolder(spark, output_dir)
-    expenses = Expenses(materialize(read_validated_csv(spark, validated_csv)))
+    expenses = Expenses(materialize(read_validated_csv(spark, validated_csv))).summed(DIRECTORY_ENTRY)
     requests, searches = (read_table(spark, requests_dir, name) for name in ("company_requests", "search_requests"))
 
     pages = output.write_table("search_pages", directory.search_pages(directory.company_directory(expenses), searches))
-    output.write_table("histories", lookups.expense_histories(lookups.requested_lines(expenses, requests)))
+    requested = lookups.requested_lines(expenses, requests, keep=lookups.PROFILE)
+    companies = lookups.company_profiles(Expenses(requested))
+    output.write_table("histories", lookups.expense_histories(requested, companies))
     overall = materialize(statistics.overall_statistics(expenses))
-    profiles = lookups.answer_requests(requests, lookups.company_profiles(expenses))
+    profiles = lookups.answer_requests(requests, companies)
     profiles = lookup_join(profiles, materialize(expenses.tally(["tax_id"])), "tax_id", "left")
     answers = {
         "statistics": store_company_statistics(expenses, output),

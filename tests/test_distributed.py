@@ -84,6 +84,14 @@ def test_one_group_of_equal_rows_is_numbered_by_several_tasks(spark, many_partit
     assert largest_partition_share(numbered) <= 0.5
 
 
+def test_known_sizes_tell_which_groups_are_numbered_by_several_tasks(spark):
+    rows = spark.range(6).selectExpr("id % 2 AS key", "id")
+    sizes = spark.createDataFrame([(0, 3), (1, 2 * SMALL_GROUP_ROWS)], "key bigint, rows bigint")
+    numbered = number_rows(rows, ["id"], "place", ["key"], sizes=sizes)
+    assert "_block" in plan_of(numbered)
+    assert_same_rows(numbered, [(at % 2, at, at // 2 + 1) for at in range(6)])
+
+
 @pytest.mark.parametrize("count", [3, 100])
 def test_top_rows_are_ranked_from_one_even_if_there_are_fewer(spark, many_partitions, count):
     top = top_rows(spark.range(20), [F.desc("id")], count)

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from quarterbook.distributed.graphs import hop_counts
+from quarterbook.distributed.workspace import materialize
 from quarterbook.operators import directory, enrichment, ledger
 from quarterbook.plans import (
     acquisition,
@@ -17,10 +18,12 @@ from quarterbook.plans import (
     reports,
     serving,
     statistics,
+    supplied,
     validation,
     warehouse,
 )
 from quarterbook.session import session_settings
+from quarterbook.sources.stage_files import VALIDATED_HEADERS
 from quarterbook.sources.tables import read_table
 from tests.helpers import executed_plans, plan_of
 
@@ -108,6 +111,19 @@ def test_a_large_input_is_scanned_once(spark, odd_dir, job, table, column):
     assert sum(column in scan.partition("ReadSchema")[2] for scan in scans) == 1
 
 
+def test_a_supplied_csv_is_parsed_once_and_its_lines_are_scanned_twice(spark, odd_dir, tmp_path, monkeypatch):
+    # Made up for the test.
+    (tmp_path / "lines.csv").write_text(",".join(VALIDATED_HEADERS.values()) + "\n11,Alfa,,SP,2025,1T2025,5,5.00\n")
+    stored = []
+    monkeypatch.setattr(supplied, "materialize", lambda frame: stored.append(materialize(frame)) or stored[-1])
+    with executed_plans(spark) as plans:
+        supplied.answer_from_csv(spark, str(tmp_path / "lines.csv"), odd_dir).collect()
+    parsed_lines = stored[0].inputFiles()[0].split("/")[-2]
+    nodes = nodes_that_ran(plans)
+    assert sum("/lines.csv" in node for node in nodes) == 1
+    assert sum(node.startswith("Scan") and parsed_lines in node for node in nodes) == 2
+
+
 def test_more_search_terms_take_no_more_queries(spark):
     entries = spark.range(300).selectExpr("string(id) AS tax_id", "'Nome ' || id AS legal_name", "'SP' AS state_code")
     text = "if(id % 2 = 0, concat('nome ', id), concat('^', id, '$')) AS search_text"

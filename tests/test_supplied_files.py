@@ -5,11 +5,13 @@ import gzip
 
 import pytest
 
+from quarterbook.operators.expenses import Expenses
 from quarterbook.plans import statistics, statistics_sql, supplied, validation_sql
 from quarterbook.sinks.output import OutputFolder
 from quarterbook.sinks.warehouse import STAGE_LAYOUTS, Warehouse
 from quarterbook.sources.stage_files import VALIDATED_HEADERS
-from tests.helpers import assert_matches_sql, assert_same_rows, csv_rows, run_sql
+from tests.helpers import assert_matches_sql, assert_same_rows, csv_rows, run_sql, write_tables
+from tests.odd_tables import LATE
 
 FIELDS = STAGE_LAYOUTS["expenses"][1]
 VALIDATED = f"""(
@@ -43,6 +45,36 @@ def test_answers_are_stored(spark, odd_dir, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "search_pages")).select("search_id", "total"), searches)
 
 
+def test_answers_on_null_repeated_and_unreadable_lines(spark, tmp_path):
+    # Made up for the test: Alfa has two tax ids, 11 has two names, and 33 has no valid amount.
+    lines = ["11,Alfa,,SP,2025,1T2025,,2"] * 2 + ["11,Beta,Coop,RJ,2024,4T2024,,-1", "22,Alfa,,SP,2025,1T2025,,5"]
+    lines += ["33,Gama,,,,,x,", ",,,,2025,1T2025,,7"]
+    (tmp_path / "lines.csv").write_text("\n".join([",".join(VALIDATED_HEADERS.values()), *lines]))
+    requests = [(1, LATE, "11"), (1, LATE, "11"), (2, LATE, "33"), (3, LATE, None), (4, LATE, "404")]
+    data_dir = write_tables(tmp_path, company_requests=requests, search_requests=[(1, None, None, None)])
+    expected = [
+        ("statistics", None, None, "Alfa", None, "SP", None, 9, 3.0, 3**0.5),
+        ("overall", None, None, None, None, None, None, 16, 4.0, None),
+        ("top", None, "22", "Alfa", None, None, None, 5, None, None),
+        ("top", None, "11", "Alfa", None, None, None, 4, None, None),
+        ("profile", 1, "11", "Beta", "Coop", "RJ", 3, 3, None, None),
+        ("profile", 2, "33", "Gama", None, None, 1, 0, None, None),
+        ("profile", 3, None, None, None, None, 0, 0, None, None),
+        ("profile", 4, "404", None, None, None, 0, 0, None, None),
+        ("search", 1, None, None, None, None, 5, None, None, None),
+    ]
+    assert_same_rows(supplied.answer_from_csv(spark, str(tmp_path / "lines.csv"), data_dir), expected)
+
+
+def test_stored_sums_are_not_used_for_other_columns_or_fewer_lines(spark):
+    rows = [("SP", 2024, "1"), ("SP", 2025, "2"), ("SP", 2025, "-4"), (None, 2025, "8"), ("RJ", 2024, "x")]
+    lines = spark.createDataFrame(rows, "state_code string, fiscal_year int, amount_raw string")
+    summed = Expenses(lines).summed(["state_code"])
+    assert_same_rows(summed.tally(["state_code"]), [("SP", 3, -1), (None, 1, 8)])
+    assert_same_rows(summed.tally(["fiscal_year"]), [(2024, 1, 1), (2025, 3, 6)])
+    assert_same_rows(summed.where(lines.fiscal_year == 2024).tally(["state_code"]), [("SP", 1, 1)])
+
+
 def test_stage_files_load_by_position_and_loading_twice_gives_the_same_tables(spark, odd_dir, tmp_path):
     validated = write_csv(tmp_path / "lines.csv", odd_dir, f"SELECT {', '.join(FIELDS)} FROM {VALIDATED}")
     aggregates = write_csv(tmp_path / "sums.csv", odd_dir, "VALUES ('NA', ' SP', 1.005, '1e16', NULL)")
