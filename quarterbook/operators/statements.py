check_statement_sums: find parent accounts by sorting each statement

Symptom: testing the subtotals of 20 MB of filing lines shuffled 482 MB.
Evidence: each account was sent once for every prefix of its code (5.7 million rows, 195 MB), and the matches were shuffled again by child and by parent before a last join.
Fix: bring each statement together once, in a number of tasks that follows the line count, and take parents and sums from the order of its codes; statements with very many lines or very long codes keep the prefix join, which shares them among tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 602 -> 365 s, shuffle 5.36 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 0.14 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 2966 -> 1318 s, shuffle 32.98 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 8.55 -> 0.86 GB, longest task 43 -> 13 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 613 -> 367 s, shuffle 4.20 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.16 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -3,13 +3,14 @@
 A statement is the lines of one stripped key in one delivery. Resent lines count once, and codes compare exactly.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.columns import COMPANY, PERIOD
 from quarterbook.distributed.joins import lookup_join
-from quarterbook.distributed.numbering import first_row_within, number_rows
+from quarterbook.distributed.numbering import SMALL_GROUP_ROWS, first_row_within, number_rows
 from quarterbook.distributed.workspace import materialize
+from quarterbook.functions import ColumnOrName
 from quarterbook.functions.amounts import TOTAL, or_zero, parse_amount, total_of
 from quarterbook.functions.paths import period_columns
 from quarterbook.operators.enrichment import company_details
@@ -19,6 +20,12 @@ from quarterbook.operators.registry import normalize_key
 # The first digit of the account codes of each side of a statement.
 INCOME_CODE, EXPENSE_CODE = "3", "4"
 
+# Finding parents by sorting takes a column for each length of code, so it is not done for longer codes than this.
+LONGEST_SORTED_CODE = 32
+
+# A task sorts and sums about this many lines, so its memory does not grow with the table.
+SORTED_LINES_PER_TASK = 100_000
+
 _STATEMENT = ["delivery_id", "reg_id"]
 _ACCOUNT = [*_STATEMENT, "account_code"]
 _DELIVERY = ["file_path", "delivery_id"]
@@ -29,20 +36,20 @@ def subtotal_checks(filing_lines: DataFrame) -> DataFrame:
 
     An account's parent is the longest other code of the statement that begins its own. One amount that is no number
     makes a balance null, and any check that needs it ``unreadable``; the others are ``ok`` or a ``mismatch``.
+
+    An ordinary statement is brought together once and checked in the order of its codes. One with very many lines
+    or very long codes is shared among tasks instead.
     """
-    lines = _once(filing_lines.dropna(subset=["reg_id", "account_code"]))
-    accounts = materialize(lines.groupBy(_ACCOUNT).agg(_total_if_complete("amount").alias("balance")))
-    offers = accounts.select(*_STATEMENT, F.col("account_code").alias("child"), "balance", _shorter_codes())
-    children = (
-        lookup_join(offers, accounts.select(_ACCOUNT), _ACCOUNT)
-        .groupBy(*_STATEMENT, "child", "balance")
-        .agg(F.max(F.length("account_code")).alias("parent_length"))
-        .groupBy(*_STATEMENT, F.left("child", "parent_length").alias("account_code"))
-        .agg(F.count("*").alias("child_count"), _total_if_complete("balance").alias("child_total"))
-    )
+    filed = filing_lines.dropna(subset=["reg_id", "account_code"])
+    measures = F.count("*").alias("lines"), F.max(F.length("account_code")).alias("longest_code")
+    sizes = materialize(normalize_key(filed).groupBy(_STATEMENT).agg(*measures))
+    is_ordinary = (F.col("lines") <= SMALL_GROUP_ROWS) & (F.col("longest_code") <= LONGEST_SORTED_CODE)
+
+    ordinary = lookup_join(_once(filed), sizes.where(~is_ordinary), _STATEMENT, "left_anti")
+    outsized = lookup_join(_once(filed), sizes.where(~is_ordinary), _STATEMENT, "left_semi")
+    subtotals = _subtotals_by_sorting(ordinary, sizes.where(is_ordinary)).unionByName(_subtotals_by_joining(outsized))
     adds_up = F.col("balance") == F.col("child_total")
-    status = F.when(adds_up, "ok").when(~adds_up, "mismatch").otherwise("unreadable")
-    return accounts.join(children, _ACCOUNT).withColumn("status", status)
+    return subtotals.withColumn("status", F.when(adds_up, "ok").when(~adds_up, "mismatch").otherwise("unreadable"))
 
 
 def expense_ratios(filing_lines: DataFrame, registry: DataFrame) -> DataFrame:
@@ -94,6 +101,54 @@ def restated_accounts(filing_lines: DataFrame) -> DataFrame:
     )
 
 
+def _subtotals_by_sorting(lines: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each parent with its ``balance``, ``child_count`` and ``child_total``, in one shuffle by statement.
+
+    In the order of codes, an account is followed at once by all those below it. So of the codes of any one length,
+    only the latest can lie above a line. The ``sizes`` of the statements give those lengths and the number of tasks.
+    """
+    [(line_count, longest_code)] = sizes.agg(F.sum("lines"), F.max("longest_code")).collect()
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, (line_count or 0) // SORTED_LINES_PER_TASK + 1)
+    code = F.col("account_code")
+    in_order = Window.partitionBy(*_STATEMENT).orderBy(code)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def code_above(length):
+        latest = F.last(F.when(F.length(code) == length, code), ignorenulls=True).over(so_far)
+        return F.when((F.length(code) > length) & code.startswith(latest), F.left(code, F.lit(length)))
+
+    accounts = (
+        lines.repartition(tasks, *_STATEMENT)
+        .withColumn("parent", F.coalesce(*map(code_above, reversed(range(longest_code or 1)))))
+        .groupBy(_ACCOUNT)
+        .agg(_total_if_complete("amount").alias("balance"), F.max("parent").alias("parent"))
+        .withColumn("subtotal", F.when(F.lead(code).over(in_order).startswith(code), code))
+    )
+    # A balance is entered under the code of its parent and, if it is a subtotal, under its own.
+    roles = F.stack(F.lit(2), "parent", F.lit(True), "subtotal", F.lit(False)).alias("account_code", "is_child")
+    entries = accounts.select(*_STATEMENT, "balance", roles).dropna(subset="account_code")
+    is_child, balance = F.col("is_child"), F.col("balance")
+    return entries.groupBy(_ACCOUNT).agg(
+        F.max(F.when(~is_child, balance)).alias("balance"),
+        F.count_if(is_child).alias("child_count"),
+        _total_if_complete(F.when(is_child, balance).otherwise(0)).alias("child_total"),
+    )
+
+
+def _subtotals_by_joining(lines: DataFrame) -> DataFrame:
+    """The rows of ``_subtotals_by_sorting`` for statements of any size: accounts meet on the prefixes of codes."""
+    accounts = materialize(lines.groupBy(_ACCOUNT).agg(_total_if_complete("amount").alias("balance")))
+    offers = accounts.select(*_STATEMENT, F.col("account_code").alias("child"), "balance", _shorter_codes())
+    children = (
+        lookup_join(offers, accounts.select(_ACCOUNT), _ACCOUNT)
+        .groupBy(*_STATEMENT, "child", "balance")
+        .agg(F.max(F.length("account_code")).alias("parent_length"))
+        .groupBy(*_STATEMENT, F.left("child", "parent_length").alias("account_code"))
+        .agg(F.count("*").alias("child_count"), _total_if_complete("balance").alias("child_total"))
+    )
+    return accounts.join(children, _ACCOUNT)
+
+
 def _once(lines: DataFrame, *keep: str) -> DataFrame:
     """Each line once, with its account, its ``amount`` and the columns to ``keep``."""
     amount = parse_amount("closing_raw").alias("amount")
@@ -110,5 +165,5 @@ def _shorter_codes() -> Column:
     return F.explode(F.transform(places, lambda _, length: F.left("account_code", length))).alias("account_code")
 
 
-def _total_if_complete(amount: str) -> Column:
+def _total_if_complete(amount: ColumnOrName) -> Column:
     return F.when(F.count(amount) == F.count("*"), F.sum(amount)).cast(TOTAL)

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from quarterbook.distributed import joins, numbering
-from quarterbook.operators import search
+from quarterbook.operators import search, statements
 from quarterbook.session import build_session, session_settings
 from tests import odd_tables
 from tests.helpers import write_tables
@@ -72,4 +72,5 @@ def as_if_large(no_broadcast, many_partitions, monkeypatch):
     """Let a few rows take the ways of very many: shuffled joins, salted keys and groups numbered across tasks."""
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
     monkeypatch.setattr(numbering, "SMALL_GROUP_ROWS", 3)
+    monkeypatch.setattr(statements, "SMALL_GROUP_ROWS", 3)
     monkeypatch.setattr(search, "ENTRIES_PER_BLOCK", 3)
