@@ -1,12 +1,14 @@
 """An equi-join that stays balanced when one key holds a large share of either side."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.distributed.sizing import broadcast_limit, measured_bytes, shuffle_partitions
 from quarterbook.distributed.workspace import materialize
+from quarterbook.session import session_settings
 
 # A hot key gets one salt for each so many joined rows.
 ROWS_PER_SALT = 10_000
@@ -20,6 +22,10 @@ _MAX_SALTS_PER_PARTITION = 8
 # A task hashes its part of the lookup up to this size. Beyond it both sides are sorted, which can spill to disk.
 _MAX_HASHED_BYTES = 64 << 20
 
+# Spark balances what goes into a join, not what comes out. That will do while no key has more matches than this,
+# which is the skew that Spark accepts by default.
+_MAX_UNSALTED_MATCHES = 5
+
 _FILTERING_JOINS = ("left_semi", "left_anti")
 
 
@@ -32,7 +38,8 @@ def lookup_join(
     only within ``broadcast_limit``. Beyond it both sides are shuffled, with the hot keys salted.
 
     Measuring and counting keys read each side again, so store a costly one first. Set ``even_rows`` if no key can
-    have many ``rows``, as after an aggregate by that key; they are then read only once.
+    have many ``rows``, as after an aggregate by that key; they are then read only once. For other rows,
+    ``splitting_skewed_joins`` saves that second reading.
     """
     if how not in ("inner", "left", *_FILTERING_JOINS):
         raise ValueError(f"Unsupported join type: {how!r}")
@@ -46,12 +53,45 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), keys, how)
 
     strategy = "shuffle_hash" if size <= _MAX_HASHED_BYTES * shuffle_partitions(rows.sparkSession) else "merge"
+    if _spark_splits_skewed_joins(rows.sparkSession) and not _multiplies_rows(lookup, keys):
+        return rows.join(lookup.hint(strategy), keys, how)
     hot = materialize(_hot_keys(rows.limit(0) if even_rows else rows, lookup, keys))
     if hot.isEmpty():
         return rows.join(lookup.hint(strategy), keys, how)
     return _salted_join(rows, lookup, keys, how, hot, strategy)
 
 
+def splitting_skewed_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block Spark shares each large partition of a join among tasks, going by the sizes of its shuffle.
+
+    ``lookup_join`` then need not count the keys of its rows. Both make and run the join in the block.
+    """
+    task_bytes = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    settings = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": task_bytes,
+    }
+    return session_settings(spark, settings)
+
+
+def _spark_splits_skewed_joins(spark: SparkSession) -> bool:
+    switches = ("enabled", "skewJoin.enabled", "forceOptimizeSkewedJoin")
+    if any(spark.conf.get(f"spark.sql.adaptive.{switch}").lower() != "true" for switch in switches):
+        return False
+    # Of a shuffle with very many partitions Spark keeps only average sizes, unless it is told to note skewed ones.
+    most_partitions = int(spark.conf.get("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    notes_skew = float(spark.conf.get("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+    return notes_skew or shuffle_partitions(spark) <= most_partitions
+
+
+def _multiplies_rows(lookup: DataFrame, keys: list[str]) -> bool:
+    matches = lookup.groupBy(*keys).agg(F.count("*").alias("_matches"))
+    # With the partitions kept apart, a task gathers no more keys than a task of the join will hash.
+    with session_settings(lookup.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        return matches.where(F.col("_matches") > _MAX_UNSALTED_MATCHES).count() > 0
+
+
 def _hot_keys(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that join the most rows: how many salts each gets, and which side is dealt out.
 

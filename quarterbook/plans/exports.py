@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.columns import COMPANY_DETAILS, PERIOD
+from quarterbook.distributed.joins import splitting_skewed_joins
 from quarterbook.functions.amounts import total_of
 from quarterbook.operators import enrichment, ledger, lookups
 from quarterbook.plans.inputs import read_expenses, read_ledger_on_all_cores
@@ -17,9 +18,10 @@ def stage_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | N
     """Write the enriched lines as CSV stage files, and return them as the next job reads them."""
     details = (*COMPANY_DETAILS, "flag_unregistered")
     companies = enrichment.company_details(read_table(spark, data_dir, "registry"), details)
-    enriched = enrichment.join_companies(read_ledger_on_all_cores(spark, data_dir), companies)
-    staged = ledger.with_amount(enriched).select("reg_id", "amount", *PERIOD, *details)
-    return OutputFolder(spark, output_dir).write_csv("enriched_stage", staged)
+    with splitting_skewed_joins(spark):
+        enriched = enrichment.join_companies(read_ledger_on_all_cores(spark, data_dir), companies)
+        staged = ledger.with_amount(enriched).select("reg_id", "amount", *PERIOD, *details)
+        return OutputFolder(spark, output_dir).write_csv("enriched_stage", staged)
 
 
 def export_compressed_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

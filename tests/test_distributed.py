@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.distributed import joins, sizing
 from quarterbook.distributed.graphs import connected_components, hop_counts
-from quarterbook.distributed.joins import lookup_join
+from quarterbook.distributed.joins import lookup_join, splitting_skewed_joins
 from quarterbook.distributed.numbering import SMALL_GROUP_ROWS, number_rows, top_rows, top_rows_within
 from quarterbook.distributed.sizing import spread_blocks
 from quarterbook.distributed.workspace import materialize, shared_folder
@@ -52,6 +52,43 @@ def test_a_key_with_half_of_the_lookup_is_shared_among_tasks(spark, no_broadcast
     assert largest_partition_share(joined) < 0.25
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_that_spark_splits_equals_a_plain_one(spark, no_broadcast, how):
+    rows = spark.createDataFrame([(key,) for key in ["a", "a", "b", "", None, None, "unmatched"]], "key string")
+    lookup = spark.createDataFrame([(key, 1) for key in ["a", "a", "b", "", *[None] * 9]], "key string, detail int")
+    with splitting_skewed_joins(spark):
+        for found in (lookup, lookup.limit(0)):
+            assert_same_rows(lookup_join(rows, found, "key", how), rows.join(found, "key", how))
+
+
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_spark_shares_a_hot_key_among_tasks_without_salts(spark, no_broadcast, many_partitions, hot_key):
+    rows = spark.range(0, 400_000, numPartitions=8).selectExpr(f"if(id % 2 = 0, {hot_key}, id % 1000) AS key", "id")
+    lookup = spark.range(1000).selectExpr("id AS key", "id AS detail")
+    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
+    with session_settings(spark, small_tasks), splitting_skewed_joins(spark):
+        joined = lookup_join(rows, lookup, "key", "left")
+        assert "_salt" not in plan_of(joined)
+        sizes = materialize(joined).groupBy("_metadata.file_name").count().collect()
+    assert max(size for _, size in sizes) < 0.25 * 400_000
+
+
+@pytest.mark.parametrize(
+    "matches, settings",
+    [
+        (20, {}),
+        (1, {"spark.sql.adaptive.enabled": "false"}),
+        (1, {"spark.sql.adaptive.skewJoin.enabled": "false"}),
+        (1, {"spark.sql.shuffle.partitions": "2001"}),
+    ],
+)
+def test_skew_that_spark_would_not_see_is_still_salted(spark, no_broadcast, matches, settings):
+    rows = spark.range(100_000).selectExpr("if(id % 2 = 0, 0, id % 100) AS key")
+    lookup = spark.range(100 * matches).selectExpr("id % 100 AS key", "id AS detail")
+    with session_settings(spark, settings), splitting_skewed_joins(spark):
+        assert "_salt" in plan_of(lookup_join(rows, lookup, "key", "left"))
+
+
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark):
     rows, lookup = (spark.range(count).selectExpr("xxhash64(id) AS key") for count in (1_000_000, 200_000))
     assert "BroadcastHashJoin" in plan_of(lookup_join(rows, lookup, "key"))

@@ -13,6 +13,7 @@ from quarterbook.plans import (
     acquisition,
     consolidation,
     end_to_end,
+    exports,
     quality,
     registry,
     reports,
@@ -111,6 +112,12 @@ def test_a_large_input_is_scanned_once(spark, odd_dir, job, table, column):
     assert sum(column in scan.partition("ReadSchema")[2] for scan in scans) == 1
 
 
+def test_staging_scans_the_ledger_once_even_if_the_registry_is_not_broadcast(spark, generated_dir, no_broadcast):
+    with executed_plans(spark) as plans:
+        exports.stage_csv_round_trip(spark, generated_dir)
+    assert sum("/ledger_lines.parquet" in node for node in nodes_that_ran(plans)) == 1
+
+
 def test_a_supplied_csv_is_parsed_once_and_its_lines_are_scanned_twice(spark, odd_dir, tmp_path, monkeypatch):
     # Made up for the test.
     (tmp_path / "lines.csv").write_text(",".join(VALIDATED_HEADERS.values()) + "\n11,Alfa,,SP,2025,1T2025,5,5.00\n")
